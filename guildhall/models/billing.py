@@ -33,7 +33,7 @@ def _classified_owners(sources: Sources) -> DataFrame:
     entities = sources["entity"].select(
         F.col("id").alias("entity_id"), "ae_cost_center", subtype.alias("subtype")
     )
-    owners = sources["entity_owner"].withColumnRenamed("id", "owner_id")
+    owners = sources.with_undeclared_columns("entity_owner").withColumnRenamed("id", "owner_id")
     return owners.join(entities, "entity_id", "left").fillna({"subtype": "Unknown"})
 
 

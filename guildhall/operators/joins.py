@@ -43,13 +43,7 @@ def existence_flag(rows: DataFrame, others: DataFrame, key: str, name: str) -> D
     return rows.join(present, key, "left").withColumn(name, is_true(name))
 
 
-def left_join_many(
-    parents: DataFrame,
-    children: DataFrame,
-    key: str,
-    child_id: str,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def left_join_many(parents: DataFrame, children: DataFrame, key: str, child_id: str) -> DataFrame:
     """Left join where one parent may have a large share of all children.
 
     Spark cannot split the optional side of an outer join. So the children of a hot key are salted
@@ -59,11 +53,11 @@ def left_join_many(
         children.dropna(subset=key)
         .groupBy(key)
         .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_salt)
+        .where(F.col("_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("_rows"), key)
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt), F.lit(MAX_SALTS))
+    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / ROWS_PER_SALT), F.lit(MAX_SALTS))
     repeated = parents.join(hot_keys, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from guildhall.functions.times import interval, time_slot
 from guildhall.operators.frames import union_tagged
 
-START, END = "session_start", "session_end"
+START, END, ABSORBED = "session_start", "session_end", "absorbed"
 
 
 def event_spans(
@@ -30,10 +30,11 @@ def event_spans(
 
 def extend_sessions(
     sessions: DataFrame, spans: DataFrame, key: str, gap: timedelta, counts: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Join new spans with each other and with known sessions that are at most ``gap`` away.
 
-    Returns the new and changed sessions, and the known ones that no longer start a session.
+    Returns what changes: the new and grown sessions and, flagged ``absorbed``, the known ones
+    that are now part of a session that starts earlier.
     """
     reach = spans.groupBy(key).agg(
         (F.min(START) - interval(gap)).alias("_from"), (F.max(END) + interval(gap)).alias("_until")
@@ -44,24 +45,24 @@ def extend_sessions(
         .select(*spans.columns)
     )
     parts = _with_joint_start(union_tagged({"known": nearby, "new": spans}, "_origin"), key, gap)
-    is_new = F.col("_origin") == "new"
-    changed = (
-        parts.groupBy(key, F.col("_joint_start").alias(START))
-        .agg(
-            F.max(END).alias(END),
-            *(F.sum(name).alias(name) for name in counts),
-            F.bool_or(is_new).alias("_has_news"),
-        )
-        .where("_has_news")
-        .drop("_has_news")
+    session, is_new = Window.partitionBy(key, "_joint_start"), F.col("_origin") == "new"
+    of_whole_session = {
+        END: F.max(END).over(session),
+        **{name: F.sum(name).over(session) for name in counts},
+        "_has_news": F.bool_or(is_new).over(session),
+    }
+    return (
+        parts.withColumns(of_whole_session)
+        .withColumn(ABSORBED, ~is_new & (F.col(START) != F.col("_joint_start")))
+        .where(F.col(ABSORBED) | (F.col("_opens_session") & F.col("_has_news")))
+        .select(*spans.columns, ABSORBED)
     )
-    absorbed = parts.where(~is_new & (F.col(START) != F.col("_joint_start"))).select(key, START)
-    return changed, absorbed
 
 
 def _with_joint_start(parts: DataFrame, key: str, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy(key).orderBy(START, END)
     earlier_end = F.max(END).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = earlier_end.isNull() | (F.col(START) - earlier_end > interval(gap))
-    opened = parts.withColumn("_joint_start", F.when(opens_session, F.col(START)))
-    return opened.withColumn("_joint_start", F.max("_joint_start").over(in_order))
+    return parts.withColumn("_opens_session", opens_session).withColumn(
+        "_joint_start", F.max(F.when(F.col("_opens_session"), F.col(START))).over(in_order)
+    )

@@ -2,22 +2,18 @@
 
 import logging
 from collections.abc import Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.util import inheritable_thread_target
 
 from guildhall.models.model import Model
+from guildhall.session import DEFAULT_THREADS, side_by_side
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
 
 log = logging.getLogger(__name__)
 
-# Models that are submitted to Spark at the same time.
-DEFAULT_THREADS = 8
-
 
 @dataclass(frozen=True)
 class BuiltModel:
@@ -31,17 +27,17 @@ class BuiltModel:
 class BuildError(Exception):
     """Some models failed. Those that read them were skipped; all others were built."""
 
-    def __init__(self, failed: Mapping[str, BaseException], skipped: Iterable[str]) -> None:
+    def __init__(self, failed: Mapping[str, Exception], skipped: Iterable[str]) -> None:
         self.failed = dict(failed)
         self.skipped = list(skipped)
         lines = [f"{name} failed: {error}" for name, error in self.failed.items()]
         super().__init__("\n".join([*lines, *(f"{name} was skipped" for name in self.skipped)]))
 
 
-def _stored_or_computed(
+def current_rows(
     model: Model, sources: Sources, target: Target, variables: Mapping[str, Any]
 ) -> DataFrame:
-    """A model that is read but not part of this build; it stays as it is in the target."""
+    """A model as its readers see it now: its stored table, or its view over the sources."""
     table = target.table(model.name)
     if model.materialized == "table" and table.exists():
         return table.read()
@@ -55,30 +51,30 @@ def build_models(
     variables: Mapping[str, Any],
     threads: int = DEFAULT_THREADS,
 ) -> list[BuiltModel]:
-    """Publish and count the models, each after those that it reads."""
-    builds: dict[str, Future[BuiltModel | None]] = {}
-
-    def build(model: Model) -> BuiltModel | None:
-        parents = []
-        for parent in model.parents:
-            if parent.name not in builds:
-                parents.append(_stored_or_computed(parent, sources, target, variables))
-            elif builds[parent.name].exception() or not builds[parent.name].result():
-                return None
-            else:
-                parents.append(builds[parent.name].result().rows)
-        rows = model.publish(model.compute(sources, variables, parents), target)
-        built = BuiltModel(model, rows, model.count(rows))
-        log.info("built %s %s: %d rows", model.materialized, model.name, built.row_count)
-        return built
-
-    # Parents are submitted first, so a model that waits for one never keeps it from starting.
-    with ThreadPoolExecutor(threads) as pool:
-        for model in sorted(models, key=lambda model: model.level):
-            builds[model.name] = pool.submit(inheritable_thread_target(sources.spark)(build), model)
-
-    failed = {name: error for name, future in builds.items() if (error := future.exception())}
+    """Publish and count the models, level by level, so that each follows those that it reads."""
+    models = list(models)
+    built: dict[str, BuiltModel] = {}
+    failed: dict[str, Exception] = {}
+
+    def rows_of(parent: Model) -> DataFrame:
+        if parent.name in built:
+            return built[parent.name].rows
+        return current_rows(parent, sources, target, variables)
+
+    def build(model: Model) -> None:
+        if any(ancestor.name in failed for ancestor in model.ancestors):
+            return
+        try:
+            parents = [rows_of(parent) for parent in model.parents]
+            rows = model.publish(model.compute(sources, variables, parents), target)
+            built[model.name] = BuiltModel(model, rows, row_count := model.count(rows))
+            log.info("built %s %s: %d rows", model.materialized, model.name, row_count)
+        except Exception as error:
+            failed[model.name] = error
+
+    for level in sorted({model.level for model in models}):
+        side_by_side(sources.spark, build, [m for m in models if m.level == level], threads)
     if failed:
-        skipped = [name for name in builds if name not in failed and not builds[name].result()]
+        skipped = [m.name for m in models if m.name not in built and m.name not in failed]
         raise BuildError(failed, skipped) from next(iter(failed.values()))
-    return [future.result() for future in builds.values()]
+    return [built[model.name] for model in models]

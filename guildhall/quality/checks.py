@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,14 @@ from guildhall.storage.target import Target
 log = logging.getLogger(__name__)
 
 
+class Verdict(NamedTuple):
+    """The outcome of one rule. A rule with a tolerance may pass although it has violations."""
+
+    rule_name: str
+    violations: int
+    passed: bool
+
+
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` and ``null_count`` per ``column_name``, from one pass over the rows."""
     row_count = F.count("*")
@@ -53,6 +61,21 @@ def missing_parents(children: DataFrame, link: str, parents: DataFrame, key: str
     )
 
 
+def publish_verdicts(target: Target, check: str, verdicts: Iterable[Verdict]) -> None:
+    """Log whether each rule of a check passed, and publish that as ``<check>_verdicts``."""
+    verdicts = list(verdicts)
+    for name, violations, passed in verdicts:
+        level, outcome = (logging.INFO, "passed") if passed else (logging.WARNING, "failed")
+        log.log(level, "%s: %s %s with %d violations", check, name, outcome, violations)
+    schema = "rule_name string, violations bigint, passed boolean"
+    target.publish_view(f"{check}_verdicts", literal_rows(target.spark, verdicts, schema))
+
+
+def published_verdicts(target: Target, check: str) -> DataFrame:
+    """The verdicts of the check's latest run in this session."""
+    return target.spark.table(target.view_name(f"{check}_verdicts"))
+
+
 def report_violations(
     target: Target,
     check: str,
@@ -60,18 +83,19 @@ def report_violations(
     rule_names: Iterable[str],
     rule: Column | str = "rule_name",
 ) -> DataFrame:
-    """Store a check's violations and return them.
-
-    Whether each rule passed is logged, and published as the view ``<check>_verdicts``.
-    """
+    """Store and return a check's violations. A rule passes if it has none."""
     stored = target.publish_table(check, violations)
     per_rule = dict(stored.groupBy(rule).count().collect())
-    verdicts = [(name, per_rule.get(name, 0), name not in per_rule) for name in rule_names]
-    for name, count, passed in verdicts:
-        if passed:
-            log.info("%s: %s passed", check, name)
-        else:
-            log.warning("%s: %s failed with %d violations", check, name, count)
-    schema = "rule_name string, violations bigint, passed boolean"
-    target.publish_view(f"{check}_verdicts", literal_rows(target.spark, verdicts, schema))
+    verdicts = [Verdict(name, per_rule.get(name, 0), name not in per_rule) for name in rule_names]
+    publish_verdicts(target, check, verdicts)
+    return stored
+
+
+def report_summary(
+    target: Target, check: str, summary: DataFrame, rule: Column | str, violations: str
+) -> DataFrame:
+    """Store and return a check's result of one row per rule, which says whether it ``passed``."""
+    stored = target.publish_table(check, summary)
+    verdicts = stored.select(rule, violations, "passed").collect()
+    publish_verdicts(target, check, (Verdict(*verdict) for verdict in verdicts))
     return stored

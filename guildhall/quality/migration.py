@@ -1,14 +1,11 @@
-"""Validating a migration: legacy tables against the tables that replace them."""
+"""Validating the migration of companies: the legacy table against the one that replaces it."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.functions.codes import rule_chain
 from guildhall.operators.comparison import compare_columns, compare_rows, summarize_comparison
-from guildhall.operators.frames import literal_rows, union_tagged
 from guildhall.operators.ranking import first_per_key
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
@@ -51,45 +48,3 @@ def legacy_column_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise per column how the legacy company table and its replacement disagree."""
     old, new = _old_and_new_companies(Sources(spark, source_dir))
     return compare_columns(old, new, COMPANY_KEY, COMPANY_VALUES)
-
-
-def _fingerprints(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Each row as 16 bytes. The JSON names the column of each value, so nulls cannot shift them."""
-    text = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return rows.select(F.unhex(F.md5(text)).alias("fingerprint"))
-
-
-def audit_migration(
-    spark: SparkSession, legacy: Mapping[str, DataFrame], rebuilt: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Compare each rebuilt model with the legacy table of the same name, and sign it off or not.
-
-    A model is signed off if it has every legacy column, with the same type, and the same rows
-    equally often; it may have more columns. Rows are compared by fingerprint, so all models
-    together need one narrow shuffle.
-    """
-    old, new, listed = {}, {}, []
-    for name, rows in rebuilt.items():
-        counterpart = legacy.get(name, rows.limit(0))
-        shared = [field[0] for field in counterpart.dtypes if field in rows.dtypes]
-        lost = [column for column in counterpart.columns if column not in shared]
-        old[name], new[name] = _fingerprints(counterpart, shared), _fingerprints(rows, shared)
-        listed.append((name, name in legacy, ", ".join(lost) or None))
-
-    all_old, all_new = union_tagged(old, "model_name"), union_tagged(new, "model_name")
-    comparison = compare_rows(all_old, all_new, ["model_name", "fingerprint"])
-    verdict = rule_chain(
-        [
-            (~F.col("has_legacy"), "no_legacy_table"),
-            (F.isnotnull("lost_columns"), "columns_differ"),
-            (F.col("matching_rows") < F.greatest("old_rows", "new_rows"), "rows_differ"),
-        ],
-        otherwise="identical",
-    )
-    return (
-        literal_rows(spark, listed, "model_name string, has_legacy boolean, lost_columns string")
-        .join(summarize_comparison(comparison, ["model_name"]), "model_name", "left")
-        .fillna({"old_rows": 0, "new_rows": 0, "matching_rows": 0, "matching_share": 1.0})
-        .withColumns({"verdict": verdict, "signed_off": verdict == "identical"})
-        .drop("has_legacy")
-    )

@@ -133,13 +133,23 @@ def _violations(
     return union_tagged(by_rule, "rule_name")
 
 
+def _qualified_column() -> Column:
+    return F.concat_ws(".", "table_name", "column_name")
+
+
 def check_not_null(
-    spark: SparkSession, source_dir: str, rules: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS
+    spark: SparkSession,
+    source_dir: str,
+    target: Target | None = None,
+    rules: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS,
 ) -> DataFrame:
     """Test the source columns that the models rely on for missing values."""
-    sources = Sources(spark, source_dir)
+    sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
     counts = {name: checks.null_counts(sources[name], columns) for name, columns in rules.items()}
-    return union_tagged(counts, "table_name").withColumn("passed", F.col("null_count") == 0)
+    tested = union_tagged(counts, "table_name").withColumn("passed", F.col("null_count") == 0)
+    return checks.report_summary(
+        target, "check_not_null", tested, _qualified_column(), "null_count"
+    )
 
 
 def check_unique_keys(
@@ -168,7 +178,7 @@ def check_accepted_values(
         "check_accepted_values",
         union_tagged(found, "table_name"),
         rule_names=[f"{name}.{column}" for name, lists in rules.items() for column in lists],
-        rule=F.concat_ws(".", "table_name", "column_name"),
+        rule=_qualified_column(),
     )
 
 
@@ -193,4 +203,6 @@ def check_value_ranges(
     """Test numeric source columns against their ranges, and store the rows that fall outside."""
     sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
     target.publish_table("check_value_ranges_failures", _violations(rules, sources))
-    return union_tagged({name: rule.summary(sources) for name, rule in rules.items()}, "rule_name")
+    summaries = {name: rule.summary(sources) for name, rule in rules.items()}
+    tested = union_tagged(summaries, "rule_name")
+    return checks.report_summary(target, "check_value_ranges", tested, "rule_name", "failed_rows")

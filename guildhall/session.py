@@ -1,8 +1,17 @@
 """The Spark session that the command line uses. Every job also accepts any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# Independent pieces of work, such as models or checks, that are submitted at the same time.
+DEFAULT_THREADS = 8
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,3 +40,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    threads: int = DEFAULT_THREADS,
+) -> list[Result]:
+    """Do the work for several items at once, so that their Spark jobs share the cluster.
+
+    The jobs keep the caller's job group and pool, and the results keep the order of the items.
+    """
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in running]

@@ -1,14 +1,14 @@
 """Access to the raw data by logical name."""
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.sources.schemas import RAW_TABLES, SOURCE_COLUMN, TABLE_OF_SOURCE, ddl
-from guildhall.storage import files
+from guildhall.session import side_by_side
+from guildhall.sources.locations import open_location
+from guildhall.sources.schemas import RAW_TABLES, SOURCE_COLUMN, TABLE_OF_SOURCE
 
 
 class SourceSchemaError(Exception):
@@ -16,7 +16,7 @@ class SourceSchemaError(Exception):
 
 
 class Sources:
-    """The raw tables under one location, each a Parquet file or folder ``<table>.parquet``.
+    """The raw tables at one location: a folder of ``<table>.parquet``, or ``catalog:<schema>``.
 
     ``sources["offers"]`` is a whole raw table. ``sources["ledger"]`` is one source of a stacked
     table, with only its own columns. With ``checked``, each table is verified when first used.
@@ -24,7 +24,7 @@ class Sources:
 
     def __init__(self, spark: SparkSession, location: str, checked: bool = False) -> None:
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self._location = open_location(spark, str(location))
         self._checked = checked
         self._tables: dict[str, DataFrame] = {}
 
@@ -33,72 +33,62 @@ class Sources:
         if table not in self._tables:
             if self._checked:
                 self.verify([table])
-            reader = self.spark.read.schema(ddl(RAW_TABLES[table].columns))
-            self._tables[table] = reader.parquet(self._path(table))
-        return select_source(self._tables[table], name)
+            self._tables[table] = self._location.read(table, RAW_TABLES[table].columns)
+        return _select_source(self._tables[table], name)
 
     def with_undeclared_columns(self, name: str) -> DataFrame:
         """The source, and any columns that its table has gained since it was declared."""
         table = TABLE_OF_SOURCE.get(name, name)
-        rows = self.spark.read.option("mergeSchema", True).parquet(self._path(table))
+        rows = self._location.read_as_stored(table)
+        if self._checked:
+            _require_sound(_column_problems(table, rows))
         declared = RAW_TABLES[table].columns
-        return select_source(rows, name, [f"`{c}`" for c in rows.columns if c not in declared])
+        return _select_source(rows, name, [f"`{c}`" for c in rows.columns if c not in declared])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table or source as a stream of the files that arrive in its folder."""
+        """The table or source as a stream of the files that arrive in it."""
         table = TABLE_OF_SOURCE.get(name, name)
-        schema = ddl(RAW_TABLES[table].columns)
-        rows = stream_files(self.spark, self._path(table), schema, files_per_batch)
-        return select_source(rows, name)
+        rows = self._location.stream(table, RAW_TABLES[table].columns, files_per_batch)
+        return _select_source(rows, name)
 
     def verify(self, tables: Iterable[str] = RAW_TABLES) -> None:
         """Raise ``SourceSchemaError`` naming every missing or mistyped column of the tables.
 
         Without this check Spark would read a missing column as all nulls.
         """
-        with ThreadPoolExecutor() as pool:
-            problems = [problem for found in pool.map(self._problems, tables) for problem in found]
-        if problems:
-            raise SourceSchemaError("; ".join(problems))
+        per_table = side_by_side(self.spark, self._problems, tables)
+        _require_sound([problem for problems in per_table for problem in problems])
 
     def register(self, prefix: str = "source") -> None:
         """Make every raw table and source a view named ``<prefix>_<name>``."""
         for name in (*RAW_TABLES, *TABLE_OF_SOURCE):
             self[name].createOrReplaceTempView(f"{prefix}_{name}")
 
-    def _path(self, table: str) -> str:
-        return f"{self.location}/{table}.parquet"
-
     def _problems(self, table: str) -> list[str]:
         try:
-            actual = dict(self.spark.read.parquet(self._path(table)).dtypes)
+            return _column_problems(table, self._location.read_as_stored(table))
         except AnalysisException as error:
             return [f"{table} cannot be read ({error.getCondition()})"]
-        return [
-            f"{table}.{column} is {actual.get(column, 'missing')}, expected {declared}"
-            for column, declared in RAW_TABLES[table].columns.items()
-            if actual.get(column) != declared
-        ]
 
 
-def select_source(rows: DataFrame, name: str, extra_columns: Iterable[str] = ()) -> DataFrame:
+def _column_problems(table: str, rows: DataFrame) -> list[str]:
+    actual = dict(rows.dtypes)
+    return [
+        f"{table}.{column} is {actual.get(column, 'missing')}, expected {declared}"
+        for column, declared in RAW_TABLES[table].columns.items()
+        if actual.get(column) != declared
+    ]
+
+
+def _require_sound(problems: list[str]) -> None:
+    if problems:
+        raise SourceSchemaError("; ".join(problems))
+
+
+def _select_source(rows: DataFrame, name: str, extra_columns: Iterable[str] = ()) -> DataFrame:
     """Narrow the rows of a raw table to one of its sources; a table's own name keeps them all."""
     if name in RAW_TABLES:
         return rows
     table = RAW_TABLES[TABLE_OF_SOURCE[name]]
     own_rows = rows.where(F.col(SOURCE_COLUMN) == name)
     return own_rows.select(*table.shared, *table.sources[name], *extra_columns)
-
-
-def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A Parquet folder, or a single Parquet file, as a stream."""
-    if files.is_file(spark, path):
-        # Spark streams only folders and patterns, so name the file by a pattern of one choice.
-        folder, _, file_name = path.rpartition("/")
-        path = f"{folder}/{{{file_name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)

@@ -12,10 +12,11 @@ _MARKER = "_COMMITTED"
 
 @dataclass(frozen=True)
 class Commit:
-    """One folder of output: its place in the sequence, a free label and its path."""
+    """One folder of output: its place in the sequence, its kind, and the batch that wrote it."""
 
     number: int
-    label: str
+    kind: str
+    batch: int | None
     path: str
 
 
@@ -35,14 +36,15 @@ class CommitFolder:
         found = []
         for marker in files.glob(self.spark, f"{self.path}/*/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
-            number, _, label = folder.rpartition("/")[2].split("-", 2)
-            found.append(Commit(int(number), label, folder))
+            number, kind, batch, _ = folder.rpartition("/")[2].split("_")
+            found.append(Commit(int(number), kind, int(batch) if batch else None, folder))
         return found
 
-    def begin(self, label: str) -> Commit:
+    def begin(self, kind: str, batch: int | None = None) -> Commit:
         """Name the next commit. The caller fills its path and then calls ``finish``."""
         number = 1 + max((commit.number for commit in self.commits()), default=0)
-        return Commit(number, label, f"{self.path}/{number:010d}-{uuid4().hex[:8]}-{label}")
+        name = f"{number:010d}_{kind}_{'' if batch is None else batch}_{uuid4().hex[:8]}"
+        return Commit(number, kind, batch, f"{self.path}/{name}")
 
     def finish(self, commit: Commit) -> None:
         """Make the commit visible to readers."""

@@ -1,4 +1,8 @@
-"""Parquet tables that can be replaced, appended to and merged into, all or nothing."""
+"""Parquet tables that can be replaced, appended to and merged into, all or nothing.
+
+Plain Parquet has neither atomic writes nor MERGE, and restartable loads need both. All jobs write
+through this class, so it is also the one place to change for a table format that has them.
+"""
 
 from collections.abc import Sequence
 
@@ -10,10 +14,11 @@ from guildhall.operators.joins import join_null_safe
 from guildhall.operators.ranking import first_per_key
 from guildhall.storage.commits import Commit, CommitFolder
 
-# Readers of a keyed table apply its merges on the fly; after this many it is written out whole.
+# Readers apply a table's merges on the fly; after this many it is written out whole.
 MAX_PENDING_MERGES = 50
 
-_FULL, _PART = "full", "part"
+_FULL, _APPEND, _MERGE = "full", "append", "merge"
+# The extra columns of a merge's files. The first also records the keys, in its metadata.
 _COMMIT, _DELETED = "_commit", "_deleted"
 
 
@@ -22,7 +27,7 @@ class StoredTable:
 
     Appends and merges write only their own rows, never the table again. Each names its batch,
     and repeating the latest batch does nothing, which makes it safe to rerun a job that stopped.
-    A table with ``keys`` takes merges; one without takes appends.
+    A table with ``keys`` takes merges; one without takes appends. Readers need not give the keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
@@ -30,7 +35,8 @@ class StoredTable:
         self.path = path
         self.keys = list(keys)
         self._folder = CommitFolder(spark, path)
-        self._schema: StructType | None = None
+        # What this object wrote, by kind of commit, so that reading it back infers no schema.
+        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -38,12 +44,14 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
-        base, *later = self._live_commits()
-        if not (self.keys and later):
-            return self._scan([base, *later])
-        changes = self.spark.read.parquet(*(commit.path for commit in later))
-        newest = first_per_key(changes, self.keys, [F.desc(_COMMIT)])
-        unchanged = join_null_safe(self._scan([base]), newest, self.keys, "left_anti")
+        live = self._live_commits()
+        rows = self._scan([commit for commit in live if commit.kind != _MERGE])
+        if not (merges := [commit for commit in live if commit.kind == _MERGE]):
+            return rows
+        changes = self._scan(merges)
+        keys = changes.schema[_COMMIT].metadata["keys"]
+        newest = first_per_key(changes, keys, [F.desc(_COMMIT)])
+        unchanged = join_null_safe(rows, newest, keys, "left_anti")
         return unchanged.unionByName(newest.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED))
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
@@ -52,51 +60,53 @@ class StoredTable:
 
     def last_appended(self) -> DataFrame:
         """The rows that the latest append added."""
-        return self._scan(self._live_commits()[-1:])
+        appends = [commit for commit in self._folder.commits() if commit.kind == _APPEND]
+        return self._scan(appends[-1:])
 
     def has_batch(self, batch: int) -> bool:
         """Whether this is the latest batch written, which a restarted job would repeat."""
-        return self._last_batch() == str(batch)
+        return self._last_batch() == batch
 
     def next_batch(self) -> int:
         """The number after that of the latest batch, 1 for a table without any."""
-        return int(self._last_batch() or 0) + 1
+        return (self._last_batch() or 0) + 1
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. Readers see the old content until this completes."""
-        self._commit(rows, _FULL)
-        self._schema = rows.schema
+        self._commit(rows, _FULL, None)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows."""
         if self.keys:
             raise ValueError(f"{self.path} has keys: merge into it instead of appending")
         if not self.has_batch(batch):
-            self._commit(rows, f"{_PART}.{batch}")
-            self._schema = rows.schema
+            self._commit(rows, _APPEND, batch)
+
+    def merge(self, rows: DataFrame, batch: int, deleted_flag: str | None = None) -> None:
+        """Insert or update the rows, of which there is one per key.
 
-    def merge(self, rows: DataFrame, batch: int, deleted_keys: DataFrame | None = None) -> None:
-        """Insert or update the rows and delete others. A key may occur only once in all."""
+        ``deleted_flag`` names a boolean column, not stored, that marks rows to delete instead.
+        """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to merge on")
         if self.has_batch(batch):
             return
-        self._schema = rows.schema
+        if deleted_flag:
+            changes = rows.withColumnRenamed(deleted_flag, _DELETED)
+        else:
+            changes = rows.withColumn(_DELETED, F.lit(False))
         if not self.exists():
-            self._commit(rows, f"{_FULL}.{batch}")
+            self._commit(changes.where(~F.col(_DELETED)).drop(_DELETED), _FULL, batch)
             return
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if deleted_keys is not None:
-            deletions = deleted_keys.select(*self.keys, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
         earlier = self._live_commits()
-        self._commit(changes.withColumn(_COMMIT, F.lit(earlier[-1].number + 1)), f"{_PART}.{batch}")
+        number = F.lit(earlier[-1].number + 1).alias(_COMMIT, metadata={"keys": self.keys})
+        self._commit(changes.select("*", number), _MERGE, batch)
         if len(earlier) >= MAX_PENDING_MERGES:
             self.compact()
 
     def compact(self) -> None:
         """Write the current content as one full commit."""
-        self._commit(self.read(), f"{_FULL}.{self._last_batch()}".rstrip("."))
+        self._commit(self.read(), _FULL, self._last_batch())
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for the storage's retention policy to expire."""
@@ -107,18 +117,20 @@ class StoredTable:
         commits = self._folder.commits()
         if not commits:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        full = [index for index, commit in enumerate(commits) if commit.label.startswith(_FULL)]
+        full = [index for index, commit in enumerate(commits) if commit.kind == _FULL]
         return commits[max(full, default=0) :]
 
-    def _last_batch(self) -> str:
+    def _last_batch(self) -> int | None:
         commits = self._folder.commits()
-        return commits[-1].label.partition(".")[2] if commits else ""
+        return commits[-1].batch if commits else None
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        schema = self._schemas.get(commits[-1].kind)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(commit.path for commit in commits))
 
-    def _commit(self, rows: DataFrame, label: str) -> None:
-        commit = self._folder.begin(label)
+    def _commit(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+        commit = self._folder.begin(kind, batch)
         rows.write.parquet(commit.path)
         self._folder.finish(commit)
+        self._schemas[kind] = rows.schema

@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildhall.storage import files
 from guildhall.storage.scratch import scratch_path
 from guildhall.storage.tables import StoredTable
 
@@ -41,6 +42,11 @@ class Target:
         """A stored table of this target, which need not exist yet."""
         return StoredTable(self.spark, self.path(name), keys)
 
+    def table_names(self) -> list[str]:
+        """The names of the complete stored tables."""
+        names = (path.rpartition("/")[2] for path in files.glob(self.spark, self.path("*")))
+        return [name for name in names if self.table(name).exists()]
+
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows a named view of the session, without computing them."""
         rows.createOrReplaceTempView(self.view_name(name))

@@ -9,7 +9,7 @@ from guildhall.functions.times import interval
 from guildhall.loads.increments import EVENT_DATE, append_unseen, dates_to_check
 from guildhall.models.logins import LOGIN_STORY_CODES, with_request_key
 from guildhall.operators.joins import lookup, semi_join_within
-from guildhall.operators.sessions import event_spans, extend_sessions
+from guildhall.operators.sessions import ABSORBED, event_spans, extend_sessions
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
 from guildhall.streaming.runner import UNTIL_DRAINED, Pace, run_stream
@@ -84,9 +84,8 @@ def activity_sessions_stream(
     def apply_batch(rows: DataFrame, batch: int) -> None:
         append_unseen(seen, rows, "id", batch)
         spans = event_spans(seen.last_appended(), "user_id", "ts", SESSION_GAP, counts)
-        changed, absorbed = extend_sessions(
-            sessions.read_or_empty(spans), spans, "user_id", SESSION_GAP, list(counts)
-        )
-        sessions.merge(changed, batch, deleted_keys=absorbed)
+        known = sessions.read_or_empty(spans)
+        changes = extend_sessions(known, spans, "user_id", SESSION_GAP, list(counts))
+        sessions.merge(changes, batch, deleted_flag=ABSORBED)
 
     return run_stream(stories, apply_batch, sessions, pace)

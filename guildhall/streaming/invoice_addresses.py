@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from guildhall.models.billing import ADDRESS_HOLDER
 from guildhall.operators.joins import join_null_safe
-from guildhall.sources.reader import stream_files
-from guildhall.sources.schemas import ID, TEXT, TIME, ddl
+from guildhall.sources.locations import stream_files
+from guildhall.sources.schemas import ID, TEXT, TIME
 from guildhall.storage.target import Target
 from guildhall.streaming.runner import UNTIL_DRAINED, Pace, run_stream
 
@@ -24,7 +24,7 @@ CHANGE_COLUMNS = {
 
 def read_address_changes(spark: SparkSession, folder: str, pace: Pace = UNTIL_DRAINED) -> DataFrame:
     """The Parquet files of changes that arrive in a folder, as a stream."""
-    return stream_files(spark, folder, ddl(CHANGE_COLUMNS), pace.files_per_batch)
+    return stream_files(spark, folder, CHANGE_COLUMNS, pace.files_per_batch)
 
 
 def current_addresses(changes: DataFrame) -> DataFrame:
@@ -60,8 +60,7 @@ def apply_address_changes(
         log.append(rows, batch)
         touched = rows.select(*ADDRESS_HOLDER).distinct()
         their_changes = join_null_safe(log.read(), touched, ADDRESS_HOLDER, "left_semi")
-        holders = current_addresses(their_changes)
-        has_address = F.col("live_addresses") > 0
-        table.merge(holders.where(has_address), batch, deleted_keys=holders.where(~has_address))
+        holders = current_addresses(their_changes).withColumn("gone", F.col("live_addresses") == 0)
+        table.merge(holders, batch, deleted_flag="gone")
 
     return run_stream(changes, apply_batch, table, pace)
