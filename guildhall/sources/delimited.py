@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Quotes are doubled, spaces are kept, and the fixed record separator keeps carriage returns
-# inside values from being rewritten.
+# Quotes are doubled and no other character is special; by default NUL would escape the escape.
+# Spaces are kept, and the fixed record separator keeps carriage returns from being rewritten.
 _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
