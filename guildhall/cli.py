@@ -8,11 +8,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from guildhall.jobs import JOBS, JOBS_BY_THEME
 from guildhall.loads.opening_extract import load_opening_extract, read_opening_extract
+from guildhall.loads.progress import OVERLAP
 from guildhall.models.model import Model
 from guildhall.plans.build import BuildError, current_rows
 from guildhall.plans.resumable import store_models
@@ -58,10 +60,9 @@ def _sources(options: Namespace, target: Target) -> Sources:
 
 def _build(options: Namespace, target: Target) -> int:
     """Build all models, or the selected ones, and replace their tables."""
-    arguments = (target.spark, options.source, target)
-    if options.select:
-        return _show(selected_models_run(*arguments, options.select, **_variables(options)), options)
-    return _show(full_refresh_run(*arguments, **_variables(options)), options)
+    selection = options.select
+    run = partial(selected_models_run, select=selection) if selection else full_refresh_run
+    return _show(run(target.spark, options.source, target, **_variables(options)), options)
 
 
 def _store(options: Namespace, target: Target) -> int:
@@ -93,6 +94,7 @@ def _run(options: Namespace, target: Target) -> int:
         "target": target,
         "pace": Pace(options.every, options.files_per_batch),
         "retrain": not options.saved_model,
+        "overlap": None if options.reread else OVERLAP,
         **_variables(options),
     }
     arguments = {name: value for name, value in offered.items() if name in accepted}
@@ -162,6 +164,7 @@ def _parser() -> ArgumentParser:
     run = command("run", _run, dates, pace)
     run.add_argument("job", choices=JOBS, metavar="job", help="one of the listed jobs")
     run.add_argument("--saved-model", action="store_true", help="score without training")
+    run.add_argument("--reread", action="store_true", help="make a load check all source rows")
     command("query", _query, dates).add_argument("sql")
     command("load-extract", _load_extract)
     command("apply-addresses", _apply_addresses, pace)

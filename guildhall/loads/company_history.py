@@ -1,12 +1,12 @@
 """The slowly changing history of legacy companies."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.loads.increments import time_batches
+from guildhall.loads.progress import OVERLAP, pending_batches
 from guildhall.operators.history import changed_versions
 from guildhall.operators.ranking import first_per_key
 from guildhall.sources.reader import Sources
@@ -15,8 +15,8 @@ from guildhall.storage.target import Target
 
 HISTORY_KEY = ("company_rid", "version_number")
 TRACKED_COLUMNS = ("title", "country", "status")
-# The save times at which the saved versions are split into runs.
-SNAPSHOT_CUTOFFS = (datetime(2024, 7, 1),)
+# The save times at which the history is split when it is first loaded.
+BACKFILL_CUTOFFS = (datetime(2024, 7, 1),)
 
 
 def record_company_changes(companies: DataFrame, table: StoredTable) -> None:
@@ -36,10 +36,12 @@ def company_snapshot_history(
     spark: SparkSession,
     source_dir: str,
     target: Target | None = None,
-    cutoffs: Sequence[datetime] = SNAPSHOT_CUTOFFS,
+    cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
+    overlap: timedelta | None = OVERLAP,
 ) -> DataFrame:
     """Keep a history of each legacy company, with a validity interval per real change."""
     table = (target or Target.scratch(spark)).table("company_snapshot_history", HISTORY_KEY)
-    for saved in time_batches(Sources(spark, source_dir)["company"], "created_ts", cutoffs):
+    companies = Sources(spark, source_dir)["company"]
+    for saved in pending_batches(companies, "created_ts", cutoffs, table, overlap, "valid_from"):
         record_company_changes(saved, table)
     return table.read()

@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.functions.times import timestamp
 from guildhall.loads.increments import EVENT_DATE, append_unseen
+from guildhall.loads.progress import OVERLAP, pending_batches
 from guildhall.models.logins import DEVICE_COLUMNS, device_login_events
 from guildhall.sources.reader import Sources
 from guildhall.storage.tables import StoredTable
@@ -15,28 +15,14 @@ from guildhall.storage.target import Target
 
 # The arrival times at which the history is split when it is first loaded.
 BACKFILL_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 10, 1))
-# How far before the newest stored arrival a run starts reading, to catch files that were still
-# being delivered during the run before.
-ARRIVAL_OVERLAP = timedelta(days=7)
 
 
-def append_device_logins(
-    device_events: DataFrame, table: StoredTable, overlap: timedelta | None = ARRIVAL_OVERLAP
-) -> None:
-    """One run: append the logins that the table lacks, marked with the number of the run.
-
-    Progress is measured in arrival time, so an event is found however late it comes. With
-    ``overlap=None`` the whole source is checked, as is needed after old files were restored.
-    """
+def append_device_logins(device_events: DataFrame, table: StoredTable) -> None:
+    """One run: append the logins that the table lacks, marked with the number of the run."""
     run = table.next_batch()
-    logins = device_login_events(device_events)
-    if overlap is not None and table.exists():
-        if newest_arrival := table.read().agg(F.max("loaded_at")).first()[0]:
-            logins = logins.where(F.col("loaded_at") >= timestamp(newest_arrival - overlap))
-    staged = logins.withColumn("load_run", F.lit(run)).select(
-        "id", "username", "ts", *DEVICE_COLUMNS, "load_run", "loaded_at", EVENT_DATE
-    )
-    append_unseen(table, staged, "id", run)
+    logins = device_login_events(device_events).withColumn("load_run", F.lit(run))
+    columns = ["id", "username", "ts", *DEVICE_COLUMNS, "load_run", "loaded_at", EVENT_DATE]
+    append_unseen(table, logins.select(columns), "id", run)
 
 
 def device_logins_incremental(
@@ -44,14 +30,14 @@ def device_logins_incremental(
     source_dir: str,
     target: Target | None = None,
     cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
+    overlap: timedelta | None = OVERLAP,
 ) -> DataFrame:
     """Append new device logins to the staged table, once each, without losing late rows.
 
-    There is one run for what had arrived by each cutoff, and a last one for everything.
+    Progress is measured in arrival time, so an event is found however long ago it happened.
     """
     table = (target or Target.scratch(spark)).table("device_logins_incremental")
     events = Sources(spark, source_dir)["device"]
-    for cutoff in cutoffs[table.next_batch() - 1 :]:
-        append_device_logins(events.where(F.col("loaded_at") < timestamp(cutoff)), table)
-    append_device_logins(events, table)
+    for arrived in pending_batches(events, "loaded_at", cutoffs, table, overlap):
+        append_device_logins(arrived, table)
     return table.read().drop("loaded_at", EVENT_DATE)

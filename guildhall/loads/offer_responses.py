@@ -1,47 +1,53 @@
 """The stored responses to offers, kept current by merging batches of offer events."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.loads.increments import merge_aggregates, time_batches
+from guildhall.loads.increments import merge_aggregates
+from guildhall.loads.progress import OVERLAP, pending_batches
 from guildhall.models.offers import offer_responses
 from guildhall.sources.reader import Sources
 from guildhall.storage.tables import StoredTable
 from guildhall.storage.target import Target
 
-# The arrival times at which one batch of offer events ends and the next begins.
-BATCH_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 10, 1))
+# The arrival times at which the history is split when it is first loaded.
+BACKFILL_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 10, 1))
 
 
-def merge_offer_events(events: DataFrame, table: StoredTable, batch_number: int) -> None:
-    """Merge one batch of events into a table keyed by ``offer_id``.
+def merge_offer_events(events: DataFrame, table: StoredTable) -> None:
+    """Merge the next batch of events into a table keyed by ``offer_id``.
 
-    Every column is a minimum or maximum, so batches may be repeated or come in any order.
+    Every column is a minimum or maximum, and ``last_batch`` is the batch that first brought the
+    offer's newest arrival, so events that are merged again change nothing.
     """
-    partial = offer_responses(events).withColumns(
-        {"first_batch": F.lit(batch_number), "last_batch": F.lit(batch_number)}
+    batch = table.next_batch()
+    newest_arrival = F.max("loaded_at").alias("loaded_at")
+    partial = offer_responses(events, newest_arrival).withColumns(
+        {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
     )
     combine = [
         F.max("offer_response_ts").alias("offer_response_ts"),
         F.max("is_visible_offer").alias("is_visible_offer"),
+        newest_arrival,
         F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
+        F.max_by("last_batch", F.struct("loaded_at", -F.col("last_batch"))).alias("last_batch"),
     ]
-    merge_aggregates(table, partial, combine, table.next_batch())
+    merge_aggregates(table, partial, combine, batch)
 
 
 def offer_response_merge(
     spark: SparkSession,
     source_dir: str,
     target: Target | None = None,
-    cutoffs: Sequence[datetime] = BATCH_CUTOFFS,
+    cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
+    overlap: timedelta | None = OVERLAP,
 ) -> DataFrame:
-    """Merge all offer events, batch by batch, into each offer's response time and visibility."""
+    """Merge new offer events, batch by batch, into each offer's response time and visibility."""
     table = (target or Target.scratch(spark)).table("offer_response_merge", keys=["offer_id"])
-    batches = time_batches(Sources(spark, source_dir)["offer_events"], "loaded_at", cutoffs)
-    for number, events in enumerate(batches, start=1):
-        merge_offer_events(events, table, number)
-    return table.read()
+    events = Sources(spark, source_dir)["offer_events"]
+    for arrived in pending_batches(events, "loaded_at", cutoffs, table, overlap):
+        merge_offer_events(arrived, table)
+    return table.read().drop("loaded_at")

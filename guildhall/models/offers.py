@@ -22,7 +22,7 @@ BUDGET_PATH = "$.milestoneTerms.budget.amount"
 STIPEND_PATH = "$.stipendTerms.amount.amount"
 
 
-def offer_responses(events: DataFrame) -> DataFrame:
+def offer_responses(events: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Per offer that was shown or answered: its last response time and whether it was visible."""
     state = F.col("state")
     return (
@@ -31,6 +31,7 @@ def offer_responses(events: DataFrame) -> DataFrame:
         .agg(
             max_if("ts", state != VISIBLE_STATE).alias("offer_response_ts"),
             F.bool_or(state == VISIBLE_STATE).alias("is_visible_offer"),
+            *more_aggregates,
         )
     )
 
@@ -75,6 +76,7 @@ def build_offer_fact(sources: Sources) -> DataFrame:
     reasons = sources["reason"].select(
         F.col("id").alias("termination_reason_id"), F.col("title").alias("offer_reason_name")
     )
+    terms = contract_terms(sources).withColumn("known_term_id", F.col("term_id"))
     # All openings, not the staged ones: offers are also made on ghost posts.
     openings = sources["openings"].select(
         F.col("uid").alias("job_posting_uid"),
@@ -85,12 +87,13 @@ def build_offer_fact(sources: Sources) -> DataFrame:
     )
     return (
         offers.join(offer_responses(sources["offer_events"]), "offer_id", "left")
-        .join(contract_terms(sources), "term_id", "left")
+        .join(terms, "term_id", "left")
         .join(openings, "job_posting_uid", "left")
         .join(reasons, "termination_reason_id", "left")
         .select(
             *offers.columns,
             *_label_columns(),
+            "known_term_id",
             "contract_id",
             "post_created_by_uid",
             "organization_uid",

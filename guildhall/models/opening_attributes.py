@@ -23,8 +23,11 @@ log = logging.getLogger(__name__)
 JOB_TYPES = {"FIXED_PRICE": "Fixed", "HOURLY": "Hourly"}
 CONTRACTOR_TIERS = {"ENTRY_LEVEL": 1, "INTERMEDIATE": 2, "EXPERT": 3}
 ENGAGEMENT_TYPES = {"FULL_TIME": 1, "PART_TIME": 2, "AS_NEEDED": 4}
+# The source that lists each type of place.
+PLACE_SOURCES = {"POSTAL_CODE": "postal_code", "AREA": "area", "CITY": "city"}
 
-LOCATION_COLUMNS = ("area_type", "area_id", "area_name", "latitude", "longitude", "metro_code")
+PLACE_COLUMNS = ("area_type", "area_id", "area_name")
+POSITION_COLUMNS = ("latitude", "longitude", "metro_code")
 
 
 def code_columns() -> list[Column]:
@@ -40,29 +43,29 @@ def code_columns() -> list[Column]:
 
 def _places(sources: Sources) -> DataFrame:
     """All kinds of place in one table, so that one join resolves any of them."""
-    metro_codes = sources["city"].select(F.col("id").alias("city_id"), "metro_code")
-    by_type = {
-        "POSTAL_CODE": sources["postal_code"].join(metro_codes, "city_id", "left"),
-        "AREA": sources["area"],
-        "CITY": sources["city"].drop("metro_code"),
-    }
+    by_type = {area_type: sources[name] for area_type, name in PLACE_SOURCES.items()}
     return union_tagged(by_type, "area_type").select(
-        "area_type", F.col("id").alias("area_id"), "latitude", "longitude", "metro_code"
+        "area_type", F.col("id").alias("area_id"), "latitude", "longitude", "city_id"
     )
 
 
-def located_qualifications(sources: Sources) -> DataFrame:
-    """The qualifications, each with the first place that it names and that place's position."""
+def with_first_place(qualifications: DataFrame) -> DataFrame:
+    """Add the type, id and name of the first place in each qualification's JSON."""
     first_place = {
         "area_type": json_string("places", "$[0][0]"),
         "area_id": json_id("places", "$[0][1]"),
         "area_name": json_string("places", "$[0][2]"),
     }
+    return with_json(qualifications, "locations", "places").withColumns(first_place).drop("places")
+
+
+def with_position(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Add the coordinates of each row's place and, for a postal code, its city's metro code."""
+    metro_codes = sources["city"].select(F.col("id").alias("city_id"), "metro_code")
     return (
-        with_json(sources["qualification"], "locations", "places")
-        .withColumns(first_place)
-        .drop("places")
-        .join(_places(sources), ["area_type", "area_id"], "left")
+        rows.join(_places(sources), ["area_type", "area_id"], "left")
+        .join(metro_codes, "city_id", "left")
+        .select(rows["*"], *POSITION_COLUMNS)
     )
 
 
@@ -120,9 +123,11 @@ def opening_codes(spark: SparkSession, source_dir: str, target: Target | None =
 
 def opening_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolve the first place in each qualification's JSON to coordinates and a metro code."""
-    return located_qualifications(Sources(spark, source_dir)).select(
-        F.col("id").alias("qualification_id"), "opening_uid", *LOCATION_COLUMNS
+    sources = Sources(spark, source_dir)
+    places = with_first_place(sources["qualification"]).select(
+        F.col("id").alias("qualification_id"), "opening_uid", *PLACE_COLUMNS
     )
+    return with_position(places, sources)
 
 
 def opening_ads(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """The staged job openings and the proposals submitted to them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.codes import code_map, is_true, rule_chain
 from guildhall.models.contracts import hires
 from guildhall.models.model import Model
 from guildhall.models.opening_attributes import (
-    LOCATION_COLUMNS,
+    PLACE_COLUMNS,
+    POSITION_COLUMNS,
     code_columns,
-    located_qualifications,
     with_ads,
     with_ai_flag,
+    with_first_place,
+    with_position,
 )
 from guildhall.operators.joins import left_join_many
 from guildhall.sources.reader import Sources
@@ -29,12 +31,12 @@ _REQUIREMENT_KEY = ("uid", "derived_english_proficiency", "pref_onsite_type")
 _PROPOSAL_KEY = ("draft_proposal_uid", "job_application_uid")
 
 
-def published_openings(sources: Sources) -> DataFrame:
-    """The openings that got past draft and review."""
-    return sources["openings"].where(F.col("status").isin(*PUBLISHED_STATUSES))
+def is_published() -> Column:
+    """Whether an opening got past draft and review."""
+    return F.col("status").isin(*PUBLISHED_STATUSES)
 
 
-def _classified_openings(sources: Sources) -> DataFrame:
+def _classified(openings: DataFrame, sources: Sources) -> DataFrame:
     """Published openings with their contracts' status and, for ghost posts, a ``ghost_reason``.
 
     A post from one of the automatic flows is a ghost unless the data positively says otherwise.
@@ -53,19 +55,20 @@ def _classified_openings(sources: Sources) -> DataFrame:
             (site.isin(DIRECT_HIRE_SITES) & ~was_seen_or_filled, "hidden_without_hire"),
         ]
     )
-    openings = published_openings(sources).join(hired, "uid", "left")
-    return openings.withColumn("ghost_reason", reason).drop("is_hired")
+    published = openings.where(is_published()).join(hired, "uid", "left")
+    return published.withColumn("ghost_reason", reason).drop("is_hired")
 
 
-def _requirements(sources: Sources) -> DataFrame:
+def _requirements(qualifications: DataFrame, sources: Sources) -> DataFrame:
     """The distinct requirements of each opening; qualifications that say the same are one row."""
     return (
-        located_qualifications(sources)
+        with_position(with_first_place(qualifications), sources)
         .groupBy(
-            F.col("opening_uid").alias("uid"),
+            "uid",
             code_map("english_proficiency", ENGLISH_LEVELS).alias("derived_english_proficiency"),
             F.col("onsite_type").alias("pref_onsite_type"),
-            *LOCATION_COLUMNS,
+            *PLACE_COLUMNS,
+            *POSITION_COLUMNS,
         )
         .agg(F.min("id").alias("qualification_id"))
     )
@@ -73,10 +76,13 @@ def _requirements(sources: Sources) -> DataFrame:
 
 def build_openings_staging(sources: Sources) -> DataFrame:
     """One row per real opening and distinct set of requirements, with all derived attributes."""
-    real = _classified_openings(sources).where(F.col("ghost_reason").isNull()).drop("ghost_reason")
+    classified = _classified(sources.with_undeclared_columns("openings"), sources)
+    real = classified.where(F.col("ghost_reason").isNull()).drop("ghost_reason")
     enriched = with_ads(with_ai_flag(real, sources), sources)
+    qualifications = sources["qualification"].withColumnRenamed("opening_uid", "uid")
+    requirements = _requirements(qualifications, sources)
     return (
-        left_join_many(enriched, _requirements(sources), "uid", "qualification_id")
+        left_join_many(enriched, requirements, "uid", "qualification_id", sized_by=qualifications)
         .fillna({"derived_english_proficiency": 0})
         .select(
             "*",
@@ -95,7 +101,7 @@ def build_submitted_proposals(sources: Sources) -> DataFrame:
 OPENINGS_STAGING = Model(
     "openings_staging",
     build_openings_staging,
-    key=(*_REQUIREMENT_KEY, *LOCATION_COLUMNS),
+    key=(*_REQUIREMENT_KEY, *PLACE_COLUMNS, *POSITION_COLUMNS),
     counted_per=_REQUIREMENT_KEY,
 )
 SUBMITTED_PROPOSALS = Model("submitted_proposals", build_submitted_proposals, key=_PROPOSAL_KEY)
@@ -124,8 +130,9 @@ def submitted_proposals(
 
 def ghost_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the published openings that staging leaves out, and why, to reconcile post counts."""
+    sources = Sources(spark, source_dir)
     return (
-        _classified_openings(Sources(spark, source_dir))
+        _classified(sources["openings"], sources)
         .where(F.col("ghost_reason").isNotNull())
         .select("uid", "company_uid", "site_source", "created_ts", "ghost_reason")
     )

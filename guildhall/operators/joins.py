@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
 # Only the largest keys are salted. Any other holds under a thousandth of the rows and joins as is.
 MAX_SALTED_KEYS = 1000
+# Joins by time: longer blocks list fewer intervals twice, but compare each row with more of them.
+SLOTS_PER_BLOCK = 24
 
 
 def join_null_safe(
@@ -43,32 +46,49 @@ def existence_flag(rows: DataFrame, others: DataFrame, key: str, name: str) -> D
     return rows.join(present, key, "left").withColumn(name, is_true(name))
 
 
-def left_join_many(parents: DataFrame, children: DataFrame, key: str, child_id: str) -> DataFrame:
-    """Left join where one parent may have a large share of all children.
-
-    Spark cannot split the optional side of an outer join. So the children of a hot key are salted
-    by ``child_id``, which must never be null, and its parents are repeated once per salt.
-    """
-    hot_keys = F.broadcast(
-        children.dropna(subset=key)
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with too many rows for one task, each with its number of ``_salts``."""
+    return (
+        rows.dropna(subset=key)
         .groupBy(key)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("_rows"), key)
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), key)
         .limit(MAX_SALTED_KEYS)
+        .select(key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
     )
-    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    repeated = parents.join(hot_keys, key, "left").withColumn(
+
+
+def left_join_many(
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    child_id: str,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Left join where one parent may have a large share of all children.
+
+    Spark cannot split the optional side of an outer join. So the children are counted now, and if
+    a key is hot they are salted by ``child_id``, which must never be null, and its parents are
+    repeated once per salt. ``sized_by`` is counted instead if given: a frame with the same keys
+    that is cheaper to compute.
+    """
+    hot_keys = _hot_keys(children if sized_by is None else sized_by, key)
+    if hot_keys.isEmpty():
+        return parents.join(children, key, "left")
+
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
+    repeated = parents.join(F.broadcast(hot_keys), key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
     salted = (
-        children.join(hot_keys, key, "left")
+        children.join(F.broadcast(hot_keys), key, "left")
         .withColumn("_salt", F.pmod(F.xxhash64(child_id), salts))
-        .drop("_rows")
+        .drop("_salts")
     )
-    is_unused_salt = F.col("_rows").isNotNull() & F.col(child_id).isNull()
+    is_unused_salt = F.col("_salts").isNotNull() & F.col(child_id).isNull()
     joined = repeated.join(salted, [key, "_salt"], "left")
-    return joined.where(~is_unused_salt).drop("_rows", "_salt")
+    return joined.where(~is_unused_salt).drop("_salts", "_salt")
 
 
 def _magnitude(column: str) -> Column:
@@ -97,18 +117,19 @@ def semi_join_within(
 ) -> DataFrame:
     """The rows for which ``others`` has the same key at most ``tolerance`` earlier or later.
 
-    ``others`` is reduced to its first and last time per key and slot of that length. A row is then
-    compared with three such slots at most, however many rows share its key.
+    ``others`` is reduced to one covered interval per key and slot of that length, and joined by
+    key and block of slots. A row meets only the few intervals that reach into its block, however
+    many rows share its key.
     """
-    slot, reach = time_slot(F.col(time), tolerance), interval(tolerance)
+    reach, block = interval(tolerance), partial(time_slot, length=tolerance * SLOTS_PER_BLOCK)
     covered = (
-        others.groupBy(F.col(key).alias("_key"), slot.alias("_slot"))
+        others.groupBy(F.col(key).alias("_key"), time_slot(F.col(time), tolerance))
         .agg((F.min(time) - reach).alias("_from"), (F.max(time) + reach).alias("_until"))
-        .withColumn("_slot", F.explode(F.sequence(F.col("_slot") - 1, F.col("_slot") + 1)))
+        .withColumn("_block", F.explode(F.sequence(block(F.col("_from")), block(F.col("_until")))))
     )
     is_covered = [
         F.col(key) == F.col("_key"),
-        slot == F.col("_slot"),
+        block(F.col(time)) == F.col("_block"),
         F.col(time).between(F.col("_from"), F.col("_until")),
     ]
     return rows.join(covered, is_covered, "left_semi")

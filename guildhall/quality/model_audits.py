@@ -53,7 +53,8 @@ class _Pair:
     @property
     def compared_columns(self) -> list[str]:
         """The legacy columns that the model has too, with the same type."""
-        kept = [name for name, kind in self.legacy.dtypes if (name, kind) in self.rebuilt.rows.dtypes]
+        types = dict(self.rebuilt.rows.dtypes)
+        kept = [name for name, data_type in self.legacy.dtypes if types.get(name) == data_type]
         return [name for name in kept if name not in LOAD_AUDIT_COLUMNS]
 
     def findings(self) -> tuple[Any, ...]:

@@ -63,9 +63,9 @@ class ValueRange:
         return value < self.low if self.high is None else ~value.between(self.low, self.high)
 
     def violations(self, sources: Sources) -> DataFrame:
-        """The id and value of each row out of range."""
+        """The rows that are out of range, with the tested ``value`` first."""
         outside = sources[self.source].where(self._is_outside())
-        return outside.select("id", F.col(self.column).cast(MONEY).alias("value"))
+        return outside.select(F.col(self.column).cast(MONEY).alias("value"), "*")
 
     def summary(self, sources: Sources) -> DataFrame:
         """One row with the counts, the extremes and the verdict."""

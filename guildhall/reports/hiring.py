@@ -16,7 +16,7 @@ from guildhall.models.client_quality import client_companies
 from guildhall.models.contracts import hires
 from guildhall.models.offers import offer_responses
 from guildhall.models.opening_attributes import active_ads, with_ai_flag
-from guildhall.models.openings import published_openings
+from guildhall.models.openings import is_published
 from guildhall.operators.frames import union_tagged
 from guildhall.operators.joins import existence_flag
 from guildhall.operators.quantiles import exact_quantiles
@@ -50,7 +50,8 @@ def hiring_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(*(F.bool_or(F.col("stage") == stage).alias(stage) for stage in stages))
     )
     return (
-        published_openings(sources)
+        sources["openings"]
+        .where(is_published())
         .join(reached, "uid", "left")
         .groupBy(month_start("created_ts").alias("post_month"), "job_type")
         .agg(F.count("*").alias("opening_count"), *(F.count_if(s).alias(s) for s in stages))

@@ -53,14 +53,15 @@ def successful_logins_stream(
     events = Sources(spark, source_dir).stream("account_events", pace.files_per_batch)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
+        earlier = evidence.read_or_empty(rows)
+        evidence.append(rows.sortWithinPartitions(EVENT_DATE), batch)
+        arrived = evidence.last_appended()
         # The other half of a login may lie across midnight.
-        dates = dates_to_check(evidence, rows).widened(days=1)
-        nearby = dates.select(evidence.read_or_empty(rows))
-        keys = rows.select("request_key").distinct()
-        related = lookup(nearby, keys, ["request_key"], "left_semi")
-        confirmed = _confirmed_stories(rows.unionByName(related))
+        dates = dates_to_check(logins, arrived).widened(days=1)
+        keys = arrived.select("request_key").distinct()
+        related = lookup(dates.select(earlier), keys, ["request_key"], "left_semi")
+        confirmed = _confirmed_stories(arrived.unionByName(related))
         append_unseen(logins, confirmed, "story_id", batch, dates)
-        evidence.append(rows.sortWithinPartitions(EVENT_DATE), batch)
 
     return run_stream(_login_evidence(events), apply_batch, logins, pace).drop(EVENT_DATE)
 

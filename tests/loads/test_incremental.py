@@ -2,11 +2,10 @@
 
 from datetime import date, timedelta
 
-from guildhall import Sources
 from guildhall.definitions import definition
 from guildhall.loads import increments
 from guildhall.loads.company_history import company_snapshot_history
-from guildhall.loads.device_logins import append_device_logins, device_logins_incremental
+from guildhall.loads.device_logins import device_logins_incremental
 from guildhall.loads.offer_responses import offer_response_merge
 from guildhall.operators.frames import literal_rows
 from tests.support.raw_tables import at
@@ -30,11 +29,30 @@ def test_each_run_adds_the_new_logins_however_old_they_are(spark, raw, target):
     assert run() == {1: 1, 2: 2, 3: 2}
 
 
-def test_a_run_without_overlap_finds_restored_files(spark, raw, target):
-    table = target.table("logins")
-    for event in (login(1, "2024-05-01", "2024-05-01"), login(2, "2023-01-01", "2023-01-01")):
-        append_device_logins(Sources(spark, raw(device=[event]))["device"], table, overlap=None)
-    assert by_key(table.read(), "id", "load_run") == {1: 1, 2: 2}
+def test_a_later_run_reads_only_recent_arrivals_unless_told_otherwise(spark, raw, target):
+    def run(**options):
+        stored = device_logins_incremental(spark, raw(), target, cutoffs=(), **options)
+        return by_key(stored, "id", "load_run")
+
+    raw(device=[login(1, None, "2024-05-01"), login(2, None, "9000-01-01")])
+    run()
+    raw(device=[login(3, None, "2024-04-28"), login(4, None, "2023-01-01")])
+    assert run() == {1: 1, 2: 1, 3: 2}
+    assert run(overlap=None) == {1: 1, 2: 1, 3: 2, 4: 3}
+
+
+def test_a_later_merge_changes_only_the_offers_with_new_events(spark, raw, target):
+    def merge(*events):
+        columns = ("offer_instance_id", "state", "ts", "loaded_at")
+        source = raw(offer_events=[dict(zip(columns, event, strict=True)) for event in events])
+        merged = offer_response_merge(spark, source, target, cutoffs=())
+        return by_key(merged, "offer_id", "offer_response_ts", "first_batch", "last_batch")
+
+    april, may, june = at("2024-04-01"), at("2024-05-01"), at("2024-06-01")
+    merge((1, "DECLINED", may, may), (2, "ACTIVE", may, may))
+    expected = {1: (may, 1, 2), 2: (None, 1, 1), 3: (june, 2, 2)}
+    assert merge((1, "CHANGED", april, june), (3, "EXPIRED", june, june)) == expected
+    assert merge() == expected
 
 
 def test_a_stopped_login_load_neither_loses_nor_doubles_rows(spark, awkward_dir, target):
@@ -63,8 +81,8 @@ def test_history_has_a_version_per_real_change_also_when_repeated(spark, raw, ta
         ("2024-09-01", "A"),
     ]
     source = raw(company=[dict(company_rid=7, created_ts=ts, title=title) for ts, title in saves])
-    for _ in range(2):
-        history = company_snapshot_history(spark, source, target)
+    for options in ({}, {}, {"overlap": None}):
+        history = company_snapshot_history(spark, source, target, **options)
         assert by_key(history, "version_number", "title", "valid_to", "is_current") == {
             1: ("A", at("2024-02-01"), False),
             2: (None, at("2024-09-01"), False),

@@ -46,10 +46,9 @@ def test_an_internal_entity_is_listed_at_both_grains(spark, raw):
             for entity, flag in ((1, "I"), (1, "I"), (2, "I"), (3, "E"))
         ],
     )
-    assert_rows(
-        internal_accounts(spark, source),
-        [("company", 7, None), ("company", None, None), ("user", None, "Ann"), ("user", None, "bo")],
-    )
+    companies = [("company", 7, None), ("company", None, None)]
+    users = [("user", None, "Ann"), ("user", None, "bo")]
+    assert_rows(internal_accounts(spark, source), companies + users)
 
 
 def test_the_current_address_is_standardised_where_the_map_knows_it(spark, raw):

@@ -49,7 +49,7 @@ def walk(parents, node):
 
 
 def nodes(spark, parents):
-    rows = [(node, parent, node + 1, node if node % 3 else None) for node, parent in parents.items()]
+    rows = [(node, parents[node], node + 1, node if node % 3 else None) for node in parents]
     return literal_rows(spark, rows, "node bigint, parent bigint, weight bigint, mark bigint")
 
 

@@ -94,7 +94,8 @@ def test_exact_quantiles(spark):
     expected = []
     for key, group in sorted_groups(listed).items():
         values = sorted(row[2] for row in group if row[2] is not None)
-        found = [values[math.ceil(q * len(values)) - 1] if values else None for q in shares.values()]
+        places = (math.ceil(share * len(values)) for share in shares.values())
+        found = [values[place - 1] if values else None for place in places]
         expected.append((key, len(group), len(values), *found))
     rows = literal_rows(spark, listed, "id int, key string, value int")
     assert_rows(exact_quantiles(rows, ["key"], "value", shares), expected)

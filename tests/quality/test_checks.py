@@ -42,12 +42,15 @@ def test_one_outlier_in_fifty_is_tolerated_but_stored(spark, raw, target):
     passed = by_key(source_checks.check_value_ranges(spark, source, target), "rule_name", "passed")
     assert passed == dict.fromkeys(source_checks.VALUE_RANGES, True) | {"cadence": False}
     failures = target.table("check_value_ranges_failures").read()
-    assert_rows(failures, [("weekly_hours", 1, 169), ("cadence", 2, 0)])
+    assert by_key(failures, "id", "rule_name", "value") == {
+        1: ("weekly_hours", 169),
+        2: ("cadence", 0),
+    }
 
 
 def test_a_day_is_judged_against_the_week_before(spark, raw):
-    sizes = [2] * 7 + [4, 0, 1, 4]
-    days = [at("2024-01-01") + timedelta(days=n) for n, size in enumerate(sizes) for _ in range(size)]
+    start, sizes = at("2024-01-01"), [2] * 7 + [4, 0, 1, 4]
+    days = [start + timedelta(days=n) for n, size in enumerate(sizes) for _ in range(size)]
     checked = check_daily_row_counts(spark, raw(story=[dict(loaded_at=day) for day in days]))
     verdicts = [row.verdict for row in checked.orderBy("load_date").collect()]
     assert verdicts == ["no_history"] * 7 + ["ok", "low", "ok", "high"]

@@ -68,7 +68,8 @@ def test_heavy_accounts(spark, source_dir):
         """SELECT src, user_id, count(*), sum(count(*)) OVER (PARTITION BY src)
            FROM account_events WHERE user_id IS NOT NULL GROUP BY src, user_id""",
     )
-    found = {row[:2]: row[2:] for row in estimates.approx_heavy_accounts(spark, source_dir).collect()}
+    result = estimates.approx_heavy_accounts(spark, source_dir)
+    found = {row[:2]: row[2:] for row in result.collect()}
     for source, user, rows, total in counts:
         if reported := found.pop((source, user), None):
             assert rows >= total / 200

@@ -13,7 +13,8 @@ from tests.support.stops import stop_at_write
 
 
 def change(kind, address, company=None):
-    return dict(change=kind, address_id=address, company_rid=company, change_ts=f"202{address}-01-01")
+    day = f"2024-01-0{address}"
+    return dict(change=kind, address_id=address, company_rid=company, change_ts=day)
 
 
 def test_removals_hold_in_any_order_and_across_a_stop(spark, tmp_path, target):

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from guildhall.definitions import definition
-from guildhall.jobs import JOBS
+from guildhall.jobs import JOBS, JOBS_BY_THEME
 from guildhall.streaming.activity import activity_sessions_stream, successful_logins_stream
 from guildhall.streaming.offer_states import offer_state_stream
 from guildhall.streaming.runner import Pace
@@ -26,22 +26,10 @@ def scattered_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    ("name", "table_written_last"),
-    [
-        ("device_logins_stream", "device_logins_stream"),
-        ("daily_device_logins_stream", "daily_device_logins_stream"),
-        ("offer_state_stream", "offer_state_stream"),
-        ("service_fee_stream", "service_fee_stream"),
-        ("activity_sessions_stream", "activity_sessions_stream"),
-        ("successful_logins_stream", "successful_logins_stream_evidence"),
-    ],
-)
-def test_a_stream_that_stops_within_a_batch_resumes_exactly(
-    spark, scattered_dir, target, name, table_written_last
-):
+@pytest.mark.parametrize("name", [job.__name__ for job in JOBS_BY_THEME["Streams"]])
+def test_a_stream_that_stops_within_a_batch_resumes_exactly(spark, scattered_dir, target, name):
     run = partial(JOBS[name], spark, scattered_dir, target, Pace(files_per_batch=1))
-    with stop_at_write(table_written_last, 2):
+    with stop_at_write(name, 2):
         run()
     assert_matches_sql(run(), definition(name), scattered_dir)
     assert target.table(name).has_batch(BATCHES - 1)

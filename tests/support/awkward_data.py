@@ -31,7 +31,7 @@ _TICK = timedelta(microseconds=1)
 _STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 10, 30, 60, 90, -30, 1440)]
 _DELAYS = [timedelta(hours=hours) for hours in (0, 0, 0, 1, 24, 168, 700, -1)]
 
-_NAMES = ["ann", "Ann", "ANN", "zoë", "ZOË", "bo", " bo", "", "cyINVALID", "di-invalid", "ed", "flo"]
+_NAMES = ["ann", "Ann", "ANN", "zoë", "ZOË", "bo", " bo", "", "cyINVALID", "di-invalid", "ed"]
 _OFFER_STATES = "ACTIVE ACCEPTED DRAFT VIEWED DECLINED WITHDRAWN EXPIRED CANCELED CHANGED".split()
 _NUMBERS = ["100", "12.345", "-12.345", " 7 ", "+0.005", "", " ", "1e3", "12.", "n/a", "9" * 31]
 
@@ -67,7 +67,7 @@ _LOCATIONS = [
 
 _VALUES: dict[str, list[Any]] = {
     **dict.fromkeys(("legacy_id", "username"), _NAMES),
-    **dict.fromkeys(("legacy_ref", "company_rid", "developer_rid", "employer"), [*range(8, -1, -1)]),
+    **dict.fromkeys(("legacy_ref", "company_rid", "developer_rid", "employer"), [8, *range(8)]),
     **dict.fromkeys(("request_id", "request_id1"), [*range(30)]),
     **dict.fromkeys(("openings.amount", "max_amount"), _NUMBERS),
     **dict.fromkeys(("offers.state", "offer_events.state"), [*_OFFER_STATES, "active", "accepted"]),

@@ -28,7 +28,7 @@ def test_a_query_sees_stored_tables_as_built_and_views_as_of_now(spark, raw, com
     assert command(source, "build", "--env", "prod", "--select", "offer_fact") == SUCCESS
     spark.catalog.dropTempView("prod_offer_fact")
     raw(offers=[dict(instance_id=2)], project=[dict(id=77)])
-    sql = "SELECT offer_id, id FROM prod_offer_fact JOIN prod_catalog_projects_copy ON id > offer_id"
+    sql = "SELECT offer_id, id FROM prod_offer_fact JOIN prod_catalog_projects_copy ON id = 77"
     capsys.readouterr()
     assert command(source, "query", sql, "--env", "prod") == SUCCESS
     printed = capsys.readouterr().out.replace(" ", "")
