@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.loads.increments import EVENT_DATE, append_unseen
+from guildhall.loads.increments import ARRIVAL_MINUTE, append_unseen, arrival_minute
 from guildhall.loads.progress import OVERLAP, pending_batches
 from guildhall.models.logins import DEVICE_COLUMNS, device_login_events
 from guildhall.sources.reader import Sources
@@ -21,7 +21,7 @@ def append_device_logins(device_events: DataFrame, table: StoredTable) -> None:
     """One run: append the logins that the table lacks, marked with the number of the run."""
     run = table.next_batch()
     logins = device_login_events(device_events).withColumn("load_run", F.lit(run))
-    columns = ["id", "username", "ts", *DEVICE_COLUMNS, "load_run", "loaded_at", EVENT_DATE]
+    columns = ["id", "username", "ts", *DEVICE_COLUMNS, "load_run", "loaded_at", arrival_minute()]
     append_unseen(table, logins.select(columns), "id", run)
 
 
@@ -40,4 +40,4 @@ def device_logins_incremental(
     events = Sources(spark, source_dir)["device"]
     for arrived in pending_batches(events, "loaded_at", cutoffs, table, overlap):
         append_device_logins(arrived, table)
-    return table.read().drop("loaded_at", EVENT_DATE)
+    return table.read().drop("loaded_at", ARRIVAL_MINUTE)

@@ -1,83 +1,66 @@
-"""Building blocks of incremental loads, shared by the batch loads and the streams."""
+"""Building blocks of incremental loads, shared by the batch loads and the streams.
+
+Tables that grow with every event store one of their times also as a number of minutes. Spark skips
+Parquet data by the statistics of a number, but not of a timestamp without a zone, so that column
+lets a batch read only the stored rows from around its own time, however old the table is.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.numbers import floor_divide
+from guildhall.functions.times import time_slot
 from guildhall.operators.frames import union_all
+from guildhall.operators.joins import join_null_safe
 from guildhall.storage.tables import StoredTable
 
-EVENT_DATE = "event_date"
-# A batch scattered over more weeks than this is compared with the whole stored table.
-MAX_LISTED_WEEKS = 200
-
-
-@dataclass(frozen=True)
-class TouchedDates:
-    """The stretches of ``event_date`` that a batch falls into, as days since 1970.
-
-    Filtering a stored table by them reaches the Parquet statistics, so the work of a batch follows
-    the weeks that it touches and not the age of the table. ``None`` stands for all dates.
-    """
+ARRIVAL_MINUTE = "arrival_minute"
+MINUTE = timedelta(minutes=1)
+# A batch that is spread over more days than this is taken as one span from its first to its last.
+MAX_LISTED_DAYS = 64
 
-    stretches: tuple[tuple[int, int], ...] | None
 
-    @classmethod
-    def of(cls, batch: DataFrame) -> Self:
-        """Find the weeks of the batch's dates and join adjacent ones."""
-        week = floor_divide(F.unix_date(EVENT_DATE), 7).alias("week")
-        weeks = sorted(batch.select(week).dropna().distinct().take(MAX_LISTED_WEEKS + 1))
-        if len(weeks) > MAX_LISTED_WEEKS:
-            return cls(None)
-        stretches: list[tuple[int, int]] = []
-        for (number,) in weeks:
-            first, last = 7 * number, 7 * number + 6
-            if stretches and stretches[-1][1] == first - 1:
-                first = stretches.pop()[0]
-            stretches.append((first, last))
-        return cls(tuple(stretches))
+def minute_of(time: str) -> Column:
+    """A time or date column as minutes since 1970."""
+    return time_slot(F.col(time).cast("timestamp_ntz"), MINUTE)
 
-    def widened(self, days: int) -> Self:
-        """The same stretches, longer by that many days at both ends."""
-        if self.stretches is None:
-            return self
-        return type(self)(tuple((first - days, last + days) for first, last in self.stretches))
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie in one of the stretches or have no date."""
-        if self.stretches is None:
-            return rows
-        is_touched = F.col(EVENT_DATE).isNull()
-        for stretch in self.stretches:
-            first, last = (F.date_from_unix_date(F.lit(day)) for day in stretch)
-            is_touched |= F.col(EVENT_DATE).between(first, last)
-        return rows.where(is_touched)
+def arrival_minute() -> Column:
+    """The minute in which an event arrived. It is never null, and all its copies share it."""
+    return minute_of("loaded_at").alias(ARRIVAL_MINUTE)
 
 
-ALL_DATES = TouchedDates(None)
-
-
-def dates_to_check(table: StoredTable, batch: DataFrame) -> TouchedDates:
-    """The dates of a batch; a first batch has nothing to skip and is spared the extra pass."""
-    return TouchedDates.of(batch) if table.exists() else ALL_DATES
+def stored_near(
+    table: StoredTable, batch: DataFrame, minute: str, margin: timedelta = timedelta(0)
+) -> DataFrame:
+    """The stored rows within ``margin`` of the span that the batch covers on each of its days."""
+    limits = [F.min(minute) - margin // MINUTE, F.max(minute) + margin // MINUTE]
+    day = floor_divide(F.col(minute), timedelta(days=1) // MINUTE)
+    spans = batch.groupBy(day).agg(*limits).take(MAX_LISTED_DAYS + 1)
+    if len(spans) > MAX_LISTED_DAYS:
+        spans = batch.agg(*limits).take(1)
+    is_near = F.lit(False)
+    for *_, first, last in spans:
+        is_near |= F.col(minute).between(first, last)
+    return table.read().where(is_near)
 
 
 def append_unseen(
-    table: StoredTable, rows: DataFrame, key: str, batch: int, dates: TouchedDates | None = None
-) -> None:
-    """Append one row for each key that the table lacks.
+    table: StoredTable, rows: DataFrame, key: str, batch: int, minute: str = ARRIVAL_MINUTE
+) -> DataFrame:
+    """Append one row for each key that the table lacks, and return what the batch has added.
 
-    Rows with the same key must be copies. They then share their ``event_date``, and only the
-    stored rows of the batch's dates need to be looked at.
+    Rows with the same key must be copies, so that they also share their ``minute``.
     """
-    dates = dates or dates_to_check(table, rows)
-    seen = dates.select(table.read_or_empty(rows)).select(key)
-    unseen = rows.dropDuplicates([key]).join(seen, key, "left_anti")
-    table.append(unseen.sortWithinPartitions(EVENT_DATE), batch)
+    unseen = rows.dropDuplicates([key])
+    if table.exists():
+        seen = stored_near(table, rows, minute)
+        unseen = unseen.join(seen, key, "left_anti").select(rows.columns)
+    table.append(unseen.sortWithinPartitions(minute), batch)
+    return table.last_appended()
 
 
 def merge_aggregates(
@@ -88,6 +71,6 @@ def merge_aggregates(
     ``combine`` aggregates a stored row and a new one. Only the keys of the batch are written.
     """
     if table.exists():
-        affected = table.read().join(partial.select(*table.keys), table.keys, "left_semi")
+        affected = join_null_safe(table.read(), partial.select(table.keys), table.keys, "left_semi")
         partial = union_all([partial, affected]).groupBy(*table.keys).agg(*combine)
     table.merge(partial, batch)

@@ -13,8 +13,13 @@ Result = TypeVar("Result")
 # Independent pieces of work, such as models or checks, that are submitted at the same time.
 DEFAULT_THREADS = 8
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
+    "spark.app.name": "guildhall",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -25,22 +30,22 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression slows down the building of large plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the default settings, overridden by ``settings``.
+    """Start a session. ``settings``, and those of ``spark-submit``, override the default ones.
 
     Leave ``master`` out under ``spark-submit``, which supplies it.
     """
-    builder = SparkSession.builder.appName("guildhall")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = {*dict(spark.sparkContext.getConf().getAll()), *(settings or {})}
+    for name in DEFAULT_SETTINGS.keys() - given:
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark
 
 
 def side_by_side(

@@ -20,7 +20,7 @@ class ParquetFolder:
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
-        return bool(files.glob(self.spark, self._path(table)))
+        return files.exists(self.spark, self._path(table))
 
     def read(self, table: str, columns: Columns) -> DataFrame:
         """The given columns. No file is opened before the rows are needed."""

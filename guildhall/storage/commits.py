@@ -1,13 +1,14 @@
 """Numbered output folders that count only once they are complete."""
 
 from dataclasses import dataclass
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from guildhall.storage import files
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_commits"
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,9 @@ class Commit:
 class CommitFolder:
     """A sequence of commits under one path, for one writer at a time.
 
-    Every write goes to a new folder and ends by creating a marker file in it. A write that stops
-    leaves a folder without the marker, which nothing reads. No folder is ever changed or removed.
+    Every write goes to a new folder and ends by creating an empty marker file of the same name. A
+    write that stops leaves a folder without a marker, which nothing reads. No folder is ever
+    changed, renamed or removed, so this also holds on object stores.
     """
 
     spark: SparkSession
@@ -34,9 +36,9 @@ class CommitFolder:
     def commits(self) -> list[Commit]:
         """The complete commits, oldest first."""
         found = []
-        for marker in files.glob(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, batch, _ = folder.rpartition("/")[2].split("_")
+        for name in files.names_in(self.spark, f"{self.path}/{_MARKERS}"):
+            number, kind, batch, _ = name.split("_")
+            folder = f"{self.path}/{name}"
             found.append(Commit(int(number), kind, int(batch) if batch else None, folder))
         return found
 
@@ -48,4 +50,4 @@ class CommitFolder:
 
     def finish(self, commit: Commit) -> None:
         """Make the commit visible to readers."""
-        files.touch(self.spark, f"{commit.path}/{_MARKER}")
+        files.touch(self.spark, f"{self.path}/{_MARKERS}/{basename(commit.path)}")

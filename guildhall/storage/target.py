@@ -44,7 +44,7 @@ class Target:
 
     def table_names(self) -> list[str]:
         """The names of the complete stored tables."""
-        names = (path.rpartition("/")[2] for path in files.glob(self.spark, self.path("*")))
+        names = files.names_in(self.spark, self.path(""))
         return [name for name in names if self.table(name).exists()]
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:

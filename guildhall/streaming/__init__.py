@@ -1,6 +1,7 @@
 """Streams that keep stored tables current as files arrive.
 
 Their results must not depend on arrival order, so none can use a watermark, which drops late
-rows. What a stream has to remember of single events is therefore kept in stored tables, of which
-a batch reads only the dates that it touches, and not in Spark's state store.
+rows. Without one, Spark's state store would hold every event for ever. What a stream has to
+remember of single events is therefore kept in stored tables, of which a batch reads only the
+minutes that it touches.
 """

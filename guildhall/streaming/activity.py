@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.times import interval
-from guildhall.loads.increments import EVENT_DATE, append_unseen, dates_to_check
+from guildhall.loads.increments import MINUTE, append_unseen, arrival_minute, minute_of, stored_near
 from guildhall.models.logins import LOGIN_STORY_CODES, with_request_key
 from guildhall.operators.joins import lookup, semi_join_within
-from guildhall.operators.sessions import ABSORBED, event_spans, extend_sessions
+from guildhall.operators.sessions import ABSORBED, END, START, event_spans, extend_sessions
 from guildhall.sources.reader import Sources
+from guildhall.storage.tables import StoredTable
 from guildhall.storage.target import Target
 from guildhall.streaming.runner import UNTIL_DRAINED, Pace, run_stream
 
@@ -21,26 +22,40 @@ REQUEST_TOLERANCE = timedelta(hours=1)
 # A longer silence ends a session.
 SESSION_GAP = timedelta(minutes=30)
 
+_EVENT_MINUTE, _END_MINUTE = "event_minute", "end_minute"
+
 
 def _timely(events: DataFrame) -> DataFrame:
     """The dated events that arrived in time, judged by their own two times and not by a clock."""
-    in_time = events.where(F.col("loaded_at") - F.col("ts") <= interval(MAX_DELAY))
-    return in_time.withColumn(EVENT_DATE, F.col("ts").cast("date"))
+    return events.where(F.col("loaded_at") - F.col("ts") <= interval(MAX_DELAY))
 
 
 def _login_evidence(events: DataFrame) -> DataFrame:
     """The two halves of a login: login stories, and requests that succeeded."""
     is_story = (F.col("src") == "story") & F.col("event_code").isin(LOGIN_STORY_CODES)
     is_success = (F.col("src") == "request") & F.col("success")
-    return with_request_key(_timely(events.where(is_story | is_success))).select(
-        "src", "id", "user_id", "ts", "event_code", "request_key", EVENT_DATE
+    return (
+        with_request_key(_timely(events.where(is_story | is_success)))
+        .select("src", "id", "user_id", "ts", "event_code", "request_key")
+        .withColumn(_EVENT_MINUTE, minute_of("ts"))
     )
 
 
 def _confirmed_stories(evidence: DataFrame) -> DataFrame:
     stories, requests = (evidence.where(F.col("src") == name) for name in ("story", "request"))
     confirmed = semi_join_within(stories, requests, "request_key", "ts", REQUEST_TOLERANCE)
-    return confirmed.drop("src").withColumnRenamed("id", "story_id")
+    return confirmed.drop("src").withColumnRenamed("id", "story_id").dropDuplicates(["story_id"])
+
+
+def _new_logins(evidence: StoredTable, logins: StoredTable) -> DataFrame:
+    """The logins that the latest batch of evidence completes, alone or with earlier evidence."""
+    arrived = evidence.last_appended()
+    if not logins.exists():
+        return _confirmed_stories(arrived)
+    nearby = stored_near(evidence, arrived, _EVENT_MINUTE, REQUEST_TOLERANCE)
+    known = stored_near(logins, arrived, _EVENT_MINUTE, REQUEST_TOLERANCE)
+    related = lookup(nearby, arrived.select("request_key").distinct(), ["request_key"], "left_semi")
+    return _confirmed_stories(related).join(known, "story_id", "left_anti")
 
 
 def successful_logins_stream(
@@ -53,17 +68,25 @@ def successful_logins_stream(
     events = Sources(spark, source_dir).stream("account_events", pace.files_per_batch)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        earlier = evidence.read_or_empty(rows)
-        evidence.append(rows.sortWithinPartitions(EVENT_DATE), batch)
-        arrived = evidence.last_appended()
-        # The other half of a login may lie across midnight.
-        dates = dates_to_check(logins, arrived).widened(days=1)
-        keys = arrived.select("request_key").distinct()
-        related = lookup(dates.select(earlier), keys, ["request_key"], "left_semi")
-        confirmed = _confirmed_stories(arrived.unionByName(related))
-        append_unseen(logins, confirmed, "story_id", batch, dates)
+        evidence.append(rows.sortWithinPartitions(_EVENT_MINUTE), batch)
+        logins.append(_new_logins(evidence, logins).sortWithinPartitions(_EVENT_MINUTE), batch)
 
-    return run_stream(_login_evidence(events), apply_batch, logins, pace).drop(EVENT_DATE)
+    return run_stream(_login_evidence(events), apply_batch, logins, pace).drop(_EVENT_MINUTE)
+
+
+def _session_changes(stories: DataFrame, sessions: StoredTable) -> DataFrame:
+    """What the stories change. Sessions that ended long before the first of them are not read."""
+    counts = {
+        "story_count": F.count("*"),
+        "login_count": F.count_if(F.col("event_code").isin(LOGIN_STORY_CODES)),
+    }
+    spans = event_spans(stories, "user_id", "ts", SESSION_GAP, counts)
+    known = spans.limit(0)
+    if sessions.exists():
+        earliest = stories.agg(F.min(minute_of("ts")) - SESSION_GAP // MINUTE).first()[0]
+        known = sessions.read().where(F.col(_END_MINUTE) >= earliest)
+    changes = extend_sessions(known, spans, "user_id", SESSION_GAP, list(counts))
+    return changes.withColumn(_END_MINUTE, minute_of(END))
 
 
 def activity_sessions_stream(
@@ -71,22 +94,15 @@ def activity_sessions_stream(
 ) -> DataFrame:
     """Group each user's stories into sessions; a late story may extend one or join two."""
     target = target or Target.scratch(spark)
-    sessions = target.table("activity_sessions_stream", keys=["user_id", "session_start"])
-    seen = target.table("activity_sessions_stream_seen")
+    sessions = target.table("activity_sessions_stream", keys=["user_id", START])
+    seen = target.table("activity_sessions_stream_stories")
     events = Sources(spark, source_dir).stream("story", pace.files_per_batch)
     stories = _timely(events.dropna(subset="user_id")).select(
-        "id", "user_id", "ts", "event_code", EVENT_DATE
+        "id", "user_id", "ts", "event_code", arrival_minute()
     )
-    counts = {
-        "story_count": F.count("*"),
-        "login_count": F.count_if(F.col("event_code").isin(LOGIN_STORY_CODES)),
-    }
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        append_unseen(seen, rows, "id", batch)
-        spans = event_spans(seen.last_appended(), "user_id", "ts", SESSION_GAP, counts)
-        known = sessions.read_or_empty(spans)
-        changes = extend_sessions(known, spans, "user_id", SESSION_GAP, list(counts))
-        sessions.merge(changes, batch, deleted_flag=ABSORBED)
+        new_stories = append_unseen(seen, rows, "id", batch)
+        sessions.merge(_session_changes(new_stories, sessions), batch, deleted_flag=ABSORBED)
 
-    return run_stream(stories, apply_batch, sessions, pace)
+    return run_stream(stories, apply_batch, sessions, pace).drop(_END_MINUTE)

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.times import interval
-from guildhall.loads.increments import EVENT_DATE, append_unseen, dates_to_check
+from guildhall.loads.increments import (
+    ARRIVAL_MINUTE,
+    append_unseen,
+    arrival_minute,
+    merge_aggregates,
+    minute_of,
+)
 from guildhall.models.logins import DEVICE_COLUMNS, device_login_events
+from guildhall.operators.frames import union_tagged
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
 from guildhall.streaming.runner import UNTIL_DRAINED, Pace, run_stream
@@ -15,6 +22,8 @@ from guildhall.streaming.runner import UNTIL_DRAINED, Pace, run_stream
 # A login that arrives more than this long after it happened is counted apart.
 ON_TIME = timedelta(hours=24)
 
+DAILY_KEY = ("login_date", "loc_countrycode")
+
 
 def device_logins_stream(
     spark: SparkSession, source_dir: str, target: Target | None = None, pace: Pace = UNTIL_DRAINED
@@ -22,20 +31,20 @@ def device_logins_stream(
     """Stage device logins as they arrive, once per event however far apart its copies come."""
     table = (target or Target.scratch(spark)).table("device_logins_stream")
     events = Sources(spark, source_dir).stream("device", pace.files_per_batch)
-    logins = device_login_events(events).select("id", "username", "ts", *DEVICE_COLUMNS, EVENT_DATE)
+    logins = device_login_events(events).select(
+        "id", "username", "ts", *DEVICE_COLUMNS, "event_date", arrival_minute()
+    )
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         append_unseen(table, rows, "id", batch)
 
-    return run_stream(logins, apply_batch, table, pace)
+    return run_stream(logins, apply_batch, table, pace).drop(ARRIVAL_MINUTE)
 
 
-def _daily_counts(logins: DataFrame) -> DataFrame:
-    is_late = F.col("is_late")
-    return logins.groupBy(F.col(EVENT_DATE).alias("login_date"), "loc_countrycode").agg(
-        F.count_if(~is_late).alias("on_time_logins"),
-        F.count_if(is_late).alias("late_logins"),
-        F.count_distinct(F.when(~is_late, F.col("username"))).alias("on_time_users"),
+def _visits(logins: DataFrame) -> DataFrame:
+    """The day, country and user of each named login that came on time."""
+    return logins.where(~F.col("is_late") & F.isnotnull("username")).select(
+        F.struct(*DAILY_KEY, "username").alias("visit"), minute_of("login_date").alias("midnight")
     )
 
 
@@ -44,21 +53,36 @@ def daily_device_logins_stream(
 ) -> DataFrame:
     """Count device logins and users per day and country, setting very late arrivals apart.
 
-    Distinct users cannot be added up across batches, so each batch recounts the dates that it
-    touches from the stored logins.
+    Each batch adds to the counts only the logins, and the users of a day and country, that no
+    batch has seen before.
     """
     target = target or Target.scratch(spark)
-    counts = target.table("daily_device_logins_stream", keys=["login_date", "loc_countrycode"])
-    seen = target.table("daily_device_logins_stream_seen")
+    counts = target.table("daily_device_logins_stream", keys=DAILY_KEY)
+    seen_logins = target.table("daily_device_logins_stream_logins")
+    seen_visits = target.table("daily_device_logins_stream_visits")
     events = Sources(spark, source_dir).stream("device", pace.files_per_batch)
-    is_late = F.col("loaded_at") - F.col("ts") > interval(ON_TIME)
     logins = device_login_events(events.dropna(subset="ts")).select(
-        "id", EVENT_DATE, "loc_countrycode", "username", is_late.alias("is_late")
+        "id",
+        F.col("event_date").alias("login_date"),
+        "loc_countrycode",
+        "username",
+        (F.col("loaded_at") - F.col("ts") > interval(ON_TIME)).alias("is_late"),
+        arrival_minute(),
     )
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        dates = dates_to_check(seen, rows)
-        append_unseen(seen, rows, "id", batch, dates)
-        counts.merge(_daily_counts(dates.select(seen.read())), batch)
+        new_logins = append_unseen(seen_logins, rows, "id", batch)
+        new_visits = append_unseen(seen_visits, _visits(new_logins), "visit", batch, "midnight")
+        counted = {
+            "on_time_logins": new_logins.where(~F.col("is_late")),
+            "late_logins": new_logins.where("is_late"),
+            "on_time_users": new_visits.select("visit.*"),
+        }
+        added = (
+            union_tagged(counted, "kind")
+            .groupBy(*DAILY_KEY)
+            .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in counted))
+        )
+        merge_aggregates(counts, added, [F.sum(name).alias(name) for name in counted], batch)
 
     return run_stream(logins, apply_batch, counts, pace)

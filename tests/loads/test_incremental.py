@@ -1,6 +1,6 @@
 """Incremental loads: late rows, repeated runs and stops."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from guildhall.definitions import definition
 from guildhall.loads import increments
@@ -90,15 +90,14 @@ def test_history_has_a_version_per_real_change_also_when_repeated(spark, raw, ta
         }
 
 
-def test_a_batch_looks_only_at_stored_rows_near_its_own_dates(spark, monkeypatch):
-    def dated(days):
-        return literal_rows(spark, [(day,) for day in days], f"{increments.EVENT_DATE} date")
+def test_a_batch_looks_only_at_stored_rows_near_its_own_minutes(spark, target, monkeypatch):
+    def near(*minutes):
+        batch = literal_rows(spark, [(minute,) for minute in minutes], "id bigint")
+        return increments.stored_near(table, batch, "id", margin=timedelta(minutes=2))
 
-    stored = [None, *(date(1969, 12, 1) + timedelta(days=n) for n in range(400))]
-    batch = [date(1969, 12, 31), date(1970, 1, 1), date(1970, 6, 1)]
-    selected = increments.TouchedDates.of(dated(batch)).select(dated(stored)).collect()
-    assert {None, *batch} <= {day for (day,) in selected}
-    assert len(selected) == 1 + 3 * 7
-
-    monkeypatch.setattr(increments, "MAX_LISTED_WEEKS", 2)
-    assert increments.TouchedDates.of(dated(batch)).select(dated(stored)).count() == len(stored)
+    table = target.table("minutes")
+    table.append(spark.range(-5000, 5000), batch=0)
+    assert_rows(near(), [])
+    assert_rows(near(-10, 3000, 3005), [(m,) for m in (*range(-12, -7), *range(2998, 3008))])
+    monkeypatch.setattr(increments, "MAX_LISTED_DAYS", 1)
+    assert_rows(near(-10, 3000, 3005), [(minute,) for minute in range(-12, 3008)])
