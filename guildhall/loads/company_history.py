@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from guildhall.loads.progress import OVERLAP, pending_batches
 from guildhall.operators.history import changed_versions
-from guildhall.operators.ranking import first_per_key
 from guildhall.sources.reader import Sources
 from guildhall.storage.tables import StoredTable
 from guildhall.storage.target import Target
@@ -22,11 +20,11 @@ BACKFILL_CUTOFFS = (datetime(2024, 7, 1),)
 def record_company_changes(companies: DataFrame, table: StoredTable) -> None:
     """One run: close the versions that the saved rows supersede and insert the new ones."""
     dated = companies.dropna(subset=["company_rid", "created_ts"])
-    snapshots = first_per_key(dated, ["company_rid", "created_ts"], [F.desc("id")])
     versions = changed_versions(
-        snapshots.withColumnRenamed("created_ts", "valid_from"),
+        dated.withColumnRenamed("created_ts", "valid_from"),
         keys=["company_rid"],
         tracked=TRACKED_COLUMNS,
+        snapshot_id="id",
         history=table.read() if table.exists() else None,
     )
     table.merge(versions, table.next_batch())
@@ -41,7 +39,8 @@ def company_snapshot_history(
 ) -> DataFrame:
     """Keep a history of each legacy company, with a validity interval per real change."""
     table = (target or Target.scratch(spark)).table("company_snapshot_history", HISTORY_KEY)
-    companies = Sources(spark, source_dir)["company"]
-    for saved in pending_batches(companies, "created_ts", cutoffs, table, overlap, "valid_from"):
+    sources = Sources(spark, source_dir)
+    runs = pending_batches(sources, "company", "created_ts", cutoffs, table, overlap, "valid_from")
+    for saved in runs:
         record_company_changes(saved, table)
     return table.read()

@@ -37,7 +37,7 @@ def device_logins_incremental(
     Progress is measured in arrival time, so an event is found however long ago it happened.
     """
     table = (target or Target.scratch(spark)).table("device_logins_incremental")
-    events = Sources(spark, source_dir)["device"]
-    for arrived in pending_batches(events, "loaded_at", cutoffs, table, overlap):
+    sources = Sources(spark, source_dir)
+    for arrived in pending_batches(sources, "device", "loaded_at", cutoffs, table, overlap):
         append_device_logins(arrived, table)
     return table.read().drop("loaded_at", ARRIVAL_MINUTE)

@@ -47,7 +47,7 @@ def offer_response_merge(
 ) -> DataFrame:
     """Merge new offer events, batch by batch, into each offer's response time and visibility."""
     table = (target or Target.scratch(spark)).table("offer_response_merge", keys=["offer_id"])
-    events = Sources(spark, source_dir)["offer_events"]
-    for arrived in pending_batches(events, "loaded_at", cutoffs, table, overlap):
+    sources = Sources(spark, source_dir)
+    for arrived in pending_batches(sources, "offer_events", "loaded_at", cutoffs, table, overlap):
         merge_offer_events(arrived, table)
     return table.read().drop("loaded_at")

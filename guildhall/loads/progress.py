@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.aggregates import max_if
 from guildhall.functions.times import timestamp, utc_now
+from guildhall.sources.reader import Sources
 from guildhall.storage.tables import StoredTable
 
 # How far before the newest stored time a run starts reading, to catch files that were still being
@@ -21,7 +22,8 @@ OVERLAP = timedelta(days=7)
 
 
 def pending_batches(
-    rows: DataFrame,
+    sources: Sources,
+    source: str,
     time: str,
     cutoffs: Sequence[datetime],
     table: StoredTable,
@@ -30,14 +32,15 @@ def pending_batches(
 ) -> list[DataFrame]:
     """The batches of the backfill that the table lacks or, if it has all, one batch of new rows.
 
-    ``stored_time`` is the table's name for the column ``time``. With ``overlap=None`` all rows
-    count as possibly new, as is needed after old files were restored.
+    ``time`` is the column that says when a row was delivered, and ``stored_time`` the table's name
+    for it. With ``overlap=None`` all rows count as possibly new, as is needed after old files were
+    restored.
     """
-    backfill = [_between(rows, time, *limits) for limits in pairwise([None, *cutoffs, None])]
-    if remaining := backfill[table.next_batch() - 1 :]:
-        return remaining
+    rows = sources[source]
+    if remaining := list(pairwise([None, *cutoffs, None]))[table.next_batch() - 1 :]:
+        return [_between(rows, time, *limits) for limits in remaining]
     if overlap is not None and (newest := _newest_past_time(table, stored_time or time)):
-        return [_between(rows, time, newest - overlap, None)]
+        return [sources.delivered_since(source, time, newest - overlap)]
     return [rows]
 
 

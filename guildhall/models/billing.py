@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.codes import address_hash, rule_chain
+from guildhall.functions.ordering import highest_first, latest_first
 from guildhall.models.model import Model
 from guildhall.operators.frames import union_all
 from guildhall.operators.ranking import first_per_key
 from guildhall.operators.sequences import rank_within
 from guildhall.sources.reader import Sources
+from guildhall.storage.scratch import materialize
 from guildhall.storage.target import Target
 
 # Values of ae_type, the flag of the marketplace's own entities, and the end of an open ownership.
@@ -39,12 +41,12 @@ def _classified_owners(sources: Sources) -> DataFrame:
 
 def _latest_owner_first() -> list[Column]:
     in_force_until = F.coalesce("removed_ts", F.lit(NEVER_REMOVED).cast("timestamp_ntz"))
-    return [in_force_until.desc(), F.desc("owner_id")]
+    return [latest_first(in_force_until), highest_first("owner_id")]
 
 
 def build_entity_owner_flags(sources: Sources) -> DataFrame:
     """One row per owner record, with its rank among those of its person and of its team."""
-    owners = _classified_owners(sources)
+    owners = materialize(_classified_owners(sources), "entity-owners")
     owners = rank_within(owners, ["person_uid", "subtype"], _latest_owner_first(), "rn_fl")
     owners = rank_within(owners, ["org_uid"], _latest_owner_first(), "rn_team")
     is_latest = rule_chain(

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guildhall.functions.ordering import nulls_last
 from guildhall.models.model import Model
 from guildhall.operators.frames import union_tagged
 from guildhall.operators.joins import band_join
 from guildhall.operators.sequences import rank_within
 from guildhall.sources.reader import Sources
+from guildhall.storage.scratch import materialize
 from guildhall.storage.target import Target
 
 # The names under which the mart reports its two score sources.
@@ -70,9 +72,17 @@ def segmented_scores(sources: Sources) -> DataFrame:
 
 def build_client_quality_mart(sources: Sources) -> DataFrame:
     """The segmented scores ranked per client: first job posts first, then the oldest post."""
-    tie_breaks = ("post_date", "src_table_name", "opening_uid", "quality_value", "quality_segment")
-    order = [F.desc_nulls_first("is_fjp"), *map(F.asc_nulls_last, tie_breaks), "id"]
-    return rank_within(segmented_scores(sources), ["company_uid"], order, "row_rank").drop("id")
+    order = [
+        ~F.col("is_fjp"),
+        *nulls_last("post_date"),
+        "src_table_name",
+        "opening_uid",
+        *nulls_last("quality_value"),
+        *nulls_last("quality_segment"),
+        "id",
+    ]
+    scores = materialize(segmented_scores(sources), "segmented-scores")
+    return rank_within(scores, ["company_uid"], order, "row_rank").drop("id")
 
 
 CLIENT_QUALITY_MART = Model(

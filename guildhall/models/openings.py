@@ -70,7 +70,7 @@ def _requirements(qualifications: DataFrame, sources: Sources) -> DataFrame:
             *PLACE_COLUMNS,
             *POSITION_COLUMNS,
         )
-        .agg(F.min("id").alias("qualification_id"))
+        .agg(F.min("qualification_id").alias("qualification_id"))
     )
 
 
@@ -79,7 +79,9 @@ def build_openings_staging(sources: Sources) -> DataFrame:
     classified = _classified(sources.with_undeclared_columns("openings"), sources)
     real = classified.where(F.col("ghost_reason").isNull()).drop("ghost_reason")
     enriched = with_ads(with_ai_flag(real, sources), sources)
-    qualifications = sources["qualification"].withColumnRenamed("opening_uid", "uid")
+    qualifications = sources["qualification"].withColumnsRenamed(
+        {"opening_uid": "uid", "id": "qualification_id"}
+    )
     requirements = _requirements(qualifications, sources)
     return (
         left_join_many(enriched, requirements, "uid", "qualification_id", sized_by=qualifications)

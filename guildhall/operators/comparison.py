@@ -1,14 +1,69 @@
 """Comparing an old table with the new one that is meant to replace it."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from guildhall.functions.codes import rule_chain
 from guildhall.operators.frames import stack, union_all
 from guildhall.operators.joins import lookup
 
+# Tables are compared by checksum in this many parts, before any row is shuffled.
+CHECKSUM_PARTS = 4096
+
+
+class Differences(NamedTuple):
+    """The parts of two tables that differ, and how many rows each table has in the equal parts."""
+
+    old: DataFrame
+    new: DataFrame
+    equal_rows: int
+
+
+def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """The values of a row as two 64-bit hashes, ``high`` and ``low``."""
+
+    def hashable(column: str) -> Column:
+        data_type = rows.schema[column].dataType
+        is_plain = isinstance(data_type, AtomicType) and data_type != VariantType()
+        return F.col(column) if is_plain else F.to_json(F.struct(column))
+
+    # The hash skips nulls, so without their flags a value could move to a neighbouring column.
+    values = F.struct(*map(F.isnull, columns), *map(hashable, columns))
+    return F.struct(*(F.xxhash64(F.lit(half), values).alias(half) for half in ("high", "low")))
+
+
+def narrow_to_differences(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> Differences:
+    """Read both tables now, and set aside the parts that agree in row count and checksum.
+
+    Rows with the same keys share a part. Only the checksums are shuffled, so tables that differ in
+    a few rows leave little for ``compare_rows`` and ``compare_columns``, and equal ones nothing.
+    """
+    part = F.pmod(fingerprint(old, keys)["high"], F.lit(CHECKSUM_PARTS))
+    row_hash = fingerprint(old, columns)["low"].cast("decimal(19,0)")
+    signed = union_all(
+        rows.select(part.alias("part"), row_hash.alias("hash"), F.lit(sign).alias("sign"))
+        for rows, sign in ((old, 1), (new, -1))
+    )
+    sign = F.col("sign")
+    differs = (F.sum(sign) != 0) | (F.sum(sign * F.col("hash")) != 0)
+    differing_parts, equal_rows = (
+        signed.groupBy("part")
+        .agg(differs.alias("differs"), F.count_if(sign == 1).alias("rows"))
+        .agg(
+            F.collect_list(F.when(F.col("differs"), F.col("part"))),
+            F.zeroifnull(F.sum(F.when(~F.col("differs"), F.col("rows")))),
+        )
+        .first()
+    )
+    is_in_doubt = part.isin(differing_parts)
+    return Differences(old.where(is_in_doubt), new.where(is_in_doubt), equal_rows)
+
 
 def compare_rows(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct row with ``old_rows``, ``new_rows`` and a ``verdict``; null equals null."""
@@ -32,16 +87,17 @@ def compare_rows(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> Data
     )
 
 
-def summarize_comparison(comparison: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Reduce a result of ``compare_rows`` to counts and ``matching_share``, in all or per group.
+def summarize_comparison(comparison: DataFrame, equal_rows: int = 0) -> DataFrame:
+    """Reduce a result of ``compare_rows``, and any rows set aside, to counts and a share.
 
-    A row matches as often as both sides have it. The share is taken of the rows on either side,
-    counting a matched pair once, and is 1 for two empty tables.
+    A row matches as often as both sides have it. ``matching_share`` is taken of the rows on either
+    side, counting a matched pair once, and is 1 for two empty tables.
     """
-    counts = comparison.groupBy(*per).agg(
-        F.zeroifnull(F.sum("old_rows")).alias("old_rows"),
-        F.zeroifnull(F.sum("new_rows")).alias("new_rows"),
-        F.zeroifnull(F.sum(F.least("old_rows", "new_rows"))).alias("matching_rows"),
+    counts = comparison.withColumn("matching_rows", F.least("old_rows", "new_rows")).agg(
+        *(
+            (F.zeroifnull(F.sum(name)) + equal_rows).alias(name)
+            for name in ("old_rows", "new_rows", "matching_rows")
+        )
     )
     on_either_side = F.col("old_rows") + F.col("new_rows") - F.col("matching_rows")
     share = F.coalesce(F.try_divide("matching_rows", on_either_side), F.lit(1.0))

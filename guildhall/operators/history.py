@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import lookup
+from guildhall.operators.ranking import first_per_key
 from guildhall.operators.sequences import OrderedGroups, following, previous, running_total
 
 
@@ -14,22 +15,28 @@ def changed_versions(
     snapshots: DataFrame,
     keys: Sequence[str],
     tracked: Sequence[str],
+    snapshot_id: str,
     history: DataFrame | None = None,
 ) -> DataFrame:
     """The versions that the snapshots open, and the versions of ``history`` that they close.
 
-    ``snapshots`` has at most one row per key and ``valid_from``, none of them null. A snapshot
-    opens a version if its tracked columns differ from the snapshot before. History is never
-    rewritten: snapshots that are not newer than the current version are ignored.
+    Every snapshot has its keys and ``valid_from``; of those that share them, the highest id counts.
+    A snapshot opens a version if its tracked columns differ from the snapshot before. History is
+    never rewritten: snapshots that are not newer than the current version are ignored.
     """
-    rows = snapshots.select(*keys, "valid_from", *tracked, F.lit(None).cast("int").alias("_stored"))
+    rows = first_per_key(snapshots, [*keys, "valid_from"], [F.desc(snapshot_id)]).select(
+        *keys, "valid_from", *tracked, F.lit(None).cast("int").alias("_stored")
+    )
     if history is not None:
-        rows = _continuing(rows, history.where("is_current"), keys, tracked)
+        touched = snapshots.select(*keys).distinct()
+        current = history.where("is_current").join(touched, list(keys), "left_semi")
+        rows = _continuing(rows, current, keys, tracked)
 
     # The stored version comes first in its key, so counting goes on from its number.
     number = running_total(F.coalesce("_stored", F.lit(1)))
+    rows = rows.withColumn("_values", F.struct(*tracked))
     versions = (
-        OrderedGroups.of(rows.withColumn("_values", F.struct(*tracked)), keys, ["valid_from"])
+        OrderedGroups.of(rows, keys, ["valid_from"], sized_by=snapshots)
         .calculate(_earlier_values=previous("_values"))
         .where(~F.col("_values").eqNullSafe(F.col("_earlier_values")))
         .calculate(version_number=number, valid_to=following("valid_from"))
@@ -49,8 +56,7 @@ def changed_versions(
 def _continuing(
     snapshots: DataFrame, current: DataFrame, keys: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
-    """The current versions of the keys that have snapshots, and the snapshots newer than those."""
-    current = current.join(snapshots.select(*keys).distinct(), list(keys), "left_semi")
+    """The current versions, and the snapshots that are newer than those."""
     since = current.select(*keys, F.col("valid_from").alias("_since"))
     is_newer = F.col("_since").isNull() | (F.col("valid_from") > F.col("_since"))
     return union_all(

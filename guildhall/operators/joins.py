@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.codes import is_true
 from guildhall.functions.times import interval, time_slot
+from guildhall.operators.hot_groups import find_hot_groups
 
-# Salting: the rows that one task should get of a hot key, and the most tasks to spread it over.
-ROWS_PER_SALT = 100_000
-MAX_SALTS = 4096
-# Only the largest keys are salted. Any other holds under a thousandth of the rows and joins as is.
-MAX_SALTED_KEYS = 1000
 # Joins by time: longer blocks list fewer intervals twice, but compare each row with more of them.
 SLOTS_PER_BLOCK = 24
 
@@ -46,19 +42,6 @@ def existence_flag(rows: DataFrame, others: DataFrame, key: str, name: str) -> D
     return rows.join(present, key, "left").withColumn(name, is_true(name))
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with too many rows for one task, each with its number of ``_salts``."""
-    return (
-        rows.dropna(subset=key)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_SALTED_KEYS)
-        .select(key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
-    )
-
-
 def left_join_many(
     parents: DataFrame,
     children: DataFrame,
@@ -68,27 +51,18 @@ def left_join_many(
 ) -> DataFrame:
     """Left join where one parent may have a large share of all children.
 
-    Spark cannot split the optional side of an outer join. So the children are counted now, and if
-    a key is hot they are salted by ``child_id``, which must never be null, and its parents are
-    repeated once per salt. ``sized_by`` is counted instead if given: a frame with the same keys
-    that is cheaper to compute.
+    Spark cannot split the optional side of an outer join. So the children of a hot key are cut into
+    pieces by ``child_id``, and its parents are repeated once per piece. Hot keys are looked for
+    now, in ``sized_by`` if given: a cheaper frame of much the same keys and ids.
     """
-    hot_keys = _hot_keys(children if sized_by is None else sized_by, key)
-    if hot_keys.isEmpty():
+    keyed = (children if sized_by is None else sized_by).dropna(subset=key)
+    if not (hot := find_hot_groups(keyed, [key], [child_id])):
         return parents.join(children, key, "left")
 
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
-    repeated = parents.join(F.broadcast(hot_keys), key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    salted = (
-        children.join(F.broadcast(hot_keys), key, "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(child_id), salts))
-        .drop("_salts")
-    )
-    is_unused_salt = F.col("_salts").isNotNull() & F.col(child_id).isNull()
-    joined = repeated.join(salted, [key, "_salt"], "left")
-    return joined.where(~is_unused_salt).drop("_salts", "_salt")
+    children = children.withColumn("_piece", hot.piece)
+    hot_pieces = children.where(hot.is_hot).select(key, "_piece").distinct()
+    repeated = parents.join(F.broadcast(hot_pieces), key, "left").fillna({"_piece": 0})
+    return repeated.join(children, [key, "_piece"], "left").drop("_piece")
 
 
 def _magnitude(column: str) -> Column:

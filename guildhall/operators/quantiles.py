@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.aggregates import min_if
 from guildhall.operators.sequences import OrderedGroups, group_total, running_total
+from guildhall.storage.scratch import materialize
 
 
 def exact_quantiles(
@@ -16,13 +17,13 @@ def exact_quantiles(
     """Per key: ``row_count``, ``value_count`` (nulls left out) and the named quantiles.
 
     Quantile q of n values is the one at position q * n, rounded up. Equal values are counted
-    first, and the counts are then accumulated in slices, so no task holds a whole group.
+    first, and the counts are then accumulated in pieces, so no task holds a large group.
     """
     histogram = rows.groupBy(*keys, value).agg(
         F.count("*").alias("_rows"), F.count(value).alias("_values")
     )
     accumulated = (
-        OrderedGroups.of(histogram, keys, [value])
+        OrderedGroups.of(materialize(histogram, "histogram"), keys, [value])
         .calculate(_up_to_here=running_total(F.col("_values")), _all=group_total(F.col("_values")))
         .rows()
     )

@@ -1,8 +1,9 @@
 """Window calculations over ordered groups of any size.
 
-A plain window sorts each group in one task. Here the rows are first range-partitioned by key and
-order into slices of about equal size, which cuts a large group into consecutive pieces. Windows
-run within a piece, and what a piece needs to know of the others is carried over as one small row.
+A plain window sorts each group in one task. Here a hot group is first cut into consecutive pieces.
+Windows run within a piece, and what a piece needs to know of the others is carried over as one
+small row. The rows are shuffled once, as for a plain window, which is all that is left of this
+when no group is hot.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,21 +13,22 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from guildhall.operators.hot_groups import HotGroups, find_hot_groups
 from guildhall.operators.joins import join_null_safe
-from guildhall.storage.scratch import materialize
 
-_SLICE, _PLACE = "_slice", "_place_in_slice"
+_PIECE = "_piece"
 
 
 @dataclass(frozen=True)
 class Calculation:
     """A window calculation in three steps.
 
-    ``summary`` aggregates one piece of a group. ``carry`` combines the summaries of the other
-    pieces, given a window over the pieces. ``result`` combines that with a window over the rows.
+    ``summary`` aggregates one piece of a group, given each row's place in the order. ``carry``
+    combines the summaries of the other pieces, given a window over the pieces. ``result`` combines
+    that, or null for a group in one piece, with a window over the rows.
     """
 
-    summary: Column
+    summary: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     result: Callable[[Column, WindowSpec], Column]
 
@@ -37,18 +39,22 @@ def _total(value: Column, frame_end: int) -> Calculation:
 
     value = F.coalesce(value, F.lit(0))
     return Calculation(
-        summary=F.sum(value),
+        summary=lambda _place: F.sum(value),
         carry=lambda summary, pieces: sum_over(summary, pieces) - summary,
         result=lambda carried, rows: F.coalesce(carried, F.lit(0)) + sum_over(value, rows),
     )
 
 
-def _neighbour(column: str, shift: Callable[..., Column], edge: Column) -> Calculation:
+def _neighbour(column: str, shift: str, at_edge: Callable[[str, Column], Column]) -> Calculation:
+    # Called by name, because F.lag and F.lead take only a constant for a missing neighbour.
     def result(carried: Column, rows: WindowSpec) -> Column:
-        is_at_edge = shift(_PLACE).over(rows).isNull()
-        return F.when(is_at_edge, carried).otherwise(shift(column).over(rows))
+        return F.call_function(shift, F.col(column), F.lit(1), carried).over(rows)
 
-    return Calculation(edge, lambda summary, pieces: shift(summary).over(pieces), result)
+    return Calculation(
+        summary=lambda place: at_edge(column, place),
+        carry=lambda summary, pieces: F.call_function(shift, summary).over(pieces),
+        result=result,
+    )
 
 
 def running_total(value: Column) -> Calculation:
@@ -68,63 +74,71 @@ def position() -> Calculation:
 
 def previous(column: str) -> Calculation:
     """The column's value in the row before; null in the first row of a group."""
-    return _neighbour(column, F.lag, F.max_by(column, _PLACE))
+    return _neighbour(column, "lag", F.max_by)
 
 
 def following(column: str) -> Calculation:
     """The column's value in the row after; null in the last row of a group."""
-    return _neighbour(column, F.lead, F.min_by(column, _PLACE))
+    return _neighbour(column, "lead", F.min_by)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows that are grouped, ordered and sliced, ready for any number of calculations."""
+    """Rows that are grouped and ordered, ready for any number of calculations."""
 
-    sliced: DataFrame
-    keys: tuple[str, ...]
+    _rows: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[Column | str]
+    _hot: HotGroups | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Slice the rows now. Tied rows share a slice, so ``order`` should end in a unique column.
-
-        The slices are written out, because their bounds come from a sample and all later steps
-        must see the same ones.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        sized_by: DataFrame | None = None,
+    ) -> Self:
+        """Look for hot groups now, in ``sized_by`` if given: a cheaper frame of much the same rows.
+
+        ``order`` lists values that ascend, nulls first, and should end in a unique one. The rows of
+        hot groups are computed once more per ``calculate``, so materialize rows that cost much.
         """
-        sliced = (
-            rows.repartitionByRange(*keys, *order)
-            .sortWithinPartitions(*keys, *order)
-            .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-        )
-        return cls(materialize(sliced, "slices"), tuple(keys))
+        hot = find_hot_groups(rows if sized_by is None else sized_by, keys, order)
+        return cls(rows.withColumn(_PIECE, hot.piece) if hot else rows, keys, order, hot)
 
     def where(self, condition: Column) -> Self:
         """Keep some rows; later calculations see only these."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, _rows=self._rows.where(condition))
 
     def calculate(self, **calculations: Calculation) -> Self:
         """Add one new column per calculation."""
-        piece = [*self.keys, _SLICE]
-        # Only a slice's first and last group can reach beyond it: two rows per slice at most.
-        carried = F.broadcast(self._carried_between_slices(calculations))
-        rows_of_piece = Window.partitionBy(*piece).orderBy(_PLACE)
-        results = {name: c.result(F.col(name), rows_of_piece) for name, c in calculations.items()}
-        calculated = join_null_safe(self.sliced, carried, piece, "left").withColumns(results)
-        return replace(self, sliced=calculated)
+        if self._hot:
+            piece = [*self._keys, _PIECE]
+            carried = F.broadcast(self._carried_between_pieces(self._hot, calculations))
+            rows = join_null_safe(self._rows, carried, piece, "left")
+        else:
+            piece, rows = self._keys, self._rows
+        window = Window.partitionBy(*piece).orderBy(*self._order)
+        results = {
+            name: calculation.result(F.col(name) if self._hot else F.lit(None), window)
+            for name, calculation in calculations.items()
+        }
+        return replace(self, _rows=rows.withColumns(results))
 
     def rows(self) -> DataFrame:
         """The rows with their calculated columns."""
-        return self.sliced.drop(_SLICE, _PLACE)
+        return self._rows.drop(_PIECE)
 
-    def _carried_between_slices(self, calculations: dict[str, Calculation]) -> DataFrame:
-        group = Window.partitionBy(*self.keys)
-        pieces = group.orderBy(_SLICE)
-        carries = {name: c.carry(F.col(name), pieces) for name, c in calculations.items()}
+    def _carried_between_pieces(
+        self, hot: HotGroups, calculations: dict[str, Calculation]
+    ) -> DataFrame:
+        place, pieces = F.struct(*self._order), Window.partitionBy(*self._keys).orderBy(_PIECE)
         return (
-            self.sliced.groupBy(*self.keys, _SLICE)
-            .agg(*(c.summary.alias(name) for name, c in calculations.items()))
-            .withColumns({**carries, "_pieces": F.count("*").over(group)})
-            .where(F.col("_pieces") > 1)
-            .drop("_pieces")
+            self._rows.where(hot.is_hot)
+            .groupBy(*self._keys, _PIECE)
+            .agg(*(c.summary(place).alias(name) for name, c in calculations.items()))
+            .withColumns({name: c.carry(F.col(name), pieces) for name, c in calculations.items()})
         )
 
 

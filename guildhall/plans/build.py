@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from threading import Event
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -51,29 +52,36 @@ def build_models(
     variables: Mapping[str, Any],
     threads: int = DEFAULT_THREADS,
 ) -> list[BuiltModel]:
-    """Publish and count the models, level by level, so that each follows those that it reads."""
+    """Publish and count the models side by side; each waits only for those that it reads."""
     models = list(models)
     built: dict[str, BuiltModel] = {}
     failed: dict[str, Exception] = {}
+    ended = {model.name: Event() for model in models}
 
     def rows_of(parent: Model) -> DataFrame:
         if parent.name in built:
             return built[parent.name].rows
         return current_rows(parent, sources, target, variables)
 
+    def has_failed(ancestor: Model) -> bool:
+        if ancestor.name in ended:
+            ended[ancestor.name].wait()
+        return ancestor.name in failed
+
     def build(model: Model) -> None:
-        if any(ancestor.name in failed for ancestor in model.ancestors):
-            return
         try:
-            parents = [rows_of(parent) for parent in model.parents]
-            rows = model.publish(model.compute(sources, variables, parents), target)
-            built[model.name] = BuiltModel(model, rows, row_count := model.count(rows))
-            log.info("built %s %s: %d rows", model.materialized, model.name, row_count)
+            if not any(map(has_failed, model.ancestors)):
+                parents = [rows_of(parent) for parent in model.parents]
+                rows = model.publish(model.compute(sources, variables, parents), target)
+                built[model.name] = BuiltModel(model, rows, row_count := model.count(rows))
+                log.info("built %s %s: %d rows", model.materialized, model.name, row_count)
         except Exception as error:
             failed[model.name] = error
+        finally:
+            ended[model.name].set()
 
-    for level in sorted({model.level for model in models}):
-        side_by_side(sources.spark, build, [m for m in models if m.level == level], threads)
+    # Lower levels start first, so no thread waits for a model that has none to run in.
+    side_by_side(sources.spark, build, sorted(models, key=lambda model: model.level), threads)
     if failed:
         skipped = [m.name for m in models if m.name not in built and m.name not in failed]
         raise BuildError(failed, skipped) from next(iter(failed.values()))

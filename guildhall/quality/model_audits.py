@@ -1,10 +1,10 @@
 """Audits of the built models: against the legacy tables, and for rows that a join multiplied."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.codes import rule_chain
@@ -14,7 +14,13 @@ from guildhall.models.directory import ORG_DIRECTORY, PERSON_DIRECTORY
 from guildhall.models.model import Model
 from guildhall.models.offers import OFFER_FACT
 from guildhall.models.openings import OPENINGS_STAGING
-from guildhall.operators.comparison import compare_columns, compare_rows, summarize_comparison
+from guildhall.operators.comparison import (
+    compare_columns,
+    compare_rows,
+    fingerprint,
+    narrow_to_differences,
+    summarize_comparison,
+)
 from guildhall.operators.frames import literal_rows, union_tagged
 from guildhall.plans.build import BuiltModel, build_models, current_rows
 from guildhall.plans.selection import MODELS
@@ -43,47 +49,32 @@ _FINDINGS = (
 )
 
 
-@dataclass(frozen=True)
-class _Pair:
-    """A rebuilt model beside its legacy table."""
-
-    rebuilt: BuiltModel
-    legacy: DataFrame
-
-    @property
-    def compared_columns(self) -> list[str]:
-        """The legacy columns that the model has too, with the same type."""
-        types = dict(self.rebuilt.rows.dtypes)
-        kept = [name for name, data_type in self.legacy.dtypes if types.get(name) == data_type]
-        return [name for name in kept if name not in LOAD_AUDIT_COLUMNS]
-
-    def findings(self) -> tuple[Any, ...]:
-        """One row of the audit. Only a model whose rows differ pays for the second comparison."""
-        columns = self.compared_columns
-        lost = [c for c in self.legacy.columns if c not in (*columns, *LOAD_AUDIT_COLUMNS)]
-        old, new = (rows.select(_fingerprint(columns)) for rows in (self.legacy, self.rebuilt.rows))
-        counts = summarize_comparison(compare_rows(old, new, old.columns)).first()
-        changed = self._changed_columns(columns) if counts.matching_share < 1 else []
-        return (self.rebuilt.model.name, *counts, ", ".join(lost), ", ".join(changed))
-
-    def _changed_columns(self, columns: Sequence[str]) -> list[str]:
-        """The columns in which rows with the same key disagree; none for a model without a key."""
-        key = self.rebuilt.model.key
-        values = [column for column in columns if column not in key]
-        if not (key and values and set(key) <= set(columns)):
-            return []
-        old, new = (
-            rows.select(_fingerprint(key), *values) for rows in (self.legacy, self.rebuilt.rows)
-        )
-        outcomes = compare_columns(old, new, ["fingerprint"], values).collect()
-        changed = {row.column_name for row in outcomes if row.outcome in CHANGED_OUTCOMES}
-        return [column for column in values if column in changed]
+def _findings(legacy: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> tuple[Any, ...]:
+    """The counts, lost columns and changed columns of one model."""
+    types = dict(rebuilt.dtypes)
+    is_kept = {c: types.get(c) == kind for c, kind in legacy.drop(*LOAD_AUDIT_COLUMNS).dtypes}
+    columns, lost = ([c for c in is_kept if is_kept[c] == kept] for kept in (True, False))
+    key = key if set(key) <= set(columns) else ()
+
+    old, new, equal_rows = narrow_to_differences(legacy, rebuilt, key or columns, columns)
+    row = fingerprint(old, columns).alias("row")
+    comparison = compare_rows(old.select(row), new.select(row), ["row"])
+    counts = summarize_comparison(comparison, equal_rows).first()
+    values = [column for column in columns if column not in key]
+    may_have_changed = key and values and counts.matching_share < 1
+    changed = _changed_columns(old, new, key, values) if may_have_changed else []
+    return (*counts, ", ".join(lost), ", ".join(changed))
 
 
-def _fingerprint(columns: Sequence[str]) -> Column:
-    """The values as 16 bytes. The JSON names the column of each, so nulls cannot shift them."""
-    text = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.md5(text)).alias("fingerprint")
+def _changed_columns(
+    old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> list[str]:
+    """The columns in which rows with the same key disagree; here null keys pair like any other."""
+    pairing = fingerprint(old, key).alias("_key")
+    old, new = (rows.select(pairing, *values) for rows in (old, new))
+    outcomes = compare_columns(old, new, ["_key"], values).collect()
+    changed = {row.column_name for row in outcomes if row.outcome in CHANGED_OUTCOMES}
+    return [column for column in values if column in changed]
 
 
 def rebuild_for_audit(
@@ -100,13 +91,14 @@ def audit_migration(
     """Compare each rebuilt model with the legacy table of the same name, and store the verdicts.
 
     A model is signed off if it has every legacy column, with the same type, and the same rows
-    equally often; it may have more columns. Rows are shuffled only as fingerprints.
+    equally often; it may have more columns. Equal tables are recognised without shuffling a row.
     """
 
     def findings(built: BuiltModel) -> tuple[Any, ...]:
-        if built.model.name not in legacy:
-            return (built.model.name, None, built.row_count, 0, 0.0, "", "")
-        return _Pair(built, legacy[built.model.name]).findings()
+        name = built.model.name
+        if name not in legacy:
+            return (name, None, built.row_count, 0, 0.0, "", "")
+        return (name, *_findings(legacy[name], built.rows, built.model.key))
 
     verdict = rule_chain(
         [

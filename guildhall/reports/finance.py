@@ -10,6 +10,7 @@ from guildhall.models.billing import current_invoice_addresses, internal_entitie
 from guildhall.models.contracts import contract_terms, fee_bookings, fee_charges, plans_in_force
 from guildhall.operators.sequences import OrderedGroups, previous, running_total
 from guildhall.sources.reader import Sources
+from guildhall.storage.scratch import materialize
 
 DEFAULT_HORIZON_MONTHS = 24
 
@@ -102,7 +103,7 @@ def contract_fee_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     opens_period = ~F.col("service_fee_pct").eqNullSafe(F.col("earlier_fee"))
     numbered = (
-        OrderedGroups.of(charges, ["contract_id"], ["created_ts", "id"])
+        OrderedGroups.of(materialize(charges, "charges"), ["contract_id"], ["created_ts", "id"])
         .calculate(earlier_fee=previous("service_fee_pct"))
         .calculate(period_number=running_total(opens_period.cast("int")))
         .rows()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guildhall.functions.ordering import highest_first
 from guildhall.models.directory import LINK_ACTIVE
 from guildhall.operators.components import connected_components
 from guildhall.operators.frames import stack, union_tagged
@@ -25,7 +26,7 @@ def id_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("id_text") != "")
     )
     legacy_id = ["holder", "id_kind", "id_text"]
-    newest_then_lowest_uid = F.struct("created_on", F.bitwise_not("uid"))
+    newest_then_lowest_uid = F.struct("created_on", highest_first("uid"))
     shared = (
         ids.groupBy(*legacy_id)
         .agg(F.count("*").alias("holders"), F.max_by("uid", newest_then_lowest_uid).alias("best"))

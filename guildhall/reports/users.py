@@ -19,9 +19,9 @@ from guildhall.sources.reader import Sources
 FIRST_REPORT_DAY = date(2023, 1, 1)
 
 
-def _distinct_device_logins(sources: Sources) -> DataFrame:
-    logins = device_login_events(sources["device"])
-    return logins.select("id", "username", "ts", "loc_countrycode").distinct()
+def _delivered_logins(sources: Sources) -> DataFrame:
+    """Who logged in on a device, when and where; a login delivered twice is listed twice."""
+    return device_login_events(sources["device"]).select("id", "username", "ts", "loc_countrycode")
 
 
 def user_trust_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def user_trust_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     accounts = login_accounts(sources).groupBy("username").agg(F.count("*").alias("account_count"))
     devices = (
-        _distinct_device_logins(sources)
+        _delivered_logins(sources)
+        .distinct()
         .groupBy("username")
         .agg(
             F.count("*").alias("device_login_count"),
@@ -73,10 +74,10 @@ def login_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_country_logins(spark: SparkSession, source_dir: str) -> DataFrame:
     """List device logins from a country that the user has never logged in from before."""
-    in_time_order = [F.asc("ts"), F.asc("id")]
-    logins = _distinct_device_logins(Sources(spark, source_dir)).dropna()
+    in_time_order = [F.col("ts"), F.col("id")]
+    logins = _delivered_logins(Sources(spark, source_dir)).dropna()
     border_crossings = (
-        OrderedGroups.of(logins, ["username"], in_time_order)
+        OrderedGroups.of(logins.distinct(), ["username"], in_time_order, sized_by=logins)
         .calculate(previous_countrycode=previous("loc_countrycode"), previous_ts=previous("ts"))
         .where(~F.col("loc_countrycode").eqNullSafe(F.col("previous_countrycode")))
         .rows()

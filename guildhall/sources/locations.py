@@ -1,14 +1,18 @@
 """Where raw tables lie: in a folder of Parquet data, or in a schema of the session's catalog."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from guildhall.sources.schemas import Columns, ddl
 from guildhall.storage import files
 
 CATALOG_PREFIX = "catalog:"
+# Archives and images reset the times of files to 1970 or 1980; such a file may be of any age.
+_FIRST_REAL_FILE_TIME = datetime(1981, 1, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,14 @@ class ParquetFolder:
         """The columns that any of the files has, which the executors find in the file footers."""
         return self.spark.read.parquet(self._path(table), mergeSchema=True)
 
+    def skip_written_before(self, rows: DataFrame, time: datetime) -> DataFrame:
+        """Leave out the files that were last written before a UTC time, without opening them.
+
+        Spark cannot skip Parquet data by the statistics of a timestamp without a zone.
+        """
+        written = rows.metadataColumn("_metadata")["file_modification_time"]
+        return rows.where((written >= time.replace(tzinfo=UTC)) | (written < _FIRST_REAL_FILE_TIME))
+
     def stream(self, table: str, columns: Columns, files_per_batch: int | None) -> DataFrame:
         """The given columns, as a stream."""
         return stream_files(self.spark, self._path(table), columns, files_per_batch)
@@ -57,6 +69,10 @@ class CatalogSchema:
         """The columns that the catalog lists."""
         return self.spark.read.table(f"{self.schema}.{table}")
 
+    def skip_written_before(self, rows: DataFrame, time: datetime) -> DataFrame:
+        """All rows: it is up to the table's format to skip what a filter on time rules out."""
+        return rows
+
     def stream(self, table: str, columns: Columns, files_per_batch: int | None) -> DataFrame:
         """The given columns, as a stream."""
         reader = _stream_reader(self.spark, files_per_batch)

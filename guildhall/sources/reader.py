@@ -1,11 +1,15 @@
 """Access to the raw data by logical name."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from datetime import datetime
+from functools import cache
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guildhall.functions.times import timestamp
 from guildhall.session import side_by_side
 from guildhall.sources.locations import open_location
 from guildhall.sources.schemas import RAW_TABLES, SOURCE_COLUMN, TABLE_OF_SOURCE
@@ -19,32 +23,34 @@ class Sources:
     """The raw tables at one location: a folder of ``<table>.parquet``, or ``catalog:<schema>``.
 
     ``sources["offers"]`` is a whole raw table. ``sources["ledger"]`` is one source of a stacked
-    table, with only its own columns. With ``checked``, each table is verified when first used.
+    table, with only its own columns. A table's files are listed when it is first used, so later
+    uses see the same rows. With ``checked``, its columns are verified then too.
     """
 
     def __init__(self, spark: SparkSession, location: str, checked: bool = False) -> None:
         self.spark = spark
         self._location = open_location(spark, str(location))
         self._checked = checked
-        self._tables: dict[str, DataFrame] = {}
+        self._as_stored = _once_per_table(self._location.read_as_stored)
+        self._as_declared = _once_per_table(self._read_as_declared)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = TABLE_OF_SOURCE.get(name, name)
-        if table not in self._tables:
-            if self._checked:
-                self.verify([table])
-            self._tables[table] = self._location.read(table, RAW_TABLES[table].columns)
-        return _select_source(self._tables[table], name)
+        return _select_source(self._as_declared(TABLE_OF_SOURCE.get(name, name)), name)
 
     def with_undeclared_columns(self, name: str) -> DataFrame:
         """The source, and any columns that its table has gained since it was declared."""
         table = TABLE_OF_SOURCE.get(name, name)
-        rows = self._location.read_as_stored(table)
         if self._checked:
-            _require_sound(_column_problems(table, rows))
-        declared = RAW_TABLES[table].columns
+            _require_sound(self._problems(table))
+        rows, declared = self._as_stored(table), RAW_TABLES[table].columns
         return _select_source(rows, name, [f"`{c}`" for c in rows.columns if c not in declared])
 
+    def delivered_since(self, name: str, time: str, start: datetime) -> DataFrame:
+        """The rows whose ``time`` of delivery is ``start`` or later, without reading older data."""
+        table = TABLE_OF_SOURCE.get(name, name)
+        rows = self._location.skip_written_before(self._as_declared(table), start)
+        return _select_source(rows, name).where(F.col(time) >= timestamp(start))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table or source as a stream of the files that arrive in it."""
         table = TABLE_OF_SOURCE.get(name, name)
@@ -64,13 +70,31 @@ class Sources:
         for name in (*RAW_TABLES, *TABLE_OF_SOURCE):
             self[name].createOrReplaceTempView(f"{prefix}_{name}")
 
+    def _read_as_declared(self, table: str) -> DataFrame:
+        columns = RAW_TABLES[table].columns
+        if not self._checked:
+            return self._location.read(table, columns)
+        _require_sound(self._problems(table))
+        return self._as_stored(table).select(*columns)
+
     def _problems(self, table: str) -> list[str]:
         try:
-            return _column_problems(table, self._location.read_as_stored(table))
+            return _column_problems(table, self._as_stored(table))
         except AnalysisException as error:
             return [f"{table} cannot be read ({error.getCondition()})"]
 
 
+def _once_per_table(read: Callable[[str], DataFrame]) -> Callable[[str], DataFrame]:
+    """Remember each table's frame. Threads that ask for the same table wait for the first."""
+    remembered, locks = cache(read), {table: Lock() for table in RAW_TABLES}
+
+    def read_once(table: str) -> DataFrame:
+        with locks[table]:
+            return remembered(table)
+
+    return read_once
+
+
 def _column_problems(table: str, rows: DataFrame) -> list[str]:
     actual = dict(rows.dtypes)
     return [

@@ -1,6 +1,8 @@
 """Incremental loads: late rows, repeated runs and stops."""
 
+import os
 from datetime import timedelta
+from pathlib import Path
 
 from guildhall.definitions import definition
 from guildhall.loads import increments
@@ -41,6 +43,26 @@ def test_a_later_run_reads_only_recent_arrivals_unless_told_otherwise(spark, raw
     assert run(overlap=None) == {1: 1, 2: 1, 3: 2, 4: 3}
 
 
+def test_a_later_run_does_not_open_old_files_but_reads_those_without_a_time(spark, raw, target):
+    def deliver_file(row, written):
+        newest = max(Path(raw(device=[row]), "account_events.parquet").iterdir())
+        os.utime(newest, (written, written))
+        return newest
+
+    def run():
+        return by_key(device_logins_incremental(spark, raw(), target, cutoffs=()), "id", "load_run")
+
+    january = at("2024-01-02").timestamp()
+    old_file = deliver_file(login(1, None, "2024-01-01"), january)
+    raw(device=[login(2, None, "2024-05-01")])
+    run()
+    # Made-up damage, which would stop any run that opened the file.
+    old_file.write_bytes(b"not Parquet")
+    os.utime(old_file, (january, january))
+    deliver_file(login(3, None, "2024-05-02"), written=0)
+    assert run() == {1: 1, 2: 1, 3: 2}
+
+
 def test_a_later_merge_changes_only_the_offers_with_new_events(spark, raw, target):
     def merge(*events):
         columns = ("offer_instance_id", "state", "ts", "loaded_at")

@@ -2,7 +2,13 @@
 
 import pytest
 
-from guildhall.operators.comparison import compare_columns, compare_rows, summarize_comparison
+from guildhall.operators.comparison import (
+    compare_columns,
+    compare_rows,
+    fingerprint,
+    narrow_to_differences,
+    summarize_comparison,
+)
 from guildhall.operators.frames import literal_rows
 from tests.support.results import assert_rows
 
@@ -35,6 +41,27 @@ def test_two_empty_tables_match_fully(spark):
     assert_rows(summarize_comparison(compare_rows(nothing, nothing, ["key"])), [(0, 0, 0, 1.0)])
 
 
+def test_fingerprints_tell_apart_values_that_only_moved(spark):
+    listed = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc")]
+    rows = literal_rows(spark, listed, "first string, second string")
+    nested = rows.selectExpr("map(1, array(first, second)) AS nested")
+    for frame in (rows, nested):
+        assert frame.select(fingerprint(frame, frame.columns)).distinct().count() == len(listed)
+
+
+def test_checksums_set_aside_nearly_all_rows_of_nearly_equal_tables(spark):
+    old = spark.range(20_000).selectExpr("id AS key", "string(id) AS name")
+    new = old.selectExpr("key", "if(key = 7, NULL, name) AS name").where("key != 8")
+    new = new.union(old.where("key = 9")).union(old.where("key = 9"))
+    rest = narrow_to_differences(old, new, ["key"], old.columns)
+    assert rest.old.count() == 20_000 - rest.equal_rows < 50
+    differing = compare_rows(rest.old, rest.new, old.columns).where("verdict != 'same'")
+    assert_rows(
+        differing.drop("verdict"),
+        [(7, "7", 1, 0), (7, None, 0, 1), (8, "8", 1, 0), (9, "9", 1, 3)],
+    )
+
+
 def test_each_pair_has_one_outcome_per_column(tables):
     once = "missing_in_new missing_in_old both_null null_in_old null_in_new different".split()
     expected = [("name", "equal", 2), *(("name", outcome, 1) for outcome in once)]

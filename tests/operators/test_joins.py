@@ -24,7 +24,7 @@ def test_existence_flag_never_multiplies_rows(spark):
     assert_rows(flagged, [(1, True), (2, False), (None, False)])
 
 
-def test_left_join_many_with_more_hot_keys_than_are_salted(spark, as_if_large):
+def test_left_join_many_with_hot_ordinary_and_null_keys(spark, as_if_large):
     random = Random(1)
     parents = [(random.choice([None, *range(12)]), number) for number in range(30)]
     children = [(random.choice([None, 0, 0, 1, 2, 3, 99]), number) for number in range(80)]
@@ -43,6 +43,14 @@ def test_left_join_many_with_more_hot_keys_than_are_salted(spark, as_if_large):
     assert_rows(joined, expected)
 
 
+def test_a_parent_that_only_seemed_hot_is_kept_once(spark, as_if_large):
+    parents = literal_rows(spark, [(1,), (2,)], "key bigint")
+    children = literal_rows(spark, [(2, 5)], "key bigint, child bigint")
+    earlier_children = spark.range(40).selectExpr("1 + id % 2 AS key", "id AS child")
+    joined = joins.left_join_many(parents, children, "key", "child", sized_by=earlier_children)
+    assert_rows(joined, [(1, None), (2, 5)])
+
+
 def test_band_join_includes_both_bounds_at_every_magnitude(spark):
     texts = "-999999999999.99 -1024 -1 -0.01 0 0.01 0.99 1 3 1023 1023.01 999999999999.99".split()
     values = [*map(Decimal, texts), None]

@@ -1,4 +1,4 @@
-"""Ranking and sequences, against plain Python on groups that span several slices."""
+"""Ranking and sequences, against plain Python on whole groups and on groups in pieces."""
 
 import math
 from collections import defaultdict
@@ -8,14 +8,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from guildhall.functions.ordering import highest_first
 from guildhall.operators import sequences
 from guildhall.operators.frames import literal_rows
 from guildhall.operators.quantiles import exact_quantiles
 from guildhall.operators.ranking import first_per_key, flag_first
 from tests.support.results import assert_rows
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
-
 _random = Random(7)
 ROWS = [
     (
@@ -27,13 +26,19 @@ ROWS = [
 ]
 
 
+@pytest.fixture(autouse=True, params=["in_pieces", "whole"])
+def group_size(request):
+    if request.param == "in_pieces":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def rows(spark):
     return literal_rows(spark, ROWS, "id int, key string, value int")
 
 
 def highest_value_first():
-    return [F.desc_nulls_first("value"), F.asc("id")]
+    return [highest_first("value"), F.col("id")]
 
 
 def sorted_groups(rows=ROWS):
@@ -60,13 +65,14 @@ def test_rank_within_has_no_gaps(rows):
     assert_rows(sequences.rank_within(rows, ["key"], highest_value_first(), "rank"), expected)
 
 
-def test_a_hot_group_is_cut_into_slices(rows):
-    sliced = sequences.OrderedGroups.of(rows, ["key"], highest_value_first()).sliced
-    sizes = [size for *_, size in sliced.groupBy("key", "_slice").count().collect()]
-    assert max(sizes) < len(sorted_groups()["hot"]) / 2
+def test_ranks_do_not_depend_on_where_the_groups_are_cut(spark, rows):
+    other_rows = spark.range(90).selectExpr("int(id) AS id", "'hot' AS key", "int(id - 40) AS value")
+    groups = sequences.OrderedGroups.of(rows, ["key"], highest_value_first(), sized_by=other_rows)
+    expected = [(*row, rank) for g in sorted_groups().values() for rank, row in enumerate(g, 1)]
+    assert_rows(groups.calculate(rank=sequences.position()).rows(), expected)
 
 
-def test_calculations_reach_across_slices_that_a_filter_emptied(rows):
+def test_calculations_reach_across_pieces_that_a_filter_emptied(rows):
     calculated = (
         sequences.OrderedGroups.of(rows, ["key"], highest_value_first())
         .where(F.isnull("value") | ~F.col("value").between(0, 15))

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from guildhall.operators import joins, ranking
+from guildhall.operators import hot_groups, ranking
 
 
 @contextmanager
@@ -24,10 +24,10 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def few_rows_as_many(spark: SparkSession) -> Iterator[None]:
-    """Cut even small groups into slices, and salt keys that have only a few rows."""
+    """Cut even groups of a few rows into pieces, and keep small partitions apart."""
     with (
         settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
-        patch.multiple(joins, ROWS_PER_SALT=3, MAX_SALTED_KEYS=2),
+        patch.multiple(hot_groups, ROWS_PER_PIECE=3, DRAWS_PER_PIECE=2, MAX_CUTS=12),
         patch.multiple(ranking, HEATS=4),
     ):
         yield
