@@ -140,6 +140,7 @@ def _parser() -> ArgumentParser:
     common.add_argument("--source", required=True, help="a folder, or catalog:<schema>")
     common.add_argument("--target", required=True, help="the folder that holds the environments")
     common.add_argument("--env", choices=ENVIRONMENTS, default="dev")
+    common.add_argument("--schema", help="also list the built tables in this catalog schema")
     common.add_argument("--rows", type=int, default=50, help="how many result rows to print")
     dates.add_argument("--as-of", type=date.fromisoformat, help="default: today")
     dates.add_argument("--load-ts", type=datetime.fromisoformat, help="UTC; default: now")
@@ -179,8 +180,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return _list_jobs()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("guildhall").setLevel(logging.INFO)
+    target = Target(build_session(), options.target, options.env, options.schema)
     try:
-        return options.action(options, Target(build_session(), options.target, options.env))
+        return options.action(options, target)
     except UnknownModelError as error:
         parser.error(str(error))
     except (BuildError, SourceSchemaError, FileNotFoundError) as error:

@@ -42,10 +42,7 @@ def stored_near(
     spans = batch.groupBy(day).agg(*limits).take(MAX_LISTED_DAYS + 1)
     if len(spans) > MAX_LISTED_DAYS:
         spans = batch.agg(*limits).take(1)
-    is_near = F.lit(False)
-    for *_, first, last in spans:
-        is_near |= F.col(minute).between(first, last)
-    return table.read().where(is_near)
+    return table.read_within(minute, [(first, last) for *_, first, last in spans])
 
 
 def append_unseen(
@@ -55,11 +52,11 @@ def append_unseen(
 
     Rows with the same key must be copies, so that they also share their ``minute``.
     """
-    unseen = rows.dropDuplicates([key])
+    unseen = rows.distinct()
     if table.exists():
         seen = stored_near(table, rows, minute)
         unseen = unseen.join(seen, key, "left_anti").select(rows.columns)
-    table.append(unseen.sortWithinPartitions(minute), batch)
+    table.append(unseen, batch, sorted_by=minute)
     return table.last_appended()
 
 

@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from guildhall.functions.codes import rule_chain
-from guildhall.operators.frames import stack, union_all
+from guildhall.operators.frames import union_all
 from guildhall.operators.joins import lookup
 
 # Tables are compared by checksum in this many parts, before any row is shuffled.
 CHECKSUM_PARTS = 4096
 
+# How one column of a pair of rows compares. A side that lacks the row is null as a whole.
+_OUTCOME = """CASE
+    WHEN _new IS NULL THEN 'missing_in_new'
+    WHEN _old IS NULL THEN 'missing_in_old'
+    WHEN _old.{0} IS NULL AND _new.{0} IS NULL THEN 'both_null'
+    WHEN _old.{0} IS NULL THEN 'null_in_old'
+    WHEN _new.{0} IS NULL THEN 'null_in_new'
+    WHEN _old.{0} = _new.{0} THEN 'equal'
+    ELSE 'different'
+END"""
+
 
 class Differences(NamedTuple):
     """The parts of two tables that differ, and how many rows each table has in the equal parts."""
@@ -23,16 +34,23 @@ class Differences(NamedTuple):
     equal_rows: int
 
 
+def _quoted(column: str) -> str:
+    """The name for SQL text, which Spark takes far faster than a ``Column`` call per column."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
     """The values of a row as two 64-bit hashes, ``high`` and ``low``."""
+    types = {field.name: field.dataType for field in rows.schema}
 
-    def hashable(column: str) -> Column:
-        data_type = rows.schema[column].dataType
-        is_plain = isinstance(data_type, AtomicType) and data_type != VariantType()
-        return F.col(column) if is_plain else F.to_json(F.struct(column))
+    def hashable(column: str) -> str:
+        name, data_type = _quoted(column), types[column]
+        if isinstance(data_type, AtomicType) and data_type != VariantType():
+            # The hash skips nulls, so without the flag a value could move to the next column.
+            return f"{name} IS NULL, {name}"
+        return f"to_json(struct({name}))"
 
-    # The hash skips nulls, so without their flags a value could move to a neighbouring column.
-    values = F.struct(*map(F.isnull, columns), *map(hashable, columns))
+    values = F.expr(f"struct({', '.join(map(hashable, columns))})")
     return F.struct(*(F.xxhash64(F.lit(half), values).alias(half) for half in ("high", "low")))
 
 
@@ -46,23 +64,25 @@ def narrow_to_differences(
     """
     part = F.pmod(fingerprint(old, keys)["high"], F.lit(CHECKSUM_PARTS))
     row_hash = fingerprint(old, columns)["low"].cast("decimal(19,0)")
+    old, new = (rows.withColumn("_part", part) for rows in (old, new))
     signed = union_all(
-        rows.select(part.alias("part"), row_hash.alias("hash"), F.lit(sign).alias("sign"))
+        rows.select("_part", row_hash.alias("hash"), F.lit(sign).alias("sign"))
         for rows, sign in ((old, 1), (new, -1))
     )
-    sign = F.col("sign")
-    differs = (F.sum(sign) != 0) | (F.sum(sign * F.col("hash")) != 0)
     differing_parts, equal_rows = (
-        signed.groupBy("part")
-        .agg(differs.alias("differs"), F.count_if(sign == 1).alias("rows"))
+        signed.groupBy("_part")
         .agg(
-            F.collect_list(F.when(F.col("differs"), F.col("part"))),
-            F.zeroifnull(F.sum(F.when(~F.col("differs"), F.col("rows")))),
+            F.expr("sum(sign) != 0 OR sum(sign * hash) != 0").alias("differs"),
+            F.expr("count_if(sign = 1)").alias("rows"),
+        )
+        .selectExpr(
+            "listagg(string(_part), ',') FILTER (WHERE differs)",
+            "zeroifnull(sum(rows) FILTER (WHERE NOT differs))",
         )
         .first()
     )
-    is_in_doubt = part.isin(differing_parts)
-    return Differences(old.where(is_in_doubt), new.where(is_in_doubt), equal_rows)
+    is_in_doubt = f"_part IN ({differing_parts})" if differing_parts else "false"
+    return Differences(*(rows.where(is_in_doubt).drop("_part") for rows in (old, new)), equal_rows)
 
 
 def compare_rows(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -108,29 +128,17 @@ def compare_columns(
     old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Pair the rows by key and count the outcomes per column; null keys pair with nothing."""
-    old = old.select(*keys, F.struct(*columns).alias("_old"))
-    new = new.select(*keys, F.struct(*columns).alias("_new"))
+    names = [_quoted(column) for column in columns]
+    values = F.expr(f"struct({', '.join(names)})")
+    old, new = old.select(*keys, values.alias("_old")), new.select(*keys, values.alias("_new"))
     # Two one-sided joins, because Spark cannot split a hot key of a full outer join.
     only_old = lookup(old, new.select(*keys).distinct(), keys, "left_anti")
-    pairs = union_all([lookup(new, old, keys), only_old])
-    outcomes = {column: {"outcome": _outcome(column)} for column in columns}
+    outcomes = F.expr(f"array({', '.join(map(_OUTCOME.format, names))})")
     return (
-        pairs.select(stack("column_name", outcomes))
-        .groupBy("column_name", "outcome")
+        union_all([lookup(new, old, keys), only_old])
+        .select(F.posexplode(outcomes).alias("position", "outcome"))
+        .groupBy("position", "outcome")
         .agg(F.count("*").alias("row_count"))
-    )
-
-
-def _outcome(column: str) -> Column:
-    old, new = F.col("_old"), F.col("_new")
-    return rule_chain(
-        [
-            (new.isNull(), "missing_in_new"),
-            (old.isNull(), "missing_in_old"),
-            (old[column].isNull() & new[column].isNull(), "both_null"),
-            (old[column].isNull(), "null_in_old"),
-            (new[column].isNull(), "null_in_new"),
-            (old[column] == new[column], "equal"),
-        ],
-        otherwise="different",
+        .withColumn("column_name", F.get(F.lit(list(columns)), "position"))
+        .select("column_name", "outcome", "row_count")
     )

@@ -49,7 +49,8 @@ def find_hot_groups(
     list_of_places = ArrayType(places.schema["place"].dataType)
     cut_places = F.from_json(F.lit(f"[{','.join(texts)}]"), list_of_places, _TO_THE_MICROSECOND)
     is_hot = group_hash.isin(*set(hashes))
-    return HotGroups(is_hot, F.when(is_hot, _count_below(place, cut_places, len(cuts))).otherwise(0))
+    cuts_before = _count_below(place, cut_places, len(cuts))
+    return HotGroups(is_hot, F.when(is_hot, cuts_before).otherwise(0))
 
 
 def _cuts(places: DataFrame) -> DataFrame:

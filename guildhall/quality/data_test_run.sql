@@ -30,3 +30,5 @@ SELECT 'check_not_null', table_name || '.' || column_name, null_count, passed
 FROM {{check_not_null}}
 UNION ALL
 SELECT 'check_value_ranges', rule_name, failed_rows, passed FROM {{check_value_ranges}}
+UNION ALL
+SELECT 'check_source_guarantees', * FROM {{check_source_guarantees}}

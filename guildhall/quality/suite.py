@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from guildhall.operators.frames import union_tagged
-from guildhall.quality import offer_rules, source_checks
+from guildhall.quality import offer_rules, source_checks, source_guarantees
 from guildhall.quality.checks import published_verdicts
 from guildhall.session import side_by_side
 from guildhall.storage.target import Target
 
 DATA_TESTS = (
+    source_guarantees.check_source_guarantees,
     source_checks.check_relationships,
     source_checks.check_unique_keys,
     source_checks.check_not_null,

@@ -13,19 +13,27 @@ _MARKERS = "_commits"
 
 @dataclass(frozen=True)
 class Commit:
-    """One folder of output: its place in the sequence, its kind, and the batch that wrote it."""
+    """One folder of output: its place in the sequence, its kind, and the batch that wrote it.
+
+    ``span`` is the lowest and highest value of the column that its rows are sorted by, if any.
+    """
 
     number: int
     kind: str
     batch: int | None
     path: str
+    span: tuple[int, ...] = ()
+
+    def may_hold(self, first: int, last: int) -> bool:
+        """Whether any of its rows can have a value from ``first`` to ``last``."""
+        return not self.span or (first <= self.span[1] and self.span[0] <= last)
 
 
 @dataclass(frozen=True)
 class CommitFolder:
     """A sequence of commits under one path, for one writer at a time.
 
-    Every write goes to a new folder and ends by creating an empty marker file of the same name. A
+    Every write goes to a new folder and ends by creating an empty marker file named after it. A
     write that stops leaves a folder without a marker, which nothing reads. No folder is ever
     changed, renamed or removed, so this also holds on object stores.
     """
@@ -35,12 +43,8 @@ class CommitFolder:
 
     def commits(self) -> list[Commit]:
         """The complete commits, oldest first."""
-        found = []
-        for name in files.names_in(self.spark, f"{self.path}/{_MARKERS}"):
-            number, kind, batch, _ = name.split("_")
-            folder = f"{self.path}/{name}"
-            found.append(Commit(int(number), kind, int(batch) if batch else None, folder))
-        return found
+        markers = files.names_in(self.spark, f"{self.path}/{_MARKERS}")
+        return [self._marked_by(marker) for marker in markers]
 
     def begin(self, kind: str, batch: int | None = None) -> Commit:
         """Name the next commit. The caller fills its path and then calls ``finish``."""
@@ -50,4 +54,11 @@ class CommitFolder:
 
     def finish(self, commit: Commit) -> None:
         """Make the commit visible to readers."""
-        files.touch(self.spark, f"{self.path}/{_MARKERS}/{basename(commit.path)}")
+        marker = ".".join([basename(commit.path), *map(str, commit.span)])
+        files.touch(self.spark, f"{self.path}/{_MARKERS}/{marker}")
+
+    def _marked_by(self, marker: str) -> Commit:
+        name, *limits = marker.split(".")
+        number, kind, batch, _ = name.split("_")
+        folder, span = f"{self.path}/{name}", tuple(map(int, limits))
+        return Commit(int(number), kind, int(batch) if batch else None, folder, span)

@@ -1,5 +1,6 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+from posixpath import basename
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -20,8 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what the folder holds; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+    if not file_system.exists(location):
+        return []
+    # Joined in the JVM, since fetching the entries one by one takes several calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(map(basename, listing.splitlines()))
+
+
+def full_name(spark: SparkSession, path: str) -> str:
+    """The path with its file system and working folder, as another application needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

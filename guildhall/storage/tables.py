@@ -4,6 +4,7 @@ Plain Parquet has neither atomic writes nor MERGE, and restartable loads need bo
 through this class, so it is also the one place to change for a table format that has them.
 """
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,15 @@ class StoredTable:
         """The rows, or before the first write an empty frame with the columns of ``like``."""
         return self.read() if self.exists() else like.limit(0)
 
+    def read_within(self, sorted_by: str, spans: Sequence[tuple[int, int]]) -> DataFrame:
+        """The appended rows in any of the inclusive spans; appends outside them are not opened."""
+        live = self._live_commits()
+        needed = [commit for commit in live if any(commit.may_hold(*span) for span in spans)]
+        is_within = F.lit(False)
+        for span in spans:
+            is_within |= F.col(sorted_by).between(*span)
+        return self._scan(needed or live[-1:]).where(is_within)
+
     def last_appended(self) -> DataFrame:
         """The rows that the latest append added."""
         appends = [commit for commit in self._folder.commits() if commit.kind == _APPEND]
@@ -71,16 +81,19 @@ class StoredTable:
         """The number after that of the latest batch, 1 for a table without any."""
         return (self._last_batch() or 0) + 1
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. Readers see the old content until this completes."""
-        self._commit(rows, _FULL, None)
+    def replace(self, rows: DataFrame) -> str:
+        """Make ``rows`` the whole content, and return the new folder that holds them.
+
+        Readers see the old content until this completes.
+        """
+        return self._commit(rows, _FULL, None).path
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows."""
+    def append(self, rows: DataFrame, batch: int, sorted_by: str | None = None) -> None:
+        """Add the rows. ``sorted_by`` is a column of whole numbers, the same in every append."""
         if self.keys:
             raise ValueError(f"{self.path} has keys: merge into it instead of appending")
         if not self.has_batch(batch):
-            self._commit(rows, _APPEND, batch)
+            self._commit(rows, _APPEND, batch, sorted_by)
 
     def merge(self, rows: DataFrame, batch: int, deleted_flag: str | None = None) -> None:
         """Insert or update the rows, of which there is one per key.
@@ -129,8 +142,15 @@ class StoredTable:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(commit.path for commit in commits))
 
-    def _commit(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+    def _commit(
+        self, rows: DataFrame, kind: str, batch: int | None, sorted_by: str | None = None
+    ) -> Commit:
         commit = self._folder.begin(kind, batch)
-        rows.write.parquet(commit.path)
+        (rows.sortWithinPartitions(sorted_by) if sorted_by else rows).write.parquet(commit.path)
+        if sorted_by:
+            written = self.spark.read.schema(rows.schema).parquet(commit.path)
+            span = written.agg(F.min(sorted_by), F.max(sorted_by)).fillna(0).first()
+            commit = dataclasses.replace(commit, span=tuple(span))
         self._folder.finish(commit)
         self._schemas[kind] = rows.schema
+        return commit

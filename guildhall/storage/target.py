@@ -15,11 +15,16 @@ ENVIRONMENTS = ("dev", "prod")
 
 @dataclass(frozen=True)
 class Target:
-    """Files under ``<root>/<environment>/<name>`` and views named ``<environment>_<name>``."""
+    """Files under ``<root>/<environment>/<name>`` and views named ``<environment>_<name>``.
+
+    With a ``schema``, each table that a job replaces in full is also listed under that name in the
+    session's catalog, where other applications can query it without this library.
+    """
 
     spark: SparkSession
     root: str
     environment: str = "dev"
+    schema: str | None = None
 
     def __post_init__(self) -> None:
         if self.environment not in ENVIRONMENTS:
@@ -55,5 +60,15 @@ class Target:
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the stored table in full, and return and name what was stored."""
         table = self.table(name)
-        table.replace(rows)
+        folder = table.replace(rows)
+        if self.schema:
+            self._list_in_catalog(name, folder)
         return self.publish_view(name, table.read())
+
+    def _list_in_catalog(self, name: str, folder: str) -> None:
+        """Point a lasting view at the folder, which moves its readers there in one step."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.schema}.{self.view_name(name)} AS "
+            f"SELECT * FROM parquet.`{files.full_name(self.spark, folder)}`"
+        )

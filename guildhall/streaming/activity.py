@@ -44,7 +44,7 @@ def _login_evidence(events: DataFrame) -> DataFrame:
 def _confirmed_stories(evidence: DataFrame) -> DataFrame:
     stories, requests = (evidence.where(F.col("src") == name) for name in ("story", "request"))
     confirmed = semi_join_within(stories, requests, "request_key", "ts", REQUEST_TOLERANCE)
-    return confirmed.drop("src").withColumnRenamed("id", "story_id").dropDuplicates(["story_id"])
+    return confirmed.drop("src").withColumnRenamed("id", "story_id").distinct()
 
 
 def _new_logins(evidence: StoredTable, logins: StoredTable) -> DataFrame:
@@ -68,8 +68,8 @@ def successful_logins_stream(
     events = Sources(spark, source_dir).stream("account_events", pace.files_per_batch)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        evidence.append(rows.sortWithinPartitions(_EVENT_MINUTE), batch)
-        logins.append(_new_logins(evidence, logins).sortWithinPartitions(_EVENT_MINUTE), batch)
+        evidence.append(rows, batch, sorted_by=_EVENT_MINUTE)
+        logins.append(_new_logins(evidence, logins), batch, sorted_by=_EVENT_MINUTE)
 
     return run_stream(_login_evidence(events), apply_batch, logins, pace).drop(_EVENT_MINUTE)
 

@@ -27,7 +27,8 @@ def pieces_in_order(rows, order):
     """The size, first place and last place of each piece of the hot group."""
     hot, place = find_hot_groups(rows, ["key"], order), F.struct(*order)
     pieces = rows.where(hot.is_hot).groupBy(hot.piece.alias("piece"))
-    return pieces.agg(F.count("*"), F.min(place), F.max(place)).sort("piece").drop("piece").collect()
+    measured = pieces.agg(F.count("*"), F.min(place), F.max(place))
+    return measured.sort("piece").drop("piece").collect()
 
 
 def test_ordinary_groups_stay_whole(rows):

@@ -66,8 +66,8 @@ def test_rank_within_has_no_gaps(rows):
 
 
 def test_ranks_do_not_depend_on_where_the_groups_are_cut(spark, rows):
-    other_rows = spark.range(90).selectExpr("int(id) AS id", "'hot' AS key", "int(id - 40) AS value")
-    groups = sequences.OrderedGroups.of(rows, ["key"], highest_value_first(), sized_by=other_rows)
+    others = spark.range(90).selectExpr("int(id) AS id", "'hot' AS key", "int(id - 40) AS value")
+    groups = sequences.OrderedGroups.of(rows, ["key"], highest_value_first(), sized_by=others)
     expected = [(*row, rank) for g in sorted_groups().values() for rank, row in enumerate(g, 1)]
     assert_rows(groups.calculate(rank=sequences.position()).rows(), expected)
 

@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 
+from guildhall.definitions import definition
 from guildhall.quality import source_checks
 from guildhall.quality.checks import published_verdicts
 from guildhall.quality.load_monitoring import check_daily_row_counts
 from guildhall.quality.migration import legacy_row_comparison
 from guildhall.quality.quarantine import json_quarantine
+from guildhall.quality.source_guarantees import check_source_guarantees
 from tests.support.raw_tables import at
-from tests.support.results import assert_rows, by_key
+from tests.support.results import assert_matches_sql, assert_rows, by_key
 
 
 def test_a_failing_column_does_not_hide_the_others(spark, raw):
@@ -34,6 +36,24 @@ def test_rules_without_violations_are_reported_as_passed(spark, raw, target, cap
     assert "user_name failed" in caplog.text
 
 
+def test_only_events_may_repeat_an_id_and_only_as_exact_copies(spark, raw):
+    def event(event_id, user_id):
+        return dict(id=event_id, user_id=user_id, loaded_at="2024-05-01")
+
+    source = raw(
+        story=[event(1, 5), event(1, 5), event(2, 5), event(2, None), dict(id=3)],
+        contracts=[dict(id=number) for number in (1, 1, 1, 2, None, None)],
+    )
+    tested = check_source_guarantees(spark, source)
+    assert by_key(tested.where("NOT passed"), "rule_name", "violations") == {
+        "account_events.id is one row": 1,
+        "account_events.loaded_at is filled": 1,
+        "contracts.id is one row": 1,
+        "contracts.id is filled": 2,
+    }
+    assert_matches_sql(tested, definition("check_source_guarantees"), source)
+
+
 def test_one_outlier_in_fifty_is_tolerated_but_stored(spark, raw, target):
     source = raw(
         hourly_limit=[dict(id=1, weekly_hours=169), *[dict(weekly_hours=168)] * 49],

@@ -9,7 +9,7 @@ from guildhall.definitions import definition
 from guildhall.models.verifications import email_verified_times
 from guildhall.sources.catalog import source_catalog_load
 from guildhall.sources.reader import SourceSchemaError
-from guildhall.sources.schemas import RAW_TABLES
+from guildhall.sources.schemas import RAW_TABLES, SOURCE_COLUMN
 from guildhall.streaming.device_logins import device_logins_stream
 from tests.support.raw_tables import deliver, write_file
 from tests.support.results import assert_matches_sql, assert_rows, by_key
@@ -40,6 +40,14 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Sources(spark, str(tmp_path), checked=True)["user"]
 
 
+def test_batch_jobs_and_streams_read_tables_partitioned_by_source(spark, awkward_dir, tmp_path):
+    for table in ("account_events", "account_records"):
+        folder = str(tmp_path / f"{table}.parquet")
+        Sources(spark, awkward_dir)[table].write.partitionBy(SOURCE_COLUMN).parquet(folder)
+    for job in (email_verified_times, device_logins_stream):
+        assert_matches_sql(job(spark, str(tmp_path)), definition(job.__name__), awkward_dir)
+
+
 def test_batch_jobs_and_streams_read_from_a_catalog(spark, awkward_dir):
     spark.sql("CREATE SCHEMA marketplace_raw")
     for table in ("account_events", "account_records"):

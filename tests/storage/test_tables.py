@@ -44,6 +44,28 @@ def test_appends_leave_stored_files_alone_and_skip_a_repeated_batch(target, rows
     assert all(path.read_bytes() == content for path, content in first_files.items())
 
 
+def test_a_read_within_spans_opens_only_the_appends_that_reach_into_them(spark, target):
+    for batch, limits in enumerate([(-20, -10), (-10, 0), (0, 0), (5, 10), (10, 20)]):
+        target.table("t").append(spark.range(*limits), batch, sorted_by="id")
+    spans, expected = [(-12, -11), (9, 10)], [(-12,), (-11,), (9,), (10,)]
+    within = target.table("t").read_within("id", spans)
+    assert_rows(within, expected)
+    assert len({Path(file).parent for file in within.inputFiles()}) == 3
+    assert_rows(target.table("t").read_within("id", [(20, 30)]), [])
+    target.table("t").compact()
+    assert_rows(target.table("t").read_within("id", spans), expected)
+
+
+def test_other_sessions_find_the_newest_table_in_the_catalog(spark, tmp_path, rows):
+    listed = Target(spark, str(tmp_path / "with space"), "prod", schema="analytics")
+    listed.publish_table("t", rows((1, "old")))
+    listed.publish_table("t", rows((2, "new")).withColumnRenamed("value", "Record_ID#"))
+    with stop_at_write("t", 3):
+        listed.publish_table("t", rows((3, "lost")))
+    found = spark.newSession().sql("SELECT key, `Record_ID#` FROM analytics.prod_t")
+    assert_rows(found, [(2, "new")])
+
+
 def test_merges_insert_update_and_delete_also_null_keys(target, rows):
     table = target.table("t", keys=["key"])
     batches = [
