@@ -6,6 +6,8 @@ Unlike a sort direction, such a value can be part of a struct, and so be compare
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from guildhall.functions.times import EPOCH, timestamp
+
 
 def nulls_last(column: str) -> tuple[Column, Column]:
     """Ascending, with nulls after every value."""
@@ -19,4 +21,4 @@ def highest_first(column: str) -> Column:
 
 def latest_first(time: Column) -> Column:
     """Descending, for times without a zone."""
-    return F.lit("1970-01-01").cast("timestamp_ntz") - time
+    return timestamp(EPOCH) - time

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.numbers import floor_divide
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 _MILLISECOND = timedelta(milliseconds=1)
 _SECOND = timedelta(seconds=1)
@@ -44,18 +44,18 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(time: Column, length: timedelta) -> Column:
     """The number of the slot that holds the time, when all time is cut into equal slots."""
-    return _units_between(timestamp(_EPOCH), time, length)
+    return _units_between(timestamp(EPOCH), time, length)
 
 
 def truncate_to_second(time: Column) -> Column:
     """The time without its fraction of a second."""
-    return timestamp(_EPOCH) + interval(_SECOND) * time_slot(time, _SECOND)
+    return timestamp(EPOCH) + interval(_SECOND) * time_slot(time, _SECOND)
 
 
 def from_epoch_millis(millis: Column) -> Column:
     """The UTC time of epoch milliseconds; null outside the years 1 to 9999."""
-    first, last = ((limit - _EPOCH) // _MILLISECOND for limit in (datetime.min, datetime.max))
-    return timestamp(_EPOCH) + interval(_MILLISECOND) * F.when(millis.between(first, last), millis)
+    first, last = ((limit - EPOCH) // _MILLISECOND for limit in (datetime.min, datetime.max))
+    return timestamp(EPOCH) + interval(_MILLISECOND) * F.when(millis.between(first, last), millis)
 
 
 def month_start(column: str) -> Column:

@@ -42,5 +42,5 @@ def company_snapshot_history(
     sources = Sources(spark, source_dir)
     runs = pending_batches(sources, "company", "created_ts", cutoffs, table, overlap, "valid_from")
     for saved in runs:
-        record_company_changes(saved, table)
+        record_company_changes(saved.rows, table)
     return table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.loads.increments import ARRIVAL_MINUTE, append_unseen, arrival_minute
-from guildhall.loads.progress import OVERLAP, pending_batches
+from guildhall.loads.progress import OVERLAP, Batch, pending_batches
 from guildhall.models.logins import DEVICE_COLUMNS, device_login_events
 from guildhall.sources.reader import Sources
 from guildhall.storage.tables import StoredTable
@@ -17,12 +17,12 @@ from guildhall.storage.target import Target
 BACKFILL_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 10, 1))
 
 
-def append_device_logins(device_events: DataFrame, table: StoredTable) -> None:
+def append_device_logins(arrived: Batch, table: StoredTable) -> None:
     """One run: append the logins that the table lacks, marked with the number of the run."""
     run = table.next_batch()
-    logins = device_login_events(device_events).withColumn("load_run", F.lit(run))
+    logins = device_login_events(arrived.rows).withColumn("load_run", F.lit(run))
     columns = ["id", "username", "ts", *DEVICE_COLUMNS, "load_run", "loaded_at", arrival_minute()]
-    append_unseen(table, logins.select(columns), "id", run)
+    append_unseen(table, logins.select(columns), "id", run, start=arrived.start)
 
 
 def device_logins_incremental(

@@ -6,13 +6,13 @@ lets a batch read only the stored rows from around its own time, however old the
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.numbers import floor_divide
-from guildhall.functions.times import time_slot
+from guildhall.functions.times import EPOCH, time_slot
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import join_null_safe
 from guildhall.storage.tables import StoredTable
@@ -45,16 +45,28 @@ def stored_near(
     return table.read_within(minute, [(first, last) for *_, first, last in spans])
 
 
+def stored_since(table: StoredTable, minute: str, start: datetime) -> DataFrame:
+    """The stored rows from the minute of ``start`` onwards."""
+    first, last = ((limit - EPOCH) // MINUTE for limit in (start, datetime.max))
+    return table.read_within(minute, [(first, last)])
+
+
 def append_unseen(
-    table: StoredTable, rows: DataFrame, key: str, batch: int, minute: str = ARRIVAL_MINUTE
+    table: StoredTable,
+    rows: DataFrame,
+    key: str,
+    batch: int,
+    minute: str = ARRIVAL_MINUTE,
+    start: datetime | None = None,
 ) -> DataFrame:
     """Append one row for each key that the table lacks, and return what the batch has added.
 
-    Rows with the same key must be copies, so that they also share their ``minute``.
+    Rows with the same key must be copies, so that they also share their ``minute``. If no row is
+    earlier than ``start``, giving it saves the pass that finds the batch's minutes.
     """
     unseen = rows.distinct()
     if table.exists():
-        seen = stored_near(table, rows, minute)
+        seen = stored_since(table, minute, start) if start else stored_near(table, rows, minute)
         unseen = unseen.join(seen, key, "left_anti").select(rows.columns)
     table.append(unseen, batch, sorted_by=minute)
     return table.last_appended()

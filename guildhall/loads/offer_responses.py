@@ -49,5 +49,5 @@ def offer_response_merge(
     table = (target or Target.scratch(spark)).table("offer_response_merge", keys=["offer_id"])
     sources = Sources(spark, source_dir)
     for arrived in pending_batches(sources, "offer_events", "loaded_at", cutoffs, table, overlap):
-        merge_offer_events(arrived, table)
+        merge_offer_events(arrived.rows, table)
     return table.read().drop("loaded_at")

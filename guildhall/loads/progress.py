@@ -7,6 +7,7 @@ reads only what is new since.
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ from guildhall.storage.tables import StoredTable
 OVERLAP = timedelta(days=7)
 
 
+class Batch(NamedTuple):
+    """The rows for one run, none of which was delivered before ``start``."""
+
+    rows: DataFrame
+    start: datetime
+
+
 def pending_batches(
     sources: Sources,
     source: str,
@@ -29,7 +37,7 @@ def pending_batches(
     table: StoredTable,
     overlap: timedelta | None,
     stored_time: str | None = None,
-) -> list[DataFrame]:
+) -> list[Batch]:
     """The batches of the backfill that the table lacks or, if it has all, one batch of new rows.
 
     ``time`` is the column that says when a row was delivered, and ``stored_time`` the table's name
@@ -40,14 +48,16 @@ def pending_batches(
     if remaining := list(pairwise([None, *cutoffs, None]))[table.next_batch() - 1 :]:
         return [_between(rows, time, *limits) for limits in remaining]
     if overlap is not None and (newest := _newest_past_time(table, stored_time or time)):
-        return [sources.delivered_since(source, time, newest - overlap)]
-    return [rows]
+        return [Batch(sources.delivered_since(source, time, newest - overlap), newest - overlap)]
+    return [Batch(rows, datetime.min)]
 
 
-def _between(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
+def _between(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> Batch:
     if start:
         rows = rows.where(F.col(time) >= timestamp(start))
-    return rows.where(F.col(time) < timestamp(end)) if end else rows
+    if end:
+        rows = rows.where(F.col(time) < timestamp(end))
+    return Batch(rows, start or datetime.min)
 
 
 def _newest_past_time(table: StoredTable, time: str) -> datetime | None:

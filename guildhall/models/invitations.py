@@ -15,6 +15,14 @@ MANAGE_AND_PAY = "manage_and_pay"
 _RELATIONSHIP_KEY = ("invitee_type", "client_company_uid", "agency_uid", "freelancer_uid")
 
 
+def sending_teams(sources: Sources) -> DataFrame:
+    """Each organization's legacy id, under which it sends invitations, and its client company."""
+    return sources["organizations"].select(
+        F.col("legacy_ref").alias("company_rid"),
+        F.col("top_level_org_uid").alias("client_company_uid"),
+    )
+
+
 def build_invited_relationships(sources: Sources) -> DataFrame:
     """One row per client company and invited vendor, with the kinds of invitation sent."""
     invitee_type, relationship = F.lower("invitee_type"), F.col("relationship_type")
@@ -32,26 +40,15 @@ def build_invited_relationships(sources: Sources) -> DataFrame:
             F.bool_or(is_byo).alias("is_byo"),
             F.bool_or(relationship.ilike(MANAGE_AND_PAY)).alias("is_manage_and_pay"),
             F.min(F.when(is_byo, from_epoch_millis(F.col("offer_created_ms")))).alias("byo_ts"),
-            F.count_if(is_byo).alias("byo_invitations"),
-        )
-    )
-    # Distinct, so that teams of one company that share a legacy id count an invitation once.
-    companies = (
-        sources["organizations"]
-        .select(
-            F.col("legacy_ref").alias("company_rid"),
-            F.col("top_level_org_uid").alias("client_company_uid"),
         )
-        .distinct()
     )
     return (
-        per_sender.join(companies, "company_rid")
+        per_sender.join(sending_teams(sources).distinct(), "company_rid")
         .groupBy(*_RELATIONSHIP_KEY)
         .agg(
             F.bool_or("is_byo").alias("is_byo"),
             F.bool_or("is_manage_and_pay").alias("is_manage_and_pay"),
             F.min("byo_ts").alias("byo_ts"),
-            F.sum("byo_invitations").alias("byo_invitations"),
         )
     )
 
@@ -65,4 +62,4 @@ def invited_relationships(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
     """Summarise bring-your-own and manage-and-pay invitations per client company and vendor."""
-    return INVITED_RELATIONSHIPS.run(spark, source_dir, target).drop("byo_invitations")
+    return INVITED_RELATIONSHIPS.run(spark, source_dir, target)

@@ -1,4 +1,4 @@
-SELECT instance_id,
+SELECT row_id AS instance_id,
        CASE
            WHEN json_exists(doc, '$.milestoneTerms') THEN 'Fixed'
            WHEN list_has_any(json_keys(doc), ['hourlyTerms', 'stipendTerms']) THEN 'Hourly'
@@ -7,4 +7,5 @@ SELECT instance_id,
        TRY_CAST(doc ->> '$.milestoneTerms.budget.amount' AS DECIMAL(38, 2)) AS bid_amount,
        ifnull(TRY_CAST(doc ->> '$.stipendTerms.amount.amount' AS DECIMAL(38, 2)), 0)
            AS weekly_payment_amount
-FROM (SELECT instance_id, if(json_valid(offer_terms), offer_terms, '{}') AS doc FROM offers)
+FROM {{json_documents}}
+WHERE origin = 'offer_terms'

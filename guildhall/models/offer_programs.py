@@ -1,38 +1,71 @@
 """What other systems know about an offer: invitations, planned rate increases, billing entities."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.functions.codes import code_map
+from guildhall.functions.codes import code_map, rule_chain
 from guildhall.models.billing import latest_owners
 from guildhall.models.contracts import contract_terms, plans_in_force
-from guildhall.models.invitations import build_invited_relationships
+from guildhall.models.invitations import BRING_YOUR_OWN, sending_teams
 from guildhall.models.offers import build_offer_fact
-from guildhall.operators.joins import lookup
+from guildhall.operators.frames import stack
+from guildhall.operators.joins import join_growth, join_shared_partners, lookup
 from guildhall.sources.reader import Sources
 from guildhall.sources.schemas import PERCENT
 from guildhall.storage.target import Target
 
 
+class VendorIds(NamedTuple):
+    """The columns that name one kind of vendor in an invitation and in an offer."""
+
+    invited: str
+    offered: str
+
+
+VENDOR_IDS = {
+    "freelancer": VendorIds("person_uid", "vendor_person_id"),
+    "agency": VendorIds("org_uid", "vendor_team_id"),
+}
+# Up to this growth, the direct join of invitations and teams is cheaper than the careful one.
+TOLERATED_JOIN_GROWTH = 5
+
+
 def _offers(sources: Sources) -> DataFrame:
     return sources["offers"].withColumnRenamed("instance_id", "offer_id")
 
 
+def _invitations_by_client(sources: Sources) -> DataFrame:
+    """The ``count`` of bring-your-own invitations per sender, vendor and sender's client company.
+
+    If legacy ids are shared so widely that listing all of a sender's companies would multiply the
+    rows, only those companies are listed that made the vendor an offer.
+    """
+    invitations = sources["invitation"].where(F.col("relationship_type").ilike(BRING_YOUR_OWN))
+    kind = F.lower("invitee_type")
+    invitee = rule_chain((kind == name, F.col(ids.invited)) for name, ids in VENDOR_IDS.items())
+    sent = invitations.groupBy("company_rid", kind.alias("kind"), invitee.alias("vendor")).count()
+    teams = sending_teams(sources).withColumnRenamed("client_company_uid", "client_org_id").dropna()
+    if join_growth(invitations, teams, "company_rid") <= TOLERATED_JOIN_GROWTH:
+        return sent.join(teams.distinct(), "company_rid")
+    vendors = {name: {"vendor": F.col(ids.offered)} for name, ids in VENDOR_IDS.items()}
+    offered = sources["offers"].select("client_org_id", stack("kind", vendors)).dropna()
+    return join_shared_partners(sent, teams.distinct(), offered.distinct(), "client_org_id")
+
+
 def with_invitations(offers: DataFrame, sources: Sources) -> DataFrame:
     """Add how many bring-your-own invitations the offer's client company sent to its vendor."""
-    relationships = build_invited_relationships(sources).where("is_byo")
-    vendor_columns = {"freelancer_uid": "vendor_person_id", "agency_uid": "vendor_team_id"}
-    offers = offers.withColumn("invitation_count", F.lit(0))
-    for invitee, vendor in vendor_columns.items():
-        sent = relationships.groupBy(
-            F.col("client_company_uid").alias("client_org_id"), F.col(invitee).alias(vendor)
-        ).agg(F.sum("byo_invitations").alias("_sent"))
-        offers = (
-            lookup(offers, sent, ["client_org_id", vendor])
-            .withColumn("invitation_count", F.col("invitation_count") + F.zeroifnull("_sent"))
-            .drop("_sent")
+    invitations = _invitations_by_client(sources)
+    for kind, ids in VENDOR_IDS.items():
+        sent = (
+            invitations.where(F.col("kind") == kind)
+            .groupBy("client_org_id", F.col("vendor").alias(ids.offered))
+            .agg(F.sum("count").alias(kind))
         )
-    return offers.withColumn("is_byo", F.col("invitation_count") > 0)
+        offers = lookup(offers, sent, ["client_org_id", ids.offered])
+    count = sum(map(F.zeroifnull, VENDOR_IDS))
+    return offers.withColumns({"invitation_count": count, "is_byo": count > 0}).drop(*VENDOR_IDS)
 
 
 def with_rate_increase(offers: DataFrame, sources: Sources) -> DataFrame:

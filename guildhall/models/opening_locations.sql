@@ -1,7 +1,7 @@
 WITH parsed AS (
-    SELECT id, opening_uid, if(json_valid(locations), locations, NULL) AS doc
+    SELECT id, opening_uid, doc
     FROM opening_details
-    WHERE src = 'qualification'
+    JOIN {{json_documents}} ON origin = 'locations' AND row_id = id
 ),
 named AS (
     SELECT id AS qualification_id, opening_uid,

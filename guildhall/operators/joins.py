@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.codes import is_true
 from guildhall.functions.times import interval, time_slot
+from guildhall.operators.frames import union_tagged
 from guildhall.operators.hot_groups import find_hot_groups
 
 # Joins by time: longer blocks list fewer intervals twice, but compare each row with more of them.
@@ -65,6 +66,41 @@ def left_join_many(
     return repeated.join(children, [key, "_piece"], "left").drop("_piece")
 
 
+def join_growth(left: DataFrame, right: DataFrame, key: str) -> float:
+    """How many rows the inner join would have per row of its two sides. Counts the keys now."""
+    sides = {"left": left.select(key), "right": right.select(key)}
+    return (
+        union_tagged(sides, "side")
+        .dropna()
+        .groupBy(key)
+        .agg(*(F.count_if(F.col("side") == side).cast("double").alias(side) for side in sides))
+        .selectExpr("zeroifnull(sum(left * right) / sum(left + right))")
+        .first()[0]
+    )
+
+
+def join_shared_partners(
+    rows: DataFrame, first: DataFrame, second: DataFrame, partner: str
+) -> DataFrame:
+    """Pair each row with every ``partner`` that both ``first`` and ``second`` list for it.
+
+    Each of the two has distinct rows of a partner and some columns of ``rows``. Either may list a
+    vast number of partners for one row, so no fixed order of joins is safe. Each row therefore
+    takes the shorter of its two lists, and checks those partners against the other.
+    """
+    first_keys, second_keys = (links.drop(partner).columns for links in (first, second))
+    sized = rows
+    for links, keys, size in ((first, first_keys, "_first"), (second, second_keys, "_second")):
+        sized = lookup(sized, links.groupBy(keys).agg(F.count("*").alias(size)), keys, "inner")
+    by_first = sized.where("_first <= _second").join(first, first_keys)
+    by_second = sized.where("_first > _second").join(second, second_keys)
+    return (
+        lookup(by_first, second, [*second_keys, partner], "left_semi")
+        .unionByName(lookup(by_second, first, [*first_keys, partner], "left_semi"))
+        .select(*rows.columns, partner)
+    )
+
+
 def _magnitude(column: str) -> Column:
     """A bucket that never falls as the value rises: the signed number of its binary digits."""
     value = F.col(column).cast("double")

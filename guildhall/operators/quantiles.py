@@ -1,4 +1,4 @@
-"""Exact quantiles of groups of any size."""
+"""Exact and estimated quantiles of groups of any size."""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.aggregates import min_if
+from guildhall.operators.joins import join_null_safe
 from guildhall.operators.sequences import OrderedGroups, group_total, running_total
 from guildhall.storage.scratch import materialize
 
+# The rank of an estimated quantile is off by at most one part in this many.
+SKETCH_ACCURACY = 1000
+# The sketch holds doubles, which keep every cent of an amount below this.
+SKETCH_AMOUNT_LIMIT = 10**13
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
@@ -36,3 +42,28 @@ def exact_quantiles(
         F.sum("_values").alias("value_count"),
         *(min_if(value, reaches(share)).alias(name) for name, share in quantiles.items()),
     )
+
+
+def estimated_quantiles(
+    rows: DataFrame, keys: Sequence[str], amount: str, quantiles: Mapping[str, Fraction]
+) -> DataFrame:
+    """Like ``exact_quantiles``, but from sketches. Each estimate is an amount that occurs.
+
+    The rare groups whose estimate has more digits than the sketch keeps are computed exactly.
+    """
+    shares = [float(share) for share in quantiles.values()]
+    estimates = F.percentile_approx(F.col(amount).cast("double"), shares, SKETCH_ACCURACY)
+    is_blurred = F.exists(estimates, lambda estimate: F.abs(estimate) >= SKETCH_AMOUNT_LIMIT)
+    amount_type = rows.schema[amount].dataType
+    sketched = rows.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count(amount).alias("value_count"),
+        *(estimates[n].try_cast(amount_type).alias(name) for n, name in enumerate(quantiles)),
+        is_blurred.eqNullSafe(True).alias("_is_blurred"),
+    )
+    sketched = materialize(sketched, "quantiles")
+    sharp = sketched.where("NOT _is_blurred").drop("_is_blurred")
+    if (blurred := sketched.where("_is_blurred").select(*keys)).isEmpty():
+        return sharp
+    their_rows = join_null_safe(rows, blurred, keys, "left_semi")
+    return sharp.unionByName(exact_quantiles(their_rows, keys, amount, quantiles))

@@ -1,13 +1,5 @@
--- DuckDB accepts repeated keys, trailing commas and NaN; hand-made tests cover those.
-WITH texts(origin, row_id, raw_text) AS (
-    SELECT 'offer_terms', instance_id, offer_terms FROM offers
-    UNION ALL
-    SELECT 'locations', id, locations FROM opening_details WHERE src = 'qualification'
-),
-parsed AS (
-    SELECT *, if(json_valid(raw_text), raw_text, NULL) AS doc FROM texts WHERE raw_text <> ''
-)
 SELECT origin, row_id, if(doc IS NULL, 'invalid_json', 'wrong_shape') AS problem, raw_text
-FROM parsed
-WHERE json_type(doc) IS DISTINCT FROM if(origin = 'locations', 'ARRAY', 'OBJECT')
-   OR origin = 'locations' AND len([n FOR n IN json_array_length(doc, '$[*]') IF n <> 3]) > 0
+FROM {{json_documents}}
+WHERE raw_text <> ''
+  AND (json_type(doc) IS DISTINCT FROM if(origin = 'locations', 'ARRAY', 'OBJECT')
+       OR origin = 'locations' AND len([n FOR n IN json_array_length(doc, '$[*]') IF n <> 3]) > 0)

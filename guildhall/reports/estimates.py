@@ -1,6 +1,7 @@
 """Estimates from mergeable sketches, which shuffle kilobytes where exact answers shuffle rows."""
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,14 @@ from pyspark.sql import functions as F
 from guildhall.models.logins import device_login_events
 from guildhall.models.offers import with_parsed_terms
 from guildhall.operators.frames import stack, union_tagged
+from guildhall.operators.quantiles import estimated_quantiles
 from guildhall.sources.reader import Sources
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 TRAILING_DAYS = 30
 
-RATE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+RATE_QUANTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p90": Fraction(9, 10)}
 
 # Accounts with 1% of a source's rows must be found, and those under 0.5% must not. The cut lies
 # halfway, and a sketch of this many accounts miscounts by under 0.1% of the rows.
@@ -56,22 +56,16 @@ def approx_rolling_active_users(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def approx_hourly_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the spread of offered hourly rates per job category and contractor tier.
-
-    Each estimate is a rate that was offered, to the 15 digits that the sketch keeps.
-    """
+    """Estimate the spread of offered hourly rates per job category and contractor tier."""
     sources = Sources(spark, source_dir)
-    rates = with_parsed_terms(sources["offers"]).select("job_posting_uid", "hourly_rate")
-    quantiles = F.percentile_approx("hourly_rate", list(RATE_QUANTILES.values()), QUANTILE_ACCURACY)
+    offers = with_parsed_terms(sources["offers"]).select("job_posting_uid", "hourly_rate")
+    rates = offers.join(sources["openings"], F.col("job_posting_uid") == F.col("uid"))
     # Offers without a rate are left to the aggregates to skip: a filter would parse them again.
     return (
-        rates.join(sources["openings"], F.col("job_posting_uid") == F.col("uid"))
-        .groupBy("group_uid", "contractor_tier")
-        .agg(
-            F.count("hourly_rate").alias("offer_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(RATE_QUANTILES)),
-        )
-        .where(F.col("offer_count") > 0)
+        estimated_quantiles(rates, ["group_uid", "contractor_tier"], "hourly_rate", RATE_QUANTILES)
+        .where(F.col("value_count") > 0)
+        .withColumnRenamed("value_count", "offer_count")
+        .drop("row_count")
     )
 
 

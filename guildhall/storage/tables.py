@@ -6,6 +6,8 @@ through this class, so it is also the one place to change for a table format tha
 
 import dataclasses
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +65,9 @@ class StoredTable:
         """The appended rows in any of the inclusive spans; appends outside them are not opened."""
         live = self._live_commits()
         needed = [commit for commit in live if any(commit.may_hold(*span) for span in spans)]
-        is_within = F.lit(False)
-        for span in spans:
-            is_within |= F.col(sorted_by).between(*span)
-        return self._scan(needed or live[-1:]).where(is_within)
+        if not needed:
+            return self._scan(live[-1:]).limit(0)
+        return self._scan(needed).where(reduce(or_, (F.col(sorted_by).between(*s) for s in spans)))
 
     def last_appended(self) -> DataFrame:
         """The rows that the latest append added."""

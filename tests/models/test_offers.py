@@ -1,11 +1,15 @@
 """The offer facts and what other systems add to them."""
 
+import math
 from decimal import Decimal
 
+import pytest
+
+from guildhall.definitions import definition
 from guildhall.models import offer_programs
 from guildhall.models.offers import offer_fact, offer_labels
 from tests.support.raw_tables import at
-from tests.support.results import assert_rows, by_key
+from tests.support.results import assert_matches_sql, assert_rows, by_key
 
 
 def offers(*rows):
@@ -88,6 +92,26 @@ def test_an_invitation_counts_once_however_many_teams_share_the_legacy_id(spark,
     assert_rows(flags, [(1, True, 2), (2, False, 0), (3, False, 0)])
 
 
+def test_a_legacy_id_of_many_companies_does_not_multiply_its_invitations(spark, raw):
+    # Listing every company under every invitation would take 900 million rows.
+    many = range(30_000)
+    invitation = dict(company_rid=7, relationship_type="legacy_byo", invitee_type="freelancer")
+    source = raw(
+        organizations=[dict(uid=uid, legacy_ref=7, top_level_org_uid=uid) for uid in many],
+        invitation=[dict(person_uid=uid, **invitation) for uid in (*many, 2)],
+        offers=offers(*(dict(client_org_id=5, vendor_person_id=uid) for uid in (1, 2, -1))),
+    )
+    flags = offer_programs.offer_invitation_flags(spark, source)
+    assert_rows(flags, [(1, True, 1), (2, True, 2), (3, False, 0)])
+
+
+@pytest.mark.parametrize("growth", [-1, math.inf], ids=["careful", "direct"])
+def test_both_ways_to_match_invitations_agree(spark, awkward_dir, monkeypatch, growth):
+    monkeypatch.setattr(offer_programs, "TOLERATED_JOIN_GROWTH", growth)
+    flags = offer_programs.offer_invitation_flags(spark, awkward_dir)
+    assert_matches_sql(flags, definition("offer_invitation_flags"), awkward_dir)
+
+
 def test_the_highest_plan_of_offer_and_contract_governs(spark, raw):
     in_force = dict(cadence_months=6, deleted=False)
     source = raw(

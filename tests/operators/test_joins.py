@@ -51,6 +51,23 @@ def test_a_parent_that_only_seemed_hot_is_kept_once(spark, as_if_large):
     assert_rows(joined, [(1, None), (2, 5)])
 
 
+def test_shared_partners_are_found_from_either_side(spark):
+    random = Random(3)
+
+    def pairs():
+        return {tuple(random.choice([0, 0, 0, *range(9)]) for _ in range(2)) for _ in range(45)}
+
+    rows, first, second = pairs(), pairs(), pairs()
+    expected = [(a, b, c) for a, b in rows for own, c in first if own == a and (b, c) in second]
+    joined = joins.join_shared_partners(
+        literal_rows(spark, [*rows, (None, 0)], "a int, b int"),
+        literal_rows(spark, [*first, (None, 0), (0, None)], "a int, c int"),
+        literal_rows(spark, [*second, (0, None)], "b int, c int"),
+        "c",
+    )
+    assert_rows(joined, expected)
+
+
 def test_band_join_includes_both_bounds_at_every_magnitude(spark):
     texts = "-999999999999.99 -1024 -1 -0.01 0 0.01 0.99 1 3 1023 1023.01 999999999999.99".split()
     values = [*map(Decimal, texts), None]

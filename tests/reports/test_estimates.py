@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -62,6 +63,20 @@ def test_hourly_rate_quantiles(spark, source_dir):
             assert min(abs(place - share * len(rates)) for place in places) <= len(rates) / 100 + 1
 
 
+def test_a_rate_with_more_digits_than_a_double_is_reported_as_offered(spark, raw):
+    rates = {"plain": "9999999999999.99", "long": "400000000000000001.01", None: "-" + "9" * 36}
+    terms = '{"hourlyTerms": {"rate": {"amount": "%s"}}}'
+    source = raw(
+        openings=[dict(uid=uid, group_uid=group) for uid, group in enumerate(rates)],
+        offers=[
+            dict(instance_id=uid, job_posting_uid=uid, offer_terms=terms % rate)
+            for uid, rate in enumerate(rates.values())
+        ],
+    )
+    medians = by_key(estimates.approx_hourly_rate_quantiles(spark, source), "group_uid", "p50")
+    assert medians == {group: Decimal(rate) for group, rate in rates.items()}
+
+
 def test_heavy_accounts(spark, source_dir):
     counts = exact(
         source_dir,

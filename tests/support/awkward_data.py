@@ -52,6 +52,7 @@ _OFFER_TERMS = [
     {},
     None,
 ]
+_BROKEN_TERMS = ["", " ", '{"hourlyTerms":{', "{} x", "{},{}", '{"hourlyTerms":{"a":1,"a":2}}']
 _LOCATIONS = [
     [["POSTAL_CODE", 1, "a"]],
     [["POSTAL_CODE", "2", "b"], ["CITY", 1, "c"]],
@@ -95,7 +96,7 @@ _VALUES: dict[str, list[Any]] = {
     "field_value": ["yes", "Yes", "yes ", "no"],
     "ad_status": ["ACTIVE", "active", "ENDED"],
     "locations": [*map(json.dumps, _LOCATIONS), "", '[["CITY",1', "[] []"],
-    "offer_terms": [*map(json.dumps, _OFFER_TERMS), "", " ", '{"hourlyTerms":{', "{} x", "{},{}"],
+    "offer_terms": [*map(json.dumps, _OFFER_TERMS), *_BROKEN_TERMS],
     "source_type": ["JOB_APPLICATION", "CONTRACT_PROPOSAL", "job_application"],
     "vendor_type": ["FREELANCER", "AGENCY", "agency"],
     "traits": ["A,PAYROLL", "payroll", ""],
