@@ -16,10 +16,12 @@ from guildhall.jobs import JOBS, JOBS_BY_THEME
 from guildhall.loads.opening_extract import load_opening_extract, read_opening_extract
 from guildhall.loads.progress import OVERLAP
 from guildhall.models.model import Model
+from guildhall.operators.comparison import compare_columns
 from guildhall.plans.build import BuildError, current_rows
 from guildhall.plans.resumable import store_models
 from guildhall.plans.runs import full_refresh_run, selected_models_run
 from guildhall.plans.selection import MODELS, UnknownModelError, select_models
+from guildhall.quality.migration import report_row_comparison
 from guildhall.quality.model_audits import audit_migration, rebuild_for_audit
 from guildhall.quality.suite import data_test_run
 from guildhall.session import build_session
@@ -86,6 +88,17 @@ def _audit(options: Namespace, target: Target) -> int:
     return _show(audit_migration(rebuilt, legacy, target), options, must_hold="signed_off")
 
 
+def _compare(options: Namespace, target: Target) -> int:
+    """Compare any two tables of the source location, by row and by column."""
+    location = open_location(target.spark, options.source)
+    old, new = location.read_as_stored(options.old), location.read_as_stored(options.new)
+    values = options.columns or [c for c in old.drop(*options.key).columns if c in new.columns]
+    name = f"{options.old}_against_{options.new}"
+    rows = report_row_comparison(old, new, [*options.key, *values], target, name)
+    _show(compare_columns(old, new, options.key, values).sort("column_name", "outcome"), options)
+    return SUCCESS if rows.where("verdict != 'same'").isEmpty() else FAILURE
+
+
 def _run(options: Namespace, target: Target) -> int:
     """Run one job. A result that the job does not publish itself is stored under its name."""
     job = JOBS[options.job]
@@ -162,6 +175,11 @@ def _parser() -> ArgumentParser:
     command("test", _test)
     audit = command("audit", _audit, selection, dates)
     audit.add_argument("--legacy", required=True, help="a folder, or catalog:<schema>")
+    compare = command("compare", _compare)
+    compare.add_argument("old", help="the name of the table that is to be replaced")
+    compare.add_argument("new", help="the name of its replacement")
+    compare.add_argument("--key", nargs="+", required=True, help="the columns that pair the rows")
+    compare.add_argument("--columns", nargs="+", help="default: all that both tables have")
     run = command("run", _run, dates, pace)
     run.add_argument("job", choices=JOBS, metavar="job", help="one of the listed jobs")
     run.add_argument("--saved-model", action="store_true", help="score without training")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from guildhall.functions.numbers import floor_divide
 from guildhall.functions.times import EPOCH, time_slot
 from guildhall.operators.frames import union_all
-from guildhall.operators.joins import join_null_safe
 from guildhall.storage.tables import StoredTable
 
 ARRIVAL_MINUTE = "arrival_minute"
@@ -80,6 +79,5 @@ def merge_aggregates(
     ``combine`` aggregates a stored row and a new one. Only the keys of the batch are written.
     """
     if table.exists():
-        affected = join_null_safe(table.read(), partial.select(table.keys), table.keys, "left_semi")
-        partial = union_all([partial, affected]).groupBy(*table.keys).agg(*combine)
+        partial = union_all([partial, table.read_keys(partial)]).groupBy(*table.keys).agg(*combine)
     table.merge(partial, batch)

@@ -17,6 +17,8 @@ LINK_ACTIVE, LINK_INACTIVE = 1, 2
 # Cities and zips are published with at most this many characters; the address hash uses all.
 ADDRESS_FIELD_LENGTH = 255
 
+_ADDRESS_COLUMNS = ("timezone_name", "country", "state", "city", "zip")
+
 
 def _account_type() -> Column:
     return rule_chain(
@@ -25,9 +27,10 @@ def _account_type() -> Column:
     )
 
 
-def _published_address() -> list[Column | str]:
-    cut = [F.substring(name, 1, ADDRESS_FIELD_LENGTH).alias(name) for name in ("city", "zip")]
-    return ["timezone_name", "country", "state", *cut]
+def _with_published_address(rows: DataFrame, hash_name: str) -> DataFrame:
+    """Hash the address and cut its fields. This comes last, to keep the hash out of shuffles."""
+    cut = {name: F.substring(name, 1, ADDRESS_FIELD_LENGTH) for name in ("city", "zip")}
+    return rows.withColumns({hash_name: address_hash(), **cut})
 
 
 def login_accounts(sources: Sources) -> DataFrame:
@@ -69,8 +72,7 @@ def build_org_directory(sources: Sources) -> DataFrame:
             "org_name",
             "description",
             "website",
-            *_published_address(),
-            address_hash().alias("org_geo_hash"),
+            *_ADDRESS_COLUMNS,
             _account_type().alias("account_type"),
             (~F.col("is_active")).alias("is_account_closed"),
         )
@@ -83,13 +85,14 @@ def build_org_directory(sources: Sources) -> DataFrame:
     rows = organizations.join(_owners(sources), "org_uid", "left")
     rows = left_join_many(rows, accounts, "owner_legacy_id", "user_id")
     rows = left_join_many(rows, agencies, "legacy_ref", "agency_id")
-    return flag_first(
+    rows = flag_first(
         rows,
         keys=["person_id", "account_type"],
         order=[F.desc_nulls_last("is_owner_active"), F.desc_nulls_last("created_on")],
         row_id=["org_uid", "user_id", "agency_id"],
         name="is_latest_org",
     ).withColumn("username", F.lower("owner_legacy_id"))
+    return _with_published_address(rows, "org_geo_hash")
 
 
 def _default_agencies(sources: Sources) -> DataFrame:
@@ -119,8 +122,7 @@ def build_person_directory(sources: Sources, organizations: DataFrame) -> DataFr
         "email",
         "created_on",
         "last_updated_on",
-        *_published_address(),
-        address_hash().alias("profile_geo_hash"),
+        *_ADDRESS_COLUMNS,
         (~F.col("is_active")).alias("is_account_closed"),
     )
     freelancer_accounts = organizations.where(
@@ -139,7 +141,8 @@ def build_person_directory(sources: Sources, organizations: DataFrame) -> DataFr
         .join(_default_agencies(sources), "person_id", "left")
         .withColumns({"is_provider": is_active_owner, "is_owner_active": is_active_owner})
     )
-    return left_join_many(rows, login_accounts(sources), "username", "user_id")
+    rows = left_join_many(rows, login_accounts(sources), "username", "user_id")
+    return _with_published_address(rows, "profile_geo_hash")
 
 
 ORG_DIRECTORY = Model("org_directory", build_org_directory, key=("org_uid", "user_id", "agency_id"))

@@ -119,5 +119,9 @@ def device_logins(
     target: Target | None = None,
     load_ts: datetime | None = YEAR_END_LOAD_TS,
 ) -> DataFrame:
-    """Stage all device logins with normalised usernames and load audit columns."""
+    """Stage all device logins with normalised usernames and load audit columns.
+
+    This job repeats the year-end load. Builds and the command line stamp the time of the run, as
+    ``load_ts=None`` does here.
+    """
     return DEVICE_LOGINS.run(spark, source_dir, target, load_ts=load_ts)

@@ -1,6 +1,7 @@
 """Validating the migration of companies: the legacy table against the one that replaces it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,22 +29,28 @@ def _old_and_new_companies(sources: Sources) -> tuple[DataFrame, DataFrame]:
     return old, new
 
 
-def legacy_row_comparison(
-    spark: SparkSession, source_dir: str, target: Target | None = None
+def report_row_comparison(
+    old: DataFrame, new: DataFrame, columns: Sequence[str], target: Target, name: str
 ) -> DataFrame:
-    """Compare the legacy company table with its replacement row by row.
+    """Compare any two tables in the given columns, and store and return the comparison.
 
-    The comparison is stored; the share of matching rows is logged and published as a view.
+    The share of matching rows is logged and published as the view ``<name>_summary``.
     """
-    target = target or Target.scratch(spark)
-    old, new = _old_and_new_companies(Sources(spark, source_dir))
-    comparison = compare_rows(old, new, COMPANY_KEY + COMPANY_VALUES)
-    stored = target.publish_table("legacy_row_comparison", comparison)
-    summary = target.publish_view("legacy_row_comparison_summary", summarize_comparison(stored))
-    log.info("%.2f%% of the company rows match", 100 * summary.first().matching_share)
+    stored = target.publish_table(name, compare_rows(old, new, columns))
+    summary = target.publish_view(f"{name}_summary", summarize_comparison(stored))
+    log.info("%s: %.2f%% of the rows match", name, 100 * summary.first().matching_share)
     return stored
 
 
+def legacy_row_comparison(
+    spark: SparkSession, source_dir: str, target: Target | None = None
+) -> DataFrame:
+    """Compare the legacy company table with its replacement row by row."""
+    old, new = _old_and_new_companies(Sources(spark, source_dir))
+    columns, target = COMPANY_KEY + COMPANY_VALUES, target or Target.scratch(spark)
+    return report_row_comparison(old, new, columns, target, "legacy_row_comparison")
+
+
 def legacy_column_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise per column how the legacy company table and its replacement disagree."""
     old, new = _old_and_new_companies(Sources(spark, source_dir))

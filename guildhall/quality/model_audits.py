@@ -21,7 +21,7 @@ from guildhall.operators.comparison import (
     narrow_to_differences,
     summarize_comparison,
 )
-from guildhall.operators.frames import literal_rows, union_tagged
+from guildhall.operators.frames import literal_rows, union_all
 from guildhall.plans.build import BuiltModel, build_models, current_rows
 from guildhall.plans.selection import MODELS
 from guildhall.session import side_by_side
@@ -125,11 +125,11 @@ def model_fan_out(spark: SparkSession, source_dir: str, target: Target | None =
         rows = F.col("count")
         per_subject = current_rows(model, sources, target, {}).groupBy(*SUBJECTS[model]).count()
         return per_subject.agg(
+            F.lit(model.name).alias("model_name"),
             F.count("*").alias("subjects"),
             F.zeroifnull(F.sum(rows)).alias("row_count"),
             F.count_if(rows > 1).alias("repeated_subjects"),
             F.zeroifnull(F.max(rows)).alias("most_rows"),
         )
 
-    measured = union_tagged({model.name: measure(model) for model in SUBJECTS}, "model_name")
-    return target.publish_table("model_fan_out", measured)
+    return target.publish_table("model_fan_out", union_all(side_by_side(spark, measure, SUBJECTS)))

@@ -1,7 +1,7 @@
 """Where raw tables lie: in a folder of Parquet data, or in a schema of the session's catalog."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from guildhall.sources.schemas import Columns, ddl
 from guildhall.storage import files
 
 CATALOG_PREFIX = "catalog:"
+# A stream takes a backlog in batches of at most this size, so that a stop loses little work.
+MAX_BYTES_PER_BATCH = 2**40
 # Archives and images reset the times of files to 1970 or 1980; such a file may be of any age.
 _FIRST_REAL_FILE_TIME = datetime(1981, 1, 1, tzinfo=UTC)
 
@@ -98,5 +100,8 @@ def stream_files(
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    # By default Spark passes over a new file whose time lies a week behind that of the others.
+    reader = spark.readStream.option("maxFileAge", f"{timedelta.max.days}d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)

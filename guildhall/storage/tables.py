@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from guildhall.functions.codes import is_true
+from guildhall.operators.frames import union_all
 from guildhall.operators.joins import join_null_safe
 from guildhall.operators.ranking import first_per_key
 from guildhall.storage.commits import Commit, CommitFolder
@@ -25,6 +27,11 @@ _FULL, _APPEND, _MERGE = "full", "append", "merge"
 _COMMIT, _DELETED = "_commit", "_deleted"
 
 
+def _newest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = first_per_key(versions, keys, [F.desc_nulls_last(_COMMIT)])
+    return newest.where(~is_true(_DELETED)).drop(_COMMIT, _DELETED)
+
+
 class StoredTable:
     """A table made of its newest full commit and the appends or merges since.
 
@@ -47,15 +54,19 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
-        live = self._live_commits()
-        rows = self._scan([commit for commit in live if commit.kind != _MERGE])
-        if not (merges := [commit for commit in live if commit.kind == _MERGE]):
+        rows, changes = self._rows_and_changes()
+        if changes is None:
             return rows
-        changes = self._scan(merges)
         keys = changes.schema[_COMMIT].metadata["keys"]
-        newest = first_per_key(changes, keys, [F.desc(_COMMIT)])
-        unchanged = join_null_safe(rows, newest, keys, "left_anti")
-        return unchanged.unionByName(newest.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED))
+        unchanged = join_null_safe(rows, changes.select(keys), keys, "left_anti")
+        return unchanged.unionByName(_newest_versions(changes, keys))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``wanted``. Only their merges are applied."""
+        rows, changes = self._rows_and_changes()
+        versions = rows if changes is None else union_all([rows, changes])
+        found = join_null_safe(versions, wanted.select(self.keys), self.keys, "left_semi")
+        return found if changes is None else _newest_versions(found, self.keys)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows, or before the first write an empty frame with the columns of ``like``."""
@@ -134,6 +145,12 @@ class StoredTable:
         full = [index for index, commit in enumerate(commits) if commit.kind == _FULL]
         return commits[max(full, default=0) :]
 
+    def _rows_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
+        live = self._live_commits()
+        merges = [commit for commit in live if commit.kind == _MERGE]
+        rows = self._scan([commit for commit in live if commit.kind != _MERGE])
+        return rows, self._scan(merges) if merges else None
+
     def _last_batch(self) -> int | None:
         commits = self._folder.commits()
         return commits[-1].batch if commits else None

@@ -78,6 +78,8 @@ def test_merges_insert_update_and_delete_also_null_keys(target, rows):
     expected = [(1, "changed"), (2, "back"), (None, "changed")]
     assert_rows(table.read(), expected)
     assert_rows(target.table("t").read(), expected)
+    wanted = rows(*((key, "ignored") for key in (2, 2, 3, None, 4)))
+    assert_rows(table.read_keys(wanted), expected[1:])
 
 
 def test_compaction_keeps_the_content_and_the_latest_batch(target, rows, monkeypatch):

@@ -1,6 +1,8 @@
 """Streams give the same table whatever the batches, the order of arrival, and any stop."""
 
+import os
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -67,6 +69,16 @@ def test_a_story_is_confirmed_by_a_request_that_arrives_later_across_midnight(sp
         assert_rows(successful_logins_stream(spark, source, target).select("story_id"), [(7,)])
 
 
+def test_a_file_that_kept_its_old_time_is_still_read(spark, raw, target):
+    def deliver_draft(offer):
+        return raw(offer_events=[dict(offer_instance_id=offer, state="DRAFT", ts="2024-05-01")])
+
+    offer_state_stream(spark, deliver_draft(1), target)
+    source = deliver_draft(2)
+    os.utime(max(Path(source, "offer_events.parquet").iterdir()), (0, 0))
+    assert_rows(offer_state_stream(spark, source, target).select("offer_id"), [(1,), (2,)])
+
+
 def test_a_stream_may_start_before_the_first_file_arrives(spark, tmp_path, target):
     (tmp_path / "offer_events.parquet").mkdir()
     assert_rows(offer_state_stream(spark, str(tmp_path), target), [])

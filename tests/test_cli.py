@@ -71,6 +71,16 @@ def test_an_audit_passes_only_if_every_model_is_signed_off(raw, command, tmp_pat
     assert command(*audit, "submitted_proposals", "device_logins") == FAILURE
 
 
+def test_any_two_tables_are_compared_in_the_chosen_columns(command, tmp_path, capsys):
+    columns = {"id": "bigint", "name": "string", "city": "string"}
+    write_file(tmp_path / "old.parquet", columns, [dict(id=1, name="A", city="Zenda")])
+    write_file(tmp_path / "new.parquet", columns, [dict(id=1, name="A")])
+    compare = [tmp_path, "compare", "old", "new", "--key", "id"]
+    assert command(*compare, "--columns", "name") == SUCCESS
+    assert command(*compare) == FAILURE
+    assert "|city|null_in_new|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_run_stores_a_report_under_its_name(spark, raw, command, target):
     source = raw(offers=[dict(instance_id=1)])
     assert command(source, "run", "offer_labels", "--env", "prod") == SUCCESS
