@@ -36,8 +36,8 @@ def device_logins_incremental(
 
     Progress is measured in arrival time, so an event is found however long ago it happened.
     """
-    table = (target or Target.scratch(spark)).table("device_logins_incremental")
-    sources = Sources(spark, source_dir)
+    sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
+    table = target.table("device_logins_incremental", sorted_by=ARRIVAL_MINUTE)
     for arrived in pending_batches(sources, "device", "loaded_at", cutoffs, table, overlap):
         append_device_logins(arrived, table)
     return table.read().drop("loaded_at", ARRIVAL_MINUTE)

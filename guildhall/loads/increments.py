@@ -1,8 +1,8 @@
 """Building blocks of incremental loads, shared by the batch loads and the streams.
 
-Tables that grow with every event store one of their times also as a number of minutes. Spark skips
-Parquet data by the statistics of a number, but not of a timestamp without a zone, so that column
-lets a batch read only the stored rows from around its own time, however old the table is.
+Tables that grow with every event store one of their times also as a number of minutes, and are
+sorted by it. Spark skips Parquet data by the statistics of a number, but not of a timestamp without
+a zone, so a batch reads only the stored rows from around its own time, however old the table is.
 """
 
 from collections.abc import Sequence
@@ -33,41 +33,37 @@ def arrival_minute() -> Column:
 
 
 def stored_near(
-    table: StoredTable, batch: DataFrame, minute: str, margin: timedelta = timedelta(0)
+    table: StoredTable, batch: DataFrame, margin: timedelta = timedelta(0)
 ) -> DataFrame:
     """The stored rows within ``margin`` of the span that the batch covers on each of its days."""
+    minute = F.col(table.sorted_by)
     limits = [F.min(minute) - margin // MINUTE, F.max(minute) + margin // MINUTE]
-    day = floor_divide(F.col(minute), timedelta(days=1) // MINUTE)
+    day = floor_divide(minute, timedelta(days=1) // MINUTE)
     spans = batch.groupBy(day).agg(*limits).take(MAX_LISTED_DAYS + 1)
     if len(spans) > MAX_LISTED_DAYS:
         spans = batch.agg(*limits).take(1)
-    return table.read_within(minute, [(first, last) for *_, first, last in spans])
+    return table.read_within([(first, last) for *_, first, last in spans])
 
 
-def stored_since(table: StoredTable, minute: str, start: datetime) -> DataFrame:
+def stored_since(table: StoredTable, start: datetime) -> DataFrame:
     """The stored rows from the minute of ``start`` onwards."""
     first, last = ((limit - EPOCH) // MINUTE for limit in (start, datetime.max))
-    return table.read_within(minute, [(first, last)])
+    return table.read_within([(first, last)])
 
 
 def append_unseen(
-    table: StoredTable,
-    rows: DataFrame,
-    key: str,
-    batch: int,
-    minute: str = ARRIVAL_MINUTE,
-    start: datetime | None = None,
+    table: StoredTable, rows: DataFrame, key: str, batch: int, start: datetime | None = None
 ) -> DataFrame:
     """Append one row for each key that the table lacks, and return what the batch has added.
 
-    Rows with the same key must be copies, so that they also share their ``minute``. If no row is
+    Rows with the same key must be copies, so that they also share their minute. If no row is
     earlier than ``start``, giving it saves the pass that finds the batch's minutes.
     """
     unseen = rows.distinct()
     if table.exists():
-        seen = stored_since(table, minute, start) if start else stored_near(table, rows, minute)
+        seen = stored_since(table, start) if start else stored_near(table, rows)
         unseen = unseen.join(seen, key, "left_anti").select(rows.columns)
-    table.append(unseen, batch, sorted_by=minute)
+    table.append(unseen, batch)
     return table.last_appended()
 
 

@@ -38,12 +38,17 @@ class StoredTable:
     Appends and merges write only their own rows, never the table again. Each names its batch,
     and repeating the latest batch does nothing, which makes it safe to rerun a job that stopped.
     A table with ``keys`` takes merges; one without takes appends. Readers need not give the keys.
+    Files are written in the order of ``sorted_by``, a column of whole numbers, so that a filter on
+    it skips most of their content.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), sorted_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.sorted_by = sorted_by
         self._folder = CommitFolder(spark, path)
         # What this object wrote, by kind of commit, so that reading it back infers no schema.
         self._schemas: dict[str, StructType] = {}
@@ -72,13 +77,14 @@ class StoredTable:
         """The rows, or before the first write an empty frame with the columns of ``like``."""
         return self.read() if self.exists() else like.limit(0)
 
-    def read_within(self, sorted_by: str, spans: Sequence[tuple[int, int]]) -> DataFrame:
-        """The appended rows in any of the inclusive spans; appends outside them are not opened."""
+    def read_within(self, spans: Sequence[tuple[int, int]]) -> DataFrame:
+        """The appended rows in any inclusive span of ``sorted_by``; other appends stay closed."""
         live = self._live_commits()
         needed = [commit for commit in live if any(commit.may_hold(*span) for span in spans)]
         if not needed:
             return self._scan(live[-1:]).limit(0)
-        return self._scan(needed).where(reduce(or_, (F.col(sorted_by).between(*s) for s in spans)))
+        is_within = reduce(or_, (F.col(self.sorted_by).between(*span) for span in spans))
+        return self._scan(needed).where(is_within)
 
     def last_appended(self) -> DataFrame:
         """The rows that the latest append added."""
@@ -100,12 +106,12 @@ class StoredTable:
         """
         return self._commit(rows, _FULL, None).path
 
-    def append(self, rows: DataFrame, batch: int, sorted_by: str | None = None) -> None:
-        """Add the rows. ``sorted_by`` is a column of whole numbers, the same in every append."""
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows."""
         if self.keys:
             raise ValueError(f"{self.path} has keys: merge into it instead of appending")
         if not self.has_batch(batch):
-            self._commit(rows, _APPEND, batch, sorted_by)
+            self._commit(rows, _APPEND, batch)
 
     def merge(self, rows: DataFrame, batch: int, deleted_flag: str | None = None) -> None:
         """Insert or update the rows, of which there is one per key.
@@ -160,14 +166,12 @@ class StoredTable:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(commit.path for commit in commits))
 
-    def _commit(
-        self, rows: DataFrame, kind: str, batch: int | None, sorted_by: str | None = None
-    ) -> Commit:
-        commit = self._folder.begin(kind, batch)
-        (rows.sortWithinPartitions(sorted_by) if sorted_by else rows).write.parquet(commit.path)
-        if sorted_by:
+    def _commit(self, rows: DataFrame, kind: str, batch: int | None) -> Commit:
+        commit, order = self._folder.begin(kind, batch), self.sorted_by
+        (rows.sortWithinPartitions(order) if order else rows).write.parquet(commit.path)
+        if order and not self.keys:
             written = self.spark.read.schema(rows.schema).parquet(commit.path)
-            span = written.agg(F.min(sorted_by), F.max(sorted_by)).fillna(0).first()
+            span = written.agg(F.min(order), F.max(order)).fillna(0).first()
             commit = dataclasses.replace(commit, span=tuple(span))
         self._folder.finish(commit)
         self._schemas[kind] = rows.schema

@@ -43,9 +43,11 @@ class Target:
         """The name under which SQL finds one output."""
         return f"{self.environment}_{name}"
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, keys: Sequence[str] = (), sorted_by: str | None = None
+    ) -> StoredTable:
         """A stored table of this target, which need not exist yet."""
-        return StoredTable(self.spark, self.path(name), keys)
+        return StoredTable(self.spark, self.path(name), keys, sorted_by)
 
     def table_names(self) -> list[str]:
         """The names of the complete stored tables."""

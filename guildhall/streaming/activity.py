@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.times import interval
-from guildhall.loads.increments import MINUTE, append_unseen, arrival_minute, minute_of, stored_near
+from guildhall.loads.increments import (
+    ARRIVAL_MINUTE,
+    MINUTE,
+    append_unseen,
+    arrival_minute,
+    minute_of,
+    stored_near,
+)
 from guildhall.models.logins import LOGIN_STORY_CODES, with_request_key
 from guildhall.operators.joins import lookup, semi_join_within
 from guildhall.operators.sessions import ABSORBED, END, START, event_spans, extend_sessions
@@ -52,8 +59,8 @@ def _new_logins(evidence: StoredTable, logins: StoredTable) -> DataFrame:
     arrived = evidence.last_appended()
     if not logins.exists():
         return _confirmed_stories(arrived)
-    nearby = stored_near(evidence, arrived, _EVENT_MINUTE, REQUEST_TOLERANCE)
-    known = stored_near(logins, arrived, _EVENT_MINUTE, REQUEST_TOLERANCE)
+    nearby = stored_near(evidence, arrived, REQUEST_TOLERANCE)
+    known = stored_near(logins, arrived, REQUEST_TOLERANCE)
     related = lookup(nearby, arrived.select("request_key").distinct(), ["request_key"], "left_semi")
     return _confirmed_stories(related).join(known, "story_id", "left_anti")
 
@@ -63,13 +70,13 @@ def successful_logins_stream(
 ) -> DataFrame:
     """Match login stories to their requests, whichever comes first, and store each login once."""
     target = target or Target.scratch(spark)
-    logins = target.table("successful_logins_stream")
-    evidence = target.table("successful_logins_stream_evidence")
+    logins = target.table("successful_logins_stream", sorted_by=_EVENT_MINUTE)
+    evidence = target.table("successful_logins_stream_evidence", sorted_by=_EVENT_MINUTE)
     events = Sources(spark, source_dir).stream("account_events", pace.files_per_batch)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        evidence.append(rows, batch, sorted_by=_EVENT_MINUTE)
-        logins.append(_new_logins(evidence, logins), batch, sorted_by=_EVENT_MINUTE)
+        evidence.append(rows, batch)
+        logins.append(_new_logins(evidence, logins), batch)
 
     return run_stream(_login_evidence(events), apply_batch, logins, pace).drop(_EVENT_MINUTE)
 
@@ -94,8 +101,8 @@ def activity_sessions_stream(
 ) -> DataFrame:
     """Group each user's stories into sessions; a late story may extend one or join two."""
     target = target or Target.scratch(spark)
-    sessions = target.table("activity_sessions_stream", keys=["user_id", START])
-    seen = target.table("activity_sessions_stream_stories")
+    sessions = target.table("activity_sessions_stream", ["user_id", START], sorted_by=_END_MINUTE)
+    seen = target.table("activity_sessions_stream_stories", sorted_by=ARRIVAL_MINUTE)
     events = Sources(spark, source_dir).stream("story", pace.files_per_batch)
     stories = _timely(events.dropna(subset="user_id")).select(
         "id", "user_id", "ts", "event_code", arrival_minute()

@@ -29,7 +29,8 @@ def device_logins_stream(
     spark: SparkSession, source_dir: str, target: Target | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
     """Stage device logins as they arrive, once per event however far apart its copies come."""
-    table = (target or Target.scratch(spark)).table("device_logins_stream")
+    target = target or Target.scratch(spark)
+    table = target.table("device_logins_stream", sorted_by=ARRIVAL_MINUTE)
     events = Sources(spark, source_dir).stream("device", pace.files_per_batch)
     logins = device_login_events(events).select(
         "id", "username", "ts", *DEVICE_COLUMNS, "event_date", arrival_minute()
@@ -58,8 +59,8 @@ def daily_device_logins_stream(
     """
     target = target or Target.scratch(spark)
     counts = target.table("daily_device_logins_stream", keys=DAILY_KEY)
-    seen_logins = target.table("daily_device_logins_stream_logins")
-    seen_visits = target.table("daily_device_logins_stream_visits")
+    seen_logins = target.table("daily_device_logins_stream_logins", sorted_by=ARRIVAL_MINUTE)
+    seen_visits = target.table("daily_device_logins_stream_visits", sorted_by="midnight")
     events = Sources(spark, source_dir).stream("device", pace.files_per_batch)
     logins = device_login_events(events.dropna(subset="ts")).select(
         "id",
@@ -72,7 +73,7 @@ def daily_device_logins_stream(
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         new_logins = append_unseen(seen_logins, rows, "id", batch)
-        new_visits = append_unseen(seen_visits, _visits(new_logins), "visit", batch, "midnight")
+        new_visits = append_unseen(seen_visits, _visits(new_logins), "visit", batch)
         counted = {
             "on_time_logins": new_logins.where(~F.col("is_late")),
             "late_logins": new_logins.where("is_late"),

@@ -115,9 +115,9 @@ def test_history_has_a_version_per_real_change_also_when_repeated(spark, raw, ta
 def test_a_batch_looks_only_at_stored_rows_near_its_own_minutes(spark, target, monkeypatch):
     def near(*minutes):
         batch = literal_rows(spark, [(minute,) for minute in minutes], "id bigint")
-        return increments.stored_near(table, batch, "id", margin=timedelta(minutes=2))
+        return increments.stored_near(table, batch, margin=timedelta(minutes=2))
 
-    table = target.table("minutes")
+    table = target.table("minutes", sorted_by="id")
     table.append(spark.range(-5000, 5000), batch=0)
     assert_rows(near(), [])
     assert_rows(near(-10, 3000, 3005), [(m,) for m in (*range(-12, -7), *range(2998, 3008))])

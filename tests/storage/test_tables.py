@@ -45,15 +45,15 @@ def test_appends_leave_stored_files_alone_and_skip_a_repeated_batch(target, rows
 
 
 def test_a_read_within_spans_opens_only_the_appends_that_reach_into_them(spark, target):
+    table = target.table("t", sorted_by="id")
     for batch, limits in enumerate([(-20, -10), (-10, 0), (0, 0), (5, 10), (10, 20)]):
-        target.table("t").append(spark.range(*limits), batch, sorted_by="id")
+        table.append(spark.range(*limits), batch)
     spans, expected = [(-12, -11), (9, 10)], [(-12,), (-11,), (9,), (10,)]
-    within = target.table("t").read_within("id", spans)
-    assert_rows(within, expected)
-    assert len({Path(file).parent for file in within.inputFiles()}) == 3
-    assert_rows(target.table("t").read_within("id", [(20, 30)]), [])
-    target.table("t").compact()
-    assert_rows(target.table("t").read_within("id", spans), expected)
+    assert_rows(table.read_within(spans), expected)
+    assert len({Path(file).parent for file in table.read_within(spans).inputFiles()}) == 3
+    assert_rows(table.read_within([(20, 30)]), [])
+    table.compact()
+    assert_rows(table.read_within(spans), expected)
 
 
 def test_other_sessions_find_the_newest_table_in_the_catalog(spark, tmp_path, rows):

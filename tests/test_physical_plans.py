@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from guildhall import Sources
 from guildhall.models.logins import device_logins
 from guildhall.models.opening_attributes import opening_locations
+from guildhall.operators import hot_groups
 from guildhall.operators.joins import left_join_many, lookup
 from guildhall.operators.ranking import first_per_key, flag_first
+from guildhall.operators.sequences import rank_within
 from guildhall.plans.selection import MODELS
 from tests.support.sessions import settings
 
@@ -44,6 +46,16 @@ def test_no_model_needs_python_all_pairs_or_a_single_task(spark, sample_dir, pla
     assert text.count("parseJson") <= 1
 
 
+def test_hot_groups_are_spread_without_chance_so_that_lost_tasks_can_be_redone(
+    spark, crowded, plan, as_if_large
+):
+    parents = spark.range(60_000).selectExpr("id AS key")
+    ranked = rank_within(crowded, ["key"], ["id"], "rank")
+    text = plan(left_join_many(parents, ranked, "key", "id"))
+    assert "_piece" in text
+    assert re.findall(r"(?i)\brand\(|sample|monotonically|partition_id|roundrobin", text) == []
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan):
     text = plan(device_logins(spark, sample_dir).select("id"))
     assert "EqualTo(src,device), EqualTo(event_code,2)" in text
@@ -58,6 +70,17 @@ def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(crowded, plan):
     assert "row_number(), 1, Partial" in plan(first_per_key(crowded, ["key"], [F.asc("id")]))
 
 
+def test_ranking_spreads_a_hot_group(crowded, as_if_large, monkeypatch):
+    monkeypatch.setattr(hot_groups, "MAX_CUTS", 500)
+    ranked = rank_within(crowded, ["key"], ["id"], "rank")
+    assert largest_share_of_one_task(ranked.where("rank > 0")) < 0.2
+
+
+def test_ranking_ordinary_groups_takes_a_single_shuffle(crowded, plan):
+    ranked = rank_within(crowded.where("key > 0"), ["key"], ["id"], "rank")
+    assert plan(ranked).count("hashpartitioning") == 1
+
+
 def test_flagging_spreads_a_hot_group(spark, crowded):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         flagged = flag_first(crowded, ["key"], [], ["id"], "is_first")
