@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from guildhall.models.logins import device_login_events
 from guildhall.models.offers import with_parsed_terms
-from guildhall.operators.frames import stack, union_tagged
+from guildhall.operators.frames import literal_rows, stack, union_all, union_tagged
 from guildhall.operators.quantiles import estimated_quantiles
 from guildhall.sources.reader import Sources
 
+# The tasks' sketches are first merged in this many groups, so that no task has to merge them all.
+MERGE_GROUPS = 1024
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 TRAILING_DAYS = 30
@@ -30,6 +32,10 @@ PROFILED_COLUMNS = {
 }
 
 
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group")
+
+
 def _distinct_sketch(column: str) -> Column:
     # Hashed first, because the sketch would skip empty text and takes only a few types.
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
@@ -71,31 +77,46 @@ def approx_hourly_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_heavy_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the accounts that dominate each activity source, such as bots, in a single pass."""
-    most_that_can_be_heavy = int(1 / HEAVY_SHARE) + 1
-    top_accounts = F.call_function(
-        "approx_top_k", F.col("user_id"), F.lit(most_that_can_be_heavy), F.lit(TRACKED_ACCOUNTS)
-    )
+    tracked, most_that_can_be_heavy = F.lit(TRACKED_ACCOUNTS), F.lit(int(1 / HEAVY_SHARE) + 1)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top_accounts = F.call_function("approx_top_k_estimate", merged, most_that_can_be_heavy)
     return (
         Sources(spark, source_dir)["account_events"]
         .dropna(subset="user_id")
+        .groupBy("src", _merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("src")
-        .agg(top_accounts.alias("top"), F.count("*").alias("source_rows"))
+        .agg(top_accounts.alias("top"), F.sum("rows").alias("source_rows"))
         .select("src", F.inline("top").alias("user_id", "estimated_rows"), "source_rows")
         .where(F.col("estimated_rows") >= HEAVY_SHARE * F.col("source_rows"))
     )
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact row and null counts and an estimated distinct count per column, in a single pass."""
-    measures = {
-        column: {
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(column),
-            "distinct_estimate": F.hll_sketch_estimate(_distinct_sketch(column)),
+
+    def partial_profile(rows: DataFrame) -> DataFrame:
+        measures = {
+            c: {"rows": F.count("*"), "filled": F.count(c), "sketch": _distinct_sketch(c)}
+            for c in rows.columns
         }
-        for column in columns
-    }
-    return rows.select(stack("column_name", measures))
+        measured = rows.groupBy(_merge_group()).agg(stack("column_name", measures))
+        names = literal_rows(rows.sparkSession, zip(rows.columns), "column_name string")
+        # With their names added, the columns of an empty table are listed too.
+        return union_all([measured, names])
+
+    row_count, filled = F.zeroifnull(F.sum("rows")), F.zeroifnull(F.sum("filled"))
+    distinct = F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    return (
+        union_tagged({name: partial_profile(rows) for name, rows in tables.items()}, "table_name")
+        .groupBy("table_name", "column_name")
+        .agg(
+            row_count.alias("row_count"),
+            (row_count - filled).alias("null_count"),
+            distinct.alias("distinct_estimate"),
+        )
+    )
 
 
 def approx_column_profile(
@@ -103,5 +124,4 @@ def approx_column_profile(
 ) -> DataFrame:
     """Profile the join and code columns of the large sources."""
     sources = Sources(spark, source_dir)
-    profiles = {table: profile_columns(sources[table], names) for table, names in columns.items()}
-    return union_tagged(profiles, "table_name")
+    return profile_columns({name: sources[name].select(*own) for name, own in columns.items()})
