@@ -98,16 +98,19 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
         join_audits.address_match_coverage,
         join_audits.username_match_audit,
         join_audits.quality_band_audit,
+        join_audits.unranked_scores,
         model_audits.model_fan_out,
         migration.legacy_row_comparison,
         migration.legacy_column_comparison,
     ),
     "Reports": (
+        client_quality.client_quality_segments,
         hiring.hiring_funnel,
         hiring.client_activity_summary,
         hiring.featured_post_outcomes,
         hiring.offer_response_delays,
         finance.fee_revenue_by_country,
+        finance.service_fee_deviations,
         finance.quality_label_outcomes,
         finance.contract_fee_periods,
         finance.rate_increase_schedule,

@@ -1,12 +1,13 @@
 """The client quality mart: two upstream scores of openings, expressed as quality segments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.ordering import nulls_last
 from guildhall.models.model import Model
 from guildhall.operators.frames import union_tagged
 from guildhall.operators.joins import band_join
+from guildhall.operators.ranking import first_per_key
 from guildhall.operators.sequences import rank_within
 from guildhall.sources.reader import Sources
 from guildhall.storage.scratch import materialize
@@ -70,9 +71,9 @@ def segmented_scores(sources: Sources) -> DataFrame:
     )
 
 
-def build_client_quality_mart(sources: Sources) -> DataFrame:
-    """The segmented scores ranked per client: first job posts first, then the oldest post."""
-    order = [
+def _deciding_score_first() -> list[Column | str]:
+    """The order of a client's scores: possible first job posts first, then the oldest post."""
+    return [
         ~F.col("is_fjp"),
         *nulls_last("post_date"),
         "src_table_name",
@@ -81,8 +82,12 @@ def build_client_quality_mart(sources: Sources) -> DataFrame:
         *nulls_last("quality_segment"),
         "id",
     ]
+
+
+def build_client_quality_mart(sources: Sources) -> DataFrame:
+    """The segmented scores, ranked per client."""
     scores = materialize(segmented_scores(sources), "segmented-scores")
-    return rank_within(scores, ["company_uid"], order, "row_rank").drop("id")
+    return rank_within(scores, ["company_uid"], _deciding_score_first(), "row_rank").drop("id")
 
 
 CLIENT_QUALITY_MART = Model(
@@ -99,3 +104,11 @@ def client_quality_mart(
 ) -> DataFrame:
     """Replace the client quality mart table and return it."""
     return CLIENT_QUALITY_MART.run(spark, source_dir, target)
+
+
+def client_quality_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every client company the segment of the score that the mart ranks first, if any."""
+    sources = Sources(spark, source_dir)
+    deciding = first_per_key(segmented_scores(sources), ["company_uid"], _deciding_score_first())
+    columns = ["company_uid", "quality_value", "quality_segment", "opening_uid", "src_table_name"]
+    return client_companies(sources).join(deciding.select(columns), "company_uid", "left")

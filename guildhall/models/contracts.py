@@ -61,8 +61,8 @@ def _default_fee() -> Column:
     return rule_chain(rules, otherwise=STANDARD_FEE).cast(PERCENT)
 
 
-def build_contract_service_fees(sources: Sources) -> DataFrame:
-    """One row per contract with an opening, and per fee override and rate card that it has."""
+def charged_and_agreed_fees(sources: Sources) -> DataFrame:
+    """Each contract's last ``charged_fee``, beside each fee that an override or default sets."""
     categories = sources["openings"].select(F.col("uid").alias("opening_uid"), "group_uid")
     contracts = (
         sources["contracts"]
@@ -70,14 +70,20 @@ def build_contract_service_fees(sources: Sources) -> DataFrame:
         .select(F.col("id").alias("contract_id"), _default_fee().alias("default_fee"))
         .join(_last_charged_fees(sources), "contract_id", "left")
     )
-    fee = F.coalesce("charged_fee", "rate_percent", "default_fee")
+    agreed_fee = F.coalesce("rate_percent", "default_fee")
     return (
         left_join_many(contracts, sources["fee_override"], "contract_id", "id")
         .join(sources["rate_card"], F.col("talent_fee_reason") == F.col("lookup_code"), "left")
-        .select("contract_id", fee.alias("service_fee_percent"))
+        .select("contract_id", "charged_fee", agreed_fee.alias("agreed_fee"))
     )
 
 
+def build_contract_service_fees(sources: Sources) -> DataFrame:
+    """One row per contract with an opening, and per fee override and rate card that it has."""
+    fee = F.coalesce("charged_fee", "agreed_fee").alias("service_fee_percent")
+    return charged_and_agreed_fees(sources).select("contract_id", fee)
+
+
 def plans_in_force(sources: Sources) -> DataFrame:
     """The rate increase plans that recur and are not deleted; an unusable ``domain_id`` is null."""
     return (

@@ -54,9 +54,9 @@ def _invitations_by_client(sources: Sources) -> DataFrame:
     return join_shared_partners(sent, teams.distinct(), offered.distinct(), "client_org_id")
 
 
-def with_invitations(offers: DataFrame, sources: Sources) -> DataFrame:
-    """Add how many bring-your-own invitations the offer's client company sent to its vendor."""
-    invitations = _invitations_by_client(sources)
+def _invitation_flags(sources: Sources) -> DataFrame:
+    """Per offer: how many bring-your-own invitations its client company sent to its vendor."""
+    offers, invitations = _offers(sources), _invitations_by_client(sources)
     for kind, ids in VENDOR_IDS.items():
         sent = (
             invitations.where(F.col("kind") == kind)
@@ -65,11 +65,11 @@ def with_invitations(offers: DataFrame, sources: Sources) -> DataFrame:
         )
         offers = lookup(offers, sent, ["client_org_id", ids.offered])
     count = sum(map(F.zeroifnull, VENDOR_IDS))
-    return offers.withColumns({"invitation_count": count, "is_byo": count > 0}).drop(*VENDOR_IDS)
+    return offers.select("offer_id", (count > 0).alias("is_byo"), count.alias("invitation_count"))
 
 
-def with_rate_increase(offers: DataFrame, sources: Sources) -> DataFrame:
-    """Add the plan with the highest id among those made for the offer or for its contract."""
+def _rate_increases(sources: Sources) -> DataFrame:
+    """Per offer: the plan with the highest id among those made for it or for its contract."""
 
     def newest_plans(domain: str, key: str) -> DataFrame:
         return (
@@ -86,9 +86,13 @@ def with_rate_increase(offers: DataFrame, sources: Sources) -> DataFrame:
         "sri_rate_increase_percent": F.zeroifnull(plan["rate"]).cast(PERCENT),
         "sri_cadence_months": F.zeroifnull(plan["cadence_months"]),
     }
-    offers = offers.join(newest_plans("OFFER", "offer_id"), "offer_id", "left")
+    offers = (
+        _offers(sources)
+        .join(newest_plans("OFFER", "offer_id"), "offer_id", "left")
+        .join(contract_terms(sources), "term_id", "left")
+    )
     offers = lookup(offers, newest_plans("CONTRACT", "contract_id"), ["contract_id"])
-    return offers.withColumns(columns).drop("_plan_by_offer_id", "_plan_by_contract_id")
+    return offers.withColumns(columns).select("offer_id", *columns)
 
 
 def with_billing_entities(offers: DataFrame, sources: Sources) -> DataFrame:
@@ -116,18 +120,12 @@ def with_billing_entities(offers: DataFrame, sources: Sources) -> DataFrame:
 
 def offer_invitation_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag offers made to a vendor whom the client brought to the marketplace itself."""
-    sources = Sources(spark, source_dir)
-    flagged = with_invitations(_offers(sources), sources)
-    return flagged.select("offer_id", "is_byo", "invitation_count")
+    return _invitation_flags(Sources(spark, source_dir))
 
 
 def offer_rate_increases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attach the scheduled rate increase that governs each offer."""
-    sources = Sources(spark, source_dir)
-    offers = _offers(sources).join(contract_terms(sources), "term_id", "left")
-    return with_rate_increase(offers, sources).select(
-        "offer_id", "is_sri_enabled", "plan_id", "sri_rate_increase_percent", "sri_cadence_months"
-    )
+    return _rate_increases(Sources(spark, source_dir))
 
 
 def offer_billing_entities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,7 +141,11 @@ def offer_fact_with_programs(
 ) -> DataFrame:
     """Store the offer facts widened by invitations and rate increases, for program reporting."""
     sources = Sources(spark, source_dir)
-    widened = with_rate_increase(with_invitations(build_offer_fact(sources), sources), sources)
+    widened = (
+        build_offer_fact(sources)
+        .join(_invitation_flags(sources), "offer_id", "left")
+        .join(_rate_increases(sources), "offer_id", "left")
+    )
     stored = (target or Target.scratch(spark)).publish_table("offer_fact_with_programs", widened)
     return stored.select(
         "offer_id",

@@ -69,13 +69,8 @@ def _label_columns() -> list[Column]:
     ]
 
 
-def build_offer_fact(sources: Sources) -> DataFrame:
-    """One row per offer and matching reason, with every column of the offer but its raw terms."""
-    # The terms are parsed before any join, so that their text never enters a shuffle.
-    offers = with_parsed_terms(sources["offers"]).withColumnRenamed("instance_id", "offer_id")
-    reasons = sources["reason"].select(
-        F.col("id").alias("termination_reason_id"), F.col("title").alias("offer_reason_name")
-    )
+def _linked_records(sources: Sources) -> DataFrame:
+    """What each offer's term and opening say. Only the offer's ids take part in these joins."""
     terms = contract_terms(sources).withColumn("known_term_id", F.col("term_id"))
     # All openings, not the staged ones: offers are also made on ghost posts.
     openings = sources["openings"].select(
@@ -86,9 +81,24 @@ def build_offer_fact(sources: Sources) -> DataFrame:
         F.col("direct_hire").alias("is_direct_hire"),
     )
     return (
-        offers.join(offer_responses(sources["offer_events"]), "offer_id", "left")
+        sources["offers"]
+        .select(F.col("instance_id").alias("offer_id"), "term_id", "job_posting_uid")
         .join(terms, "term_id", "left")
         .join(openings, "job_posting_uid", "left")
+        .drop("term_id", "job_posting_uid")
+    )
+
+
+def build_offer_fact(sources: Sources) -> DataFrame:
+    """One row per offer and matching reason, with every column of the offer but its raw terms."""
+    # The wide rows are shuffled once, by offer, and without the text of their terms.
+    offers = with_parsed_terms(sources["offers"]).withColumnRenamed("instance_id", "offer_id")
+    reasons = sources["reason"].select(
+        F.col("id").alias("termination_reason_id"), F.col("title").alias("offer_reason_name")
+    )
+    return (
+        offers.join(offer_responses(sources["offer_events"]), "offer_id", "left")
+        .join(_linked_records(sources), "offer_id", "left")
         .join(reasons, "termination_reason_id", "left")
         .select(
             *offers.columns,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 HEATS = 4096
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key; nulls in the keys group together.
 
     Spark applies this form of limit before the shuffle too, so each task sends at most one row

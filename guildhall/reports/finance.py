@@ -7,7 +7,13 @@ from guildhall.functions.aggregates import max_if, newest_record
 from guildhall.functions.numbers import MONEY, money_total
 from guildhall.functions.times import month_start
 from guildhall.models.billing import current_invoice_addresses, internal_entities
-from guildhall.models.contracts import contract_terms, fee_bookings, fee_charges, plans_in_force
+from guildhall.models.contracts import (
+    charged_and_agreed_fees,
+    contract_terms,
+    fee_bookings,
+    fee_charges,
+    plans_in_force,
+)
 from guildhall.operators.sequences import OrderedGroups, previous, running_total
 from guildhall.sources.reader import Sources
 from guildhall.storage.scratch import materialize
@@ -58,6 +64,25 @@ def fee_revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def service_fee_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the contracts whose last charged fee is none that an override or the default sets.
+
+    The staged fee is the charged one, so a billing mistake would otherwise pass for the fee.
+    """
+    return (
+        charged_and_agreed_fees(Sources(spark, source_dir))
+        .dropna(subset="charged_fee")
+        .groupBy("contract_id", "charged_fee")
+        .agg(
+            F.min("agreed_fee").alias("lowest_agreed_fee"),
+            F.max("agreed_fee").alias("highest_agreed_fee"),
+            F.bool_and(F.col("agreed_fee") != F.col("charged_fee")).alias("deviates"),
+        )
+        .where("deviates")
+        .drop("deviates")
+    )
+
+
 def quality_label_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the upstream quality labels against what the scored openings really billed."""
     sources = Sources(spark, source_dir)

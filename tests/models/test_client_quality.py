@@ -2,7 +2,13 @@
 
 import pytest
 
-from guildhall.models.client_quality import LABEL_SOURCE, VALUE_SOURCE, client_quality_mart
+from guildhall.models.client_quality import (
+    LABEL_SOURCE,
+    VALUE_SOURCE,
+    client_quality_mart,
+    client_quality_segments,
+)
+from guildhall.quality.join_audits import unranked_scores
 from tests.support.results import by_key
 
 PROJECTED = dict(recipient_table="client_dim", recipient_column="projected_client_quality_segment")
@@ -50,6 +56,28 @@ def test_scores_are_ranked_and_an_amount_on_an_edge_counts_twice(spark, raw, sou
     }
 
 
+def test_the_first_job_post_decides_the_segment_and_unscored_clients_stay(spark, raw, source):
+    raw(
+        organizations=[dict(uid=12, grain_name="client")],
+        value_score=[dict(opening_uid=1, dollar_amount=10), dict(opening_uid=3, dollar_amount=500)],
+    )
+    segments = client_quality_segments(spark, source)
+    assert by_key(segments, "company_uid", "quality_segment") == {10: "High", 12: None}
+
+
+def test_each_score_that_the_mart_loses_is_listed_once(spark, raw, source):
+    raw(
+        match_score=[
+            dict(id=1, opening_uid=1, employer=7, pred_label=1),
+            dict(id=2, opening_uid=1, employer=7, pred_label=9),
+            dict(id=3, opening_uid=99),
+        ],
+        value_score=[dict(id=4, opening_uid=5, dollar_amount=250)],
+    )
+    reasons = by_key(unranked_scores(spark, source), "score_id", "reason")
+    assert reasons == {2: "no_segment", 3: "no_opening", 4: "no_client"}
+
+
 def test_each_run_replaces_the_table(spark, raw, source, target):
     for scores in (1, 2):
         raw(value_score=[dict(opening_uid=1, dollar_amount=10)])

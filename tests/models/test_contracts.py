@@ -1,6 +1,7 @@
 """Service fees and rate increase plans."""
 
 from guildhall.models.contracts import contract_service_fees, rate_increase_plans
+from guildhall.reports.finance import service_fee_deviations
 from tests.support.results import assert_rows
 
 FEE = dict(trx_type="APAdjustment", accounting_subtype="Service Fee")
@@ -37,6 +38,23 @@ def test_the_first_fee_rule_that_applies_wins(spark, raw):
     assert_rows(contract_service_fees(spark, source), expected)
 
 
+def test_a_charge_deviates_only_if_no_rule_sets_its_fee(spark, raw):
+    charged = {1: 10, 2: 3, 3: 12, 4: None}
+    source = raw(
+        openings=[dict(uid=1)],
+        contracts=[dict(id=number, opening_uid=1) for number in charged],
+        term=[dict(id=number, contract_id=number) for number in charged],
+        ledger=[dict(term_id=term, service_fee_pct=fee, **FEE) for term, fee in charged.items()],
+        fee_override=[
+            dict(contract_id=number, talent_fee_reason=reason)
+            for number in (2, 3)
+            for reason in ("promo", "unknown")
+        ],
+        rate_card=[dict(lookup_code="promo", rate_percent=3)],
+    )
+    assert_rows(service_fee_deviations(spark, source), [(3, 12, 3, 10)])
+
+
 def test_only_plans_in_force_with_a_numeric_id_are_staged(spark, raw):
     in_force = dict(cadence_months=3, deleted=False)
     source = raw(
