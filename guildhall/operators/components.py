@@ -2,7 +2,8 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of edges never grows, and a node's neighbours are only ever reduced to their minimum, so a
-hub costs no more than any other node with as many rows.
+hub costs no more than any other node with as many rows. Once most edges have settled, only the rest
+go on, so a few long chains do not keep the whole graph moving.
 """
 
 from pyspark.sql import DataFrame
@@ -11,20 +12,42 @@ from pyspark.sql import functions as F
 from guildhall.operators.joins import lookup
 from guildhall.storage.scratch import materialize
 
+# Fewer settled edges than this cost less to carry along than to set aside.
+EDGES_WORTH_SETTING_ASIDE = 250_000
+
 
 def connected_components(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Each ``node`` of the pairs with its ``component``, the lowest node connected to it.
 
-    Nodes that are themselves the lowest of their component are not listed.
+    Nodes that are themselves the lowest of their component are not listed. The pairs are read
+    twice, so materialize those that cost much.
     """
     edges = pairs.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
     )
-    edges = materialize(edges.distinct(), "components")
+    stars = _stars(edges.distinct())
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """Move the edges until each leads from a node to the lowest one of its component."""
     while True:
         edges = materialize(_small_star(_large_star(edges)), "components")
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        moved, still = edges.selectExpr("count_if(moved)", "count_if(NOT moved)").first()
+        if moved == 0:
+            return edges
+        if still > max(moved, EDGES_WORTH_SETTING_ASIDE):
+            # A leaf ends up wherever its neighbour does, so it can sit out the remaining steps.
+            leaves, core = _leaves_and_core(edges)
+            return materialize(_large_star(leaves.unionByName(_stars(core))), "components")
+
+
+def _leaves_and_core(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges whose higher node has no other edge, and the rest."""
+    degrees = edges.select(F.explode(F.array("high", "low")).alias("high")).groupBy("high").count()
+    counted = materialize(lookup(edges, degrees.where("count > 1"), ["high"]), "components")
+    is_leaf = F.isnull("count")
+    return counted.where(is_leaf).drop("count"), counted.where(~is_leaf).drop("count")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from guildhall.operators import components
 from guildhall.operators.components import connected_components
 from guildhall.operators.frames import literal_rows
 from guildhall.operators.hierarchy import find_ancestors, find_roots, roll_up
@@ -83,7 +84,9 @@ def test_roll_up_counts_each_member_once(spark, parents):
     assert_rows(roll_up(nodes(spark, parents), sums=["weight"], maxima=["mark"]), expected)
 
 
-def test_connected_components(spark):
+@pytest.mark.parametrize("edges", [50, 1_000_000], ids=["leaves_set_aside", "leaves_carried_along"])
+def test_connected_components(spark, monkeypatch, edges):
+    monkeypatch.setattr(components, "EDGES_WORTH_SETTING_ASIDE", edges)
     random = Random(4)
     path = random.sample(range(1000, 2000), 100)
     pairs = [

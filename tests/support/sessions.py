@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from guildhall.operators import hot_groups, ranking
+from guildhall.operators import components, hot_groups, ranking
 
 
 @contextmanager
@@ -28,6 +28,7 @@ def few_rows_as_many(spark: SparkSession) -> Iterator[None]:
     with (
         settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
         patch.multiple(hot_groups, ROWS_PER_PIECE=3, DRAWS_PER_PIECE=2, MAX_CUTS=12),
+        patch.multiple(components, EDGES_WORTH_SETTING_ASIDE=3),
         patch.multiple(ranking, HEATS=4),
     ):
         yield
