@@ -23,7 +23,7 @@ from guildhall.plans.runs import full_refresh_run, selected_models_run
 from guildhall.plans.selection import MODELS, UnknownModelError, select_models
 from guildhall.quality.migration import report_row_comparison
 from guildhall.quality.model_audits import audit_migration, rebuild_for_audit
-from guildhall.quality.suite import data_test_run
+from guildhall.quality.suite import DATA_TESTS, data_test_run
 from guildhall.session import build_session
 from guildhall.sources.locations import open_location
 from guildhall.sources.reader import Sources, SourceSchemaError
@@ -41,8 +41,8 @@ def _summary(function: Callable) -> str:
 
 
 def _show(rows: DataFrame, options: Namespace, must_hold: str | None = None) -> int:
-    """Print the first rows. The command fails if the column ``must_hold`` is ever false."""
-    rows.show(options.rows, truncate=False)
+    """Print the first rows. Any whose ``must_hold`` is false come first and fail the command."""
+    (rows.sort(must_hold) if must_hold else rows).show(options.rows, truncate=False)
     is_sound = must_hold is None or rows.where(~rows[must_hold]).isEmpty()
     return SUCCESS if is_sound else FAILURE
 
@@ -75,9 +75,11 @@ def _store(options: Namespace, target: Target) -> int:
 
 
 def _test(options: Namespace, target: Target) -> int:
-    """Verify the source schemas and run every data test."""
+    """Verify the source schemas and run every data test, or the named ones."""
     _sources(options, target).verify()
-    return _show(data_test_run(target.spark, options.source, target), options, must_hold="passed")
+    tests = [JOBS[name] for name in dict.fromkeys(options.only)]
+    verdicts = data_test_run(target.spark, options.source, target, tests)
+    return _show(verdicts, options, must_hold="passed")
 
 
 def _audit(options: Namespace, target: Target) -> int:
@@ -159,7 +161,7 @@ def _parser() -> ArgumentParser:
     dates.add_argument("--load-ts", type=datetime.fromisoformat, help="UTC; default: now")
     selection.add_argument("--select", nargs="+", help="model, +model, tag:staging or tag:marts")
     pace.add_argument("--every", help="keep a stream running at this interval, e.g. '5 minutes'")
-    pace.add_argument("--files-per-batch", type=int, help="split a stream's backlog into batches")
+    pace.add_argument("--files-per-batch", type=int, help="the most files in one batch")
 
     parser = ArgumentParser(prog="guildhall", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -172,7 +174,8 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="List the jobs.")
     command("build", _build, selection, dates)
     command("store", _store, selection, dates).add_argument("--run-id", required=True)
-    command("test", _test)
+    tests = [test.__name__ for test in DATA_TESTS]
+    command("test", _test).add_argument("--only", nargs="+", choices=tests, default=tests)
     audit = command("audit", _audit, selection, dates)
     audit.add_argument("--legacy", required=True, help="a folder, or catalog:<schema>")
     compare = command("compare", _compare)

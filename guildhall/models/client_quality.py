@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guildhall.functions.codes import code_map
 from guildhall.functions.ordering import nulls_last
 from guildhall.models.model import Model
-from guildhall.operators.frames import union_tagged
+from guildhall.operators.frames import stack, union_tagged
 from guildhall.operators.joins import band_join
 from guildhall.operators.ranking import first_per_key
 from guildhall.operators.sequences import rank_within
@@ -17,6 +18,8 @@ from guildhall.storage.target import Target
 LABEL_SOURCE = "match.fjp_ltv"
 VALUE_SOURCE = "cltvv2.openings"
 
+CLIENT_LINK = ["src_table_name", "client_key"]
+
 
 def quality_segments(sources: Sources) -> DataFrame:
     """The segments of projected client quality, each with its label and range of amounts."""
@@ -37,28 +40,45 @@ def client_companies(sources: Sources) -> DataFrame:
     )
 
 
-def segmented_scores(sources: Sources) -> DataFrame:
-    """Every score with its opening, client and segment; an amount on a shared edge has two."""
-    segments, clients = quality_segments(sources), client_companies(sources)
+def clients_by_source(sources: Sources) -> DataFrame:
+    """Each client company twice, with the ``client_key`` by which each score source names it."""
+    keys = {
+        LABEL_SOURCE: {"client_key": F.col("client_id")},
+        VALUE_SOURCE: {"client_key": F.col("company_uid")},
+    }
+    return client_companies(sources).select("*", stack("src_table_name", keys))
+
+
+def scores_in_context(sources: Sources, how: str = "inner") -> DataFrame:
+    """The scores of both sources with their segment, opening and ``client_key``.
+
+    An amount on the edge that two segments share gives two rows.
+    """
+    segments = quality_segments(sources).withColumn("has_segment", F.lit(True))
     posts = sources["openings"].select(
         F.col("uid").alias("opening_uid"),
-        "company_uid",
+        F.col("company_uid").alias("posted_by"),
         F.col("created_ts").cast("date").alias("post_date"),
         "is_fjp",
+        F.lit(True).alias("has_opening"),
     )
-    by_label = (
-        sources["match_score"]
-        .withColumnsRenamed({"pred_label": "quality_value", "employer": "client_id"})
-        .join(segments, "quality_value")
-        .join(posts.drop("company_uid"), "opening_uid")
-        .join(clients, "client_id")
-    )
-    by_value = (
-        band_join(sources["value_score"], segments, "dollar_amount", "min_value", "max_value")
-        .join(posts, "opening_uid")
-        .join(clients, "company_uid")
+    labels, values = sources["match_score"], sources["value_score"]
+    segmented = {
+        LABEL_SOURCE: labels.join(segments, F.col("pred_label") == F.col("quality_value"), how),
+        VALUE_SOURCE: band_join(values, segments, "dollar_amount", "min_value", "max_value", how),
+    }
+    client_keys = {LABEL_SOURCE: F.col("employer"), VALUE_SOURCE: F.col("posted_by")}
+    return (
+        union_tagged(segmented, "src_table_name")
+        .join(posts, "opening_uid", how)
+        .withColumn("client_key", code_map("src_table_name", client_keys))
     )
-    return union_tagged({LABEL_SOURCE: by_label, VALUE_SOURCE: by_value}, "src_table_name").select(
+
+
+def segmented_scores(sources: Sources) -> DataFrame:
+    """Every score with its opening, client and segment."""
+    scores = scores_in_context(sources).join(clients_by_source(sources), CLIENT_LINK)
+    return scores.select(
         "id",
         "company_uid",
         "client_id",

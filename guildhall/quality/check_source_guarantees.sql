@@ -32,9 +32,9 @@ nulls(name, violations) AS (
     UNION ALL SELECT 'lookups.src', count(*) - count(src) FROM lookups
 ),
 repeated AS (SELECT name FROM ids WHERE id IS NOT NULL GROUP BY name, id HAVING count(*) > 1)
-SELECT name || ' is filled' AS rule_name, violations, violations = 0 AS passed FROM nulls
+SELECT name || ':filled' AS rule_name, violations, violations = 0 AS passed FROM nulls
 UNION ALL
-SELECT name || ' is one row', count(repeated.name), count(repeated.name) = 0
+SELECT name || ':one_row', count(repeated.name), count(repeated.name) = 0
 FROM id_columns
 LEFT JOIN repeated USING (name)
 GROUP BY name

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.codes import address_hash, rule_chain
 from guildhall.models.client_quality import (
-    LABEL_SOURCE,
-    VALUE_SOURCE,
-    client_companies,
+    CLIENT_LINK,
+    clients_by_source,
     quality_segments,
+    scores_in_context,
 )
 from guildhall.models.directory import login_accounts
 from guildhall.operators.frames import union_tagged
@@ -88,27 +88,11 @@ def quality_band_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def unranked_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the scores that the mart's joins leave out, and why, to reconcile score counts."""
     sources = Sources(spark, source_dir)
-    segments = quality_segments(sources).withColumn("has_segment", F.lit(True))
-    clients = client_companies(sources).withColumn("has_client", F.lit(True))
-    employers = clients.select(F.col("client_id").alias("employer"), "has_client").distinct()
-    posts = sources["openings"].select(
-        F.col("uid").alias("opening_uid"), "company_uid", F.lit(True).alias("has_opening")
-    )
-    labels, values = sources["match_score"], sources["value_score"]
-    by_label = (
-        lookup(labels, employers, ["employer"])
-        .join(posts, "opening_uid", "left")
-        .join(segments, F.col("pred_label") == F.col("quality_value"), "left")
-    )
-    by_value = (
-        band_join(values, segments, "dollar_amount", "min_value", "max_value", "left")
-        .join(posts, "opening_uid", "left")
-        .join(clients, "company_uid", "left")
-    )
+    clients = clients_by_source(sources).select(*CLIENT_LINK, F.lit(True).alias("has_client"))
     needs = ("opening", "client", "segment")
     reason = rule_chain((F.isnull(f"has_{need}"), f"no_{need}") for need in needs).alias("reason")
     return (
-        union_tagged({LABEL_SOURCE: by_label, VALUE_SOURCE: by_value}, "src_table_name")
+        lookup(scores_in_context(sources, "left"), clients.distinct(), CLIENT_LINK)
         .select(F.col("id").alias("score_id"), "src_table_name", "opening_uid", reason)
         .dropna(subset="reason")
         .distinct()

@@ -71,10 +71,10 @@ def check_source_guarantees(
     sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
     results = []
     for table, columns in ALWAYS_FILLED.items():
-        nulls = {f"{table}.{c} is filled": F.count_if(F.isnull(c)) for c in columns}
+        nulls = {f"{table}.{c}:filled": F.count_if(F.isnull(c)) for c in columns}
         results.append(_counted(sources[table], nulls))
     for table, row_id in ROW_IDS.items():
         ambiguous = _ambiguous_ids(sources[table], row_id, table in REDELIVERED)
-        results.append(_counted(ambiguous, {f"{table}.{row_id} is one row": F.count("*")}))
+        results.append(_counted(ambiguous, {f"{table}.{row_id}:one_row": F.count("*")}))
     tested = union_all(results).withColumn("passed", F.col("violations") == 0)
     return report_summary(target, "check_source_guarantees", tested, "rule_name", "violations")

@@ -1,5 +1,7 @@
 """All data tests in one run: the gate before a build."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from guildhall.operators.frames import union_tagged
@@ -19,12 +21,17 @@ DATA_TESTS = (
 )
 
 
-def data_test_run(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+def data_test_run(
+    spark: SparkSession,
+    source_dir: str,
+    target: Target | None = None,
+    tests: Sequence[Callable[..., DataFrame]] = DATA_TESTS,
+) -> DataFrame:
     """Run every data test, and report for each rule its violations and whether it passed.
 
     The details stay in the target, in a table named after each test.
     """
     target = target or Target.scratch(spark)
-    side_by_side(spark, lambda check: check(spark, source_dir, target), DATA_TESTS)
-    verdicts = {check.__name__: published_verdicts(target, check.__name__) for check in DATA_TESTS}
+    side_by_side(spark, lambda check: check(spark, source_dir, target), tests)
+    verdicts = {check.__name__: published_verdicts(target, check.__name__) for check in tests}
     return target.publish_table("data_test_run", union_tagged(verdicts, "check_name").coalesce(1))

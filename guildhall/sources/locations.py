@@ -10,8 +10,8 @@ from guildhall.sources.schemas import Columns, ddl
 from guildhall.storage import files
 
 CATALOG_PREFIX = "catalog:"
-# A stream takes a backlog in batches of at most this size, so that a stop loses little work.
-MAX_BYTES_PER_BATCH = 2**40
+# A stream takes a backlog in batches of this many files, so that a stop loses little work.
+DEFAULT_FILES_PER_BATCH = 10_000
 # Archives and images reset the times of files to 1970 or 1980; such a file may be of any age.
 _FIRST_REAL_FILE_TIME = datetime(1981, 1, 1, tzinfo=UTC)
 
@@ -101,6 +101,4 @@ def stream_files(
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark passes over a new file whose time lies a week behind that of the others.
     reader = spark.readStream.option("maxFileAge", f"{timedelta.max.days}d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch or DEFAULT_FILES_PER_BATCH)

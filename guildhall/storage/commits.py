@@ -46,6 +46,11 @@ class CommitFolder:
         markers = files.names_in(self.spark, f"{self.path}/{_MARKERS}")
         return [self._marked_by(marker) for marker in markers]
 
+    def folders_up_to(self, commit: Commit) -> list[str]:
+        """The folders of this and all earlier commits, and of the writes that stopped before it."""
+        names = [name for name in files.names_in(self.spark, self.path) if name[0].isdigit()]
+        return [f"{self.path}/{n}" for n in names if int(n.partition("_")[0]) <= commit.number]
+
     def begin(self, kind: str, batch: int | None = None) -> Commit:
         """Name the next commit. The caller fills its path and then calls ``finish``."""
         number = 1 + max((commit.number for commit in self.commits()), default=0)

@@ -140,9 +140,9 @@ class StoredTable:
         self._commit(self.read(), _FULL, self._last_batch())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer use, for the storage's retention policy to expire."""
-        first_live = self._live_commits()[0].number
-        return [commit.path for commit in self._folder.commits() if commit.number < first_live]
+        """Replaced and abandoned folders, for the storage's retention policy to expire."""
+        live = self._live_commits()
+        return sorted(set(self._folder.folders_up_to(live[-1])) - {commit.path for commit in live})
 
     def _live_commits(self) -> list[Commit]:
         commits = self._folder.commits()

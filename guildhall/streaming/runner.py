@@ -13,7 +13,7 @@ class Pace:
     """How a stream takes its input.
 
     Without ``interval`` (such as "5 minutes") it processes what has arrived and stops; with one it
-    runs until it is stopped. ``files_per_batch`` splits a backlog into several batches.
+    runs until it is stopped. ``files_per_batch`` makes the batches of a backlog smaller.
     """
 
     interval: str | None = None

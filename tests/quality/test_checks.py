@@ -46,10 +46,10 @@ def test_only_events_may_repeat_an_id_and_only_as_exact_copies(spark, raw):
     )
     tested = check_source_guarantees(spark, source)
     assert by_key(tested.where("NOT passed"), "rule_name", "violations") == {
-        "account_events.id is one row": 1,
-        "account_events.loaded_at is filled": 1,
-        "contracts.id is one row": 1,
-        "contracts.id is filled": 2,
+        "account_events.id:one_row": 1,
+        "account_events.loaded_at:filled": 1,
+        "contracts.id:one_row": 1,
+        "contracts.id:filled": 2,
     }
     assert_matches_sql(tested, definition("check_source_guarantees"), source)
 

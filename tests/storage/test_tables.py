@@ -24,6 +24,8 @@ def test_a_replacement_that_stops_leaves_the_old_content(target, rows):
     target.table("t").replace(rows((2, "new")).withColumnRenamed("value", "renamed"))
     assert_rows(before, [(1, "old")])
     assert_rows(target.table("t").read().select("key", "renamed"), [(2, "new")])
+    expirable = target.spark.read.parquet(*target.table("t").superseded_folders())
+    assert_rows(expirable, [(1, "old"), (1, "lost")])
 
 
 def test_an_unfinished_first_write_is_no_table(target, rows):

@@ -58,9 +58,11 @@ def test_store_writes_views_as_tables_with_the_given_date(raw, command, target):
     assert by_key(stored, "username", "membership_category") == {"ann": "paid"}
 
 
-def test_a_failed_data_test_fails_the_command(raw, command):
+def test_a_failed_data_test_fails_the_command_and_is_shown_first(raw, command, capsys):
     assert command(raw(), "test") == SUCCESS
-    assert command(raw(persons=[dict(uid=1)]), "test") == FAILURE
+    assert command(raw(persons=[dict(uid=1)]), "test", "--rows", "1") == FAILURE
+    assert "|false" in capsys.readouterr().out
+    assert command(raw(), "test", "--only", "check_unique_keys") == SUCCESS
 
 
 def test_an_audit_passes_only_if_every_model_is_signed_off(raw, command, tmp_path):
