@@ -1,3 +1,4 @@
+-- DuckDB reads JSON numbers as doubles, so this holds for amounts of up to 15 digits.
 SELECT row_id AS instance_id,
        CASE
            WHEN json_exists(doc, '$.milestoneTerms') THEN 'Fixed'
