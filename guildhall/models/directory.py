@@ -97,7 +97,13 @@ def build_org_directory(sources: Sources) -> DataFrame:
 
 def _default_agencies(sources: Sources) -> DataFrame:
     """The agency of each person's newest active default link to one."""
-    links = sources["person_orgs"].where((F.col("act_status") == LINK_ACTIVE) & F.col("is_default"))
+    # Copies are merged first: they compress so well that Spark may not see their key as hot.
+    links = (
+        sources["person_orgs"]
+        .where((F.col("act_status") == LINK_ACTIVE) & F.col("is_default"))
+        .select("prs_uid", "org_uid", "created_on")
+        .distinct()
+    )
     agencies = (
         sources["organizations"]
         .where(_account_type() == "Agency")
