@@ -1,5 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from posixpath import basename
 from uuid import uuid4
 
@@ -47,6 +49,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; an existing one is an error."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder under ``parent``. It alone is removed when the application ends."""
     path = f"{parent.rstrip('/')}/guildhall-{uuid4().hex}"
@@ -54,3 +66,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder under ``parent``. It alone is removed when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

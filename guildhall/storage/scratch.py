@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -9,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from guildhall.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +43,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     compressed, can be read by column, and tells the optimizer its true size, where the estimate
     of a checkpoint compounds with every join of an iteration.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Keep]:
+    """A function that materializes rows until the block ends, when their disk space is freed."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+
+
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files at once, not at some later garbage collection.
+
+    A chain of materialized steps then needs only as much shuffle space as its largest step.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
