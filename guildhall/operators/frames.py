@@ -35,3 +35,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def unused_name(wanted: str, rows: DataFrame) -> str:
+    """A lower-case name for a working column that clashes with none of the frame's own."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted

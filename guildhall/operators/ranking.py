@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from guildhall.operators.frames import unused_name
+
 # A group is first contested in this many heats, so a task sees only that fraction of a hot group.
 HEATS = 4096
 
@@ -20,7 +22,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     per key, however hot the key is.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    name = unused_name("_place", rows)
+    return rows.withColumn(name, place).where(F.col(name) == 1).drop(name)
 
 
 def flag_first(

@@ -48,6 +48,12 @@ def _samples(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
+@pytest.fixture(scope="session")
+def small_sample_dir() -> str:
+    """The smallest sample tables."""
+    return _samples("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables of medium size."""
