@@ -16,7 +16,8 @@ from guildhall import build_session
 from guildhall.llm import mixing, pii, queries
 from guildhall.llm.language import train_identifier
 from guildhall.llm.near_duplicates import drop_near_duplicates
-from guildhall.llm.text import unused_name, word_count
+from guildhall.llm.text import word_count
+from guildhall.operators.frames import unused_name
 from guildhall.storage.scratch import materialize, shuffles_freed_early
 
 
@@ -25,7 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document that stays and has no ``lang`` gets the predicted one.
     """
-    name = unused_name("verdict", docs.columns)
+    name = unused_name("verdict", docs)
     judged, verdict = docs.withColumn(name, train_identifier(docs).verdict("text")), F.col(name)
     accepted = judged.where(~verdict["rejected"])
     return accepted.withColumn("lang", F.coalesce("lang", verdict["lang"])).drop(name)

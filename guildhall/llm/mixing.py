@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guildhall.llm.text import unused_name
+from guildhall.operators.frames import unused_name
 from guildhall.operators.joins import join_null_safe, lookup
 from guildhall.operators.sequences import OrderedGroups, position, running_total
 from guildhall.storage.scratch import materialize, shuffles_freed_early
@@ -94,7 +94,7 @@ def repeat_documents(documents: DataFrame, size: Column, mix: Mix) -> DataFrame:
     ``size`` is the expression that the mix was planned with. Only one document per source is taken
     in part, so each source stays within half a document of its target.
     """
-    key, copies = (unused_name(name, documents.columns) for name in ("key", "copies"))
+    key, copies = (unused_name(name, documents) for name in ("key", "copies"))
     planned = mix.documents.where("size > 0").groupBy(_identity(F.col("size")).alias(key))
     counts = planned.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias(copies))
     wanted = materialize(counts.where(F.col(copies) > 0), "copies")

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from guildhall.llm.hashing import hash_rows
 from guildhall.llm.near_duplicates.darts import sketch
 from guildhall.llm.near_duplicates.shingles import shingle, weighted_jaccard
-from guildhall.llm.text import text_digest, unused_name, utf8
+from guildhall.llm.text import text_digest, utf8
 from guildhall.llm.workers import map_rows
 from guildhall.operators.components import connected_components
+from guildhall.operators.frames import unused_name
 from guildhall.operators.joins import lookup
 from guildhall.operators.ranking import first_per_key
 from guildhall.storage.scratch import Keep, intermediates, materialize, shuffles_freed_early
@@ -61,7 +62,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, with all its columns, of each class of ``near_duplicate_classes``."""
     _, classes = _classify(documents, similarity)
-    node = unused_name("node", documents.columns)
+    node = unused_name("node", documents)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64(F.struct("*").cast("string"))]
     distinct = first_per_key(documents.withColumn(node, text_digest("text")), [node], order)
     kept = classes.select(F.col("kept_node").alias(node))

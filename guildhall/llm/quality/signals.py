@@ -9,26 +9,27 @@ from guildhall.llm.text import WORD, or_empty, words
 
 PHRASE_WORDS = 3
 # The most common function words of English, German, French and Spanish.
-FUNCTION_WORDS = (
+FUNCTION_WORDS = [
     *("the", "of", "and", "to", "in", "is", "that", "with"),
     *("der", "die", "und", "das", "den", "von", "mit", "ist"),
     *("le", "la", "les", "de", "des", "et", "un", "du"),
     *("el", "que", "y", "en", "los", "del", "las", "por"),
-)
+]
 
 _SYMBOLS = r"[#*$%&|<>]"
+_CAPITALS = r"\p{Lu}+"
+_DIGITS_AND_PUNCTUATION = r"[!-@\[-`{-~]+"
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = (".", "!", "?", '"', "”", "»", "。")
 
+OfColumn = Callable[[Column], Column]
+
 
 def text_signals(text: Column | str) -> Column:
     """A struct of the counts that the rules read; all are 0 for a null text."""
     text = or_empty(text)
 
-    def counts(all_words: Column, lines: Column) -> Column:
-        return _let(F.array_distinct(all_words), lambda distinct: struct(all_words, distinct, lines))
-
-    def struct(all_words: Column, distinct: Column, lines: Column) -> Column:
+    def counts(all_words: Column, lines: Column, distinct: Column) -> Column:
         signals = {
             "n_words": F.size(all_words),
             "word_chars": F.length(F.concat_ws("", all_words)),
@@ -38,17 +39,20 @@ def text_signals(text: Column | str) -> Column:
             "n_lines": F.size(lines),
             "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
             "n_distinct_words": F.size(distinct),
-            "n_function_words": F.size(F.array_intersect(distinct, F.lit(list(FUNCTION_WORDS)))),
-            "n_capitals": _characters_in(text, r"\p{Lu}+"),
-            "n_non_letters": _characters_in(text, r"[^a-z\x20\x09-\x0D\p{L}\p{M}]+"),
+            "n_function_words": F.size(F.array_intersect(distinct, F.lit(FUNCTION_WORDS))),
+            "n_capitals": _characters_in(text, _CAPITALS),
+            "n_non_letters": _characters_in(text, _DIGITS_AND_PUNCTUATION),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in signals.items()))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return F.zip_with(F.array(words(text)), F.array(lines), counts)[0]
+    def with_distinct(all_words: Column, lines: Column) -> Column:
+        return _let(F.array_distinct(all_words), lambda distinct: counts(all_words, lines, distinct))
 
+    lines_with_a_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    return F.zip_with(F.array(words(text)), F.array(lines_with_a_word), with_distinct)[0]
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+
+def _let(value: Column, use: OfColumn) -> Column:
     """Compute ``value`` once. Spark would otherwise repeat it wherever a lambda refers to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -62,23 +66,39 @@ def _ends_a_sentence(line: Column) -> Column:
 
 
 def _words_in_repeated_phrases(all_words: Column) -> Column:
-    """Sort the phrases with their places; those equal to a neighbour are the repeated ones."""
-    count = F.size(all_words) - (PHRASE_WORDS - 1)
-
-    def phrase(start: Column) -> Column:
-        spelling = F.concat_ws(" ", *(all_words[start + i] for i in range(PHRASE_WORDS)))
-        return F.struct(spelling.alias("spelling"), start.alias("start"))
-
-    def covered_words(ordered: Column) -> Column:
-        def repeats(i: Column) -> Column:
-            return ordered[i]["spelling"] == ordered[i - 1]["spelling"]
-
-        def places(i: Column) -> Column:
-            starts = ordered[i - 1]["start"], ordered[i]["start"]
-            return F.array(*(start + word for start in starts for word in range(PHRASE_WORDS)))
-
-        repeated = F.filter(F.sequence(F.lit(1), count - 1), repeats)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, places))))
-
-    phrases = F.transform(F.sequence(F.lit(0), count - 1), phrase)
-    return F.when(count > 1, _let(F.sort_array(phrases), covered_words)).otherwise(0)
+    """Numbers sort faster than strings, so only phrases whose hashes tie are spelled out."""
+
+    def phrase(start: Column) -> list[Column]:
+        return [all_words[start + offset] for offset in range(PHRASE_WORDS)]
+
+    suspects = _tied(
+        _numbers_below(F.size(all_words) - (PHRASE_WORDS - 1)),
+        entry=lambda start: F.shiftleft(F.hash(*phrase(start)).cast("long"), 32) + start,
+        key_of=lambda entry: F.shiftright(entry, 32),
+        start_of=lambda entry: entry.bitwiseAND(2**32 - 1).cast("int"),
+    )
+    repeated = _tied(
+        suspects,
+        entry=lambda start: F.struct(F.concat_ws(" ", *phrase(start)).alias("key"), start.alias("at")),
+        key_of=lambda entry: entry["key"],
+        start_of=lambda entry: entry["at"],
+    )
+    covered = F.transform(repeated, lambda start: F.sequence(start, start + (PHRASE_WORDS - 1)))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _tied(starts: Column, entry: OfColumn, key_of: OfColumn, start_of: OfColumn) -> Column:
+    """Sort an entry for each of the starts, and return those whose key equals a neighbour's."""
+
+    def in_ties(entries: Column) -> Column:
+        places = _numbers_below(F.size(entries) - 1)
+        ties = F.filter(places, lambda i: key_of(entries[i]) == key_of(entries[i + 1]))
+        pairs = F.transform(ties, lambda i: F.array(start_of(entries[i]), start_of(entries[i + 1])))
+        return F.array_distinct(F.flatten(pairs))
+
+    return _let(F.sort_array(F.transform(starts, entry)), in_ties)
+
+
+def _numbers_below(count: Column) -> Column:
+    none = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)

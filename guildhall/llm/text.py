@@ -1,12 +1,11 @@
 """Column expressions on texts that several operators share. A null text counts as empty."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but a space or the controls from tab to carriage return. Exactly those
+# are white space to Spark's regular expressions, and to ``bytes.split``.
+WORD = r"\S+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -32,11 +31,3 @@ def word_count(text: Column | str) -> Column:
 def text_digest(text: Column | str) -> Column:
     """Sixteen bytes that identify the text: the first half of its SHA-256."""
     return F.unhex(F.substring(F.sha2(utf8(text), 256), 1, 32))
-
-
-def unused_name(wanted: str, taken: Iterable[str]) -> str:
-    """A name for a working column that clashes with none of the caller's columns."""
-    lowered = {name.lower() for name in taken}
-    while wanted in lowered:
-        wanted += "_"
-    return wanted
