@@ -4,8 +4,8 @@ Each dimension is a term, and a vector's component is its impact on that term. I
 to a few levels; the vectors with the same dimension and level form a segment, and segments are kept
 by falling magnitude. A search adds up whole segments in that order. What is not yet added of a
 vector is its residual, and by the Cauchy-Schwarz inequality its score can still move by at most the
-residual's length times the query's. So a vector whose best case lies below k others' worst case is
-proved to be out. A query stops once all but a few are out, and those few are scored exactly.
+residual's length times the query's. So a vector whose best case lies below the scores of the k
+leaders is proved out. A query stops once all but a few are out, and those few are scored exactly.
 """
 
 from collections.abc import Iterator
@@ -15,9 +15,9 @@ from typing import Self
 import numpy as np
 
 # The levels of each sign that impacts are rounded to.
-LEVELS = 24
+LEVELS = 48
 # The times that a search tries for a proof, evenly spread over the postings.
-PROOF_ATTEMPTS = 6
+PROOF_ATTEMPTS = 8
 # A query stops once at most this many vectors per wanted result are still possible.
 RESCORED_PER_RESULT = 16
 # Queries that walk the segments together; their accumulators should fit a processor's cache.
@@ -50,7 +50,8 @@ class ImpactIndex:
         order = np.lexsort((levels, terms, -np.abs(levels)))
         rows, terms, levels = rows[order], terms[order], levels[order]
         is_last = (np.diff(terms, append=-1) != 0) | (np.diff(levels, append=0) != 0)
-        return cls(ids, vectors, terms[is_last], levels[is_last] * step, 1 + is_last.nonzero()[0], rows)
+        ends = 1 + is_last.nonzero()[0]
+        return cls(ids, vectors, terms[is_last], levels[is_last] * step, ends, rows)
 
     def top_k(
         self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | None = None
@@ -77,7 +78,7 @@ class ImpactIndex:
         numbers, weights = np.arange(len(queries)), np.ascontiguousarray(queries.T, float)
         scores = np.zeros((len(self.ids), len(queries)))
         residuals = self.vectors.astype(float)
-        rounding = _ROUNDING * _lengths(residuals)
+        rounding = _ROUNDING * _lengths(residuals).max()
         segments, read = np.split(self.postings, self.ends), 0
         for stop in self._proof_points():
             for rows, term, impact in zip(
@@ -87,7 +88,7 @@ class ImpactIndex:
                 residuals[rows, term] -= impact
             read = stop
             slack = np.outer(_lengths(residuals) + rounding, _lengths(weights.T))
-            possible = scores + slack >= _kth_highest(scores - slack, k)
+            possible = scores + slack >= self._score_to_beat(scores, weights, k)
             proved = (possible.sum(axis=0) <= RESCORED_PER_RESULT * k) | (read == len(self.ends))
             for column in proved.nonzero()[0]:
                 yield int(numbers[column]), possible[:, column].nonzero()[0], read
@@ -96,6 +97,13 @@ class ImpactIndex:
             numbers = numbers[~proved]
             weights, scores = weights.compress(~proved, axis=1), scores.compress(~proved, axis=1)
 
+    def _score_to_beat(self, scores: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """Per query, the k-th best full score among twice as many leaders by partial score."""
+        first = max(len(scores) - 2 * k, 0)
+        leaders = np.argpartition(np.ascontiguousarray(scores.T), first)[:, first:]
+        full = np.sort(np.einsum("qld,dq->ql", self.vectors[leaders].astype(float), weights))
+        return full[:, max(full.shape[1] - k, 0)]
+
     def _proof_points(self) -> list[int]:
         shares = np.arange(1, PROOF_ATTEMPTS) * len(self.postings) / PROOF_ATTEMPTS
         return sorted({*np.searchsorted(self.ends, shares).tolist(), len(self.ends)})
@@ -108,8 +116,3 @@ def with_width(vectors: np.ndarray, width: int) -> np.ndarray:
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(vectors, dtype=float).sum(axis=1))
-
-
-def _kth_highest(values: np.ndarray, k: int) -> np.ndarray:
-    place = max(len(values) - k, 0)
-    return np.partition(values, place, axis=0)[place]
