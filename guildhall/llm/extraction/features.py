@@ -119,7 +119,8 @@ def features(page: Page) -> np.ndarray:
 
     headline, (densest, paragraphs) = _headline(layout, is_free), _densest(layout, is_free)
     cores = _cores(layout, prose, headline, densest, paragraphs)
-    in_core = layout.within(cores)
+    on_margin = layout.within(_margins(layout, prose, cores, headline))
+    in_core = layout.within(cores) & (is_free | (prose > 0)) & ~on_margin
     named = (i for i, node in enumerate(nodes) if node.hints.is_named_content)
     columns = {
         "bias": np.ones(len(nodes)),
@@ -129,12 +130,12 @@ def features(page: Page) -> np.ndarray:
         "is_headline": layout.only(headline),
         "is_core": layout.only(cores),
         "is_densest": layout.only(densest),
-        "in_core": in_core & is_free,
+        "in_core": in_core,
         "outside_core": ~in_core,
         "in_furniture": layout.in_furniture & (prose == 0),
         "in_link_list": in_link_list,
         "in_thread": in_thread,
-        "on_margin": layout.within(_margins(layout, prose, cores, headline)),
+        "on_margin": on_margin,
         "link_density": layout.link_density * ~in_core,
         "prose_share": prose / max(prose[0], 1),
     }
