@@ -1,33 +1,52 @@
 """The slowly changing history of legacy companies."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from guildhall.loads.progress import OVERLAP, pending_batches
-from guildhall.operators.history import changed_versions
+from guildhall.loads.increments import merge_aggregates
+from guildhall.loads.progress import load_new_rows
+from guildhall.operators.history import WITHDRAWN, changed_versions, versions
 from guildhall.sources.reader import Sources
+from guildhall.storage.scratch import intermediates
 from guildhall.storage.tables import StoredTable
 from guildhall.storage.target import Target
 
-HISTORY_KEY = ("company_rid", "version_number")
+COMPANY = "company_rid"
 TRACKED_COLUMNS = ("title", "country", "status")
 # The save times at which the history is split when it is first loaded.
 BACKFILL_CUTOFFS = (datetime(2024, 7, 1),)
 
 
-def record_company_changes(companies: DataFrame, table: StoredTable) -> None:
-    """One run: close the versions that the saved rows supersede and insert the new ones."""
-    dated = companies.dropna(subset=["company_rid", "created_ts"])
-    versions = changed_versions(
-        dated.withColumnRenamed("created_ts", "valid_from"),
-        keys=["company_rid"],
-        tracked=TRACKED_COLUMNS,
-        snapshot_id="id",
-        history=table.read() if table.exists() else None,
+def record_company_changes(companies: DataFrame, saves: StoredTable, history: StoredTable) -> None:
+    """One run: add the rows to the stored saves, and bring their companies' versions up to date.
+
+    A back-dated save can move, add or remove any later version. So each company with a new row is
+    rebuilt from all its saves, and the versions that come out differently are merged.
+    """
+    highest_id = F.max("save").alias("save")
+    dated = companies.dropna(subset=[COMPANY, "created_ts"]).select(
+        COMPANY,
+        F.col("created_ts").alias("valid_from"),
+        F.struct("id", *TRACKED_COLUMNS).alias("save"),
     )
-    table.merge(versions, table.next_batch())
+    arrived = dated.groupBy(*saves.keys).agg(highest_id)
+    merge_aggregates(saves, arrived, [highest_id], saves.next_batch())
+
+    def versions_of(rows: DataFrame) -> DataFrame:
+        return versions(rows.select(*saves.keys, "save.*"), [COMPANY], TRACKED_COLUMNS)
+
+    if not history.exists():
+        history.merge(versions_of(saves.read()), history.next_batch())
+        return
+    with intermediates(history.spark) as keep:
+        touched = keep(dated.select(COMPANY).distinct())
+        rebuilt = versions_of(keep(saves.read_keys(touched, [COMPANY])))
+        changes = changed_versions(rebuilt, history.read_keys(touched, [COMPANY]), [COMPANY])
+        history.merge(changes, history.next_batch(), deleted_flag=WITHDRAWN)
 
 
 def company_snapshot_history(
@@ -35,12 +54,11 @@ def company_snapshot_history(
     source_dir: str,
     target: Target | None = None,
     cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
-    overlap: timedelta | None = OVERLAP,
 ) -> DataFrame:
     """Keep a history of each legacy company, with a validity interval per real change."""
-    table = (target or Target.scratch(spark)).table("company_snapshot_history", HISTORY_KEY)
-    sources = Sources(spark, source_dir)
-    runs = pending_batches(sources, "company", "created_ts", cutoffs, table, overlap, "valid_from")
-    for saved in runs:
-        record_company_changes(saved.rows, table)
-    return table.read()
+    target = target or Target.scratch(spark)
+    history = target.table("company_snapshot_history", [COMPANY, "version_number"], COMPANY)
+    saves = target.table("company_snapshot_history_saves", [COMPANY, "valid_from"], COMPANY)
+    record = partial(record_company_changes, saves=saves, history=history)
+    load_new_rows(Sources(spark, source_dir), "company", "created_ts", cutoffs, history, record)
+    return history.read()

@@ -1,13 +1,14 @@
 """The incremental load of device logins."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.loads.increments import ARRIVAL_MINUTE, append_unseen, arrival_minute
-from guildhall.loads.progress import OVERLAP, Batch, pending_batches
+from guildhall.loads.progress import load_new_rows
 from guildhall.models.logins import DEVICE_COLUMNS, device_login_events
 from guildhall.sources.reader import Sources
 from guildhall.storage.tables import StoredTable
@@ -17,12 +18,12 @@ from guildhall.storage.target import Target
 BACKFILL_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 10, 1))
 
 
-def append_device_logins(arrived: Batch, table: StoredTable) -> None:
+def append_device_logins(arrived: DataFrame, table: StoredTable) -> None:
     """One run: append the logins that the table lacks, marked with the number of the run."""
     run = table.next_batch()
-    logins = device_login_events(arrived.rows).withColumn("load_run", F.lit(run))
+    logins = device_login_events(arrived).withColumn("load_run", F.lit(run))
     columns = ["id", "username", "ts", *DEVICE_COLUMNS, "load_run", "loaded_at", arrival_minute()]
-    append_unseen(table, logins.select(columns), "id", run, start=arrived.start)
+    append_unseen(table, logins.select(columns), "id", run)
 
 
 def device_logins_incremental(
@@ -30,14 +31,13 @@ def device_logins_incremental(
     source_dir: str,
     target: Target | None = None,
     cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
-    overlap: timedelta | None = OVERLAP,
 ) -> DataFrame:
     """Append new device logins to the staged table, once each, without losing late rows.
 
-    Progress is measured in arrival time, so an event is found however long ago it happened.
+    Progress is kept by file, so a login is found however old it is and whenever it is delivered.
     """
     sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
     table = target.table("device_logins_incremental", sorted_by=ARRIVAL_MINUTE)
-    for arrived in pending_batches(sources, "device", "loaded_at", cutoffs, table, overlap):
-        append_device_logins(arrived, table)
+    append = partial(append_device_logins, table=table)
+    load_new_rows(sources, "device", "loaded_at", cutoffs, table, append)
     return table.read().drop("loaded_at", ARRIVAL_MINUTE)

@@ -6,20 +6,19 @@ a zone, so a batch reads only the stored rows from around its own time, however
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.functions.numbers import floor_divide
-from guildhall.functions.times import EPOCH, time_slot
+from guildhall.functions.times import time_slot
 from guildhall.operators.frames import union_all
+from guildhall.storage.scratch import intermediates
+from guildhall.storage.spans import spans_of
 from guildhall.storage.tables import StoredTable
 
 ARRIVAL_MINUTE = "arrival_minute"
 MINUTE = timedelta(minutes=1)
-# A batch that is spread over more days than this is taken as one span from its first to its last.
-MAX_LISTED_DAYS = 64
 
 
 def minute_of(time: str) -> Column:
@@ -36,33 +35,18 @@ def stored_near(
     table: StoredTable, batch: DataFrame, margin: timedelta = timedelta(0)
 ) -> DataFrame:
     """The stored rows within ``margin`` of the span that the batch covers on each of its days."""
-    minute = F.col(table.sorted_by)
-    limits = [F.min(minute) - margin // MINUTE, F.max(minute) + margin // MINUTE]
-    day = floor_divide(minute, timedelta(days=1) // MINUTE)
-    spans = batch.groupBy(day).agg(*limits).take(MAX_LISTED_DAYS + 1)
-    if len(spans) > MAX_LISTED_DAYS:
-        spans = batch.agg(*limits).take(1)
-    return table.read_within([(first, last) for *_, first, last in spans])
+    spans, reach = spans_of(batch, table.sorted_by, timedelta(days=1) // MINUTE), margin // MINUTE
+    return table.read_within([(first - reach, last + reach) for first, last in spans])
 
 
-def stored_since(table: StoredTable, start: datetime) -> DataFrame:
-    """The stored rows from the minute of ``start`` onwards."""
-    first, last = ((limit - EPOCH) // MINUTE for limit in (start, datetime.max))
-    return table.read_within([(first, last)])
-
-
-def append_unseen(
-    table: StoredTable, rows: DataFrame, key: str, batch: int, start: datetime | None = None
-) -> DataFrame:
+def append_unseen(table: StoredTable, rows: DataFrame, key: str, batch: int) -> DataFrame:
     """Append one row for each key that the table lacks, and return what the batch has added.
 
-    Rows with the same key must be copies, so that they also share their minute. If no row is
-    earlier than ``start``, giving it saves the pass that finds the batch's minutes.
+    Rows with the same key must be copies, so that they also share their minute.
     """
     unseen = rows.distinct()
     if table.exists():
-        seen = stored_since(table, start) if start else stored_near(table, rows)
-        unseen = unseen.join(seen, key, "left_anti").select(rows.columns)
+        unseen = unseen.join(stored_near(table, rows), key, "left_anti").select(rows.columns)
     table.append(unseen, batch)
     return table.last_appended()
 
@@ -74,6 +58,10 @@ def merge_aggregates(
 
     ``combine`` aggregates a stored row and a new one. Only the keys of the batch are written.
     """
-    if table.exists():
-        partial = union_all([partial, table.read_keys(partial)]).groupBy(*table.keys).agg(*combine)
-    table.merge(partial, batch)
+    if not table.exists() or table.has_batch(batch):
+        table.merge(partial, batch)
+        return
+    with intermediates(table.spark) as keep:
+        partial = keep(partial)
+        both = union_all([partial, table.read_keys(partial)])
+        table.merge(both.groupBy(*table.keys).agg(*combine), batch)

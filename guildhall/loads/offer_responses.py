@@ -1,13 +1,14 @@
 """The stored responses to offers, kept current by merging batches of offer events."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.loads.increments import merge_aggregates
-from guildhall.loads.progress import OVERLAP, pending_batches
+from guildhall.loads.progress import load_new_rows
 from guildhall.models.offers import offer_responses
 from guildhall.sources.reader import Sources
 from guildhall.storage.tables import StoredTable
@@ -25,7 +26,7 @@ def merge_offer_events(events: DataFrame, table: StoredTable) -> None:
     """
     batch = table.next_batch()
     newest_arrival = F.max("loaded_at").alias("loaded_at")
-    partial = offer_responses(events, newest_arrival).withColumns(
+    responses = offer_responses(events, newest_arrival).withColumns(
         {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
     )
     combine = [
@@ -35,7 +36,7 @@ def merge_offer_events(events: DataFrame, table: StoredTable) -> None:
         F.min("first_batch").alias("first_batch"),
         F.max_by("last_batch", F.struct("loaded_at", -F.col("last_batch"))).alias("last_batch"),
     ]
-    merge_aggregates(table, partial, combine, batch)
+    merge_aggregates(table, responses, combine, batch)
 
 
 def offer_response_merge(
@@ -43,11 +44,10 @@ def offer_response_merge(
     source_dir: str,
     target: Target | None = None,
     cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
-    overlap: timedelta | None = OVERLAP,
 ) -> DataFrame:
     """Merge new offer events, batch by batch, into each offer's response time and visibility."""
-    table = (target or Target.scratch(spark)).table("offer_response_merge", keys=["offer_id"])
-    sources = Sources(spark, source_dir)
-    for arrived in pending_batches(sources, "offer_events", "loaded_at", cutoffs, table, overlap):
-        merge_offer_events(arrived.rows, table)
+    sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
+    table = target.table("offer_response_merge", keys=["offer_id"], sorted_by="offer_id")
+    merge = partial(merge_offer_events, table=table)
+    load_new_rows(sources, "offer_events", "loaded_at", cutoffs, table, merge)
     return table.read().drop("loaded_at")

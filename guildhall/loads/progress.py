@@ -1,65 +1,69 @@
-"""Which rows a batch load still has to look at, worked out from its stored table alone.
+"""Which rows a batch load has yet to see, worked out from a stored list of the files it has read.
 
-A load starts with a backfill: the history in batches that end at given cutoffs. Each later run
-reads only what is new since.
+A load starts with a backfill: the history in batches that end at given cutoffs. Each later run is
+one batch. The list says for every file up to which cutoff it has been read, so a file that arrives
+late, or is replaced, is read in full by the next batch however old its rows are.
 """
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
-from itertools import pairwise
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.functions.aggregates import max_if
-from guildhall.functions.times import timestamp, utc_now
+from guildhall.functions.times import timestamp
+from guildhall.operators.frames import literal_rows, union_all
 from guildhall.sources.reader import Sources
 from guildhall.storage.tables import StoredTable
 
-# How far before the newest stored time a run starts reading, to catch files that were still being
-# delivered during the run before. Loads ignore the rows that they thereby see twice.
-OVERLAP = timedelta(days=7)
+_NOT_READ, _READ_IN_FULL = datetime.min, datetime.max
+_LIST_COLUMNS = "path string, version string, read_until timestamp_ntz"
 
 
-class Batch(NamedTuple):
-    """The rows for one run, none of which was delivered before ``start``."""
-
-    rows: DataFrame
-    start: datetime
-
-
-def pending_batches(
+def load_new_rows(
     sources: Sources,
     source: str,
     time: str,
     cutoffs: Sequence[datetime],
     table: StoredTable,
-    overlap: timedelta | None,
-    stored_time: str | None = None,
-) -> list[Batch]:
-    """The batches of the backfill that the table lacks or, if it has all, one batch of new rows.
+    load: Callable[[DataFrame], None],
+) -> None:
+    """Call ``load``, which writes one batch to the table, until it has seen every delivered row.
 
-    ``time`` is the column that says when a row was delivered, and ``stored_time`` the table's name
-    for it. With ``overlap=None`` all rows count as possibly new, as is needed after old files were
-    restored.
+    The cutoffs apply to the column ``time``. Files are listed as read only after their batch, so
+    ``load`` must ignore rows that it sees again after a stop.
     """
-    rows = sources[source]
-    if remaining := list(pairwise([None, *cutoffs, None]))[table.next_batch() - 1 :]:
-        return [_between(rows, time, *limits) for limits in remaining]
-    if overlap is not None and (newest := _newest_past_time(table, stored_time or time)):
-        return [Batch(sources.delivered_since(source, time, newest - overlap), newest - overlap)]
-    return [Batch(rows, datetime.min)]
+    files_read = StoredTable(table.spark, f"{table.path}/_files_read")
+    unread = _unread_files(sources.files(source), files_read)
+    for end in [*cutoffs[table.next_batch() - 1 :], _READ_IN_FULL]:
+        due, paths_from = [file for file, start in unread.items() if start < end], defaultdict(list)
+        for file in due:
+            paths_from[unread[file]].append(file[0])
+        parts = [
+            sources.in_files(source, paths).where(_is_before(time, end) & ~_is_before(time, start))
+            for start, paths in paths_from.items()
+        ]
+        load(union_all(parts) if parts else sources[source].limit(0))
+        if due:
+            entries = literal_rows(table.spark, [(*file, end) for file in due], _LIST_COLUMNS)
+            files_read.append(entries.coalesce(1), files_read.next_batch())
+            unread |= dict.fromkeys(due, end)
 
 
-def _between(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> Batch:
-    if start:
-        rows = rows.where(F.col(time) >= timestamp(start))
-    if end:
-        rows = rows.where(F.col(time) < timestamp(end))
-    return Batch(rows, start or datetime.min)
+def _unread_files(delivered: DataFrame, files_read: StoredTable) -> dict[tuple[str, str], datetime]:
+    """How far each unfinished file has been read. These are no more than Spark has just listed."""
+    if not files_read.exists():
+        return {(path, version): _NOT_READ for path, version in delivered.collect()}
+    progress = files_read.read().groupBy("path", "version").agg(F.max("read_until").alias("until"))
+    unfinished = delivered.join(progress, ["path", "version"], "left").where(
+        ~F.col("until").eqNullSafe(timestamp(_READ_IN_FULL))
+    )
+    return {(path, version): until or _NOT_READ for path, version, until in unfinished.collect()}
 
 
-def _newest_past_time(table: StoredTable, time: str) -> datetime | None:
-    """A wrong clock's time in the future must not make the load skip everything before it."""
-    return table.read().agg(max_if(time, F.col(time) <= timestamp(utc_now()))).first()[0]
+def _is_before(time: str, limit: datetime) -> Column:
+    """Never null: a row without a time lies after every cutoff."""
+    if limit in (_NOT_READ, _READ_IN_FULL):
+        return F.lit(limit == _READ_IN_FULL)
+    return F.isnotnull(time) & (F.col(time) < timestamp(limit))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from guildhall.functions.codes import rule_chain
-from guildhall.operators.frames import union_all
+from guildhall.operators.frames import quoted, union_all
 from guildhall.operators.joins import lookup
 
 # Tables are compared by checksum in this many parts, before any row is shuffled.
@@ -34,17 +34,12 @@ class Differences(NamedTuple):
     equal_rows: int
 
 
-def _quoted(column: str) -> str:
-    """The name for SQL text, which Spark takes far faster than a ``Column`` call per column."""
-    return "`" + column.replace("`", "``") + "`"
-
-
 def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
     """The values of a row as two 64-bit hashes, ``high`` and ``low``."""
     types = {field.name: field.dataType for field in rows.schema}
 
     def hashable(column: str) -> str:
-        name, data_type = _quoted(column), types[column]
+        name, data_type = quoted(column), types[column]
         if isinstance(data_type, AtomicType) and data_type != VariantType():
             # The hash skips nulls, so without the flag a value could move to the next column.
             return f"{name} IS NULL, {name}"
@@ -128,7 +123,7 @@ def compare_columns(
     old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Pair the rows by key and count the outcomes per column; null keys pair with nothing."""
-    names = [_quoted(column) for column in columns]
+    names = [quoted(column) for column in columns]
     values = F.expr(f"struct({', '.join(names)})")
     old, new = old.select(*keys, values.alias("_old")), new.select(*keys, values.alias("_new"))
     # Two one-sided joins, because Spark cannot split a hot key of a full outer join.

@@ -37,6 +37,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def quoted(column: str) -> str:
+    """A column's name for SQL text, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def unused_name(wanted: str, rows: DataFrame) -> str:
     """A lower-case name for a working column that clashes with none of the frame's own."""
     taken = {name.lower() for name in rows.columns}

@@ -5,63 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.operators.frames import union_all
-from guildhall.operators.joins import lookup
-from guildhall.operators.ranking import first_per_key
-from guildhall.operators.sequences import OrderedGroups, following, previous, running_total
+from guildhall.operators.sequences import OrderedGroups, following, position, previous
 
+WITHDRAWN = "withdrawn"
 
-def changed_versions(
-    snapshots: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    snapshot_id: str,
-    history: DataFrame | None = None,
-) -> DataFrame:
-    """The versions that the snapshots open, and the versions of ``history`` that they close.
 
-    Every snapshot has its keys and ``valid_from``; of those that share them, the highest id counts.
-    A snapshot opens a version if its tracked columns differ from the snapshot before. History is
-    never rewritten: snapshots that are not newer than the current version are ignored.
-    """
-    rows = first_per_key(snapshots, [*keys, "valid_from"], [F.desc(snapshot_id)]).select(
-        *keys, "valid_from", *tracked, F.lit(None).cast("int").alias("_stored")
-    )
-    if history is not None:
-        touched = snapshots.select(*keys).distinct()
-        current = history.where("is_current").join(touched, list(keys), "left_semi")
-        rows = _continuing(rows, current, keys, tracked)
+def versions(snapshots: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The history of snapshots, of which there is one per key and ``valid_from``.
 
-    # The stored version comes first in its key, so counting goes on from its number.
-    number = running_total(F.coalesce("_stored", F.lit(1)))
-    rows = rows.withColumn("_values", F.struct(*tracked))
-    versions = (
-        OrderedGroups.of(rows, keys, ["valid_from"], sized_by=snapshots)
+    A snapshot opens a version if it is the first, or its tracked columns differ from the one before.
+    """
+    rows = snapshots.withColumn("_values", F.struct(*tracked))
+    changes = (
+        OrderedGroups.of(rows, keys, ["valid_from"])
         .calculate(_earlier_values=previous("_values"))
         .where(~F.col("_values").eqNullSafe(F.col("_earlier_values")))
-        .calculate(version_number=number, valid_to=following("valid_from"))
+        .calculate(version_number=position(), valid_to=following("valid_from"))
         .rows()
     )
-    is_current = F.col("valid_to").isNull()
-    return versions.where(F.col("_stored").isNull() | ~is_current).select(
+    return changes.select(
         *keys,
         F.col("version_number").cast("int"),
         *tracked,
         "valid_from",
         "valid_to",
-        is_current.alias("is_current"),
+        F.isnull("valid_to").alias("is_current"),
     )
 
 
-def _continuing(
-    snapshots: DataFrame, current: DataFrame, keys: Sequence[str], tracked: Sequence[str]
-) -> DataFrame:
-    """The current versions, and the snapshots that are newer than those."""
-    since = current.select(*keys, F.col("valid_from").alias("_since"))
-    is_newer = F.col("_since").isNull() | (F.col("valid_from") > F.col("_since"))
-    return union_all(
-        [
-            current.select(*keys, "valid_from", *tracked, F.col("version_number").alias("_stored")),
-            lookup(snapshots, since, keys).where(is_newer).drop("_since"),
-        ]
-    )
+def changed_versions(rebuilt: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rebuilt versions that are new or differ and, flagged ``withdrawn``, the stored surplus."""
+    identity = [*keys, "version_number"]
+    content = F.struct(*rebuilt.drop(*identity).columns)
+    new, old = (rows.select(*identity, content.alias(n)) for rows, n in ((rebuilt, "new"), (stored, "old")))
+    changed = new.join(old, identity, "full").where("new IS DISTINCT FROM old")
+    return changed.select(*identity, "new.*", F.isnull("new").alias(WITHDRAWN))

@@ -1,7 +1,9 @@
 """Where raw tables lie: in a folder of Parquet data, or in a schema of the session's catalog."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -12,8 +14,7 @@ from guildhall.storage import files
 CATALOG_PREFIX = "catalog:"
 # A stream takes a backlog in batches of this many files, so that a stop loses little work.
 DEFAULT_FILES_PER_BATCH = 10_000
-# Archives and images reset the times of files to 1970 or 1980; such a file may be of any age.
-_FIRST_REAL_FILE_TIME = datetime(1981, 1, 1, tzinfo=UTC)
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,21 @@ class ParquetFolder:
         """The columns that any of the files has, which the executors find in the file footers."""
         return self.spark.read.parquet(self._path(table), mergeSchema=True)
 
-    def skip_written_before(self, rows: DataFrame, time: datetime) -> DataFrame:
-        """Leave out the files that were last written before a UTC time, without opening them.
+    def files(self, table: str) -> DataFrame:
+        """Each file's ``path``, and a ``version`` that changes with it. No file is opened."""
+        listed = self.spark.read.load(self._path(table), "binaryFile")
+        return listed.selectExpr("path", "length || '@' || unix_millis(modificationTime) AS version")
 
-        Spark cannot skip Parquet data by the statistics of a timestamp without a zone.
-        """
-        written = rows.metadataColumn("_metadata")["file_modification_time"]
-        return rows.where((written >= time.replace(tzinfo=UTC)) | (written < _FIRST_REAL_FILE_TIME))
+    def read_files(self, table: str, columns: Columns, paths: Sequence[str]) -> DataFrame:
+        """The given columns of some of the table's files."""
+        reader = self.spark.read.schema(ddl(columns))
+        if not files.is_file(self.spark, self._path(table)):
+            reader = reader.option("basePath", self._path(table))
+        return reader.parquet(*(_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths))
+
+    def sql_name(self, table: str) -> str:
+        """How SQL in any session names the table."""
+        return f"parquet.`{files.full_name(self.spark, self._path(table))}`"
 
     def stream(self, table: str, columns: Columns, files_per_batch: int | None) -> DataFrame:
         """The given columns, as a stream."""
@@ -70,9 +79,17 @@ class CatalogSchema:
         """The columns that the catalog lists."""
         return self.spark.read.table(f"{self.schema}.{table}")
 
-    def skip_written_before(self, rows: DataFrame, time: datetime) -> DataFrame:
-        """All rows: it is up to the table's format to skip what a filter on time rules out."""
-        return rows
+    def files(self, table: str) -> DataFrame:
+        """A catalog does not say what has changed, so a table is one file that is always new."""
+        return self.spark.sql("SELECT :table AS path, uuid() AS version", {"table": table})
+
+    def read_files(self, table: str, columns: Columns, paths: Sequence[str]) -> DataFrame:
+        """The given columns of that one file."""
+        return self.read(table, columns)
+
+    def sql_name(self, table: str) -> str:
+        """How SQL in any session names the table."""
+        return f"{self.schema}.{table}"
 
     def stream(self, table: str, columns: Columns, files_per_batch: int | None) -> DataFrame:
         """The given columns, as a stream."""

@@ -1,15 +1,16 @@
 """Access to the raw data by logical name."""
 
-from collections.abc import Callable, Iterable
-from datetime import datetime
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
 from functools import cache
 from threading import Lock
+from typing import Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.functions.times import timestamp
+from guildhall.operators.frames import quoted
 from guildhall.session import side_by_side
 from guildhall.sources.locations import open_location
 from guildhall.sources.schemas import RAW_TABLES, SOURCE_COLUMN, TABLE_OF_SOURCE
@@ -43,13 +44,35 @@ class Sources:
         if self._checked:
             _require_sound(self._problems(table))
         rows, declared = self._as_stored(table), RAW_TABLES[table].columns
-        return _select_source(rows, name, [f"`{c}`" for c in rows.columns if c not in declared])
+        return _select_source(rows, name, [quoted(c) for c in rows.columns if c not in declared])
 
-    def delivered_since(self, name: str, time: str, start: datetime) -> DataFrame:
-        """The rows whose ``time`` of delivery is ``start`` or later, without reading older data."""
+    def restricted(self, conditions: Mapping[str, Column]) -> Self:
+        """The same sources for models, but of the named raw tables only the rows that qualify."""
+
+        def only_qualifying(read: Callable[[str], DataFrame]) -> Callable[[str], DataFrame]:
+            return lambda table: read(table).where(conditions.get(table, "true"))
+
+        narrowed = copy(self)
+        narrowed._as_stored = only_qualifying(self._as_stored)
+        narrowed._as_declared = only_qualifying(self._as_declared)
+        return narrowed
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path`` and ``version`` of each file that may hold rows of the source."""
+        return self._location.files(TABLE_OF_SOURCE.get(name, name))
+
+    def in_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The source's rows in some of its files."""
         table = TABLE_OF_SOURCE.get(name, name)
-        rows = self._location.skip_written_before(self._as_declared(table), start)
-        return _select_source(rows, name).where(F.col(time) >= timestamp(start))
+        rows = self._location.read_files(table, RAW_TABLES[table].columns, paths)
+        return _select_source(rows, name)
+
+    def sql(self, name: str, with_undeclared_columns: bool = False) -> str:
+        """A statement that reads the source, as it is then, in any session."""
+        rows = self.with_undeclared_columns(name) if with_undeclared_columns else self[name]
+        table = self._location.sql_name(TABLE_OF_SOURCE.get(name, name))
+        own_rows = f" WHERE {SOURCE_COLUMN} = '{name}'" if name in TABLE_OF_SOURCE else ""
+        return f"SELECT {', '.join(map(quoted, rows.columns))} FROM {table}{own_rows}"
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table or source as a stream of the files that arrive in it."""

@@ -16,6 +16,7 @@ class Commit:
     """One folder of output: its place in the sequence, its kind, and the batch that wrote it.
 
     ``span`` is the lowest and highest value of the column that its rows are sorted by, if any.
+    ``replaces`` is the number of commits, the newest in force, that it stands for.
     """
 
     number: int
@@ -23,6 +24,7 @@ class Commit:
     batch: int | None
     path: str
     span: tuple[int, ...] = ()
+    replaces: int = 0
 
     def may_hold(self, first: int, last: int) -> bool:
         """Whether any of its rows can have a value from ``first`` to ``last``."""
@@ -51,11 +53,12 @@ class CommitFolder:
         names = [name for name in files.names_in(self.spark, self.path) if name[0].isdigit()]
         return [f"{self.path}/{n}" for n in names if int(n.partition("_")[0]) <= commit.number]
 
-    def begin(self, kind: str, batch: int | None = None) -> Commit:
+    def begin(self, kind: str, batch: int | None = None, replaces: int = 0) -> Commit:
         """Name the next commit. The caller fills its path and then calls ``finish``."""
         number = 1 + max((commit.number for commit in self.commits()), default=0)
-        name = f"{number:010d}_{kind}_{'' if batch is None else batch}_{uuid4().hex[:8]}"
-        return Commit(number, kind, batch, f"{self.path}/{name}")
+        label = f"{kind}-{replaces}" if replaces else kind
+        name = f"{number:010d}_{label}_{'' if batch is None else batch}_{uuid4().hex[:8]}"
+        return Commit(number, kind, batch, f"{self.path}/{name}", replaces=replaces)
 
     def finish(self, commit: Commit) -> None:
         """Make the commit visible to readers."""
@@ -64,6 +67,9 @@ class CommitFolder:
 
     def _marked_by(self, marker: str) -> Commit:
         name, *limits = marker.split(".")
-        number, kind, batch, _ = name.split("_")
+        number, label, batch, _ = name.split("_")
+        kind, _, replaces = label.partition("-")
         folder, span = f"{self.path}/{name}", tuple(map(int, limits))
-        return Commit(int(number), kind, int(batch) if batch else None, folder, span)
+        return Commit(
+            int(number), kind, int(batch) if batch else None, folder, span, int(replaces or 0)
+        )

@@ -37,6 +37,12 @@ def full_name(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder."""
     file_system, location = _locate(spark, path)

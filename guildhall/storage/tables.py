@@ -6,8 +6,7 @@ through this class, so it is also the one place to change for a table format tha
 
 import dataclasses
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,11 @@ from guildhall.functions.codes import is_true
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import join_null_safe
 from guildhall.operators.ranking import first_per_key
+from guildhall.storage import files
 from guildhall.storage.commits import Commit, CommitFolder
+from guildhall.storage.spans import is_within, spans_of
 
-# Readers apply a table's merges on the fly; after this many it is written out whole.
+# Readers apply a table's merges on the fly; after this many the newest are folded into one.
 MAX_PENDING_MERGES = 50
 
 _FULL, _APPEND, _MERGE = "full", "append", "merge"
@@ -32,14 +33,21 @@ def _newest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.where(~is_true(_DELETED)).drop(_COMMIT, _DELETED)
 
 
+class Draft(NamedTuple):
+    """A new content for a table, written but not yet visible to its readers."""
+
+    commit: Commit
+    rows: DataFrame
+
+
 class StoredTable:
     """A table made of its newest full commit and the appends or merges since.
 
     Appends and merges write only their own rows, never the table again. Each names its batch,
     and repeating the latest batch does nothing, which makes it safe to rerun a job that stopped.
     A table with ``keys`` takes merges; one without takes appends. Readers need not give the keys.
-    Files are written in the order of ``sorted_by``, a column of whole numbers, so that a filter on
-    it skips most of their content.
+    Files are written in the order of ``sorted_by``, a column of whole numbers, and the large ones
+    each hold a range of it, so that a filter on it skips most of the table.
     """
 
     def __init__(
@@ -66,11 +74,17 @@ class StoredTable:
         unchanged = join_null_safe(rows, changes.select(keys), keys, "left_anti")
         return unchanged.unionByName(_newest_versions(changes, keys))
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``wanted``. Only their merges are applied."""
-        rows, changes = self._rows_and_changes()
+    def read_keys(self, wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows whose keys, or the given ones among them, occur in ``wanted``.
+
+        If the table is sorted by one of these, ``wanted`` is read now and only the data around its
+        values is scanned, so materialize it if it costs much.
+        """
+        keys, (rows, changes) = list(keys or self.keys), self._rows_and_changes()
         versions = rows if changes is None else union_all([rows, changes])
-        found = join_null_safe(versions, wanted.select(self.keys), self.keys, "left_semi")
+        if self.sorted_by in keys:
+            versions = versions.where(is_within(self.sorted_by, spans_of(wanted, self.sorted_by)))
+        found = join_null_safe(versions, wanted.select(keys), keys, "left_semi")
         return found if changes is None else _newest_versions(found, self.keys)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
@@ -83,28 +97,38 @@ class StoredTable:
         needed = [commit for commit in live if any(commit.may_hold(*span) for span in spans)]
         if not needed:
             return self._scan(live[-1:]).limit(0)
-        is_within = reduce(or_, (F.col(self.sorted_by).between(*span) for span in spans))
-        return self._scan(needed).where(is_within)
+        return self._scan(needed).where(is_within(self.sorted_by, spans))
 
     def last_appended(self) -> DataFrame:
         """The rows that the latest append added."""
         appends = [commit for commit in self._folder.commits() if commit.kind == _APPEND]
         return self._scan(appends[-1:])
 
+    def last_batch(self) -> int | None:
+        """The batch that the latest write named, if any."""
+        commits = self._folder.commits()
+        return commits[-1].batch if commits else None
+
     def has_batch(self, batch: int) -> bool:
         """Whether this is the latest batch written, which a restarted job would repeat."""
-        return self._last_batch() == batch
+        return self.last_batch() == batch
 
     def next_batch(self) -> int:
         """The number after that of the latest batch, 1 for a table without any."""
-        return (self._last_batch() or 0) + 1
+        return (self.last_batch() or 0) + 1
 
-    def replace(self, rows: DataFrame) -> str:
-        """Make ``rows`` the whole content, and return the new folder that holds them.
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make ``rows`` the whole content. Readers see the old content until this completes."""
+        self.accept(self.draft(rows, batch))
 
-        Readers see the old content until this completes.
-        """
-        return self._commit(rows, _FULL, None).path
+    def draft(self, rows: DataFrame, batch: int | None = None) -> Draft:
+        """Write a new content that can be read and tested before it is accepted, or left."""
+        return self._write(rows, self._folder.begin(_FULL, batch))
+
+    def accept(self, draft: Draft) -> None:
+        """Make the latest draft visible."""
+        self._folder.finish(draft.commit)
+        self._schemas[draft.commit.kind] = draft.rows.schema
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows."""
@@ -133,23 +157,39 @@ class StoredTable:
         number = F.lit(earlier[-1].number + 1).alias(_COMMIT, metadata={"keys": self.keys})
         self._commit(changes.select("*", number), _MERGE, batch)
         if len(earlier) >= MAX_PENDING_MERGES:
-            self.compact()
+            self._fold_newest()
 
     def compact(self) -> None:
         """Write the current content as one full commit."""
-        self._commit(self.read(), _FULL, self._last_batch())
+        self.replace(self.read(), self.last_batch())
 
     def superseded_folders(self) -> list[str]:
         """Replaced and abandoned folders, for the storage's retention policy to expire."""
         live = self._live_commits()
         return sorted(set(self._folder.folders_up_to(live[-1])) - {commit.path for commit in live})
 
+    def _fold_newest(self) -> None:
+        """Fold the newer half of the merges, and what precedes them unless that is much larger.
+
+        So a large table is not written again until its changes have grown to half its size.
+        """
+        live = self._live_commits()
+        sizes, first = [files.size_of(self.spark, commit.path) for commit in live], len(live) // 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if not first:
+            self.compact()
+            return
+        newest = first_per_key(self._scan(live[first:]), self.keys, [F.desc(_COMMIT)])
+        self._commit(newest, _MERGE, self.last_batch(), replaces=len(live) - first)
+
     def _live_commits(self) -> list[Commit]:
-        commits = self._folder.commits()
-        if not commits:
+        live = []
+        for commit in self._folder.commits():
+            live[0 if commit.kind == _FULL else len(live) - commit.replaces :] = [commit]
+        if not live:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        full = [index for index, commit in enumerate(commits) if commit.kind == _FULL]
-        return commits[max(full, default=0) :]
+        return live
 
     def _rows_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
         live = self._live_commits()
@@ -157,22 +197,22 @@ class StoredTable:
         rows = self._scan([commit for commit in live if commit.kind != _MERGE])
         return rows, self._scan(merges) if merges else None
 
-    def _last_batch(self) -> int | None:
-        commits = self._folder.commits()
-        return commits[-1].batch if commits else None
-
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = self._schemas.get(commits[-1].kind)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(commit.path for commit in commits))
 
-    def _commit(self, rows: DataFrame, kind: str, batch: int | None) -> Commit:
-        commit, order = self._folder.begin(kind, batch), self.sorted_by
-        (rows.sortWithinPartitions(order) if order else rows).write.parquet(commit.path)
+    def _commit(self, rows: DataFrame, kind: str, batch: int | None, replaces: int = 0) -> None:
+        self.accept(self._write(rows, self._folder.begin(kind, batch, replaces)))
+
+    def _write(self, rows: DataFrame, commit: Commit) -> Draft:
+        if order := self.sorted_by:
+            if self.keys and (commit.kind == _FULL or commit.replaces):
+                rows = rows.repartitionByRange(*dict.fromkeys([order, *self.keys]))
+            rows = rows.sortWithinPartitions(order)
+        rows.write.parquet(commit.path)
+        written = self.spark.read.schema(rows.schema).parquet(commit.path)
         if order and not self.keys:
-            written = self.spark.read.schema(rows.schema).parquet(commit.path)
             span = written.agg(F.min(order), F.max(order)).fillna(0).first()
             commit = dataclasses.replace(commit, span=tuple(span))
-        self._folder.finish(commit)
-        self._schemas[kind] = rows.schema
-        return commit
+        return Draft(commit, written)

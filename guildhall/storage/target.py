@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guildhall.storage import files
 from guildhall.storage.scratch import scratch_path
-from guildhall.storage.tables import StoredTable
+from guildhall.storage.tables import Draft, StoredTable
 
 ENVIRONMENTS = ("dev", "prod")
 
 
 @dataclass(frozen=True)
 class Target:
-    """Files under ``<root>/<environment>/<name>`` and views named ``<environment>_<name>``.
+    """Files under ``<root>/<environment>/<name>``, and session views ``<environment>_<name>``.
 
-    With a ``schema``, each table that a job replaces in full is also listed under that name in the
-    session's catalog, where other applications can query it without this library.
+    With a ``schema``, models and fully replaced tables are also published in the catalog, as
+    ``<schema>_<environment>.<name>``, where later sessions find them without this library. A
+    ``prefix`` replaces the environment in the names of session views, to keep two roots apart.
     """
 
     spark: SparkSession
     root: str
     environment: str = "dev"
     schema: str | None = None
+    prefix: str | None = None
 
     def __post_init__(self) -> None:
         if self.environment not in ENVIRONMENTS:
@@ -32,16 +34,20 @@ class Target:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """An empty dev target that lasts as long as the application: the default of every job."""
-        return cls(spark, scratch_path(spark, "target"))
+        """An empty target that lasts as long as the application: the default of every job."""
+        return cls(spark, scratch_path(spark, "target"), prefix="scratch")
 
     def path(self, name: str) -> str:
         """The folder of one output."""
         return f"{self.root.rstrip('/')}/{self.environment}/{name}"
 
     def view_name(self, name: str) -> str:
-        """The name under which SQL finds one output."""
-        return f"{self.environment}_{name}"
+        """The name under which SQL in this session finds one output."""
+        return f"{self.prefix or self.environment}_{name}"
+
+    def catalog_name(self, name: str) -> str:
+        """The name under which SQL in any session finds one output, given a ``schema``."""
+        return f"{self.schema}_{self.environment}.{name}"
 
     def table(
         self, name: str, keys: Sequence[str] = (), sorted_by: str | None = None
@@ -59,18 +65,41 @@ class Target:
         rows.createOrReplaceTempView(self.view_name(name))
         return rows
 
+    def publish_lasting_view(self, name: str, sql: str) -> None:
+        """Make a statement a view in the target's schema."""
+        if self._listed_as(name) == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.catalog_name(name)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {sql}")
+
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the stored table in full, and return and name what was stored."""
-        table = self.table(name)
-        folder = table.replace(rows)
+        return self.publish_draft(name, self.table(name).draft(rows))
+
+    def publish_draft(self, name: str, draft: Draft) -> DataFrame:
+        """Make a draft of the stored table its content, and return and name that."""
+        self.table(name).accept(draft)
         if self.schema:
-            self._list_in_catalog(name, folder)
-        return self.publish_view(name, table.read())
-
-    def _list_in_catalog(self, name: str, folder: str) -> None:
-        """Point a lasting view at the folder, which moves its readers there in one step."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.schema}.{self.view_name(name)} AS "
-            f"SELECT * FROM parquet.`{files.full_name(self.spark, folder)}`"
-        )
+            self._list_table(name, draft)
+        return self.publish_view(name, draft.rows)
+
+    def _list_table(self, name: str, draft: Draft) -> None:
+        """Point an external table at the folder; unless its columns change, that is one step."""
+        listed, kind = self.catalog_name(name), self._listed_as(name)
+        folder = self._location(draft.commit.path)
+        if kind == "EXTERNAL" and self.spark.table(listed).dtypes == draft.rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {listed} SET LOCATION {folder}")
+            return
+        if kind in ("EXTERNAL", "VIEW"):
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {listed}")
+        self.spark.sql(f"CREATE TABLE {listed} USING parquet LOCATION {folder}")
+
+    def _listed_as(self, name: str) -> str | None:
+        """Create the schema if need be, and say what kind of object has the name there."""
+        listed, catalog = self.catalog_name(name), self.spark.catalog
+        schema, folder = listed.rpartition(".")[0], self._location(self.path(""))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {folder}")
+        return catalog.getTable(listed).tableType if catalog.tableExists(listed) else None
+
+    def _location(self, path: str) -> str:
+        escaped = files.full_name(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"

@@ -10,6 +10,7 @@ from guildhall.loads.company_history import company_snapshot_history
 from guildhall.loads.device_logins import device_logins_incremental
 from guildhall.loads.offer_responses import offer_response_merge
 from guildhall.operators.frames import literal_rows
+from guildhall.storage import spans
 from tests.support.raw_tables import at
 from tests.support.results import assert_matches_sql, assert_rows, by_key
 from tests.support.stops import stop_at_write
@@ -31,38 +32,61 @@ def test_each_run_adds_the_new_logins_however_old_they_are(spark, raw, target):
     assert run() == {1: 1, 2: 2, 3: 2}
 
 
-def test_a_later_run_reads_only_recent_arrivals_unless_told_otherwise(spark, raw, target):
-    def run(**options):
-        stored = device_logins_incremental(spark, raw(), target, cutoffs=(), **options)
-        return by_key(stored, "id", "load_run")
+def newest_file(source_dir):
+    return max(Path(source_dir, "account_events.parquet").glob("part-*"))
 
-    raw(device=[login(1, None, "2024-05-01"), login(2, None, "9000-01-01")])
-    run()
-    raw(device=[login(3, None, "2024-04-28"), login(4, None, "2023-01-01")])
-    assert run() == {1: 1, 2: 1, 3: 2}
-    assert run(overlap=None) == {1: 1, 2: 1, 3: 2, 4: 3}
 
+def test_a_later_run_finds_old_arrivals_whatever_the_time_and_name_of_their_file(spark, raw, target):
+    device_logins_incremental(spark, raw(device=[login(1, None, "2024-12-20")]), target)
+    restored = newest_file(raw(device=[login(2, None, "2024-12-10"), login(3, None, "2001-01-01")]))
+    os.utime(restored, (at("2001-01-02").timestamp(),) * 2)
+    restored.rename(restored.with_name("restored [50%] {a,b}.parquet"))
+    stored = device_logins_incremental(spark, raw(), target)
+    assert by_key(stored, "id", "load_run") == {1: 3, 2: 4, 3: 4}
+
+
+def test_a_row_delivered_during_a_stopped_backfill_goes_into_the_next_run(spark, raw, target):
+    with stop_at_write("device_logins_incremental", 2):
+        device_logins_incremental(spark, raw(device=[login(1, None, "2023-05-01")]), target)
+    source = raw(device=[login(2, None, "2023-12-31 23:00"), login(3, None, "2024-11-01")])
+    stored = device_logins_incremental(spark, source, target)
+    assert by_key(stored, "id", "load_run") == {1: 1, 2: 2, 3: 3}
 
-def test_a_later_run_does_not_open_old_files_but_reads_those_without_a_time(spark, raw, target):
-    def deliver_file(row, written):
-        newest = max(Path(raw(device=[row]), "account_events.parquet").iterdir())
-        os.utime(newest, (written, written))
-        return newest
 
+def test_a_file_is_opened_again_only_if_it_was_replaced(spark, raw, target):
     def run():
         return by_key(device_logins_incremental(spark, raw(), target, cutoffs=()), "id", "load_run")
 
-    january = at("2024-01-02").timestamp()
-    old_file = deliver_file(login(1, None, "2024-01-01"), january)
-    raw(device=[login(2, None, "2024-05-01")])
+    kept, replaced = (newest_file(raw(device=[login(i, None, "2024-01-01")])) for i in (1, 2))
     run()
-    # Made-up damage, which would stop any run that opened the file.
-    old_file.write_bytes(b"not Parquet")
-    os.utime(old_file, (january, january))
-    deliver_file(login(3, None, "2024-05-02"), written=0)
+    # Made-up damage of the same size and time, which would stop any run that opened the file.
+    before = kept.stat()
+    kept.write_bytes(bytes(before.st_size))
+    os.utime(kept, ns=(before.st_atime_ns, before.st_mtime_ns))
+    newest_file(raw(device=[login(i, None, "2024-01-01") for i in (2, 3)])).replace(replaced)
     assert run() == {1: 1, 2: 1, 3: 2}
 
 
+def test_a_later_merge_inserts_an_offer_that_arrived_long_before(spark, raw, target):
+    for offer, loaded_at in ((1, "2024-12-20"), (2, "2024-12-10")):
+        source = raw(offer_events=[dict(offer_instance_id=offer, state="ACTIVE", loaded_at=loaded_at)])
+        merged = offer_response_merge(spark, source, target)
+    assert by_key(merged, "offer_id", "first_batch", "last_batch") == {1: (3, 3), 2: (4, 4)}
+
+
+def test_back_dated_saves_give_the_history_of_a_build_at_once(spark, raw, target):
+    def record(*saves):
+        source = raw(company=[dict(company_rid=c, created_ts=ts, title=t) for c, ts, t in saves])
+        history = company_snapshot_history(spark, source, target)
+        assert_matches_sql(history, definition("company_snapshot_history"), source)
+        return by_key(history.where("is_current"), "company_rid", "version_number", "title")
+
+    both = [(c, ts, t) for c in (1, 2, 3) for ts, t in (("2024-01-01", "A"), ("2024-12-01", "B"))]
+    record(*both, (1, "2024-09-01", "A"))
+    late = [(1, "2024-03-01", "between"), (2, "2024-12-01", "A"), (4, "2020-01-01", "old")]
+    assert record(*late) == {1: (4, "B"), 2: (1, "A"), 3: (2, "B"), 4: (1, "old")}
+
+
 def test_a_later_merge_changes_only_the_offers_with_new_events(spark, raw, target):
     def merge(*events):
         columns = ("offer_instance_id", "state", "ts", "loaded_at")
@@ -103,8 +127,8 @@ def test_history_has_a_version_per_real_change_also_when_repeated(spark, raw, ta
         ("2024-09-01", "A"),
     ]
     source = raw(company=[dict(company_rid=7, created_ts=ts, title=title) for ts, title in saves])
-    for options in ({}, {}, {"overlap": None}):
-        history = company_snapshot_history(spark, source, target, **options)
+    for _ in range(2):
+        history = company_snapshot_history(spark, source, target)
         assert by_key(history, "version_number", "title", "valid_to", "is_current") == {
             1: ("A", at("2024-02-01"), False),
             2: (None, at("2024-09-01"), False),
@@ -121,5 +145,5 @@ def test_a_batch_looks_only_at_stored_rows_near_its_own_minutes(spark, target, m
     table.append(spark.range(-5000, 5000), batch=0)
     assert_rows(near(), [])
     assert_rows(near(-10, 3000, 3005), [(m,) for m in (*range(-12, -7), *range(2998, 3008))])
-    monkeypatch.setattr(increments, "MAX_LISTED_DAYS", 1)
+    monkeypatch.setattr(spans, "MAX_SPANS", 1)
     assert_rows(near(-10, 3000, 3005), [(minute,) for minute in range(-12, 3008)])

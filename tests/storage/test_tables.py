@@ -3,11 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from guildhall import Target
+from guildhall.loads.increments import merge_aggregates
 from guildhall.operators.frames import literal_rows
 from guildhall.storage import tables
 from tests.support.results import assert_rows
+from tests.support.sessions import rows_read_by, settings
 from tests.support.stops import stop_at_write
 
 
@@ -61,10 +64,11 @@ def test_a_read_within_spans_opens_only_the_appends_that_reach_into_them(spark,
 def test_other_sessions_find_the_newest_table_in_the_catalog(spark, tmp_path, rows):
     listed = Target(spark, str(tmp_path / "with space"), "prod", schema="analytics")
     listed.publish_table("t", rows((1, "old")))
-    listed.publish_table("t", rows((2, "new")).withColumnRenamed("value", "Record_ID#"))
-    with stop_at_write("t", 3):
+    for value in ("renamed", "new"):
+        listed.publish_table("t", rows((2, value)).withColumnRenamed("value", "Record_ID#"))
+    with stop_at_write("t", 4):
         listed.publish_table("t", rows((3, "lost")))
-    found = spark.newSession().sql("SELECT key, `Record_ID#` FROM analytics.prod_t")
+    found = spark.newSession().sql("SELECT key, `Record_ID#` FROM analytics_prod.t")
     assert_rows(found, [(2, "new")])
 
 
@@ -94,6 +98,23 @@ def test_compaction_keeps_the_content_and_the_latest_batch(target, rows, monkeyp
     assert_rows(table.read(), [(-1, "batch 2"), (0, "new"), (1, "new"), (2, "new")])
 
 
+def test_merging_a_few_keys_neither_reads_nor_rewrites_most_of_a_table(spark, target, monkeypatch):
+    def add(ids):
+        counts = ids.withColumn("n", F.lit(1).cast("long"))
+        merge_aggregates(table, counts, [F.sum("n").alias("n")], table.next_batch())
+
+    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 3)
+    table = target.table("t", keys=["id"], sorted_by="id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        add(spark.range(800_000))
+    first_files = set(table.read().inputFiles())
+    for _ in range(2 * tables.MAX_PENDING_MERGES):
+        assert rows_read_by(spark, lambda: add(spark.range(5, 1_500_000, 500_000))) < 50_000
+    assert first_files < set(table.read().inputFiles()) and table.superseded_folders()
+    assert_rows(table.read().where("n > 1"), [(5, 7), (500_005, 7), (1_000_005, 6)])
+    assert table.read().count() == 800_001
+
+
 def test_a_table_takes_appends_or_merges_but_not_both(target, rows):
     with pytest.raises(ValueError, match="has keys"):
         target.table("t", keys=["key"]).append(rows(), batch=0)

@@ -1,6 +1,6 @@
 """Temporary changes to the session and to the library's thresholds."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -32,3 +32,14 @@ def few_rows_as_many(spark: SparkSession) -> Iterator[None]:
         patch.multiple(ranking, HEATS=4),
     ):
         yield
+
+
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and count the rows that Spark's tasks read from files meanwhile."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
