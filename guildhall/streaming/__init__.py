@@ -2,6 +2,6 @@
 
 Their results must not depend on arrival order, so none can use a watermark, which drops late
 rows. Without one, Spark's state store would hold every event for ever. What a stream has to
-remember of single events is therefore kept in stored tables, of which a batch reads only the
-minutes that it touches.
+remember is therefore kept in stored tables, of which a batch reads only the minutes or the ranges
+of keys that it touches.
 """

@@ -1,12 +1,20 @@
-"""Each holder's current invoice address, from a stream of added and removed addresses."""
+"""Each holder's current invoice address, from a stream of added and removed addresses.
 
-from pyspark.sql import DataFrame, SparkSession
+A second table says for every address whether it was added and whether it was removed. A batch looks
+up only its own addresses there, and folds what they change into their holders' rows. A holder's
+other addresses are read only when its current one is removed.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.models.billing import ADDRESS_HOLDER
+from guildhall.operators.frames import union_all
 from guildhall.operators.joins import join_null_safe
 from guildhall.sources.locations import stream_files
 from guildhall.sources.schemas import ID, TEXT, TIME
+from guildhall.storage.scratch import Keep, intermediates
+from guildhall.storage.tables import StoredTable
 from guildhall.storage.target import Target
 from guildhall.streaming.runner import UNTIL_DRAINED, Pace, run_stream
 
@@ -21,46 +29,84 @@ CHANGE_COLUMNS = {
     **dict.fromkeys(ADDRESS_FIELDS, TEXT),
 }
 
+# Both tables are sorted by a hash of the holder, since either of its two ids may be null.
+_HASH = "holder_hash"
+_HOLDER = [_HASH, *ADDRESS_HOLDER]
+_ADDRESS_KEY = [*_HOLDER, "address_id"]
+
 
 def read_address_changes(spark: SparkSession, folder: str, pace: Pace = UNTIL_DRAINED) -> DataFrame:
     """The Parquet files of changes that arrive in a folder, as a stream."""
     return stream_files(spark, folder, CHANGE_COLUMNS, pace.files_per_batch)
 
 
-def current_addresses(changes: DataFrame) -> DataFrame:
-    """Each holder's newest address that was added and never removed, and how many such it has.
-
-    An undated address counts as the newest. Holders that have none left are listed too, with
-    ``live_addresses`` 0.
-    """
-    recency = F.struct(F.isnull("change_ts").alias("is_undated"), "change_ts")
-    address = F.struct(recency.alias("recency"), "address_id", *ADDRESS_FIELDS)
-    added = F.max(F.when(F.col("change") == ADD, address))
-    return (
-        changes.groupBy(*ADDRESS_HOLDER, "address_id")
-        .agg(F.when(~F.bool_or(F.col("change") == REMOVE), added).alias("live"))
-        .groupBy(*ADDRESS_HOLDER)
-        .agg(F.max("live").alias("newest"), F.count("live").alias("live_addresses"))
-        .select(*ADDRESS_HOLDER, "newest.*", "live_addresses")
-        .drop("recency")
-    )
-
-
 def apply_address_changes(
     changes: DataFrame, target: Target, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
     """Apply a stream of changes, in any order, to the stored table of current addresses.
 
-    All changes are kept, because removing an address brings back the one before it.
+    It has each holder's newest address that was added and never removed, and how many such it has.
+    An undated address counts as the newest.
     """
-    table = target.table("invoice_address_stream", keys=ADDRESS_HOLDER)
-    log = target.table("invoice_address_stream_changes")
+    holders = target.table("invoice_address_stream", _HOLDER, _HASH)
+    addresses = target.table("invoice_address_stream_addresses", _ADDRESS_KEY, _HASH)
+    recency = F.struct(F.isnull("change_ts").alias("is_undated"), "change_ts")
+    described = changes.withColumn("recency", recency).select(
+        F.xxhash64(*ADDRESS_HOLDER).alias(_HASH),
+        *ADDRESS_HOLDER,
+        "address_id",
+        F.when(F.col("change") == ADD, _address()).alias("added"),
+        F.col("change").eqNullSafe(REMOVE).alias("is_removed"),
+    )
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        log.append(rows, batch)
-        touched = rows.select(*ADDRESS_HOLDER).distinct()
-        their_changes = join_null_safe(log.read(), touched, ADDRESS_HOLDER, "left_semi")
-        holders = current_addresses(their_changes).withColumn("gone", F.col("live_addresses") == 0)
-        table.merge(holders, batch, deleted_flag="gone")
+        # The addresses are written last, so that a repeated batch finds them as they were.
+        with intermediates(target.spark) as keep:
+            touched = keep(_touched_addresses(rows, addresses))
+            if not holders.has_batch(batch):
+                holders.merge(_changed_holders(touched, holders, addresses, keep), batch, "is_gone")
+            addresses.merge(touched.drop("was_live"), batch)
+
+    return run_stream(described, apply_batch, holders, pace).drop(_HASH, "recency")
 
-    return run_stream(changes, apply_batch, table, pace)
+
+def _address() -> Column:
+    """An address as one value, of which the greatest is the current one."""
+    return F.struct("recency", "address_id", *ADDRESS_FIELDS)
+
+
+def _live() -> Column:
+    return F.when(~F.col("is_removed"), F.col("added"))
+
+
+def _touched_addresses(changes: DataFrame, addresses: StoredTable) -> DataFrame:
+    """The batch's addresses as they are after it, and whether each was live before."""
+    known = [changes.withColumn("was_live", F.lit(False))]
+    if addresses.exists():
+        known.append(addresses.read_keys(changes).withColumn("was_live", F.isnotnull(_live())))
+    merged = (F.max(name).alias(name) for name in ("added", "is_removed", "was_live"))
+    return union_all(known).groupBy(_ADDRESS_KEY).agg(*merged)
+
+
+def _changed_holders(
+    touched: DataFrame, holders: StoredTable, addresses: StoredTable, keep: Keep
+) -> DataFrame:
+    def contribution(rows: DataFrame, address: Column, count: Column) -> DataFrame:
+        return rows.select(*_HOLDER, address.alias("address"), count.cast("long").alias("count"))
+
+    gained = F.isnotnull(_live()).cast("int") - F.col("was_live").cast("int")
+    parts = [contribution(touched, _live(), gained)]
+    if holders.exists():
+        removals = touched.where("is_removed").select(*_ADDRESS_KEY, "is_removed")
+        stored = keep(join_null_safe(holders.read_keys(touched), removals, _ADDRESS_KEY, "left"))
+        still_current = F.when(F.isnull("is_removed"), _address())
+        older = addresses.read_keys(stored.where("is_removed"), _HOLDER)
+        older = join_null_safe(older, removals.select(_ADDRESS_KEY), _ADDRESS_KEY, "left_anti")
+        parts.append(contribution(stored, still_current, F.col("live_addresses")))
+        parts.append(contribution(older, _live(), F.lit(0)))
+    return (
+        union_all(parts)
+        .groupBy(_HOLDER)
+        .agg(F.max("address").alias("address"), F.sum("count").alias("live_addresses"))
+        .selectExpr(*_HOLDER, "address.*", "live_addresses", "live_addresses = 0 AS is_gone")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.functions.aggregates import min_if
+from guildhall.loads.increments import merge_aggregates
 from guildhall.models.offers import RESPONSE_STATES, VISIBLE_STATE
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
@@ -14,41 +14,31 @@ OPEN_STATES = ["DRAFT", VISIBLE_STATE]
 LIFECYCLE = [*OPEN_STATES, *RESPONSE_STATES]
 
 
-def offer_states(events: DataFrame) -> DataFrame:
-    """The state of each offer after the events, as a batch or as a streaming aggregation."""
-    state = F.col("state")
-    progress = F.struct("ts", F.array_position(F.lit(LIFECYCLE), state).alias("step"), "state")
-    return (
-        events.where(F.col("ts").isNotNull() & state.isin(LIFECYCLE))
-        .groupBy(F.col("offer_instance_id").alias("offer_id"))
-        .agg(
-            F.max(progress).alias("latest"),
-            min_if("ts", state == VISIBLE_STATE).alias("first_active_ts"),
-        )
-        .select(
-            "offer_id",
-            F.col("latest.state").alias("current_state"),
-            F.col("latest.ts").alias("state_ts"),
-            "first_active_ts",
-            F.col("latest.state").isin(OPEN_STATES).alias("is_open"),
-        )
-    )
-
-
 def offer_state_stream(
     spark: SparkSession, source_dir: str, target: Target | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
     """Keep each offer's current state up to date from events that arrive out of order.
 
-    Spark's state store holds one small row per offer, so a batch never reads the stored table.
+    The stored row is all that has to be remembered of an offer, so the stream keeps no other state.
     """
-    table = (target or Target.scratch(spark)).table("offer_state_stream", keys=["offer_id"])
+    table = (target or Target.scratch(spark)).table("offer_state_stream", ["offer_id"], "offer_id")
     events = Sources(spark, source_dir).stream("offer_events", pace.files_per_batch)
-
-    def apply_batch(changed: DataFrame, batch: int) -> None:
-        if table.has_batch(batch):
-            # The table needs nothing, but Spark saves its state only if the batch is computed.
-            changed.write.format("noop").mode("append").save()
-        table.merge(changed, batch)
-
-    return run_stream(offer_states(events), apply_batch, table, pace, output_mode="update")
+    states = events.where(F.isnotnull("ts") & F.col("state").isin(LIFECYCLE)).select(
+        F.col("offer_instance_id").alias("offer_id"),
+        F.col("state").alias("current_state"),
+        F.col("ts").alias("state_ts"),
+        F.when(F.col("state") == VISIBLE_STATE, F.col("ts")).alias("first_active_ts"),
+    )
+    progress = F.struct("state_ts", F.array_position(F.lit(LIFECYCLE), F.col("current_state")))
+    latest = F.max_by("current_state", progress)
+    combine = [
+        latest.alias("current_state"),
+        F.max("state_ts").alias("state_ts"),
+        F.min("first_active_ts").alias("first_active_ts"),
+        latest.isin(OPEN_STATES).alias("is_open"),
+    ]
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        merge_aggregates(table, rows.groupBy("offer_id").agg(*combine), combine, batch)
+
+    return run_stream(states, apply_batch, table, pace)

@@ -24,11 +24,7 @@ UNTIL_DRAINED = Pace()
 
 
 def run_stream(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    table: StoredTable,
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], table: StoredTable, pace: Pace
 ) -> DataFrame:
     """Feed each batch to ``apply_batch``, and return the table once the stream has ended.
 
@@ -38,7 +34,6 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
         .start()

@@ -8,6 +8,7 @@ from guildhall.functions.numbers import money_total
 from guildhall.loads.increments import merge_aggregates
 from guildhall.models.contracts import contract_terms, fee_charges
 from guildhall.sources.reader import Sources
+from guildhall.storage.spans import is_within, spans_of
 from guildhall.storage.target import Target
 from guildhall.streaming.runner import UNTIL_DRAINED, Pace, run_stream
 
@@ -16,7 +17,8 @@ def service_fee_stream(
     spark: SparkSession, source_dir: str, target: Target | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
     """Keep each contract's last charged fee, and the number and sum of its charges, current."""
-    table = (target or Target.scratch(spark)).table("service_fee_stream", keys=["contract_id"])
+    target = target or Target.scratch(spark)
+    table = target.table("service_fee_stream", keys=["contract_id"], sorted_by="contract_id")
     ledger = Sources(spark, source_dir).stream("ledger", pace.files_per_batch)
     charges = fee_charges(ledger).select("id", "term_id", "created_ts", "service_fee_pct", "amount")
     combine = [
@@ -28,6 +30,7 @@ def service_fee_stream(
     def apply_batch(rows: DataFrame, batch: int) -> None:
         # Listed anew for each batch, so that a long-running stream knows the terms added since.
         terms = contract_terms(Sources(spark, source_dir)).dropna()
+        terms = terms.where(is_within("term_id", spans_of(rows, "term_id")))
         per_term = rows.groupBy("term_id").agg(
             newest_record("service_fee_pct").alias("newest"),
             F.count("*").alias("charge_count"),

@@ -1,6 +1,7 @@
 """Streams give the same table whatever the batches, the order of arrival, and any stop."""
 
 import os
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -85,3 +86,35 @@ def test_a_stream_may_start_before_the_first_file_arrives(spark, tmp_path, targe
     event = dict(offer_instance_id=1, state="DRAFT", ts="2024-05-01")
     states = offer_state_stream(spark, deliver(tmp_path, offer_events=[event]), target)
     assert_rows(states, [(1, "DRAFT", at("2024-05-01"), None, True)])
+
+
+def test_a_login_is_stored_once_however_late_its_copy_comes(spark, raw, target):
+    old = dict(id=1, event_code=2, username=" ÉA", ts="2001-01-01 23:59", loaded_at="2024-01-01")
+    undated = dict(id=2, event_code=2, loaded_at="2024-09-01")
+    for arrived in ([old, dict(event_code=3, loaded_at="2024-01-01")], [undated, old]):
+        stored = JOBS["device_logins_stream"](spark, raw(device=arrived), target)
+    expected = [(1, " éa", date(2001, 1, 1)), (2, None, None)]
+    assert_rows(stored.select("id", "username", "event_date"), expected)
+
+
+def test_daily_counts_know_a_user_and_a_copy_from_an_earlier_batch(spark, raw, target):
+    def login(event_id, username, loaded_at="2024-05-02"):
+        return dict(id=event_id, event_code=2, username=username, ts="2024-05-01", loaded_at=loaded_at)
+
+    second = [login(1, "Ann"), login(3, "ANN"), login(4, "bob", "2024-05-02 00:00:00.000001")]
+    for arrived in ([login(1, "Ann"), login(2, None)], second):
+        counts = JOBS["daily_device_logins_stream"](spark, raw(device=arrived), target)
+    assert_rows(counts, [(date(2024, 5, 1), None, 3, 1, 1)])
+
+
+def test_a_late_charge_is_counted_but_does_not_become_the_last(spark, raw, target):
+    def charge(term, percent, time, amount=None):
+        kind = dict(trx_type="APAdjustment", accounting_subtype="Service Fee", amount=amount)
+        return dict(term_id=term, service_fee_pct=percent, created_ts=time, **kind)
+
+    may = at("2024-05-01")
+    raw(term=[dict(id=1, contract_id=7), dict(id=2, contract_id=7), dict(id=3)])
+    second = [charge(1, 1, "2020-01-01", -2), charge(2, 2, None), charge(1, None, may), charge(3, 3, may)]
+    for arrived in ([charge(2, 10, may, 5), charge(1, 20, may)], second):
+        fees = JOBS["service_fee_stream"](spark, raw(ledger=arrived), target)
+    assert_rows(fees, [(7, 20, may, 4, 3)])
