@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 
 from guildhall.jobs import JOBS, JOBS_BY_THEME
 from guildhall.loads.opening_extract import load_opening_extract, read_opening_extract
-from guildhall.loads.progress import OVERLAP
 from guildhall.models.model import Model
 from guildhall.operators.comparison import compare_columns
-from guildhall.plans.build import BuildError, current_rows
+from guildhall.plans.build import BuildError
 from guildhall.plans.resumable import store_models
 from guildhall.plans.runs import full_refresh_run, selected_models_run
 from guildhall.plans.selection import MODELS, UnknownModelError, select_models
@@ -109,7 +108,6 @@ def _run(options: Namespace, target: Target) -> int:
         "target": target,
         "pace": Pace(options.every, options.files_per_batch),
         "retrain": not options.saved_model,
-        "overlap": None if options.reread else OVERLAP,
         **_variables(options),
     }
     arguments = {name: value for name, value in offered.items() if name in accepted}
@@ -118,15 +116,14 @@ def _run(options: Namespace, target: Target) -> int:
 
 
 def _query(options: Namespace, target: Target) -> int:
-    """Run SQL over the sources, the stored tables and the models' views."""
-    sources = _sources(options, target)
+    """Run SQL over the sources, the stored tables, and views of the models that are not stored."""
+    sources, stored = _sources(options, target), target.table_names()
     sources.register()
-    for name in target.table_names():
+    for name in stored:
         target.publish_view(name, target.table(name).read())
     for model in MODELS:
-        if target.view_name(model.name) in options.sql.lower():
-            rows = current_rows(model, sources, target, _variables(options))
-            target.publish_view(model.name, rows)
+        if model.name not in stored and target.view_name(model.name) in options.sql.lower():
+            target.publish_view(model.name, model.compute(sources, _variables(options)))
     return _show(target.spark.sql(options.sql), options)
 
 
@@ -155,11 +152,11 @@ def _parser() -> ArgumentParser:
     common.add_argument("--source", required=True, help="a folder, or catalog:<schema>")
     common.add_argument("--target", required=True, help="the folder that holds the environments")
     common.add_argument("--env", choices=ENVIRONMENTS, default="dev")
-    common.add_argument("--schema", help="also list the built tables in this catalog schema")
+    common.add_argument("--schema", help="also publish in the catalog, in <schema>_<env>")
     common.add_argument("--rows", type=int, default=50, help="how many result rows to print")
     dates.add_argument("--as-of", type=date.fromisoformat, help="default: today")
     dates.add_argument("--load-ts", type=datetime.fromisoformat, help="UTC; default: now")
-    selection.add_argument("--select", nargs="+", help="model, +model, tag:staging or tag:marts")
+    selection.add_argument("--select", nargs="+", help="model, +model or tag:<layer or tag>")
     pace.add_argument("--every", help="keep a stream running at this interval, e.g. '5 minutes'")
     pace.add_argument("--files-per-batch", type=int, help="the most files in one batch")
 
@@ -186,7 +183,6 @@ def _parser() -> ArgumentParser:
     run = command("run", _run, dates, pace)
     run.add_argument("job", choices=JOBS, metavar="job", help="one of the listed jobs")
     run.add_argument("--saved-model", action="store_true", help="score without training")
-    run.add_argument("--reread", action="store_true", help="make a load check all source rows")
     command("query", _query, dates).add_argument("sql")
     command("load-extract", _load_extract)
     command("apply-addresses", _apply_addresses, pace)

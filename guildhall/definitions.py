@@ -12,8 +12,8 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def definition_files() -> dict[str, Path]:
-    """Every SQL file of the library, by the name of what it computes."""
-    return {path.stem: path for path in sorted(_PACKAGE_DIR.rglob("*.sql"))}
+    """Every definition, by the name of what it computes."""
+    return {path.stem: path for path in sorted(_PACKAGE_DIR.glob("*/*.sql"))}
 
 
 def expand_includes(sql: str) -> str:

@@ -13,6 +13,7 @@ from guildhall.models import (
     contracts,
     copies,
     directory,
+    freelancers,
     invitations,
     logins,
     memberships,
@@ -22,7 +23,7 @@ from guildhall.models import (
     openings,
     verifications,
 )
-from guildhall.plans import runs
+from guildhall.plans import deployment, releases, runs
 from guildhall.quality import (
     join_audits,
     load_monitoring,
@@ -39,9 +40,16 @@ from guildhall.streaming.device_logins import daily_device_logins_stream, device
 Job = Callable[..., DataFrame]
 
 JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
-    "Builds": (runs.full_refresh_run, runs.selected_models_run, catalog.source_catalog_load),
+    "Builds": (
+        runs.full_refresh_run,
+        runs.selected_models_run,
+        releases.tested_release_run,
+        deployment.published_catalog,
+        catalog.source_catalog_load,
+    ),
     "Models": (
         client_quality.client_quality_mart,
+        freelancers.freelancer_dimension,
         directory.org_directory,
         directory.person_directory,
         openings.openings_staging,
@@ -99,6 +107,7 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
         join_audits.username_match_audit,
         join_audits.quality_band_audit,
         join_audits.unranked_scores,
+        model_audits.model_migration_audit,
         model_audits.model_fan_out,
         migration.legacy_row_comparison,
         migration.legacy_column_comparison,

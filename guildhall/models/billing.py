@@ -10,7 +10,6 @@ from guildhall.operators.frames import union_all
 from guildhall.operators.ranking import first_per_key
 from guildhall.operators.sequences import rank_within
 from guildhall.sources.reader import Sources
-from guildhall.storage.scratch import materialize
 from guildhall.storage.target import Target
 
 # Values of ae_type, the flag of the marketplace's own entities, and the end of an open ownership.
@@ -46,9 +45,10 @@ def _latest_owner_first() -> list[Column]:
 
 def build_entity_owner_flags(sources: Sources) -> DataFrame:
     """One row per owner record, with its rank among those of its person and of its team."""
-    owners = materialize(_classified_owners(sources), "entity-owners")
-    owners = rank_within(owners, ["person_uid", "subtype"], _latest_owner_first(), "rn_fl")
-    owners = rank_within(owners, ["org_uid"], _latest_owner_first(), "rn_team")
+    classified, order = _classified_owners(sources), _latest_owner_first()
+    owners = rank_within(classified, ["person_uid", "subtype"], order, "rn_fl")
+    records = sources["entity_owner"].withColumnRenamed("id", "owner_id")
+    owners = rank_within(owners, ["org_uid"], order, "rn_team", sized_by=records)
     is_latest = rule_chain(
         [
             (F.col("subtype") == "Freelancer", F.col("rn_fl") == 1),
@@ -128,7 +128,22 @@ def build_invoice_geography(sources: Sources) -> DataFrame:
     )
 
 
-ENTITY_OWNER_FLAGS = Model("entity_owner_flags", build_entity_owner_flags, key=("owner_id",))
+ENTITY_OWNER_FLAGS = Model(
+    "entity_owner_flags",
+    build_entity_owner_flags,
+    key=("owner_id",),
+    returned=(
+        "owner_id",
+        "entity_id",
+        "person_uid",
+        "org_uid",
+        "ae_cost_center",
+        "subtype",
+        "rn_fl",
+        "rn_team",
+        "is_latest",
+    ),
+)
 INTERNAL_ACCOUNTS = Model(
     "internal_accounts", build_internal_accounts, key=("grain_name", "client_id", "username")
 )
@@ -139,17 +154,7 @@ def entity_owner_flags(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
     """Classify the owner records of accounting entities and flag the latest per owner."""
-    return ENTITY_OWNER_FLAGS.run(spark, source_dir, target).select(
-        "owner_id",
-        "entity_id",
-        "person_uid",
-        "org_uid",
-        "ae_cost_center",
-        "subtype",
-        "rn_fl",
-        "rn_team",
-        "is_latest",
-    )
+    return ENTITY_OWNER_FLAGS.run(spark, source_dir, target)
 
 
 def internal_accounts(

@@ -1,7 +1,6 @@
 """Sources that the staging layer exposes as they are, with any column that they gain later."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from guildhall.models.model import Model
 from guildhall.sources.reader import Sources
@@ -11,47 +10,49 @@ from guildhall.storage.target import Target
 LEGACY_ID_COLUMN = "Record_ID#"
 
 
-def _copy_of(source: str, name: str, id_column: str = "id") -> Model:
+def _copy_of(source: str, name: str, *principal: str, id_column: str = "id") -> Model:
     def build(sources: Sources) -> DataFrame:
         return sources.with_undeclared_columns(source).withColumnRenamed("id", id_column)
 
-    return Model(name, build, key=(id_column,))
+    returned = (f"`{id_column}` AS id", *principal, "created_ts")
+    return Model(name, build, key=(id_column,), returned=returned)
 
 
-HOURLY_LIMITS_COPY = _copy_of("hourly_limit", "hourly_limits_copy")
-LEGACY_AGENCIES_COPY = _copy_of("agency", "legacy_agencies_copy", LEGACY_ID_COLUMN)
-LEGACY_COMPANIES_COPY = _copy_of("company", "legacy_companies_copy")
-CATALOG_PROJECTS_COPY = _copy_of("project", "catalog_projects_copy")
+HOURLY_LIMITS_COPY = _copy_of("hourly_limit", "hourly_limits_copy", "contract_id", "weekly_hours")
+LEGACY_AGENCIES_COPY = _copy_of(
+    "agency", "legacy_agencies_copy", "company_rid", "title", "status", id_column=LEGACY_ID_COLUMN
+)
+LEGACY_COMPANIES_COPY = _copy_of(
+    "company", "legacy_companies_copy", "company_rid", "title", "country", "status"
+)
+CATALOG_PROJECTS_COPY = _copy_of(
+    "project", "catalog_projects_copy", "person_uid", "title", "status"
+)
 
 
 def hourly_limits_copy(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
     """Expose the weekly hour limits of contracts, superseded and impossible ones included."""
-    limits = HOURLY_LIMITS_COPY.run(spark, source_dir, target)
-    return limits.select("id", "contract_id", "weekly_hours", "created_ts")
+    return HOURLY_LIMITS_COPY.run(spark, source_dir, target)
 
 
 def legacy_agencies_copy(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
     """Expose the legacy agency records, closed ones included."""
-    return LEGACY_AGENCIES_COPY.run(spark, source_dir, target).select(
-        F.col(LEGACY_ID_COLUMN).alias("id"), "company_rid", "title", "status", "created_ts"
-    )
+    return LEGACY_AGENCIES_COPY.run(spark, source_dir, target)
 
 
 def legacy_companies_copy(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
     """Expose every saved version of the legacy company records."""
-    companies = LEGACY_COMPANIES_COPY.run(spark, source_dir, target)
-    return companies.select("id", "company_rid", "title", "country", "status", "created_ts")
+    return LEGACY_COMPANIES_COPY.run(spark, source_dir, target)
 
 
 def catalog_projects_copy(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
     """Expose the catalog's project listings as the staged project dimension."""
-    projects = CATALOG_PROJECTS_COPY.run(spark, source_dir, target)
-    return projects.select("id", "person_uid", "title", "status", "created_ts")
+    return CATALOG_PROJECTS_COPY.run(spark, source_dir, target)

@@ -18,6 +18,16 @@ LINK_ACTIVE, LINK_INACTIVE = 1, 2
 ADDRESS_FIELD_LENGTH = 255
 
 _ADDRESS_COLUMNS = ("timezone_name", "country", "state", "city", "zip")
+_ORG_DETAILS = (
+    "legacy_id",
+    "parent_uid",
+    "top_level_org_uid",
+    "updated_on",
+    "org_name",
+    "description",
+    "website",
+    *_ADDRESS_COLUMNS,
+)
 
 
 def _account_type() -> Column:
@@ -57,26 +67,21 @@ def _owners(sources: Sources) -> DataFrame:
 
 
 def build_org_directory(sources: Sources) -> DataFrame:
-    """One row per organization, login account of its owner and legacy agency record."""
-    organizations = (
-        sources["organizations"]
-        .where(~F.col("legacy_ref").eqNullSafe(0))
-        .select(
-            F.col("uid").alias("org_uid"),
-            "legacy_id",
-            "legacy_ref",
-            "parent_uid",
-            "top_level_org_uid",
-            "created_on",
-            "updated_on",
-            "org_name",
-            "description",
-            "website",
-            *_ADDRESS_COLUMNS,
-            _account_type().alias("account_type"),
-            (~F.col("is_active")).alias("is_account_closed"),
-        )
+    """One row per organization, login account of its owner and legacy agency record.
+
+    Ids and the flag are resolved on narrow rows, and the descriptive columns are joined last.
+    """
+    listed = sources["organizations"].where(~F.col("legacy_ref").eqNullSafe(0))
+    org_uid = F.col("uid").alias("org_uid")
+    organizations = listed.select(
+        org_uid,
+        "legacy_ref",
+        "created_on",
+        _account_type().alias("account_type"),
+        (~F.col("is_active")).alias("is_account_closed"),
     )
+    # Grouping tells Spark that the key is unique, so it drops the join if no reader needs it.
+    details = listed.groupBy(org_uid).agg(*(F.first(name).alias(name) for name in _ORG_DETAILS))
     # Only the account's name is lower-cased, so an owner with capitals in theirs has no account.
     accounts = login_accounts(sources).withColumnRenamed("username", "owner_legacy_id")
     agencies = sources["agency"].select(
@@ -92,7 +97,7 @@ def build_org_directory(sources: Sources) -> DataFrame:
         row_id=["org_uid", "user_id", "agency_id"],
         name="is_latest_org",
     ).withColumn("username", F.lower("owner_legacy_id"))
-    return _with_published_address(rows, "org_geo_hash")
+    return _with_published_address(rows.join(details, "org_uid", "left"), "org_geo_hash")
 
 
 def _default_agencies(sources: Sources) -> DataFrame:
@@ -151,19 +156,14 @@ def build_person_directory(sources: Sources, organizations: DataFrame) -> DataFr
     return _with_published_address(rows, "profile_geo_hash")
 
 
-ORG_DIRECTORY = Model("org_directory", build_org_directory, key=("org_uid", "user_id", "agency_id"))
-PERSON_DIRECTORY = Model(
-    "person_directory",
-    build_person_directory,
-    key=("person_id", "user_id"),
-    parents=(ORG_DIRECTORY,),
-)
+_ORG_KEY, _PERSON_KEY = ("org_uid", "user_id", "agency_id"), ("person_id", "user_id")
 
-
-def org_directory(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
-    """Map each organization to its owner, ids and account type, and flag each owner's latest."""
-    return ORG_DIRECTORY.run(spark, source_dir, target).select(
-        *ORG_DIRECTORY.key,
+ORG_DIRECTORY = Model(
+    "org_directory",
+    build_org_directory,
+    key=_ORG_KEY,
+    returned=(
+        *_ORG_KEY,
         "person_id",
         "username",
         "account_type",
@@ -171,15 +171,14 @@ def org_directory(spark: SparkSession, source_dir: str, target: Target | None =
         "is_account_closed",
         "org_geo_hash",
         "is_latest_org",
-    )
-
-
-def person_directory(
-    spark: SparkSession, source_dir: str, target: Target | None = None
-) -> DataFrame:
-    """List every person with login account, default agency and freelancer account."""
-    return PERSON_DIRECTORY.run(spark, source_dir, target).select(
-        *PERSON_DIRECTORY.key,
+    ),
+)
+PERSON_DIRECTORY = Model(
+    "person_directory",
+    build_person_directory,
+    key=_PERSON_KEY,
+    returned=(
+        *_PERSON_KEY,
         "username",
         "is_account_closed",
         "city",
@@ -191,4 +190,18 @@ def person_directory(
         "is_company_account_closed",
         "is_provider",
         "is_owner_active",
-    )
+    ),
+    parents=(ORG_DIRECTORY,),
+)
+
+
+def org_directory(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Map each organization to its owner, ids and account type, and flag each owner's latest."""
+    return ORG_DIRECTORY.run(spark, source_dir, target)
+
+
+def person_directory(
+    spark: SparkSession, source_dir: str, target: Target | None = None
+) -> DataFrame:
+    """List every person with login account, default agency and freelancer account."""
+    return PERSON_DIRECTORY.run(spark, source_dir, target)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.aggregates import max_if
 from guildhall.functions.times import timestamp, utc_now
-from guildhall.models.model import YEAR_END_LOAD_TS, Model
+from guildhall.models.model import Model
 from guildhall.operators.joins import lookup
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
@@ -117,11 +117,7 @@ def device_logins(
     spark: SparkSession,
     source_dir: str,
     target: Target | None = None,
-    load_ts: datetime | None = YEAR_END_LOAD_TS,
+    load_ts: datetime | None = None,
 ) -> DataFrame:
-    """Stage all device logins with normalised usernames and load audit columns.
-
-    This job repeats the year-end load. Builds and the command line stamp the time of the run, as
-    ``load_ts=None`` does here.
-    """
+    """Stage all device logins with normalised usernames, stamped by default with the run's time."""
     return DEVICE_LOGINS.run(spark, source_dir, target, load_ts=load_ts)

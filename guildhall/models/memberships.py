@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.times import utc_now
-from guildhall.models.model import YEAR_END_AS_OF, Model
+from guildhall.models.model import Model
 from guildhall.operators.ranking import first_per_key
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
@@ -66,10 +66,7 @@ ACTIVE_MEMBERSHIPS = Model(
 
 
 def active_memberships(
-    spark: SparkSession,
-    source_dir: str,
-    target: Target | None = None,
-    as_of: date | None = YEAR_END_AS_OF,
+    spark: SparkSession, source_dir: str, target: Target | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Pick the most expensive unexpired membership of each username."""
+    """Pick the most expensive unexpired membership of each username, by default as of today."""
     return ACTIVE_MEMBERSHIPS.run(spark, source_dir, target, as_of=as_of)

@@ -2,32 +2,29 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildhall.models.views import view_sql
+from guildhall.operators.frames import quoted
+from guildhall.session import side_by_side
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
 
-# The close of the books for 2024. Jobs default to these dates so that their results can be
-# reproduced; passing None, as the command line does, takes the time of the run instead.
-YEAR_END_AS_OF = date(2025, 1, 1)
-YEAR_END_LOAD_TS = datetime(2025, 2, 1)
-
 
 @dataclass(frozen=True)
 class Model:
     """A named result: ``build(sources, *parent_frames, **variables)``.
 
-    ``key`` lists the columns that identify a row; it is empty where rows may repeat. A model whose
-    job returns a coarser grain than its view names that grain in ``counted_per``.
+    ``key`` lists the columns that identify a row; it is empty where rows may repeat. If the model's
+    job returns only some of its columns, ``returned`` lists them as SQL expressions.
     """
 
     name: str
     build: Callable[..., DataFrame]
     key: tuple[str, ...] = ()
-    counted_per: tuple[str, ...] = ()
+    returned: tuple[str, ...] = ()
     parents: tuple["Model", ...] = ()
     variables: tuple[str, ...] = ()
     layer: Literal["staging", "marts"] = "staging"
@@ -55,20 +52,29 @@ class Model:
         own_variables = {name: variables.get(name) for name in self.variables}
         return self.build(sources, *parents, **own_variables)
 
-    def publish(self, rows: DataFrame, target: Target) -> DataFrame:
+    def publish(
+        self, rows: DataFrame, sources: Sources, variables: Mapping[str, Any], target: Target
+    ) -> DataFrame:
         """Publish the model's rows as its view or table, and return what readers will see."""
         if self.materialized == "table":
             return target.publish_table(self.name, rows)
+        if target.schema:
+            columns, sql = ", ".join(map(quoted, rows.columns)), view_sql(self.name, sources, variables)
+            target.publish_lasting_view(self.name, f"SELECT {columns} FROM ({sql})")
         return target.publish_view(self.name, rows)
 
-    def count(self, rows: DataFrame) -> int:
-        """The number of rows that the model's job returns."""
-        return (rows.select(*self.counted_per).distinct() if self.counted_per else rows).count()
+    def principal_columns(self, rows: DataFrame) -> DataFrame:
+        """The model's rows as its job returns them."""
+        return rows.selectExpr(*self.returned) if self.returned else rows
 
     def run(
         self, spark: SparkSession, source_dir: str, target: Target | None = None, **variables: Any
     ) -> DataFrame:
-        """Publish the models that this one reads, then this one."""
-        target = target or Target.scratch(spark)
-        parents = [parent.run(spark, source_dir, target, **variables) for parent in self.parents]
-        return self.publish(self.compute(Sources(spark, source_dir), variables, parents), target)
+        """Publish the models that this one reads, then this one, and return its principal columns."""
+        sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
+
+        def published(model: Model) -> DataFrame:
+            rows = model.compute(sources, variables, side_by_side(spark, published, model.parents))
+            return model.publish(rows, sources, variables, target)
+
+        return self.principal_columns(published(self))

@@ -11,7 +11,7 @@ from guildhall.models.contracts import contract_terms, plans_in_force
 from guildhall.models.invitations import BRING_YOUR_OWN, sending_teams
 from guildhall.models.offers import build_offer_fact
 from guildhall.operators.frames import stack
-from guildhall.operators.joins import join_growth, join_shared_partners, lookup
+from guildhall.operators.joins import join_shared_partners, lookup
 from guildhall.sources.reader import Sources
 from guildhall.sources.schemas import PERCENT
 from guildhall.storage.target import Target
@@ -28,8 +28,6 @@ VENDOR_IDS = {
     "freelancer": VendorIds("person_uid", "vendor_person_id"),
     "agency": VendorIds("org_uid", "vendor_team_id"),
 }
-# Up to this growth, the direct join of invitations and teams is cheaper than the careful one.
-TOLERATED_JOIN_GROWTH = 5
 
 
 def _offers(sources: Sources) -> DataFrame:
@@ -39,16 +37,14 @@ def _offers(sources: Sources) -> DataFrame:
 def _invitations_by_client(sources: Sources) -> DataFrame:
     """The ``count`` of bring-your-own invitations per sender, vendor and sender's client company.
 
-    If legacy ids are shared so widely that listing all of a sender's companies would multiply the
-    rows, only those companies are listed that made the vendor an offer.
+    A legacy id may be shared by a great many companies, so only those are listed that made the
+    vendor an offer.
     """
     invitations = sources["invitation"].where(F.col("relationship_type").ilike(BRING_YOUR_OWN))
     kind = F.lower("invitee_type")
     invitee = rule_chain((kind == name, F.col(ids.invited)) for name, ids in VENDOR_IDS.items())
     sent = invitations.groupBy("company_rid", kind.alias("kind"), invitee.alias("vendor")).count()
     teams = sending_teams(sources).withColumnRenamed("client_company_uid", "client_org_id").dropna()
-    if join_growth(invitations, teams, "company_rid") <= TOLERATED_JOIN_GROWTH:
-        return sent.join(teams.distinct(), "company_rid")
     vendors = {name: {"vendor": F.col(ids.offered)} for name, ids in VENDOR_IDS.items()}
     offered = sources["offers"].select("client_org_id", stack("kind", vendors)).dropna()
     return join_shared_partners(sent, teams.distinct(), offered.distinct(), "client_org_id")

@@ -118,12 +118,10 @@ def build_offer_fact(sources: Sources) -> DataFrame:
     )
 
 
-OFFER_FACT = Model("offer_fact", build_offer_fact, materialized="table")
-
-
-def offer_fact(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
-    """Replace the offer fact table, and return each offer's outcome and amounts."""
-    return OFFER_FACT.run(spark, source_dir, target).select(
+OFFER_FACT = Model(
+    "offer_fact",
+    build_offer_fact,
+    returned=(
         "offer_id",
         "contract_id",
         "company_uid",
@@ -136,7 +134,14 @@ def offer_fact(spark: SparkSession, source_dir: str, target: Target | None = Non
         "hourly_rate",
         "bid_amount",
         "weekly_payment_amount",
-    )
+    ),
+    materialized="table",
+)
+
+
+def offer_fact(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
+    """Replace the offer fact table, and return each offer's outcome and amounts."""
+    return OFFER_FACT.run(spark, source_dir, target)
 
 
 def offer_labels(spark: SparkSession, source_dir: str) -> DataFrame:

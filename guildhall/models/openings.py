@@ -7,8 +7,6 @@ from guildhall.functions.codes import code_map, is_true, rule_chain
 from guildhall.models.contracts import hires
 from guildhall.models.model import Model
 from guildhall.models.opening_attributes import (
-    PLACE_COLUMNS,
-    POSITION_COLUMNS,
     code_columns,
     with_ads,
     with_ai_flag,
@@ -27,7 +25,17 @@ ENGLISH_LEVELS = {"BASIC": 1, "CONVERSATIONAL": 2, "FLUENT": 3, "NATIVE": 4}
 MICRO_PAYMENT_SITE = "micro_payments"
 DIRECT_HIRE_SITES = ["direct_hire", "fls-direct-contract"]
 
-_REQUIREMENT_KEY = ("uid", "derived_english_proficiency", "pref_onsite_type")
+_POSITION_NAMES = {
+    "latitude": "job_location_latitude",
+    "longitude": "job_location_longitude",
+    "metro_code": "job_postal_metro_code",
+}
+_REQUIREMENT_KEY = (
+    "uid",
+    "derived_english_proficiency",
+    "pref_onsite_type",
+    *_POSITION_NAMES.values(),
+)
 _PROPOSAL_KEY = ("draft_proposal_uid", "job_application_uid")
 
 
@@ -67,8 +75,7 @@ def _requirements(qualifications: DataFrame, sources: Sources) -> DataFrame:
             "uid",
             code_map("english_proficiency", ENGLISH_LEVELS).alias("derived_english_proficiency"),
             F.col("onsite_type").alias("pref_onsite_type"),
-            *PLACE_COLUMNS,
-            *POSITION_COLUMNS,
+            *(F.col(column).alias(name) for column, name in _POSITION_NAMES.items()),
         )
         .agg(F.min("qualification_id").alias("qualification_id"))
     )
@@ -85,6 +92,7 @@ def build_openings_staging(sources: Sources) -> DataFrame:
     requirements = _requirements(qualifications, sources)
     return (
         left_join_many(enriched, requirements, "uid", "qualification_id", sized_by=qualifications)
+        .drop("qualification_id")
         .fillna({"derived_english_proficiency": 0})
         .select(
             "*",
@@ -103,8 +111,14 @@ def build_submitted_proposals(sources: Sources) -> DataFrame:
 OPENINGS_STAGING = Model(
     "openings_staging",
     build_openings_staging,
-    key=(*_REQUIREMENT_KEY, *PLACE_COLUMNS, *POSITION_COLUMNS),
-    counted_per=_REQUIREMENT_KEY,
+    key=_REQUIREMENT_KEY,
+    returned=(
+        *_REQUIREMENT_KEY,
+        "derived_status",
+        "assignment_status",
+        "is_ai_generated_post",
+        "is_direct_hire",
+    ),
 )
 SUBMITTED_PROPOSALS = Model("submitted_proposals", build_submitted_proposals, key=_PROPOSAL_KEY)
 
@@ -113,14 +127,7 @@ def openings_staging(
     spark: SparkSession, source_dir: str, target: Target | None = None
 ) -> DataFrame:
     """Stage the real openings, and return their status and flags per distinct requirement."""
-    staged = OPENINGS_STAGING.run(spark, source_dir, target)
-    return staged.select(
-        *_REQUIREMENT_KEY,
-        "derived_status",
-        "assignment_status",
-        "is_ai_generated_post",
-        "is_direct_hire",
-    ).distinct()
+    return OPENINGS_STAGING.run(spark, source_dir, target)
 
 
 def submitted_proposals(

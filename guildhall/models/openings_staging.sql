@@ -2,6 +2,8 @@ SELECT DISTINCT uid,
        coalesce(list_position(['BASIC', 'CONVERSATIONAL', 'FLUENT', 'NATIVE'],
                               wanted.english_proficiency), 0) AS derived_english_proficiency,
        wanted.onsite_type AS pref_onsite_type,
+       place.latitude AS job_location_latitude, place.longitude AS job_location_longitude,
+       place.metro_code AS job_postal_metro_code,
        post.status[1] || lower(post.status[2:]) AS derived_status,
        (
            SELECT max(c.status) FROM contracts c
@@ -11,4 +13,5 @@ SELECT DISTINCT uid,
        direct_hire IS TRUE AS is_direct_hire
 FROM {{flagged_openings}} post
 LEFT JOIN opening_details wanted ON wanted.src = 'qualification' AND wanted.opening_uid = uid
+LEFT JOIN {{opening_locations}} place ON place.qualification_id = wanted.id
 WHERE is_published AND uid NOT IN (SELECT uid FROM {{ghost_posts}})

@@ -35,14 +35,17 @@ class HotGroups:
 def find_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> HotGroups | None:
-    """Read the rows once, now, without a shuffle of them. None means that no group is hot.
+    """Count and sample the rows, now, without a shuffle of them. None means that no group is hot.
 
     Pieces are ranges of the ascending ``order``, so rows that tie on all of it share a piece.
     """
+    if (row_count := rows.count()) <= ROWS_PER_PIECE:
+        return None
     place = F.struct(*keys, *order)
     group_hash = F.xxhash64(*keys)
     places = rows.select(group_hash.alias("group_hash"), place.alias("place"))
-    cuts = _cuts(places).select("group_hash", F.to_json("place", _TO_THE_MICROSECOND)).collect()
+    as_text = F.to_json("place", _TO_THE_MICROSECOND)
+    cuts = _cuts(places, row_count).select("group_hash", as_text).collect()
     if not cuts:
         return None
     hashes, texts = zip(*cuts, strict=True)
@@ -53,13 +56,10 @@ def find_hot_groups(
     return HotGroups(is_hot, F.when(is_hot, cuts_before).otherwise(0))
 
 
-def _cuts(places: DataFrame) -> DataFrame:
+def _cuts(places: DataFrame, row_count: int) -> DataFrame:
     """At most ``MAX_CUTS`` sorted places. A group that is drawn only a few times gets none."""
-    drawn = (
-        places.sample(fraction=min(DRAWS_PER_PIECE / ROWS_PER_PIECE, 1.0), seed=1)
-        .orderBy(F.rand(seed=2))
-        .limit(MAX_CUTS * DRAWS_PER_PIECE)
-    )
+    fraction = min(DRAWS_PER_PIECE / max(ROWS_PER_PIECE, row_count / MAX_CUTS), 1.0)
+    drawn = places.sample(fraction, seed=1).orderBy(F.rand(seed=2)).limit(MAX_CUTS * DRAWS_PER_PIECE)
     number = F.row_number().over(Window.partitionBy("group_hash").orderBy("place"))
     return drawn.withColumn("is_cut", number % DRAWS_PER_PIECE == 0).where("is_cut").sort("place")
 

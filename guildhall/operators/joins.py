@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.codes import is_true
 from guildhall.functions.times import interval, time_slot
-from guildhall.operators.frames import union_tagged
 from guildhall.operators.hot_groups import find_hot_groups
 
 # Joins by time: longer blocks list fewer intervals twice, but compare each row with more of them.
@@ -66,19 +65,6 @@ def left_join_many(
     return repeated.join(children, [key, "_piece"], "left").drop("_piece")
 
 
-def join_growth(left: DataFrame, right: DataFrame, key: str) -> float:
-    """How many rows the inner join would have per row of its two sides. Counts the keys now."""
-    sides = {"left": left.select(key), "right": right.select(key)}
-    return (
-        union_tagged(sides, "side")
-        .dropna()
-        .groupBy(key)
-        .agg(*(F.count_if(F.col("side") == side).cast("double").alias(side) for side in sides))
-        .selectExpr("zeroifnull(sum(left * right) / sum(left + right))")
-        .first()[0]
-    )
-
-
 def join_shared_partners(
     rows: DataFrame, first: DataFrame, second: DataFrame, partner: str
 ) -> DataFrame:

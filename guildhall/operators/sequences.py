@@ -143,7 +143,11 @@ class OrderedGroups:
 
 
 def rank_within(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each key from 1 without gaps; nulls in the keys group together."""
-    return OrderedGroups.of(rows, keys, order).calculate(**{name: position()}).rows()
+    return OrderedGroups.of(rows, keys, order, sized_by).calculate(**{name: position()}).rows()

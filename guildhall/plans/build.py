@@ -18,11 +18,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BuiltModel:
-    """A published model, what its readers see, and its size."""
+    """A published model, what its readers see, and its size if that was counted."""
 
     model: Model
     rows: DataFrame
-    row_count: int
+    row_count: int | None
 
 
 class BuildError(Exception):
@@ -51,6 +51,7 @@ def build_models(
     target: Target,
     variables: Mapping[str, Any],
     threads: int = DEFAULT_THREADS,
+    counted: bool = True,
 ) -> list[BuiltModel]:
     """Publish and count the models side by side; each waits only for those that it reads."""
     models = list(models)
@@ -72,9 +73,10 @@ def build_models(
         try:
             if not any(map(has_failed, model.ancestors)):
                 parents = [rows_of(parent) for parent in model.parents]
-                rows = model.publish(model.compute(sources, variables, parents), target)
-                built[model.name] = BuiltModel(model, rows, row_count := model.count(rows))
-                log.info("built %s %s: %d rows", model.materialized, model.name, row_count)
+                rows = model.compute(sources, variables, parents)
+                rows = model.publish(rows, sources, variables, target)
+                built[model.name] = BuiltModel(model, rows, rows.count() if counted else None)
+                log.info("built %s %s", model.materialized, model.name)
         except Exception as error:
             failed[model.name] = error
         finally:

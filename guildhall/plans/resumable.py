@@ -49,7 +49,7 @@ def store_models(
             target.publish_view(model.name, target.table(model.name).read())
             continue
         rows = model.compute(sources, variables, [parent_rows(parent) for parent in model.parents])
-        entry = (model.name, attempt, model.count(target.publish_table(model.name, rows)))
+        entry = (model.name, attempt, target.publish_table(model.name, rows).count())
         finished.add(model.name)
         journal.append(literal_rows(spark, [entry], _JOURNAL_SCHEMA), journal.next_batch())
         log.info("stored %s in attempt %d: %d rows", *entry)

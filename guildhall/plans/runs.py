@@ -5,7 +5,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildhall.models.model import YEAR_END_AS_OF
 from guildhall.operators.frames import literal_rows
 from guildhall.plans.build import build_models
 from guildhall.plans.selection import MODELS, select_models
@@ -20,7 +19,7 @@ def full_refresh_run(
     spark: SparkSession,
     source_dir: str,
     target: Target | None = None,
-    as_of: date | None = YEAR_END_AS_OF,
+    as_of: date | None = None,
     load_ts: datetime | None = None,
 ) -> DataFrame:
     """Build and publish every model, replacing earlier outputs, and report on each."""
@@ -42,7 +41,7 @@ def selected_models_run(
     source_dir: str,
     target: Target | None = None,
     select: Sequence[str] = USER_MODELS,
-    as_of: date | None = YEAR_END_AS_OF,
+    as_of: date | None = None,
     load_ts: datetime | None = None,
 ) -> DataFrame:
     """Build and publish only the selected models, leaving all others untouched."""

@@ -1,6 +1,6 @@
 """The list of all models, and the selectors that choose from it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from guildhall.models import (
     billing,
@@ -41,22 +41,40 @@ MODELS = (
     copies.LEGACY_COMPANIES_COPY,
     copies.CATALOG_PROJECTS_COPY,
 )
+# Groups of models, which may span layers. Each model is also tagged with its layer.
+TAGS = {
+    "warehouse": MODELS,
+    "revenue": (
+        client_quality.CLIENT_QUALITY_MART,
+        offers.OFFER_FACT,
+        memberships.ACTIVE_MEMBERSHIPS,
+    ),
+}
 
 
 class UnknownModelError(ValueError):
     """A selector matches no model."""
 
 
-def select_models(selectors: Iterable[str], models: Sequence[Model] = MODELS) -> dict[Model, str]:
+def select_models(
+    selectors: Iterable[str],
+    models: Sequence[Model] = MODELS,
+    tags: Mapping[str, Collection[Model]] = TAGS,
+) -> dict[Model, str]:
     """The chosen models, each with its reason: 'selected' or 'ancestor'.
 
-    A selector is a model's name, ``tag:staging`` or ``tag:marts``. A leading ``+`` adds the models
+    A selector is a model's name, or ``tag:`` and a layer or tag. A leading ``+`` adds the models
     that the chosen ones read.
     """
+
+    def names_of(model: Model) -> list[str]:
+        own_tags = [model.layer, *(tag for tag, members in tags.items() if model in members)]
+        return [model.name, *(f"tag:{tag}" for tag in own_tags)]
+
     chosen: dict[Model, str] = {}
     for selector in selectors:
         wanted = selector.removeprefix("+")
-        matches = [model for model in models if wanted in (model.name, f"tag:{model.layer}")]
+        matches = [model for model in models if wanted in names_of(model)]
         if not matches:
             raise UnknownModelError(f"no model matches {selector!r}")
         for model in matches:

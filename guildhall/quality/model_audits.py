@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.codes import rule_chain
 from guildhall.models.billing import INVOICE_GEOGRAPHY
-from guildhall.models.contracts import CONTRACT_SERVICE_FEES
+from guildhall.models.contracts import CONTRACT_SERVICE_FEES, RATE_INCREASE_PLANS
 from guildhall.models.directory import ORG_DIRECTORY, PERSON_DIRECTORY
+from guildhall.models.logins import DEVICE_LOGINS
 from guildhall.models.model import Model
 from guildhall.models.offers import OFFER_FACT
 from guildhall.models.openings import OPENINGS_STAGING
@@ -21,17 +23,16 @@ from guildhall.operators.comparison import (
     narrow_to_differences,
     summarize_comparison,
 )
-from guildhall.operators.frames import literal_rows, union_all
+from guildhall.operators.frames import literal_rows, quoted, union_all
 from guildhall.plans.build import BuiltModel, build_models, current_rows
 from guildhall.plans.selection import MODELS
+from guildhall.quality.legacy_outputs import read_legacy_outputs
 from guildhall.session import side_by_side
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
 
 # Columns that record when and by whom a row was loaded; no two loads agree on them.
 LOAD_AUDIT_COLUMNS = ("dw_create_ts", "dw_create_user_id")
-# The outcomes of compare_columns that mean a row is on both sides but its value is not the same.
-CHANGED_OUTCOMES = ["null_in_old", "null_in_new", "different"]
 
 # The models whose joins may repeat their subject, and the columns that identify that subject.
 SUBJECTS = {
@@ -42,6 +43,8 @@ SUBJECTS = {
     CONTRACT_SERVICE_FEES: ("contract_id",),
     INVOICE_GEOGRAPHY: ("client_id", "freelancer_id"),
 }
+# The subjects of the models without a key whose rows are already repeated in their source.
+_UNJOINED_SUBJECTS = {DEVICE_LOGINS: ("id",), RATE_INCREASE_PLANS: ("plan_domain", "domain_id")}
 
 _FINDINGS = (
     "model_name string, legacy_rows bigint, rebuilt_rows bigint, matching_rows bigint, "
@@ -69,11 +72,16 @@ def _findings(legacy: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> tupl
 def _changed_columns(
     old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]
 ) -> list[str]:
-    """The columns in which rows with the same key disagree; here null keys pair like any other."""
+    """The columns in which rows with the same key disagree; here null keys pair like any other.
+
+    A key's rows are first reduced to each column's lowest and highest value, so that a repeated key
+    neither multiplies nor differs from itself.
+    """
     pairing = fingerprint(old, key).alias("_key")
-    old, new = (rows.select(pairing, *values) for rows in (old, new))
+    extremes = [F.expr("array(min({0}), max({0})) AS {0}".format(quoted(c))) for c in values]
+    old, new = (rows.groupBy(pairing).agg(*extremes) for rows in (old, new))
     outcomes = compare_columns(old, new, ["_key"], values).collect()
-    changed = {row.column_name for row in outcomes if row.outcome in CHANGED_OUTCOMES}
+    changed = {row.column_name for row in outcomes if row.outcome == "different"}
     return [column for column in values if column in changed]
 
 
@@ -92,13 +100,15 @@ def audit_migration(
 
     A model is signed off if it has every legacy column, with the same type, and the same rows
     equally often; it may have more columns. Equal tables are recognised without shuffling a row.
+    To name the changed columns, rows are paired by the model's key or, without one, by its subject.
     """
+    subjects = {model.name: subject for model, subject in (SUBJECTS | _UNJOINED_SUBJECTS).items()}
 
     def findings(built: BuiltModel) -> tuple[Any, ...]:
         name = built.model.name
         if name not in legacy:
             return (name, None, built.row_count, 0, 0.0, "", "")
-        return (name, *_findings(legacy[name], built.rows, built.model.key))
+        return (name, *_findings(legacy[name], built.rows, built.model.key or subjects.get(name, ())))
 
     verdict = rule_chain(
         [
@@ -113,6 +123,15 @@ def audit_migration(
     return target.publish_table("model_migration_audit", judged.coalesce(1))
 
 
+def model_migration_audit(
+    spark: SparkSession, source_dir: str, target: Target | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Compare every rebuilt model with what the legacy script wrote, and sign off the equal ones."""
+    target = target or Target.scratch(spark)
+    rebuilt = rebuild_for_audit(Sources(spark, source_dir), target, {"as_of": as_of})
+    return audit_migration(rebuilt, read_legacy_outputs(spark, source_dir, rebuilt), target)
+
+
 def model_fan_out(spark: SparkSession, source_dir: str, target: Target | None = None) -> DataFrame:
     """Measure how often the models' joins repeat an organization, person, opening or contract.
 

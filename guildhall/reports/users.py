@@ -10,7 +10,6 @@ from guildhall.functions.times import month_start
 from guildhall.models.directory import login_accounts
 from guildhall.models.logins import device_login_events, successful_logins
 from guildhall.models.memberships import is_unexpired, most_expensive_first, plan_subscriptions
-from guildhall.models.model import YEAR_END_AS_OF
 from guildhall.models.verifications import build_email_verified_times, is_passed
 from guildhall.operators.ranking import first_per_key
 from guildhall.operators.sequences import OrderedGroups, previous
@@ -93,7 +92,7 @@ def monthly_membership_counts(
     spark: SparkSession,
     source_dir: str,
     first_day: date = FIRST_REPORT_DAY,
-    last_day: date = YEAR_END_AS_OF,
+    last_day: date = date(2025, 1, 1),
 ) -> DataFrame:
     """Count members per plan category once a month, each under their most expensive plan."""
     report_days = F.sequence(F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 MONTH"))

@@ -27,7 +27,7 @@ def scores(result):
 
 
 def reported_quality(spark, job):
-    return by_key(spark.table(f"dev_{job.__name__}_quality"), "metric", "value")
+    return by_key(spark.table(f"scratch_{job.__name__}_quality"), "metric", "value")
 
 
 @pytest.fixture(params=["sample", "large_sample"])

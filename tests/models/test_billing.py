@@ -31,7 +31,7 @@ def test_team_ranks_run_across_subtypes(spark, raw):
         5: ("Unknown", 2, 2, False),
         6: ("Unknown", 1, 1, False),
     }
-    assert {"created_ts", "removed_ts"} <= set(spark.table("dev_entity_owner_flags").columns)
+    assert {"created_ts", "removed_ts"} <= set(spark.table("scratch_entity_owner_flags").columns)
 
 
 def test_an_internal_entity_is_listed_at_both_grains(spark, raw):

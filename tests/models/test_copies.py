@@ -25,9 +25,9 @@ def test_a_column_that_only_newer_files_have_reaches_the_view(spark, raw, job, s
     columns = RAW_TABLES[table].columns | {"note.text": "string"}
     write_file(Path(source, f"{table}.parquet"), columns, [newer])
     assert_rows(job(spark, source).select("id"), [(1,), (2,)])
-    assert_rows(spark.sql(f"SELECT `note.text` FROM dev_{job.__name__}"), [(None,), ("new",)])
+    assert_rows(spark.sql(f"SELECT `note.text` FROM scratch_{job.__name__}"), [(None,), ("new",)])
 
 
 def test_the_agency_view_keeps_the_legacy_name_of_the_id(spark, raw):
     copies.legacy_agencies_copy(spark, raw(agency=[dict(id=5)]))
-    assert_rows(spark.sql("SELECT `Record_ID#` FROM dev_legacy_agencies_copy"), [(5,)])
+    assert_rows(spark.sql("SELECT `Record_ID#` FROM scratch_legacy_agencies_copy"), [(5,)])

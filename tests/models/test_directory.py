@@ -89,5 +89,5 @@ def test_views_cut_long_cities_but_hash_them_whole(spark, raw, target):
     source = raw(persons=[dict(uid=1, **address)], organizations=[dict(uid=2, **address)])
     person_directory(spark, source, target)
     expected = [("😀" * 255, address_code("X", "", "😀" * 300))]
-    assert_rows(spark.sql("SELECT city, profile_geo_hash FROM dev_person_directory"), expected)
-    assert_rows(spark.sql("SELECT city, org_geo_hash FROM dev_org_directory"), expected)
+    assert_rows(spark.sql("SELECT city, profile_geo_hash FROM scratch_person_directory"), expected)
+    assert_rows(spark.sql("SELECT city, org_geo_hash FROM scratch_org_directory"), expected)

@@ -1,15 +1,11 @@
 """The offer facts and what other systems add to them."""
 
-import math
 from decimal import Decimal
 
-import pytest
-
-from guildhall.definitions import definition
 from guildhall.models import offer_programs
 from guildhall.models.offers import offer_fact, offer_labels
 from tests.support.raw_tables import at
-from tests.support.results import assert_matches_sql, assert_rows, by_key
+from tests.support.results import assert_rows, by_key
 
 
 def offers(*rows):
@@ -105,13 +101,6 @@ def test_a_legacy_id_of_many_companies_does_not_multiply_its_invitations(spark,
     assert_rows(flags, [(1, True, 1), (2, True, 2), (3, False, 0)])
 
 
-@pytest.mark.parametrize("growth", [-1, math.inf], ids=["careful", "direct"])
-def test_both_ways_to_match_invitations_agree(spark, awkward_dir, monkeypatch, growth):
-    monkeypatch.setattr(offer_programs, "TOLERATED_JOIN_GROWTH", growth)
-    flags = offer_programs.offer_invitation_flags(spark, awkward_dir)
-    assert_matches_sql(flags, definition("offer_invitation_flags"), awkward_dir)
-
-
 def test_the_highest_plan_of_offer_and_contract_governs(spark, raw):
     in_force = dict(cadence_months=6, deleted=False)
     source = raw(
@@ -144,3 +133,16 @@ def test_an_offer_is_billable_if_both_parties_have_an_entity(spark, raw):
     )
     expected = [(1, 1, 2, True), (2, 1, 3, True), (3, 1, None, False)]
     assert_rows(offer_programs.offer_billing_entities(spark, source), expected)
+
+
+def test_the_facts_carry_each_program_without_multiplying_offers(spark, raw):
+    invitation = dict(company_rid=7, invitee_type="freelancer", relationship_type="LEGACY-BYO")
+    source = raw(
+        offers=offers(dict(client_org_id=5, vendor_person_id=9, delivery_model="manage_and_pay"), {}),
+        organizations=[dict(uid=5, legacy_ref=7, top_level_org_uid=5)],
+        invitation=[dict(person_uid=9, **invitation)] * 2,
+        rate_plan=[dict(plan_domain="OFFER", domain_id="2", rate=4, cadence_months=6, deleted=False)] * 2,
+    )
+    facts = offer_programs.offer_fact_with_programs(spark, source)
+    expected = [(1, True, True, False, 0, 0), (2, False, None, True, 4, 6)]
+    assert_rows(facts.drop("offer_status_name", "hourly_rate"), expected)

@@ -45,15 +45,17 @@ def test_the_view_has_a_row_per_distinct_requirement_and_every_attribute(spark,
     fluent = dict(opening_uid=1, english_proficiency="FLUENT")
     source = raw(
         openings=[opening(1, amount="12.345", is_premium=True)],
-        qualification=[fluent, fluent, dict(locations='[["CITY",1,"x"]]', **fluent)],
+        qualification=[fluent, fluent]
+        + [dict(locations=f'[["CITY",1,"{name}"]]', **fluent) for name in "xy"],
         city=[dict(id=1, latitude=1.5)],
         ad_price=[dict(opening_uid=1, price=30)],
         annotation=[dict(opening_uid=1, field_name="OPTINDESCRIPTIONAIV2", field_value="Yes")] * 2,
     )
-    assert_rows(openings_staging(spark, source), [(1, 3, None, "Filled", None, True, False)])
-    view = spark.table("dev_openings_staging")
+    places = [(1, 3, None, latitude, None, None) for latitude in (None, 1.5)]
+    assert_rows(openings_staging(spark, source), [(*p, "Filled", None, True, False) for p in places])
+    view = spark.table("scratch_openings_staging")
     assert set(RAW_TABLES["openings"].columns) <= set(view.columns)
-    assert by_key(view, "latitude", "derived_amount", "featured_job_price") == {
+    assert by_key(view, "job_location_latitude", "derived_amount", "featured_job_price") == {
         None: (Decimal("12.35"), 30),
         1.5: (Decimal("12.35"), 30),
     }
@@ -107,7 +109,7 @@ def test_only_premium_openings_get_their_ads(spark, raw):
 def test_budgets_that_are_no_numbers_are_reported(spark, raw, caplog):
     source = raw(openings=[opening(1, amount="", max_amount="lots"), opening(2, amount="5")])
     assert by_key(opening_codes(spark, source), "uid", "derived_amount") == {1: None, 2: 5}
-    assert_rows(spark.table("dev_unreadable_budgets"), [(1, "max_amount", "lots")])
+    assert_rows(spark.table("scratch_unreadable_budgets"), [(1, "max_amount", "lots")])
     assert "1 unreadable budgets" in caplog.text
 
 

@@ -41,7 +41,7 @@ def test_an_unknown_name_is_rejected_before_anything_is_built(spark, awkward_dir
 def test_a_model_that_is_read_but_not_selected_is_not_published(spark, awkward_dir):
     session = spark.newSession()
     selected_models_run(session, awkward_dir, select=["user_login_dates"])
-    assert view_names(session) == {"dev_user_login_dates"}
+    assert view_names(session) == {"scratch_user_login_dates"}
 
 
 def test_a_full_refresh_replaces_earlier_outputs_in_its_environment(spark, awkward_dir, tmp_path):

@@ -95,4 +95,4 @@ def test_the_share_of_matching_companies_is_published(spark, raw):
         organizations=[dict(uid=10, org_type=1, legacy_ref=1, org_name="A")],
     )
     legacy_row_comparison(spark, source)
-    assert spark.table("dev_legacy_row_comparison_summary").first().matching_share == 0.5
+    assert spark.table("scratch_legacy_row_comparison_summary").first().matching_share == 0.5

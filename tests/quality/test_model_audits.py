@@ -1,11 +1,18 @@
 """Signing off rebuilt models against their legacy tables."""
 
+from collections import Counter
+
+from guildhall.definitions import definition
 from guildhall.models.model import Model
+from guildhall.models.offers import OFFER_FACT
 from guildhall.operators.frames import literal_rows
+from guildhall.plans import year_end
 from guildhall.plans.build import BuiltModel
+from guildhall.plans.selection import MODELS
+from guildhall.quality.legacy_outputs import OWN_IDS
 from guildhall.quality.model_audits import audit_migration
 from tests.support.raw_tables import at
-from tests.support.results import by_key
+from tests.support.results import assert_rows, by_key, raw_database
 
 SCHEMA = "id int, first string, second string, ts timestamp_ntz"
 ROWS = [(1, "a", None, at("2024-01-01")), (None, "b", "c", at("2024-01-01"))]
@@ -36,3 +43,26 @@ def test_only_a_model_with_the_same_columns_and_rows_is_signed_off(spark, target
     }
     signed_off = by_key(audit.where("signed_off"), "model_name", "matching_share")
     assert signed_off == {"same": 1.0, "loaded_earlier": 1.0}
+
+
+def test_a_model_without_a_key_is_paired_by_its_subject(spark, target):
+    schema = "offer_id int, job_type_name string, weekly_payment_amount int"
+    rows = literal_rows(spark, [(1, "Hourly", 0), (2, "Fixed", 5), (2, "Hourly", 5)], schema)
+    legacy = {"offer_fact": rows.replace(0, None, subset="weekly_payment_amount")}
+    audit = audit_migration([BuiltModel(OFFER_FACT, rows, 3)], legacy, target)
+    assert_rows(audit.select("matching_rows", "changed_columns"), [(2, "weekly_payment_amount")])
+
+
+def test_the_delivered_legacy_tables_match_as_often_as_sql_says(spark, sample_dir):
+    database, expected = raw_database(sample_dir), {}
+    for name in (model.name for model in MODELS):
+        rebuilt = database.sql(definition(name))
+        columns = ", ".join(OWN_IDS[name][0] if c == "id" else c for c in rebuilt.columns)
+        legacy = f"SELECT {columns} FROM '{sample_dir}/legacy_outputs.parquet' WHERE src = '{name}'"
+        old, new = Counter(database.sql(legacy).fetchall()), Counter(rebuilt.fetchall())
+        if name == "device_logins":
+            old, new = (Counter(row[:-2] for row in rows.elements()) for rows in (old, new))
+        expected[name] = (old.total(), new.total(), (old & new).total(), "", old == new)
+    audit = year_end.model_migration_audit(spark, sample_dir)
+    counts = ["legacy_rows", "rebuilt_rows", "matching_rows", "lost_columns", "signed_off"]
+    assert by_key(audit, "model_name", *counts) == expected

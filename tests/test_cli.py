@@ -46,7 +46,7 @@ def test_a_build_without_its_sources_fails_and_names_the_model(tmp_path, command
     assert "device_logins failed: account_events cannot be read" in caplog.text
 
 
-def test_store_writes_views_as_tables_with_the_given_date(raw, command, target):
+def test_store_writes_views_as_tables_with_the_given_date(raw, command, target, capsys):
     source = raw(
         user=[dict(id=1, username="ann")],
         membership=[dict(id=1, title="Plus", membership_category="paid")],
@@ -56,6 +56,9 @@ def test_store_writes_views_as_tables_with_the_given_date(raw, command, target):
     assert command(source, *words) == SUCCESS
     stored = target.table("active_memberships").read()
     assert by_key(stored, "username", "membership_category") == {"ann": "paid"}
+    capsys.readouterr()
+    assert command(source, "query", "SELECT username FROM dev_active_memberships") == SUCCESS
+    assert "ann" in capsys.readouterr().out
 
 
 def test_a_failed_data_test_fails_the_command_and_is_shown_first(raw, command, capsys):

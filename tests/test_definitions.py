@@ -7,9 +7,12 @@ import pytest
 
 from guildhall.definitions import definition, definition_files
 from guildhall.jobs import JOBS
+from guildhall.plans import year_end
 from tests.support.results import assert_matches_sql, raw_database
 from tests.support.sessions import few_rows_as_many
 
+# The definitions of the jobs that depend on a date state their results for the year end.
+WITH_FIXED_DATES = JOBS | {job.__name__: job for job in year_end.JOBS}
 DEFINED_JOBS = [name for name in JOBS if name in definition_files()]
 
 
@@ -21,7 +24,7 @@ def comparisons(request, spark):
     names = [name for name in DEFINED_JOBS if f"{request.param}-{name}]" in selected]
 
     def compare(name):
-        assert_matches_sql(JOBS[name](spark, source_dir), definition(name), source_dir)
+        assert_matches_sql(WITH_FIXED_DATES[name](spark, source_dir), definition(name), source_dir)
 
     thresholds = few_rows_as_many(spark) if request.param == "awkward" else nullcontext()
     with thresholds, ThreadPoolExecutor(6) as pool:

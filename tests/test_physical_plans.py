@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildhall import Sources
+from guildhall.models.directory import ORG_DIRECTORY, PERSON_DIRECTORY
 from guildhall.models.logins import device_logins
 from guildhall.models.opening_attributes import opening_locations
 from guildhall.operators import hot_groups
@@ -62,6 +63,14 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan):
     assert "ReadSchema: struct<id:bigint,src:string,event_code:int>" in text
 
 
+def test_the_descriptions_of_organizations_are_shuffled_once_and_only_if_needed(spark, sample_dir, plan):
+    sources = Sources(spark, sample_dir)
+    with settings(spark, NOTHING_IS_SMALL):
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan(ORG_DIRECTORY.compute(sources, {})))
+        assert sum("description" in columns or "first#" in columns for columns in shuffled) == 1
+        assert "first(" not in plan(PERSON_DIRECTORY.compute(sources, {}))
+
+
 def test_places_are_looked_up_without_a_shuffle(spark, sample_dir, plan):
     assert "hashpartitioning" not in plan(opening_locations(spark, sample_dir))
 
