@@ -59,7 +59,8 @@ class Model:
         if self.materialized == "table":
             return target.publish_table(self.name, rows)
         if target.schema:
-            columns, sql = ", ".join(map(quoted, rows.columns)), view_sql(self.name, sources, variables)
+            columns = ", ".join(map(quoted, rows.columns))
+            sql = view_sql(self.name, sources, variables)
             target.publish_lasting_view(self.name, f"SELECT {columns} FROM ({sql})")
         return target.publish_view(self.name, rows)
 
@@ -70,7 +71,7 @@ class Model:
     def run(
         self, spark: SparkSession, source_dir: str, target: Target | None = None, **variables: Any
     ) -> DataFrame:
-        """Publish the models that this one reads, then this one, and return its principal columns."""
+        """Publish the models that it reads and then this one, and return its principal columns."""
         sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
 
         def published(model: Model) -> DataFrame:

@@ -1,9 +1,9 @@
 """The staging models as Spark SQL, for views that last in a catalog.
 
 A catalog can keep only SQL text, and that text has to stay right whatever the sources come to hold.
-So each view model has a statement here, beside the DataFrame version that builds use and that adapts
-to the hot keys of the day. The tests hold the two equal. ``{{name}}`` stands for a source, another
-view or a variable, and ``{{name.*}}`` for a source with its undeclared columns.
+So each view model has a statement here, beside the DataFrame version that builds use and that
+adapts to the hot keys of the day. The tests hold the two equal. ``{{name}}`` stands for a source,
+another view or a variable, and ``{{name.*}}`` for a source with its undeclared columns.
 """
 
 import re

@@ -13,7 +13,8 @@ WITHDRAWN = "withdrawn"
 def versions(snapshots: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """The history of snapshots, of which there is one per key and ``valid_from``.
 
-    A snapshot opens a version if it is the first, or its tracked columns differ from the one before.
+    A snapshot opens a version if it is the first, or its tracked columns differ from the one
+    before.
     """
     rows = snapshots.withColumn("_values", F.struct(*tracked))
     changes = (
@@ -34,9 +35,10 @@ def versions(snapshots: DataFrame, keys: Sequence[str], tracked: Sequence[str])
 
 
 def changed_versions(rebuilt: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rebuilt versions that are new or differ and, flagged ``withdrawn``, the stored surplus."""
+    """The rebuilt versions that are new or differ and, as ``withdrawn``, the stored surplus."""
     identity = [*keys, "version_number"]
     content = F.struct(*rebuilt.drop(*identity).columns)
-    new, old = (rows.select(*identity, content.alias(n)) for rows, n in ((rebuilt, "new"), (stored, "old")))
+    new = rebuilt.select(*identity, content.alias("new"))
+    old = stored.select(*identity, content.alias("old"))
     changed = new.join(old, identity, "full").where("new IS DISTINCT FROM old")
     return changed.select(*identity, "new.*", F.isnull("new").alias(WITHDRAWN))

@@ -63,7 +63,8 @@ def published_catalog(
 ) -> DataFrame:
     """Deploy tagged models to prod and dev as lasting views and tables, and list their columns.
 
-    The environments lie under the root and schema of ``target``; without a schema a new one is made.
+    The environments lie under the root and schema of ``target``; without a schema a new one is
+    made.
     """
     target, sources = target or Target.scratch(spark), Sources(spark, source_dir, checked=True)
     schema = target.schema or f"guildhall_{uuid4().hex[:12]}"

@@ -77,7 +77,9 @@ def release_models(
     def release_one(model: Model) -> tuple:
         table, violations, outcome = target.table(model.name), None, SKIPPED
         if not any(outcomes.get(ancestor) == REJECTED for ancestor in model.ancestors):
-            draft = table.draft(model.compute(sources, {}, [*map(parent_rows, model.parents)]), release)
+            draft = table.draft(
+                model.compute(sources, {}, [*map(parent_rows, model.parents)]), release
+            )
             violations, outcome = _tested(draft.rows, tests[model])
             if outcome != REJECTED:
                 target.publish_draft(model.name, draft)

@@ -1,4 +1,4 @@
-"""The close of the books for 2024: the jobs that depend on a date, repeated with those of that close.
+"""The close of the books for 2024: the jobs that depend on a date, with the dates of that close.
 
 Called by themselves, these jobs take the time of the run.
 """

@@ -12,8 +12,8 @@ from guildhall.sources.locations import open_location
 from guildhall.sources.schemas import SOURCE_COLUMN
 
 LEGACY_TABLE = "legacy_outputs"
-# There, ``id`` numbers the stored rows. A model's own id is kept under the first of these names, and
-# is published under the second.
+# There, ``id`` numbers the stored rows. A model's own id is kept under the first of these names,
+# and is published under the second.
 OWN_IDS = {
     "device_logins": ("event_id", "id"),
     "hourly_limits_copy": ("limit_id", "id"),

@@ -108,7 +108,8 @@ def audit_migration(
         name = built.model.name
         if name not in legacy:
             return (name, None, built.row_count, 0, 0.0, "", "")
-        return (name, *_findings(legacy[name], built.rows, built.model.key or subjects.get(name, ())))
+        key = built.model.key or subjects.get(name, ())
+        return (name, *_findings(legacy[name], built.rows, key))
 
     verdict = rule_chain(
         [
@@ -126,7 +127,7 @@ def audit_migration(
 def model_migration_audit(
     spark: SparkSession, source_dir: str, target: Target | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Compare every rebuilt model with what the legacy script wrote, and sign off the equal ones."""
+    """Compare every rebuilt model with the legacy script's output, and sign off the equal ones."""
     target = target or Target.scratch(spark)
     rebuilt = rebuild_for_audit(Sources(spark, source_dir), target, {"as_of": as_of})
     return audit_migration(rebuilt, read_legacy_outputs(spark, source_dir, rebuilt), target)

@@ -39,7 +39,9 @@ class ParquetFolder:
     def files(self, table: str) -> DataFrame:
         """Each file's ``path``, and a ``version`` that changes with it. No file is opened."""
         listed = self.spark.read.load(self._path(table), "binaryFile")
-        return listed.selectExpr("path", "length || '@' || unix_millis(modificationTime) AS version")
+        return listed.selectExpr(
+            "path", "length || '@' || unix_millis(modificationTime) AS version"
+        )
 
     def read_files(self, table: str, columns: Columns, paths: Sequence[str]) -> DataFrame:
         """The given columns of some of the table's files."""

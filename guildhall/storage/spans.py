@@ -31,7 +31,7 @@ def spans_of(rows: DataFrame, column: str, width: int = 1) -> list[Span]:
 def is_within(column: str, spans: Sequence[Span]) -> Column:
     """A filter that Spark passes on to Parquet, which then skips row groups and pages."""
     tests = (
-        f"`{column}` IS NULL" if first is None else f"`{column}` >= {first} AND `{column}` <= {last}"
-        for first, last in spans
+        f"`{column}` IS NULL" if low is None else f"`{column}` >= {low} AND `{column}` <= {high}"
+        for low, high in spans
     )
     return F.expr(" OR ".join(tests) or "false")

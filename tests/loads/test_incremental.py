@@ -36,7 +36,9 @@ def newest_file(source_dir):
     return max(Path(source_dir, "account_events.parquet").glob("part-*"))
 
 
-def test_a_later_run_finds_old_arrivals_whatever_the_time_and_name_of_their_file(spark, raw, target):
+def test_a_later_run_finds_old_arrivals_whatever_the_time_and_name_of_their_file(
+    spark, raw, target
+):
     device_logins_incremental(spark, raw(device=[login(1, None, "2024-12-20")]), target)
     restored = newest_file(raw(device=[login(2, None, "2024-12-10"), login(3, None, "2001-01-01")]))
     os.utime(restored, (at("2001-01-02").timestamp(),) * 2)
@@ -69,7 +71,9 @@ def test_a_file_is_opened_again_only_if_it_was_replaced(spark, raw, target):
 
 def test_a_later_merge_inserts_an_offer_that_arrived_long_before(spark, raw, target):
     for offer, loaded_at in ((1, "2024-12-20"), (2, "2024-12-10")):
-        source = raw(offer_events=[dict(offer_instance_id=offer, state="ACTIVE", loaded_at=loaded_at)])
+        source = raw(
+            offer_events=[dict(offer_instance_id=offer, state="ACTIVE", loaded_at=loaded_at)]
+        )
         merged = offer_response_merge(spark, source, target)
     assert by_key(merged, "offer_id", "first_batch", "last_batch") == {1: (3, 3), 2: (4, 4)}
 

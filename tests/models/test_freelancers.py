@@ -21,12 +21,16 @@ def test_accounts_in_any_case_add_up_to_one_row_and_null_keys_match_nothing(spar
             dict(user_id=user, request_id=1, event_code=2, ts=ts)
             for user, ts in ((5, first), (6, last), (7, last))
         ],
-        verification=[dict(username=name, ts=ts, **badge) for name, ts in (("ÉMILE", first), ("émile ", last))],
+        verification=[
+            dict(username=name, ts=ts, **badge) for name, ts in (("ÉMILE", first), ("émile ", last))
+        ],
         entity=[dict(id=20, ae_type="V", developer_rid=70, username="éMILE", company_rid=1)],
         entity_flag=[dict(entity_id=20, entity_type_flag="I")],
         entity_owner=[dict(entity_id=20, person_uid=1)],
         invoice_address=[dict(developer_rid=rid, country="X") for rid in (70, None)],
-        geo_map=[dict(lookup_code=address_code("X", "", ""), country_code=c) for c in ("ZZ", "aa", None)],
+        geo_map=[
+            dict(lookup_code=address_code("X", "", ""), country_code=c) for c in ("ZZ", "aa", None)
+        ],
     )
     expected = [
         (1, "émile", 11, first, last, None, first, False, True, 20, "ZZ"),

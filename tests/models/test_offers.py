@@ -137,11 +137,14 @@ def test_an_offer_is_billable_if_both_parties_have_an_entity(spark, raw):
 
 def test_the_facts_carry_each_program_without_multiplying_offers(spark, raw):
     invitation = dict(company_rid=7, invitee_type="freelancer", relationship_type="LEGACY-BYO")
+    plan = dict(plan_domain="OFFER", domain_id="2", rate=4, cadence_months=6, deleted=False)
     source = raw(
-        offers=offers(dict(client_org_id=5, vendor_person_id=9, delivery_model="manage_and_pay"), {}),
+        offers=offers(
+            dict(client_org_id=5, vendor_person_id=9, delivery_model="manage_and_pay"), {}
+        ),
         organizations=[dict(uid=5, legacy_ref=7, top_level_org_uid=5)],
         invitation=[dict(person_uid=9, **invitation)] * 2,
-        rate_plan=[dict(plan_domain="OFFER", domain_id="2", rate=4, cadence_months=6, deleted=False)] * 2,
+        rate_plan=[plan, plan],
     )
     facts = offer_programs.offer_fact_with_programs(spark, source)
     expected = [(1, True, True, False, 0, 0), (2, False, None, True, 4, 6)]

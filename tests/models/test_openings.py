@@ -52,7 +52,9 @@ def test_the_view_has_a_row_per_distinct_requirement_and_every_attribute(spark,
         annotation=[dict(opening_uid=1, field_name="OPTINDESCRIPTIONAIV2", field_value="Yes")] * 2,
     )
     places = [(1, 3, None, latitude, None, None) for latitude in (None, 1.5)]
-    assert_rows(openings_staging(spark, source), [(*p, "Filled", None, True, False) for p in places])
+    assert_rows(
+        openings_staging(spark, source), [(*p, "Filled", None, True, False) for p in places]
+    )
     view = spark.table("scratch_openings_staging")
     assert set(RAW_TABLES["openings"].columns) <= set(view.columns)
     assert by_key(view, "job_location_latitude", "derived_amount", "featured_job_price") == {

@@ -29,7 +29,9 @@ def test_each_lasting_view_equals_its_model(spark, request, tmp_path, tables):
     def compare(built):
         lasting = reader.table(target.catalog_name(built.model.name))
         assert lasting.dtypes == built.rows.dtypes, built.model.name
-        assert all(source_dir in file for rows in (lasting, built.rows) for file in rows.inputFiles())
+        assert all(
+            source_dir in file for rows in (lasting, built.rows) for file in rows.inputFiles()
+        )
         assert_rows(lasting, built.rows.collect())
 
     sources = Sources(spark, source_dir)
@@ -62,7 +64,9 @@ def test_without_dates_models_and_views_take_the_present(spark, raw, tmp_path):
     source = raw(
         user=[dict(id=1, username="expired"), dict(id=2, username="active")],
         membership=[dict(id=1, title="Plus")],
-        subscription=[dict(user_id=i, product_id=1, expiry_date=start + (3 * i - 4) * day) for i in (1, 2)],
+        subscription=[
+            dict(user_id=i, product_id=1, expiry_date=start + (3 * i - 4) * day) for i in (1, 2)
+        ],
         device=[dict(event_code=2)],
     )
     members = active_memberships(spark, source, Target(spark, str(tmp_path), schema="today"))
@@ -81,7 +85,9 @@ def test_the_catalog_describes_what_each_target_holds(spark, awkward_dir):
             rows = result.fetchall()
             for place, column in enumerate(result.columns):
                 nulls = sum(row[place] is None for row in rows)
-                expected.append((environment, model.name, column, model.materialized, len(rows), nulls))
+                expected.append(
+                    (environment, model.name, column, model.materialized, len(rows), nulls)
+                )
     assert_rows(described.drop("data_type"), expected)
     plans = described.where("model_name = 'rate_increase_plans'")
     assert by_key(plans, "column_name", "data_type")["rate"] == "decimal(5,2)"

@@ -34,7 +34,9 @@ def test_the_tested_rows_are_unseen_during_the_test_and_then_published(spark, em
         return rows.limit(0)
 
     seen = []
-    model = Model("random", lambda _: spark.range(3).selectExpr("uuid() AS id", "int(NULL) AS empty"))
+    model = Model(
+        "random", lambda _: spark.range(3).selectExpr("uuid() AS id", "int(NULL) AS empty")
+    )
     tests = {model: [ModelTest(look), unique("empty"), not_null("empty", severity="warn")]}
     report = release_models(tests, Sources(spark, empty_dir), target, release=7)
     assert_rows(report, [("random", 3, "warned", 7, 3)])

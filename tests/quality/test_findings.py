@@ -93,7 +93,9 @@ def test_addresses_match_as_typed_and_repeated_codes_do_not_multiply_them(spark,
         invoice_address=[dict(removed_ts="2024-01-01")],
         geo_map=[dict(lookup_code=address_code("R", "", "Zenda"))] * 2,
     )
-    expected = [("person", "R", 4, 1, 2), ("organization", "R", 1, 1, 0), ("invoice", None, 1, 0, 1)]
+    expected = [
+        ("person", "R", 4, 1, 2), ("organization", "R", 1, 1, 0), ("invoice", None, 1, 0, 1)
+    ]
     assert_rows(join_audits.address_match_coverage(spark, source), expected)
 
 
@@ -105,7 +107,11 @@ def test_usernames_that_are_missing_ambiguous_or_differ_in_case(spark, raw):
     )
     assert_rows(
         join_audits.username_match_audit(spark, source),
-        [(1, "Émile", 0, 1, "case_only"), (2, "twin", 2, 2, "ambiguous"), (3, "sound ", 0, 0, "no_user")],
+        [
+            (1, "Émile", 0, 1, "case_only"),
+            (2, "twin", 2, 2, "ambiguous"),
+            (3, "sound ", 0, 0, "no_user"),
+        ],
     )
 
 
@@ -120,7 +126,9 @@ def test_scores_on_a_shared_edge_or_outside_all_segments(spark, raw):
         ],
         value_score=[dict(id=i, dollar_amount=a) for i, a in enumerate([0, 10, 20, 21, None])],
     )
-    expected = [(1, None, 10, 2, 1, 2), (3, None, 21, 0, None, None), (4, None, None, 0, None, None)]
+    expected = [
+        (1, None, 10, 2, 1, 2), (3, None, 21, 0, None, None), (4, None, None, 0, None, None)
+    ]
     assert_rows(join_audits.quality_band_audit(spark, source), expected)
 
 

@@ -54,7 +54,9 @@ def test_a_client_has_its_newest_real_label_and_zeros_without_activity(spark, ra
     scores = [(1, JANUARY, 1), (2, JANUARY, 2), (1, None, 3), (1, MARCH, None)]
     source = raw(
         organizations=[dict(uid=uid, grain_name=grain) for uid, grain in enumerate(grains)],
-        openings=[dict(uid=i, company_uid=0, created_ts=t) for i, t in enumerate((None, JANUARY, MARCH))],
+        openings=[
+            dict(uid=i, company_uid=0, created_ts=t) for i, t in enumerate((None, JANUARY, MARCH))
+        ],
         offers=[dict(client_org_id=0, vendor_person_id=vendor) for vendor in (5, 5, None)],
         contracts=[dict(id=i, opening_uid=1) for i in range(2)],
         match_score=[dict(opening_uid=o, created_ts=t, pred_label=label) for o, t, label in scores],
@@ -67,7 +69,9 @@ def test_only_a_premium_opening_with_a_live_ad_is_featured(spark, raw):
     applications = [(0, 7), (0, 7), (0, None), (1, 7), (2, 7)]
     source = raw(
         openings=[dict(uid=uid, is_premium=flag) for uid, flag in enumerate((True, None, True))],
-        ad_status=[dict(opening_uid=i, ad_status=s) for i, s in enumerate(("ACTIVE", "ACTIVE", "ENDED"))],
+        ad_status=[
+            dict(opening_uid=i, ad_status=s) for i, s in enumerate(("ACTIVE", "ACTIVE", "ENDED"))
+        ],
         annotation=[
             dict(opening_uid=uid, field_name="OPTINDESCRIPTIONAIV2", field_value=value)
             for uid, value in enumerate(("YES", "yes "))
@@ -84,7 +88,9 @@ def test_trust_follows_the_username_of_an_event_and_ignores_copies(spark, raw):
     checks = [("PHONE", "PASSED"), ("PHONE", "PASSED"), ("LIVENESS", "FAILED"), (None, "PASSED")]
     source = raw(
         user=[dict(id=i, username=name) for i, name in enumerate((None, "Ann", "ann", "bob"))],
-        registration=[dict(user_id=1, event_code=6, ts=MARCH), dict(user_id=2, event_code=2, ts=JANUARY)],
+        registration=[
+            dict(user_id=1, event_code=6, ts=MARCH), dict(user_id=2, event_code=2, ts=JANUARY)
+        ],
         device=[*[dict(id=1, ts=JANUARY, loc_countrycode="RU", **login)] * 2, login],
         verification=[
             dict(username="aNN", verification_type=kind, verification_status=status)
@@ -100,7 +106,9 @@ def test_retention_counts_calendar_months_and_only_successful_logins(spark, raw)
     logins += [(None, MARCH, 9), (3, None, 9), (4, MARCH, None)]
     source = raw(
         request=[dict(request_id1=9, success=True), dict(request_id=8), dict(success=True)],
-        story=[dict(user_id=user, ts=ts, request_id=key, event_code=130) for user, ts, key in logins],
+        story=[
+            dict(user_id=user, ts=ts, request_id=key, event_code=130) for user, ts, key in logins
+        ],
     )
     expected = [(date(2024, 1, 1), 0, 2, 2, 1.0), (date(2024, 1, 1), 2, 1, 2, 0.5)]
     assert_rows(users.login_retention_cohorts(spark, source), expected)
@@ -115,7 +123,9 @@ def test_a_member_counts_from_the_first_day_until_before_the_day_of_expiry(spark
         ],
         subscription=[
             dict(user_id=1, product_id=1, effective_date="2024-11-01 23:00"),
-            dict(user_id=1, product_id=2, effective_date="2024-11-02", expiry_date="2025-01-01 23:00"),
+            dict(
+                user_id=1, product_id=2, effective_date="2024-11-02", expiry_date="2025-01-01 23:00"
+            ),
             dict(user_id=2, product_id=3, effective_date=JANUARY),
             dict(user_id=3, product_id=1),
         ],
@@ -133,7 +143,9 @@ def test_a_member_counts_from_the_first_day_until_before_the_day_of_expiry(spark
 def test_fees_of_internal_companies_go_and_those_with_broken_links_stay(spark, raw):
     fee = dict(trx_type="APAdjustment", accounting_subtype="Service Fee", created_ts=JANUARY)
     source = raw(
-        ledger=[dict(term_id=t, amount=a, **fee) for t, a in ((1, 10), (1, -3), (2, 50), (9, None))],
+        ledger=[
+            dict(term_id=t, amount=a, **fee) for t, a in ((1, 10), (1, -3), (2, 50), (9, None))
+        ],
         term=[dict(id=i, contract_id=i) for i in (1, 2)],
         contracts=[dict(id=i, opening_uid=i) for i in (1, 2)],
         openings=[dict(uid=i, company_uid=i) for i in (1, 2)],
@@ -160,6 +172,10 @@ def test_billing_is_totalled_under_the_newest_label_even_if_that_is_null(spark,
         match_score=[dict(opening_uid=o, created_ts=t, pred_label=label) for o, t, label in scores],
         contracts=[dict(id=i, opening_uid=i) for i in (1, 3)],
         term=[dict(id=i, contract_id=i) for i in (1, 3)],
-        ledger=[dict(term_id=term, trx_type=kind, amount=amount) for term, kind, amount in bookings],
+        ledger=[
+            dict(term_id=term, trx_type=kind, amount=amount) for term, kind, amount in bookings
+        ],
+    )
+    assert_rows(
+        finance.quality_label_outcomes(spark, source), [(4, 2, 1, -5, 0), (None, 2, 1, 8, 8)]
     )
-    assert_rows(finance.quality_label_outcomes(spark, source), [(4, 2, 1, -5, 0), (None, 2, 1, 8, 8)])

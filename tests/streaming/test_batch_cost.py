@@ -34,7 +34,7 @@ def test_a_batch_reads_about_as_much_after_ten_times_the_history(spark, tmp_path
     table, columns = INPUTS[stream]
 
     def rows_read_after(keys):
-        source, target = str(tmp_path / f"raw{keys}"), Target(spark, str(tmp_path / f"target{keys}"))
+        source, target = f"{tmp_path}/raw{keys}", Target(spark, f"{tmp_path}/target{keys}")
 
         def deliver(ids):
             ids.selectExpr(columns).write.parquet(f"{source}/{table}.parquet", mode="append")

@@ -99,7 +99,9 @@ def test_a_login_is_stored_once_however_late_its_copy_comes(spark, raw, target):
 
 def test_daily_counts_know_a_user_and_a_copy_from_an_earlier_batch(spark, raw, target):
     def login(event_id, username, loaded_at="2024-05-02"):
-        return dict(id=event_id, event_code=2, username=username, ts="2024-05-01", loaded_at=loaded_at)
+        return dict(
+            id=event_id, event_code=2, username=username, ts="2024-05-01", loaded_at=loaded_at
+        )
 
     second = [login(1, "Ann"), login(3, "ANN"), login(4, "bob", "2024-05-02 00:00:00.000001")]
     for arrived in ([login(1, "Ann"), login(2, None)], second):
@@ -114,7 +116,9 @@ def test_a_late_charge_is_counted_but_does_not_become_the_last(spark, raw, targe
 
     may = at("2024-05-01")
     raw(term=[dict(id=1, contract_id=7), dict(id=2, contract_id=7), dict(id=3)])
-    second = [charge(1, 1, "2020-01-01", -2), charge(2, 2, None), charge(1, None, may), charge(3, 3, may)]
+    second = [
+        charge(1, 1, "2020-01-01", -2), charge(2, 2, None), charge(1, None, may), charge(3, 3, may)
+    ]
     for arrived in ([charge(2, 10, may, 5), charge(1, 20, may)], second):
         fees = JOBS["service_fee_stream"](spark, raw(ledger=arrived), target)
     assert_rows(fees, [(7, 20, may, 4, 3)])

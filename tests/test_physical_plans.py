@@ -63,7 +63,9 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan):
     assert "ReadSchema: struct<id:bigint,src:string,event_code:int>" in text
 
 
-def test_the_descriptions_of_organizations_are_shuffled_once_and_only_if_needed(spark, sample_dir, plan):
+def test_the_descriptions_of_organizations_are_shuffled_once_and_only_if_needed(
+    spark, sample_dir, plan
+):
     sources = Sources(spark, sample_dir)
     with settings(spark, NOTHING_IS_SMALL):
         shuffled = re.findall(r"\) Exchange\nInput.*", plan(ORG_DIRECTORY.compute(sources, {})))
