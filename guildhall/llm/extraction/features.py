@@ -83,7 +83,8 @@ class Layout:
         """What the markup sets apart from the article; an article in an article is a comment."""
         nodes, in_article = self.nodes, self.within(self.articles)
         marked = [i for i, node in enumerate(nodes) if node.hints.is_furniture]
-        marked += [i for i in self.articles if nodes[i].tag == "article" and in_article[nodes[i].parent]]
+        nested = (i for i in self.articles if in_article[nodes[i].parent])
+        marked += [i for i in nested if nodes[i].tag == "article"]
         # An element with the page's heading and most of its prose is a frame, whatever its name.
         landmarks = [*self.mains, *(i for i in self.headings if nodes[i].tag == "h1")]
         prose = self.total(self.own_prose)
@@ -143,7 +144,7 @@ def features(page: Page) -> np.ndarray:
 
 
 def _threads(layout: Layout) -> np.ndarray:
-    """Runs of like elements that each open with a short line, such as an author, before more text."""
+    """Runs of like elements that each have a short line, such as an author, above more text."""
     nodes, posts = layout.nodes, defaultdict(list)
     leaves = layout.own_chars.nonzero()[0]
     for index in (layout.blocks >= 2).nonzero()[0].tolist():
@@ -221,7 +222,7 @@ def _most_prose(layout: Layout, prose: np.ndarray, parent: int) -> tuple[str, st
 
 
 def _margins(layout: Layout, prose: np.ndarray, cores: list[int], headline: list[int]) -> list[int]:
-    """In a core that no markup vouches for: boxes above the headline, or below the last paragraph."""
+    """In a core not marked as an article: boxes above the headline, or below the last paragraph."""
     nodes, boxes = layout.nodes, []
     for core in (index for index in cores if not nodes[index].hints.is_article):
         children, usual = layout.children[core], _most_prose(layout, prose, core)

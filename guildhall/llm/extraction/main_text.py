@@ -48,7 +48,7 @@ def main_texts(htmls: Sequence[str], model: TreeModel, min_probability: float =
 
 
 def marked_text(html: Column | str) -> Column:
-    """A label that costs nothing: the text that the page itself marks as its one article, else null."""
+    """A label that costs nothing: the text that the page marks as its one article, else null."""
 
     def label(page: str) -> str | None:
         blocks = marked_blocks(parse(page))

@@ -84,7 +84,8 @@ class TreeModel:
         model, steps, previous = cls(mean), np.full(mean.shape, _FIRST_STEP), np.zeros(mean.shape)
         for _ in range(_STEPS):
             surplus = model.transitions(forest, labels * _CERTAIN) - model.transitions(forest)
-            direction = np.sign(forest.features.T @ surplus - (model.weights - mean) / PRIOR_VARIANCE)
+            pull = (mean - model.weights) / PRIOR_VARIANCE
+            direction = np.sign(forest.features.T @ surplus + pull)
             steps *= np.where(direction * previous < 0, 0.5, 1.2)
             model, previous = cls(model.weights + direction * np.minimum(steps, 1)), direction
         return model
@@ -102,7 +103,8 @@ class TreeModel:
         for level in reversed(forest.levels):
             below = upward[level]
             if_content = np.logaddexp(leave[level], stay[level] + below)
-            np.add.at(upward, forest.parents[level], if_content - np.logaddexp(0, enter[level] + below))
+            if_not = np.logaddexp(0, enter[level] + below)
+            np.add.at(upward, forest.parents[level], if_content - if_not)
 
         entering, staying = _sigmoid(enter + upward[:-1]), _sigmoid(stay + upward[:-1] - leave)
         for level in forest.levels:

@@ -25,7 +25,7 @@ _START = 0
 
 
 class Grams(NamedTuple):
-    """A stretch of n-grams. The i-th is ``distinct[which[i]]`` and belongs to text ``owners[i]``."""
+    """A stretch of n-grams. The i-th is ``distinct[which[i]]`` and lies in text ``owners[i]``."""
 
     distinct: np.ndarray
     which: np.ndarray

@@ -15,14 +15,14 @@ from guildhall.llm.text import or_empty
 from guildhall.llm.workers import arrow_schema, portions, ship_library
 
 UNDETERMINED = "und"
-# The entropy of a text of this many symbols varies twice as much, squared, as that of a long one.
+# The entropy of a text of this many symbols has twice the variance of that of a long one.
 SHORT_TEXT = 200
 
 _VERDICT_FIELDS = "lang string, score double, entropy double, symbols long, rejected boolean"
 
 
 def leeway(symbols: Column | int) -> Column | float:
-    """How much further than a long text one of so many symbols strays from its language's entropy."""
+    """How much further than a long text one of so many symbols strays from the usual entropy."""
     return (1 + SHORT_TEXT / symbols) ** 0.5
 
 
@@ -53,7 +53,9 @@ class LanguageIdentifier:
         @F.arrow_udf(_VERDICT_FIELDS)
         def identify(texts: pa.Array) -> pa.Array:
             parts = (part[0].to_pylist() for part in portions(pa.record_batch([texts], ["text"])))
-            return pa.array([row for part in parts for row in shared.value.judge(part)], verdict_type)
+            return pa.array(
+                [row for part in parts for row in shared.value.judge(part)], verdict_type
+            )
 
         # Without the mark, Spark would score a text again for a filter on the verdict.
         return identify.asNondeterministic()(or_empty(text))

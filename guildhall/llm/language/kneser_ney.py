@@ -28,7 +28,7 @@ class HashArray:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Per order from 1: each n-gram's discounted share, and the share that its context passes on."""
+    """Per order from 1: each n-gram's discounted share, and what its context passes on."""
 
     shares: tuple[HashArray, ...]
     back_offs: tuple[HashArray, ...]

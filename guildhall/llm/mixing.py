@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildhall.operators.frames import unused_name
-from guildhall.operators.joins import join_null_safe, lookup
+from guildhall.operators.joins import join_null_safe
 from guildhall.operators.sequences import OrderedGroups, position, running_total
 from guildhall.storage.scratch import materialize, shuffles_freed_early
 
@@ -64,9 +64,9 @@ def plan_mix(
     """Plan a mix of rows with ``doc_id``, ``source`` and ``size``, by each source's ``weight``.
 
     The sources divide ``share`` of all sizes by weight. No target exceeds ``max_epochs`` times its
-    source's size; the excess goes to the others, again by weight. A source gives exactly its target,
-    rounded, so its last block may be short. No document is repeated before all others of its source
-    have been taken once, and reruns with the same ``seed`` agree.
+    source's size; the excess goes to the others, again by weight. A source gives exactly its
+    target, rounded, so its last block may be short. No document is repeated before all others of
+    its source have been taken once, and reruns with the same ``seed`` agree.
 
     Null is a source like any other. A source without a positive weight gives nothing, nor does a
     null or negative size. Ids may be null, and repeated rows are separate documents. Other columns
@@ -89,7 +89,7 @@ def plan_mix(
 
 
 def repeat_documents(documents: DataFrame, size: Column, mix: Mix) -> DataFrame:
-    """The rows with all their columns, each as often as the mix takes it, to the nearest whole time.
+    """The rows with all their columns, each as many times as the mix takes it, rounded.
 
     ``size`` is the expression that the mix was planned with. Only one document per source is taken
     in part, so each source stays within half a document of its target.
@@ -147,7 +147,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: flo
 
 
 def _quotas(targets: DataFrame, max_epochs: float, block_size: int) -> DataFrame:
-    """Each source's ``quota`` of tokens, its ``blocks``, and where their cumulative sum ``ends``."""
+    """Each source's ``quota`` of tokens, its ``blocks``, and where its range of points ``ends``."""
     quota = F.least(F.round("target").cast("long"), F.floor(F.col("source_size") * max_epochs))
     sized = targets.withColumn("quota", quota).withColumn(
         "blocks", _whole(F.col("quota") + block_size - 1, block_size)
@@ -174,14 +174,18 @@ def _fill_slots(sources: DataFrame, block_size: int, seed: int) -> DataFrame:
     points = sources.sparkSession.range(count).toDF("slot").withColumn("point", golden.cast("long"))
     cells = F.sequence(_whole(first, _POINTS_PER_CELL), _whole(F.col("ends") - 1, _POINTS_PER_CELL))
     ranges = sources.where("blocks > 0").withColumn("cell", F.explode(cells))
-    is_within = [_whole(point, _POINTS_PER_CELL) == F.col("cell"), first <= point, point < F.col("ends")]
+    is_within = [
+        _whole(point, _POINTS_PER_CELL) == F.col("cell"), first <= point, point < F.col("ends")
+    ]
     # A source has as many points as blocks, so its points also serve to list its blocks.
     owned = points.join(ranges, is_within).select(
         "key", "slot", (point - first).alias("block"), "source_size"
     )
     owned = materialize(owned, "slots")
 
-    slots = _total_before(owned.select("key", "slot"), _whole(slot, pieces), [slot], F.lit(1), "rank")
+    slots = _total_before(
+        owned.select("key", "slot"), _whole(slot, pieces), [slot], F.lit(1), "rank"
+    )
     draw = F.xxhash64(F.lit(seed), "key", "block")
     epoch = _whole(F.col("block") * block_size, F.col("source_size"))
     piece = epoch * pieces + F.pmod(draw, F.lit(pieces))
@@ -224,7 +228,9 @@ def _total_before(
 
     rows = rows.withColumn("piece", piece)
     totals = rows.groupBy("key", "piece").agg(F.sum(value).alias(name))
-    totals = totals.withColumn(name, before(F.col(name), Window.partitionBy("key").orderBy("piece")))
+    totals = totals.withColumn(
+        name, before(F.col(name), Window.partitionBy("key").orderBy("piece"))
+    )
     within = before(value, Window.partitionBy("key", "piece").orderBy(*order))
     return rows.join(totals, ["key", "piece"]).withColumn(name, F.col(name) + within).drop("piece")
 

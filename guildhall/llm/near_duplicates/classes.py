@@ -45,12 +45,14 @@ class Similarity:
     band_length: int = 6
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the lowest id in its class), ``class_size`` and ``kept``.
 
     Words are compared exactly. A null text is empty, and all texts without words form one class.
-    ``kept`` is whether the row has the class's id, so it holds for each repeat of such a row; a null
-    id is the highest. Other columns are ignored, and no rows give no rows.
+    ``kept`` is whether the row has the class's id, so it holds for each repeat of such a row; a
+    null id is the highest. Other columns are ignored, and no rows give no rows.
     """
     rows, classes = _classify(documents, similarity)
     is_kept = F.col("doc_id").eqNullSafe(F.col("class_id"))
@@ -73,7 +75,9 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     """Each row with its ``node`` and the ``root`` of its class, and a summary of each class."""
     spark = documents.sparkSession
     texts = documents.select(
-        F.col("doc_id").cast("long"), text_digest("text").alias("node"), utf8("text").alias("content")
+        F.col("doc_id").cast("long"), text_digest("text").alias("node"), utf8("text").alias(
+            "content"
+        )
     )
     with shuffles_freed_early(spark), intermediates(spark) as keep:
         columns = "doc_id long, node binary, size long, buckets array<long>"
@@ -84,7 +88,9 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
         links = keep(_verified(_pairs_with_shortest(members), contents, similarity))
         classed = _with_roots(members, connected_components(links, "node", "other"))
-        open_members = _with_possible_partners(keep(_contested(classed)), contents, similarity, keep)
+        open_members = _with_possible_partners(
+            keep(_contested(classed)), contents, similarity, keep
+        )
         more_links = keep(_verified(_pairs_across_classes(open_members), contents, similarity))
 
         components = connected_components(links.unionByName(more_links), "node", "other")

@@ -3,7 +3,8 @@
 Each element owns a quarter plane of weight and rank, strewn with darts by a Poisson process that
 its hash determines. A set is hit by the darts that lie below its weight for their element. Every
 dart also belongs to one coordinate of the signature, which holds the earliest hit: that of lowest
-rank. Two sets agree in a coordinate with a probability of exactly their weighted Jaccard similarity.
+rank. Two sets agree in a coordinate with a probability of exactly their weighted Jaccard
+similarity.
 
 The plane is tiled with regions of area 1 that are generated independently: band 0 covers the
 weights up to 1, every further band is as wide as all before it, and each is cut into layers by

@@ -21,5 +21,5 @@ def personal_spans(text: Column | str) -> Column:
 
 
 def redacted(text: Column | str) -> Column:
-    """The text with each span replaced by its kind in brackets, such as ``[IP]``; null stays null."""
+    """The text with each span replaced by a marker such as ``[IP]``; null stays null."""
     return map_values(F.coalesce(text), lambda value: value and redact(value), "string")

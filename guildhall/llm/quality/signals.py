@@ -46,7 +46,9 @@ def text_signals(text: Column | str) -> Column:
         return F.struct(*(count.cast("long").alias(name) for name, count in signals.items()))
 
     def with_distinct(all_words: Column, lines: Column) -> Column:
-        return _let(F.array_distinct(all_words), lambda distinct: counts(all_words, lines, distinct))
+        return _let(
+            F.array_distinct(all_words), lambda distinct: counts(all_words, lines, distinct)
+        )
 
     lines_with_a_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return F.zip_with(F.array(words(text)), F.array(lines_with_a_word), with_distinct)[0]
@@ -79,7 +81,9 @@ def _words_in_repeated_phrases(all_words: Column) -> Column:
     )
     repeated = _tied(
         suspects,
-        entry=lambda start: F.struct(F.concat_ws(" ", *phrase(start)).alias("key"), start.alias("at")),
+        entry=lambda start: F.struct(
+            F.concat_ws(" ", *phrase(start)).alias("key"), start.alias("at")
+        ),
         key_of=lambda entry: entry["key"],
         start_of=lambda entry: entry["at"],
     )

@@ -1,6 +1,7 @@
 """Each operator applied to a whole corpus table, reporting one digest row per page or document.
 
-Every query takes a session and the corpus: a folder of ``<table>.parquet``, or ``catalog:<schema>``.
+Every query takes a session and the corpus: a folder of ``<table>.parquet``, or
+``catalog:<schema>``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -75,9 +75,8 @@ def search(
 
 def _dealt(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
     """The usable rows with the number of their part, and how many parts there are."""
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(
-        F.isnotnull("vec_id") & F.forall("vector", F.isnotnull)
-    )
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    usable = typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     parts = max(-(-usable.count() // size), 1)
     return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
 

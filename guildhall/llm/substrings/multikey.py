@@ -12,10 +12,10 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` by their first ``length`` bytes, which all of them have.
 
-    ``starts`` consists of consecutive ranges of the given positive ``sizes``, each sorted by itself.
-    Returns the suffix array, as places in ``starts``, and for each of its entries whether it equals
-    a neighbour. Each step splits every unsorted range three ways around a pivot's token of eight
-    bytes, and the middle part moves on to the next token.
+    ``starts`` consists of consecutive ranges of the given positive ``sizes``, each sorted by
+    itself. Returns the suffix array, as places in ``starts``, and for each of its entries whether
+    it equals a neighbour. Each step splits every unsorted range three ways around a pivot's token
+    of eight bytes, and the middle part moves on to the next token.
     """
     order, is_tied = np.empty(len(starts), np.int64), np.zeros(len(starts), bool)
     tokens = np.ndarray(len(text) - TOKEN_BYTES + 1, ">u8", text, strides=1).astype(np.uint64)

@@ -8,6 +8,7 @@ It holds their bytes once, where sending them one by one would take ``length`` b
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 from xxhash import xxh3_128_digest
@@ -38,7 +39,8 @@ def cut(text: bytes, length: int) -> Iterator[tuple[int, bytes, int, int, bool]]
         starts = opens.nonzero()[0]
         edges = [*starts.tolist(), len(signatures)]
         flags = np.logical_or.reduceat(recurs, starts).tolist()
-        for signature, first, end, flag in zip(signatures[starts].tolist(), edges, edges[1:], flags):
+        runs = zip(signatures[starts].tolist(), pairwise(edges), flags, strict=True)
+        for signature, (first, end), flag in runs:
             for start in range(first, end, MOST_SUFFIXES_IN_PIECE):
                 count = min(end - start, MOST_SUFFIXES_IN_PIECE)
                 digest = xxh3_128_digest(part[start : start + count + length - 1])

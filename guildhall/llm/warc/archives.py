@@ -71,7 +71,9 @@ def write_archives(
         dictionary = frames.train_dictionary(sample, settings.dictionary_bytes, settings.level)
     write = partial(_write_hidden, folder, dictionary, date, settings)
     with shuffles_freed_early(spark), intermediates(spark) as keep:
-        written = keep(map_rows(_with_originals(captures, settings, keep), write, _MANIFEST_COLUMNS))
+        written = keep(
+            map_rows(_with_originals(captures, settings, keep), write, _MANIFEST_COLUMNS)
+        )
         manifest = materialize(map_rows(written, _reveal, _MANIFEST_COLUMNS), "archives")
     files.touch(spark, f"{folder}/_SUCCESS")
     return manifest

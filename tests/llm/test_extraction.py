@@ -97,7 +97,10 @@ def test_labels_overrule_the_prior(spark):
         ("<article><P title='a>b'>one<p>two<ul><li>x<li>y</ul></div>z", "one\ntwo\nx\ny\nz"),
         ("<script>var t='</p><p>no';</script><style>p{}</style><p>a<!-- <p>no -->b", "ab"),
         ("<p>a<span hidden>no</span><button>no</button><svg><text>no</text></svg>b", "ab"),
-        ("<article><p>See <a href=x>this page</a>.<p><a href=y>Source</a>", "See this page.\nSource"),
+        (
+            "<article><p>See <a href=x>this page</a>.<p><a href=y>Source</a>",
+            "See this page.\nSource",
+        ),
         ("<p>kept<script>never closed", "kept"),
         ("<p>kept<a href='never closed", "kept"),
         ("<nav>Home</nav><article></article><footer>Legal</footer>", ""),

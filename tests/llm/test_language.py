@@ -85,7 +85,7 @@ def test_odd_and_foreign_texts(spark, labelled):
 
 def test_the_models_keep_to_their_size(labelled):
     identifier = train_identifier(labelled, TrainingSettings(most_grams=2_000))
-    assert [900 < len(m.shares[-1].hashes) <= 1_000 for m in identifier.models.values()] == [True] * 2
+    assert all(900 < len(identifier.models[lang].shares[-1].hashes) <= 1_000 for lang in LETTERS)
     assert identifier.judge([prose(900, 30, LETTERS["bb"])])[0][0] == "bb"
 
 

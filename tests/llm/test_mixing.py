@@ -25,7 +25,9 @@ def targets_by_resharing(rows: list[tuple]) -> dict:
     weights, targets = {name: 1 + place % 3 for place, name in enumerate(names)}, {}
     while weights:
         level = (sizes.total() - sum(targets.values())) / sum(weights.values())
-        full = {name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]}
+        full = {
+            name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]
+        }
         targets |= full or {name: level * weight for name, weight in weights.items()}
         weights = {name: weight for name, weight in weights.items() if name not in targets}
     return targets

@@ -23,7 +23,9 @@ def by_patterns(text: str) -> list[tuple]:
     checks = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found, _: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 8 <= len(digits) <= 15),
     }
     return [
@@ -38,7 +40,17 @@ def by_patterns(text: str) -> list[tuple]:
 @given(
     st.lists(
         st.sampled_from(
-            [*"@.+- ()a0😀٣\n:", "25", "256", "1.2", ".0.1", "0000", "4111111111111111", "x@y.z", "+49"]
+            [
+                *"@.+- ()a0😀٣\n:",
+                "25",
+                "256",
+                "1.2",
+                ".0.1",
+                "0000",
+                "4111111111111111",
+                "x@y.z",
+                "+49",
+            ]
         ),
         max_size=25,
     ).map("".join)
@@ -55,7 +67,10 @@ def test_the_base_kinds_equal_their_patterns(text):
         ("4111-1111-1111-1111 or +1 (202) 555-0100", "[CARD] or [PHONE]"),
         ("root@192.0.2.1 left", "[EMAIL] left"),
         ("host 2001:db8::8a2e:7334 at 12:30:45", "host [IPV6] at 12:30:45"),
-        ("ftp://anna:sesame@host/ and https://example.com/", "ftp://[LOGIN]@host/ and https://example.com/"),
+        (
+            "ftp://anna:sesame@host/ and https://example.com/",
+            "ftp://[LOGIN]@host/ and https://example.com/",
+        ),
         ("Tel: (030) 555-0100.", "Tel: [TEL]."),
         ("IBAN: GB82 WEST 1234 5698 7654 32 ok", "IBAN: [IBAN] ok"),
         ("Account no. 0012345678.", "Account no. [ACCOUNT]."),
@@ -80,7 +95,9 @@ def test_clean_text_is_left_alone(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "@", "a@", "1", "1.", "+1 ", ":a", "token=", "Road", "+1(((("])
+@pytest.mark.parametrize(
+    "unit", ["a", "@", "a@", "1", "1.", "+1 ", ":a", "token=", "Road", "+1(((("]
+)
 def test_long_runs_of_anchors_take_linear_time(unit):
     assert find_spans(unit * 100_000 + "\nz@example.com")[0].kind == "email"
 
@@ -96,8 +113,8 @@ def test_odd_rows(spark):
 
 
 def test_the_query_equals_the_patterns_on_the_samples(spark, sample_dir):
-    expected = []
-    for doc_id, text in corpus_database(sample_dir).sql("SELECT doc_id, text FROM documents").fetchall():
+    database, expected = corpus_database(sample_dir), []
+    for doc_id, text in database.sql("SELECT doc_id, text FROM documents").fetchall():
         spans = by_patterns(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]

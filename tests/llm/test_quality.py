@@ -75,5 +75,7 @@ def test_the_query_matches_its_definition_and_the_labels(spark, sample_dir):
     assert_matches_corpus_sql(verdicts.select("doc_id", *BASIC), BASIC_TEXT_COUNTS_SQL, sample_dir)
     labels = queries.read_table(spark, sample_dir, "labels")
     judged = verdicts.drop("quality").where("NOT base_failed").join(labels, "doc_id")
-    kept_share = dict(judged.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
+    kept_share = dict(
+        judged.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect()
+    )
     assert kept_share[1] > 0.99 and kept_share[0] < 0.05

@@ -31,7 +31,9 @@ def best_of_all(vectors: dict, asked: dict, k: int) -> list[tuple]:
 @given(
     st.sampled_from([1, 40, 10**8]).flatmap(
         lambda top: arrays(
-            np.int64, st.tuples(st.integers(1, 150), st.integers(0, 6)), elements=st.integers(-top, top)
+            np.int64, st.tuples(
+                st.integers(1, 150), st.integers(0, 6)
+            ), elements=st.integers(-top, top)
         )
     ),
     st.integers(1, 4),

@@ -28,7 +28,9 @@ def by_counting(rows: list[tuple], length: int) -> list[tuple]:
         is_kept = bytearray(b"\x01" * len(text))
         for start in (i for i, string in enumerate(own) if counts[string] > 1):
             is_kept[start : start + length] = bytes(length)
-        runs = (list(run) for kept, run in groupby(range(len(text)), is_kept.__getitem__) if not kept)
+        runs = (
+            list(run) for kept, run in groupby(range(len(text)), is_kept.__getitem__) if not kept
+        )
         spans = tuple((run[0], run[-1] + 1) for run in runs)
         results.append((doc_id, len(text), spans, bytes(compress(text, is_kept))))
     return results
@@ -97,7 +99,8 @@ def test_hot_passages_that_straddle_many_buckets(spark, sort):
         return "".join(draw.choices(letters, k=draw.randint(0, 40)))
 
     rows = [(i, noise("xyz") + passage[i % 9 : 30 + i % 13] + noise("xyz")) for i in range(120)]
-    rows += [(i, noise("aaab") * 2) for i in range(120, 150)] + [(i, passage) for i in range(150, 220)]
+    rows += [(i, noise("aaab") * 2) for i in range(120, 150)]
+    rows += [(i, passage) for i in range(150, 220)]
     assert_as_by_counting(spark, rows, 24, sort)
 
 
