@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.operators.joins import lookup
-from guildhall.storage.scratch import materialize
+from guildhall.storage.scratch import Keep, intermediates, materialize
 
 # Fewer settled edges than this cost less to carry along than to set aside.
 EDGES_WORTH_SETTING_ASIDE = 250_000
@@ -25,27 +25,28 @@ def connected_components(pairs: DataFrame, first: str, second: str) -> DataFrame
     edges = pairs.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
     )
-    stars = _stars(edges.distinct())
-    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with intermediates(pairs.sparkSession) as keep:
+        stars = _stars(edges.distinct(), keep)
+        return materialize(stars.selectExpr("high AS node", "low AS component"), "components")
 
 
-def _stars(edges: DataFrame) -> DataFrame:
+def _stars(edges: DataFrame, keep: Keep) -> DataFrame:
     """Move the edges until each leads from a node to the lowest one of its component."""
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "components")
+        edges = keep(_small_star(_large_star(edges)))
         moved, still = edges.selectExpr("count_if(moved)", "count_if(NOT moved)").first()
         if moved == 0:
             return edges
         if still > max(moved, EDGES_WORTH_SETTING_ASIDE):
             # A leaf ends up wherever its neighbour does, so it can sit out the remaining steps.
-            leaves, core = _leaves_and_core(edges)
-            return materialize(_large_star(leaves.unionByName(_stars(core))), "components")
+            leaves, core = _leaves_and_core(edges, keep)
+            return _large_star(leaves.unionByName(keep(_stars(core, keep))))
 
 
-def _leaves_and_core(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _leaves_and_core(edges: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The edges whose higher node has no other edge, and the rest."""
     degrees = edges.select(F.explode(F.array("high", "low")).alias("high")).groupBy("high").count()
-    counted = materialize(lookup(edges, degrees.where("count > 1"), ["high"]), "components")
+    counted = keep(lookup(edges, degrees.where("count > 1"), ["high"]))
     is_leaf = F.isnull("count")
     return counted.where(is_leaf).drop("count"), counted.where(~is_leaf).drop("count")
 
