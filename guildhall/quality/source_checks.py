@@ -14,6 +14,7 @@ from guildhall.models.opening_attributes import CONTRACTOR_TIERS, JOB_TYPES
 from guildhall.models.openings import PUBLISHED_STATUSES
 from guildhall.operators.frames import union_tagged
 from guildhall.quality import checks
+from guildhall.quality.source_guarantees import ROW_IDS
 from guildhall.sources.reader import Sources
 from guildhall.storage.target import Target
 
@@ -25,8 +26,11 @@ class UniqueKey:
     source: str
     parts: tuple[str, ...]
 
-    def violations(self, sources: Sources) -> DataFrame:
+    def violations(self, sources: Sources, known_repeats: Mapping[str, DataFrame]) -> DataFrame:
         """The repeated keys as text, with their number of rows."""
+        if self.source in known_repeats and self.parts == (ROW_IDS[self.source],):
+            as_text = F.col(ROW_IDS[self.source]).cast("string").alias("key_text")
+            return known_repeats[self.source].select(as_text, "occurrences")
         names = [f"part_{number}" for number in range(len(self.parts))]
         keys = sources[self.source].selectExpr(*self.parts).toDF(*names).dropna()
         key_text = F.concat_ws(":", *names).alias("key_text")
@@ -126,9 +130,7 @@ VALUE_RANGES = {
 }
 
 
-def _violations(
-    rules: Mapping[str, UniqueKey | Relationship | ValueRange], sources: Sources
-) -> DataFrame:
+def _violations(rules: Mapping[str, Relationship | ValueRange], sources: Sources) -> DataFrame:
     by_rule = {name: rule.violations(sources) for name, rule in rules.items()}
     return union_tagged(by_rule, "rule_name")
 
@@ -157,10 +159,15 @@ def check_unique_keys(
     source_dir: str,
     target: Target | None = None,
     rules: Mapping[str, UniqueKey] = UNIQUE_KEYS,
+    known_repeats: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """List the repeated keys that would multiply rows in the models' joins."""
-    target = target or Target.scratch(spark)
-    violations = _violations(rules, Sources(spark, source_dir))
+    """List the repeated keys that would multiply rows in the models' joins.
+
+    ``known_repeats`` has the ``repeated_ids`` of any tables for which they were already computed.
+    """
+    sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
+    per_rule = {name: rule.violations(sources, known_repeats or {}) for name, rule in rules.items()}
+    violations = union_tagged(per_rule, "rule_name")
     return checks.report_violations(target, "check_unique_keys", violations, rules)
 
 

@@ -4,6 +4,8 @@ Other data tests find rows that the models handle by a stated rule. A failure he
 may then be wrong, since joins on an id are taken to match one row and loads to see exact copies.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,15 +46,18 @@ ROW_IDS = {
 REDELIVERED = {"account_events"}
 
 
-def _ambiguous_ids(rows: DataFrame, row_id: str, may_have_copies: bool) -> DataFrame:
-    """The ids that stand for more than one row."""
-    if may_have_copies:
+def repeated_ids(sources: Sources, table: str) -> DataFrame:
+    """The ids of several rows, with their ``occurrences`` and whether that ``is_ambiguous``."""
+    rows, row_id, is_ambiguous = sources[table], ROW_IDS[table], F.lit(True)
+    if table in REDELIVERED:
         content = fingerprint(rows, rows.columns)["low"]
         is_ambiguous = F.min(content) != F.max(content)
-    else:
-        is_ambiguous = F.count("*") > 1
-    per_id = rows.dropna(subset=row_id).groupBy(row_id).agg(is_ambiguous.alias("is_ambiguous"))
-    return per_id.where("is_ambiguous")
+    return (
+        rows.dropna(subset=row_id)
+        .groupBy(row_id)
+        .agg(F.count("*").alias("occurrences"), is_ambiguous.alias("is_ambiguous"))
+        .where("occurrences > 1")
+    )
 
 
 def _counted(rows: DataFrame, violations: dict[str, Column]) -> DataFrame:
@@ -62,11 +67,15 @@ def _counted(rows: DataFrame, violations: dict[str, Column]) -> DataFrame:
 
 
 def check_source_guarantees(
-    spark: SparkSession, source_dir: str, target: Target | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target: Target | None = None,
+    known_repeats: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Test that ids are filled in and identify one row, which every job relies on.
 
     ``violations`` counts the rows that lack a value, or the ids that stand for several rows.
+    ``known_repeats`` has the ``repeated_ids`` of any tables for which they were already computed.
     """
     sources, target = Sources(spark, source_dir), target or Target.scratch(spark)
     results = []
@@ -74,7 +83,8 @@ def check_source_guarantees(
         nulls = {f"{table}.{c}:filled": F.count_if(F.isnull(c)) for c in columns}
         results.append(_counted(sources[table], nulls))
     for table, row_id in ROW_IDS.items():
-        ambiguous = _ambiguous_ids(sources[table], row_id, table in REDELIVERED)
+        repeats = (known_repeats or {}).get(table) or repeated_ids(sources, table)
+        ambiguous = repeats.where("is_ambiguous")
         results.append(_counted(ambiguous, {f"{table}.{row_id}:one_row": F.count("*")}))
     tested = union_all(results).withColumn("passed", F.col("violations") == 0)
     return report_summary(target, "check_source_guarantees", tested, "rule_name", "violations")

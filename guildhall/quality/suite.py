@@ -8,6 +8,8 @@ from guildhall.operators.frames import union_tagged
 from guildhall.quality import offer_rules, source_checks, source_guarantees
 from guildhall.quality.checks import published_verdicts
 from guildhall.session import side_by_side
+from guildhall.sources.reader import Sources
+from guildhall.storage.scratch import intermediates
 from guildhall.storage.target import Target
 
 DATA_TESTS = (
@@ -19,6 +21,8 @@ DATA_TESTS = (
     source_checks.check_value_ranges,
     offer_rules.check_offer_rules,
 )
+# Both group the largest tables by id, which is done only once when they run together.
+_TESTS_OF_IDS = {source_guarantees.check_source_guarantees, source_checks.check_unique_keys}
 
 
 def data_test_run(
@@ -32,6 +36,20 @@ def data_test_run(
     The details stay in the target, in a table named after each test.
     """
     target = target or Target.scratch(spark)
-    side_by_side(spark, lambda check: check(spark, source_dir, target), tests)
+    together = _TESTS_OF_IDS if _TESTS_OF_IDS <= set(tests) else set()
+    runs = [_test_ids_together] * bool(together) + [test for test in tests if test not in together]
+    side_by_side(spark, lambda run: run(spark, source_dir, target), runs)
     verdicts = {check.__name__: published_verdicts(target, check.__name__) for check in tests}
     return target.publish_table("data_test_run", union_tagged(verdicts, "check_name").coalesce(1))
+
+
+def _test_ids_together(spark: SparkSession, source_dir: str, target: Target) -> None:
+    sources = Sources(spark, source_dir)
+    with intermediates(spark) as keep:
+        known = {
+            table: keep(source_guarantees.repeated_ids(sources, table))
+            for table in source_guarantees.REDELIVERED
+        }
+        side_by_side(
+            spark, lambda test: test(spark, source_dir, target, known_repeats=known), _TESTS_OF_IDS
+        )
