@@ -13,6 +13,8 @@ from guildhall.operators.hot_groups import find_hot_groups
 
 # Joins by time: longer blocks list fewer intervals twice, but compare each row with more of them.
 SLOTS_PER_BLOCK = 24
+# A filter of keys is broadcast, and has at most this many words of 64 bits whatever their number.
+FILTER_WORDS = 1 << 20
 
 
 def join_null_safe(
@@ -36,6 +38,19 @@ def lookup(
     return join_null_safe(rows, summary.dropna(subset=list(keys)), keys, how)
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in ``others``, and some more, found without shuffling the rows.
+
+    Each key sets one bit of a filter. Put this before a join that would drop most of many wide
+    rows. It lets about one other row in a hundred through per 700,000 keys.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def existence_flag(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
     """Flag the rows, one per key, whose key occurs in ``others``. The flag is never null."""
     present = others.select(key).distinct().withColumn(name, F.lit(True))

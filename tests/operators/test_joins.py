@@ -4,6 +4,8 @@ from datetime import timedelta
 from decimal import Decimal
 from random import Random
 
+import pytest
+
 from guildhall.operators import joins
 from guildhall.operators.frames import literal_rows
 from tests.support.raw_tables import at
@@ -106,3 +108,10 @@ def test_semi_join_within_includes_the_limit(spark):
     ]
     frames = (literal_rows(spark, side, "key int, ts timestamp_ntz") for side in (rows, others))
     assert_rows(joins.semi_join_within(*frames, "key", "ts", tolerance), expected)
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1 << 20, 1_010), (64, 30_000)])
+def test_a_filter_of_keys_loses_no_row_even_when_crowded(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    passed = joins.possibly_among(spark.range(100_000), spark.range(0, 100_000, 100), "id")
+    assert passed.where("id % 100 = 0").count() == 1_000 and passed.count() < most_rows
