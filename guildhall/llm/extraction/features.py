@@ -31,6 +31,8 @@ _LIST_LINKS, _LIST_LINK_DENSITY = 3, 0.7
 # Prose of this many characters is more than a byline, and a block of this few may be a name.
 _REAL_PROSE, _SHORT_BLOCK = 150, 40
 _REAL_PARAGRAPHS = 3
+# A box between paragraphs is taken for a promotion if links make up this share of its text.
+_BOX_LINK_DENSITY = 0.3
 
 
 class Layout:
@@ -120,6 +122,7 @@ def features(page: Page) -> np.ndarray:
 
     headline, (densest, paragraphs) = _headline(layout, is_free), _densest(layout, is_free)
     cores = _cores(layout, prose, headline, densest, paragraphs)
+    cores += [part for core in cores for part in _continuations(layout, core)]
     on_margin = layout.within(_margins(layout, prose, cores, headline))
     in_core = layout.within(cores) & (is_free | (prose > 0)) & ~on_margin
     named = (i for i, node in enumerate(nodes) if node.hints.is_named_content)
@@ -154,7 +157,8 @@ def _threads(layout: Layout) -> np.ndarray:
             posts[node.parent, node.tag, node.hints.style].append(index)
     found = []
     for (parent, _, style), alike in posts.items():
-        if len(alike) >= 2 and style and not nodes[alike[0]].hints.is_named_content:
+        is_run = len(alike) >= 2 if style else len(alike) >= 3 and np.ptp(layout.blocks[alike]) == 0
+        if is_run and not nodes[alike[0]].hints.is_named_content:
             has_little_else = layout.blocks[parent] - layout.blocks[alike].sum() <= 1
             found += [parent] if has_little_else and parent else alike
     in_thread = layout.within(found)
@@ -214,21 +218,35 @@ def _cores(
 
 
 def _most_prose(layout: Layout, prose: np.ndarray, parent: int) -> tuple[str, str]:
-    """The tag and style under which the children of an element hold the most prose."""
+    """The tag and style of the children with the most prose; plain paragraphs count double."""
     totals = Counter()
     for child in layout.children[parent]:
         totals[layout.nodes[child].tag, layout.nodes[child].hints.style] += prose[child]
-    return max(totals, key=totals.get, default=("", ""))
+    totals["p", ""] *= 2
+    return max(totals, key=totals.get)
+
+
+def _continuations(layout: Layout, core: int) -> list[int]:
+    """If the core's class names content: its later siblings of that class without a top heading."""
+    nodes, first = layout.nodes, layout.nodes[core]
+    if not (first.hints.style and first.hints.is_named_content) or first.hints.is_article:
+        return []
+    top_headings = layout.total(layout.only(i for i in layout.headings if nodes[i].tag == "h1"))
+    later = (i for i in layout.children[first.parent] if i > core and not top_headings[i])
+    return [i for i in later if (nodes[i].tag, nodes[i].hints) == (first.tag, first.hints)]
 
 
 def _margins(layout: Layout, prose: np.ndarray, cores: list[int], headline: list[int]) -> list[int]:
-    """In a core not marked as an article: boxes above the headline, or below the last paragraph."""
+    """A core's boxes that stand out by their links or, unless it is an article, by their place."""
     nodes, boxes = layout.nodes, []
-    for core in (index for index in cores if not nodes[index].hints.is_article):
+    for core in cores:
         children, usual = layout.children[core], _most_prose(layout, prose, core)
-        body = [i for i in children if (nodes[i].tag, nodes[i].hints.style) in (usual, ("p", ""))]
+        body = {i for i in children if (nodes[i].tag, nodes[i].hints.style) in (usual, ("p", ""))}
+        last = max(body, default=core)
         for child in (i for i in children if nodes[i].tag in SECTIONS):
+            is_linked = child not in body and layout.link_density[child] >= _BOX_LINK_DENSITY
             is_above = any(core < block and layout.ends[child] <= block for block in headline)
-            if is_above or (child > max(body) and not nodes[child].hints.is_named_content):
+            is_below = child > last and not nodes[child].hints.is_named_content
+            if is_linked or ((is_above or is_below) and not nodes[core].hints.is_article):
                 boxes.append(child)
     return boxes

@@ -49,7 +49,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Hints(NamedTuple):
-    """What an element's own markup claims. ``style`` is its class names, without any digits."""
+    """What an element's own markup claims. ``style`` is the first of its class names."""
 
     style: str = ""
     is_unseen: bool = False
@@ -68,7 +68,7 @@ def read_hints(tag: str, attributes: str) -> Hints:
     names = _MODIFIER.sub("", f"{classes} {values.get('id', '')} {tag if '-' in tag else ''}")
     words = {word.lower() for word in _WORD.findall(names)}
     return Hints(
-        style=" ".join(_WORD.findall(classes)),
+        style="".join(classes.split()[:1]),
         is_unseen=tag in _UNSEEN
         or "hidden" in values
         or values.get("aria-hidden") == "true"

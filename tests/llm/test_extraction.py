@@ -37,6 +37,14 @@ LAYOUTS = {
     "comments in the article": "<article><h1>{title}</h1>{paragraphs}<section>"
     "<article><p>{other}</p></article><article><p>{other}</p></article></section></article>",
     "paragraphs as boxes": "<div>{menu}</div><div><h1>{title}</h1>{boxes}</div><div>{other}</div>",
+    "numbered classes": "<div class=b1><div>{site}</div>{menu}</div><div class=b2><h1>{title}</h1>"
+    "<div class=b3>Try <a href=x>our new offer</a></div>{paragraphs}</div>"
+    "<div class=b4><div>More</div><p>{other}</p></div><div class=b5>{comments}</div>",
+    "in two parts": "<div class=story><h1>{title}</h1>{first}</div><div>{other}</div>"
+    "<div class=story>{rest}</div><div>{other}</div>",
+    "unnamed comments in the article": "<article><h1>{title}</h1>{paragraphs}<div><h3>Talk</h3>"
+    + "<div><div>A name</div><p>{other}</p></div>" * 3
+    + "</div></article>",
     "flat": "<div>{other}</div>{menu}<h1>{title}</h1>{paragraphs}<div>{other}</div>",
     "no headline": "<div>{menu}</div><div>{site}</div><div><p>{title}{paragraphs}</div>",
 }
@@ -50,6 +58,8 @@ def page(layout: str, seed: int, count: int) -> tuple[str, str]:
         title=title,
         menu="<ul>" + "".join(f"<li><a href=/{i}>{prose(i, 1)}</a>" for i in range(6)) + "</ul>",
         paragraphs="".join(f"<p>{text}</p>\n" for text in texts),
+        first=f"<p>{texts[0]}</p>",
+        rest="".join(f"<p>{text}" for text in texts[1:]),
         lines="<br><br>".join(texts),
         boxes="".join(f"<div class=p>{text}</div>" for text in texts),
         other=prose(seed + 500, 25) + ".",
