@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.llm.workers import arrow_schema, ship_library
+from guildhall.operators.joins import join_null_safe
 from guildhall.storage.scratch import materialize
 
 _PIECE_COLUMNS = ["doc_id", "copy", "start", "length"]
@@ -73,6 +74,26 @@ def pack_sequences(
     )
 
 
+def assemble_sequences(pieces: DataFrame, tokenized: DataFrame, pad_id: int) -> DataFrame:
+    """Fill packed pieces with the ``tokens`` of their ``doc_id``, of which there must be one row.
+
+    One row per ``sequence_id``: its ``tokens``, padded to its capacity, and the ``offsets`` at
+    which its pieces begin, where attention has to stop.
+    """
+    part = F.slice("tokens", F.col("start").cast("int") + 1, F.col("length").cast("int"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", part.alias("tokens"))))
+    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.sum("length")).cast("int"))
+    return (
+        join_null_safe(pieces, tokenized.select("doc_id", "tokens"), ["doc_id"])
+        .groupBy("sequence_id", "capacity")
+        .agg(
+            F.concat(F.flatten(parts["tokens"]), padding).alias("tokens"),
+            parts["offset"].alias("offsets"),
+        )
+        .drop("capacity")
+    )
+
+
 def best_fit(
     lengths: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:

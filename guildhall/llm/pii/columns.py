@@ -5,7 +5,6 @@ matter to them.
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from guildhall.llm.pii.scanner import find_spans, redact
 from guildhall.llm.text import or_empty
@@ -22,4 +21,4 @@ def personal_spans(text: Column | str) -> Column:
 
 def redacted(text: Column | str) -> Column:
     """The text with each span replaced by a marker such as ``[IP]``; null stays null."""
-    return map_values(F.coalesce(text), lambda value: value and redact(value), "string")
+    return map_values(text, lambda value: value and redact(value), "string")

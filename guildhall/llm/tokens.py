@@ -1,4 +1,4 @@
-"""Counting the tokens of texts with a published byte-level BPE vocabulary."""
+"""Tokenizing texts with a published byte-level BPE vocabulary."""
 
 import base64
 import os
@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 from pyspark.sql import Column, SparkSession
 
@@ -25,15 +26,26 @@ def default_vocabulary() -> str:
     return str(Path(os.environ[FOLDER_VARIABLE], DEFAULT_VOCABULARY))
 
 
-def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
-    """The number of tokens of the whole text; null has none, and no text is a special token.
+def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The tokens of the whole text; null has none, and no text is a special token.
 
     ``vocabulary`` is the path of a ``.tiktoken`` rank file. It is read here and sent along, so the
     executors need no copy.
     """
+    encode = _portable_encoder(vocabulary)
+    return map_values(or_empty(text), lambda value: np.array(encode(value), np.int32), "array<int>")
+
+
+def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The number of ``token_ids``, without sending them back to Spark."""
+    encode = _portable_encoder(vocabulary)
+    return map_values(or_empty(text), lambda value: len(encode(value)), "long")
+
+
+def _portable_encoder(vocabulary: str | None) -> Callable[[str], list[int]]:
     ranks = Path(vocabulary or default_vocabulary()).read_bytes()
     shared = SparkSession.active().sparkContext.broadcast(ranks)
-    return map_values(or_empty(text), lambda value: len(encoder(shared.value)(value)), "long")
+    return lambda text: encoder(shared.value)(text)
 
 
 @lru_cache(1)

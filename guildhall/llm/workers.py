@@ -99,7 +99,7 @@ def map_rows(
     return map_batches(rows, lambda batches: batches_of(work(tuples(batches)), result), schema)
 
 
-def map_values(value: Column, work: Callable[[Any], Any], result_type: str) -> Column:
+def map_values(value: Column | str, work: Callable[[Any], Any], result_type: str) -> Column:
     """The result of ``work`` for each value of a column; the values travel in Arrow batches."""
     ship_library()
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

@@ -8,10 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from guildhall.llm import queries, tokens
-from guildhall.llm.packing import DEFAULT_COSTS, best_fit, pack_sequences
+from guildhall.llm.packing import DEFAULT_COSTS, assemble_sequences, best_fit, pack_sequences
 from guildhall.operators.frames import literal_rows
 from tests.llm.support import corpus_database, texts_frame, with_clashing
-from tests.support.results import assert_rows
+from tests.support.results import assert_rows, by_key
 
 COSTS = {8: 10, 16: 17, 32: 40}
 LENGTH_COLUMNS = "doc_id long, n_tokens long"
@@ -76,6 +76,21 @@ def test_token_counts_of_odd_texts(spark):
     assert [row[0] for row in counts] == [0, 0, 2, 7, 10_000]
 
 
+def test_sequences_hold_their_pieces_and_then_padding(spark):
+    texts = texts_frame(spark, [(1, "Hello world" + " a" * 8), (None, "Hello"), (3, None)])
+    tokenized = texts.select("doc_id", tokens.token_ids("text").alias("tokens"))
+    pieces = pack_sequences(
+        tokenized.selectExpr("doc_id", "size(tokens) AS n_tokens"), {4: 5, 8: 9}
+    )
+    hello, world, a = 15_496, 995, 257
+    assert by_key(
+        assemble_sequences(pieces, tokenized, -1), "sequence_id", "tokens", "offsets"
+    ) == {
+        0: ([hello, world, a, a, a, a, a, a], [0]),
+        1: ([a, a, hello, -1], [0, 2]),
+    }
+
+
 def test_the_query_packs_every_token_with_little_padding(spark, sample_dir):
     encode = tokens.encoder(Path(tokens.default_vocabulary()).read_bytes())
     rows = corpus_database(sample_dir).sql("SELECT doc_id, text FROM documents").fetchall()
