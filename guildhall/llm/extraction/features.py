@@ -30,9 +30,11 @@ FEATURES = (
 _LIST_LINKS, _LIST_LINK_DENSITY = 3, 0.7
 # Prose of this many characters is more than a byline, and a block of this few may be a name.
 _REAL_PROSE, _SHORT_BLOCK = 150, 40
-_REAL_PARAGRAPHS = 3
+_REAL_PARAGRAPHS, _SUMMARY_BLOCKS = 3, 4
 # A box between paragraphs is taken for a promotion if links make up this share of its text.
 _BOX_LINK_DENSITY = 0.3
+# The tag and style of a plain paragraph.
+_PLAIN = ("p", "")
 
 
 class Layout:
@@ -81,6 +83,10 @@ class Layout:
         flags[list(chosen)] = True
         return flags
 
+    def _is_top_heading(self, index: int) -> bool:
+        text = self.nodes[self.ends[index] - 1].text
+        return self.nodes[index].tag == "h1" or bool(text) and text in self.title
+
     def _furniture(self) -> np.ndarray:
         """What the markup sets apart from the article; an article in an article is a comment."""
         nodes, in_article = self.nodes, self.within(self.articles)
@@ -88,7 +94,7 @@ class Layout:
         nested = (i for i in self.articles if in_article[nodes[i].parent])
         marked += [i for i in nested if nodes[i].tag == "article"]
         # An element with the page's heading and most of its prose is a frame, whatever its name.
-        landmarks = [*self.mains, *(i for i in self.headings if nodes[i].tag == "h1")]
+        landmarks = [*self.mains, *filter(self._is_top_heading, self.headings)]
         prose = self.total(self.own_prose)
         is_frame = (self.total(self.only(landmarks)) > 0) & (2 * prose > prose[0])
         furniture = self.within(i for i in marked if not is_frame[i])
@@ -123,7 +129,7 @@ def features(page: Page) -> np.ndarray:
     headline, (densest, paragraphs) = _headline(layout, is_free), _densest(layout, is_free)
     cores = _cores(layout, prose, headline, densest, paragraphs)
     cores += [part for core in cores for part in _continuations(layout, core)]
-    on_margin = layout.within(_margins(layout, prose, cores, headline))
+    on_margin = layout.within(_margins(layout, prose, cores, headline) + _promotions(layout))
     in_core = layout.within(cores) & (is_free | (prose > 0)) & ~on_margin
     named = (i for i, node in enumerate(nodes) if node.hints.is_named_content)
     columns = {
@@ -152,8 +158,9 @@ def _threads(layout: Layout) -> np.ndarray:
     leaves = layout.own_chars.nonzero()[0]
     for index in (layout.blocks >= 2).nonzero()[0].tolist():
         node, first = nodes[index], nodes[leaves[leaves.searchsorted(index)]]
-        opens_with_name = len(first.text) <= _SHORT_BLOCK and not first.text.endswith(".")
-        if node.tag in SECTIONS and opens_with_name and nodes[first.parent].tag not in HEADINGS:
+        holder = nodes[first.parent].tag
+        is_prose = holder in HEADINGS or (holder == "p" and first.text.endswith("."))
+        if node.tag in SECTIONS and len(first.text) <= _SHORT_BLOCK and not is_prose:
             posts[node.parent, node.tag, node.hints.style].append(index)
     found = []
     for (parent, _, style), alike in posts.items():
@@ -203,26 +210,40 @@ def _cores(
     mains = [index for index in layout.mains if prose[index]]
     if not headline:
         return mains[:1] or densest
-    lead, rest = headline[0], prose - prose[headline[0]]
-    enough = max(min(_REAL_PROSE, rest[0] / 4), 1)
-    while lead and lead not in mains:
-        hints = layout.nodes[lead].hints
-        if rest[lead] >= (1 if hints.is_named_content else enough) and not hints.is_header:
+    lead, body = _lead(layout, prose, headline[0]), densest[0]
+    # Under the headline there may be only a summary, with the paragraphs beside or around it.
+    is_summary = layout.blocks[lead] <= _SUMMARY_BLOCKS and lead not in mains
+    is_body = paragraphs >= _REAL_PARAGRAPHS and prose[body] > 2 * prose[lead]
+    if is_summary and is_body and _most_prose(layout, prose, body)[0] not in SECTIONS:
+        if body >= layout.ends[lead]:
+            return [lead, body]
+        if body < lead < layout.ends[body]:
+            return [body]
+    return [lead]
+
+
+def _lead(layout: Layout, prose: np.ndarray, headline: int) -> int:
+    """The smallest element with the headline and a paragraph, or else a fair amount of prose."""
+    is_paragraph = np.array([(node.tag, node.hints.style) == _PLAIN for node in layout.nodes])
+    is_paragraph[: headline + 1] = False
+    paragraphs, rest = layout.total(is_paragraph & (prose > 0)), prose - prose[headline]
+    lead, enough = headline, max(min(_REAL_PROSE, rest[0] / 4), 1)
+    while lead and not (hints := layout.nodes[lead].hints).is_main:
+        has_text = paragraphs[lead] or rest[lead] >= (1 if hints.is_named_content else enough)
+        if has_text and not hints.is_header:
             break
         lead = layout.nodes[lead].parent
-    is_apart = densest[0] >= layout.ends[lead] and lead not in mains
-    is_body = paragraphs >= _REAL_PARAGRAPHS and prose[densest[0]] > 2 * prose[lead]
-    if is_body and densest[0] < lead < layout.ends[densest[0]] and layout.blocks[lead] <= 3:
-        return densest if _most_prose(layout, prose, densest[0])[0] == "p" else [lead]
-    return [lead, *densest] if is_apart and is_body else [lead]
+    return lead
 
 
 def _most_prose(layout: Layout, prose: np.ndarray, parent: int) -> tuple[str, str]:
-    """The tag and style of the children with the most prose; plain paragraphs count double."""
-    totals = Counter()
+    """The tag and style of the children with the most prose, favouring a run of paragraphs."""
+    totals, counts = Counter(), Counter()
     for child in layout.children[parent]:
-        totals[layout.nodes[child].tag, layout.nodes[child].hints.style] += prose[child]
-    totals["p", ""] *= 2
+        kind = layout.nodes[child].tag, layout.nodes[child].hints.style
+        totals[kind] += 0 if kind[0] in HEADINGS else prose[child]
+        counts[kind] += 1
+    totals[_PLAIN] *= 1 + counts[_PLAIN]
     return max(totals, key=totals.get)
 
 
@@ -237,16 +258,23 @@ def _continuations(layout: Layout, core: int) -> list[int]:
 
 
 def _margins(layout: Layout, prose: np.ndarray, cores: list[int], headline: list[int]) -> list[int]:
-    """A core's boxes that stand out by their links or, unless it is an article, by their place."""
+    """In a core not marked as an article: boxes above the headline, or below the last paragraph."""
     nodes, boxes = layout.nodes, []
-    for core in cores:
+    for core in (index for index in cores if not nodes[index].hints.is_article):
         children, usual = layout.children[core], _most_prose(layout, prose, core)
-        body = {i for i in children if (nodes[i].tag, nodes[i].hints.style) in (usual, ("p", ""))}
-        last = max(body, default=core)
+        body = (i for i in children if (nodes[i].tag, nodes[i].hints.style) in (usual, _PLAIN))
+        last = max([core, *body, *headline])
         for child in (i for i in children if nodes[i].tag in SECTIONS):
-            is_linked = child not in body and layout.link_density[child] >= _BOX_LINK_DENSITY
             is_above = any(core < block and layout.ends[child] <= block for block in headline)
-            is_below = child > last and not nodes[child].hints.is_named_content
-            if is_linked or ((is_above or is_below) and not nodes[core].hints.is_article):
+            if is_above or (child > last and not nodes[child].hints.is_named_content):
                 boxes.append(child)
     return boxes
+
+
+def _promotions(layout: Layout) -> list[int]:
+    """Small boxes beside paragraphs that consist largely of links."""
+    nodes = layout.nodes
+    with_paragraphs = {node.parent for node in nodes if node.tag == "p"}
+    is_linked = (layout.link_density >= _BOX_LINK_DENSITY) & (layout.blocks <= _SUMMARY_BLOCKS)
+    boxes = (i for i in is_linked.nonzero()[0].tolist() if nodes[i].tag in ("div", "section"))
+    return [i for i in boxes if nodes[i].parent in with_paragraphs]

@@ -43,8 +43,11 @@ _CONTENT_WORDS = _names("article body content entry main post prose story text")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A name such as "has-sidebar" or "tag-cookies" describes something other than its element.
-_MODIFIER = re.compile(r"\b(?:has|with|without|no|and|tag|category)[-_]\S*")
+# "has-sidebar" or "tag-cookies" describes something other than its element, and "x7ad3" is
+# generated.
+_MISLEADING = re.compile(
+    r"\b(?:has|with|without|no|and|tag|category)[-_]\S*|(?<![^\W_])[A-Za-z]*+\d++[^\W_]+"
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -65,7 +68,7 @@ def read_hints(tag: str, attributes: str) -> Hints:
     """The hints of a start tag, given its name and the text of its attributes."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", ""), values.get("role", "").lower()
-    names = _MODIFIER.sub("", f"{classes} {values.get('id', '')} {tag if '-' in tag else ''}")
+    names = _MISLEADING.sub("", f"{classes} {values.get('id', '')} {tag if '-' in tag else ''}")
     words = {word.lower() for word in _WORD.findall(names)}
     return Hints(
         style="".join(classes.split()[:1]),

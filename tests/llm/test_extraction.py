@@ -45,6 +45,8 @@ LAYOUTS = {
     "unnamed comments in the article": "<article><h1>{title}</h1>{paragraphs}<div><h3>Talk</h3>"
     + "<div><div>A name</div><p>{other}</p></div>" * 3
     + "</div></article>",
+    "misleading names": "<div class=sidebar-layout><h2>{title}</h2><div class=x7ad3>{paragraphs}"
+    "</div></div><div class=content-footer>{other}</div>",
     "flat": "<div>{other}</div>{menu}<h1>{title}</h1>{paragraphs}<div>{other}</div>",
     "no headline": "<div>{menu}</div><div>{site}</div><div><p>{title}{paragraphs}</div>",
 }
@@ -91,6 +93,12 @@ def test_layouts_that_training_has_not_seen(model, layout):
     assert main_texts(htmls, model) == list(texts)
 
 
+def test_a_summary_under_the_headline_and_a_body_beside_it_are_one_article(model):
+    texts = ["Title", "A summary.", *(prose(seed, 30) for seed in range(3))]
+    html = "<div><h1>{}</h1><p>{}</div><div><p>{}<div><a>Buy</a></div><p>{}<p>{}</div><div>End"
+    assert main_texts([html.format(*texts)], model) == ["\n".join(texts)]
+
+
 def test_labels_overrule_the_prior(spark):
     layout = "<article><h1>{title}</h1>{paragraphs}</article><footer>{other}</footer>"
     pages = [page(layout, seed, 4) for seed in range(0, 1_500, 10)]
