@@ -25,17 +25,18 @@ RULES = (
     Rule("symbols", bad_if="n_symbols > 0.1 * n_words"),
     Rule("shouting", bad_if="n_capitals > 0.3 * word_chars"),
     Rule(
-        "letters",
-        bad_if="n_non_letters > 0.45 * n_words",
-        good_if="n_non_letters < 0.3 * n_words AND n_capitals < 0.1 * word_chars",
+        "punctuation",
+        bad_if="n_punctuation > 0.45 * n_words",
+        good_if="n_punctuation < 0.3 * n_words AND n_capitals + n_digits < 0.15 * word_chars",
     ),
-    Rule("clutter", bad_if="n_non_letters > 0.2 * word_chars"),
+    Rule("digits", bad_if="n_digits > 0.3 * word_chars"),
+    Rule("clutter", bad_if="n_digits + n_punctuation > 0.2 * word_chars"),
     Rule("word_length", bad_if="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
     Rule("function_words", bad_if="n_function_words < 2", good_if="n_function_words >= 5"),
     Rule(
         "sentences",
         bad_if="n_ended_lines < 0.25 * n_lines",
-        good_if="n_ended_lines > 0.8 * n_lines AND n_non_letters < 0.45 * n_words",
+        good_if="n_ended_lines > 0.8 * n_lines AND n_punctuation < 0.45 * n_words",
     ),
     Rule("repeated_lines", bad_if="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", bad_if="n_repeat_words > 0.3 * n_words"),

@@ -18,7 +18,8 @@ FUNCTION_WORDS = [
 
 _SYMBOLS = r"[#*$%&|<>]"
 _CAPITALS = r"\p{Lu}+"
-_DIGITS_AND_PUNCTUATION = r"[!-@\[-`{-~]+"
+_DIGITS = r"[0-9]+"
+_PUNCTUATION = r"\p{Punct}+"
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = (".", "!", "?", '"', "”", "»", "。")
 
@@ -41,7 +42,8 @@ def text_signals(text: Column | str) -> Column:
             "n_distinct_words": F.size(distinct),
             "n_function_words": F.size(F.array_intersect(distinct, F.lit(FUNCTION_WORDS))),
             "n_capitals": _characters_in(text, _CAPITALS),
-            "n_non_letters": _characters_in(text, _DIGITS_AND_PUNCTUATION),
+            "n_digits": _characters_in(text, _DIGITS),
+            "n_punctuation": _characters_in(text, _PUNCTUATION),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in signals.items()))
 

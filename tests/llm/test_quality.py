@@ -58,9 +58,12 @@ def test_one_objection_does_not_drop_a_text_but_several_do(spark):
     unpunctuated = sentences(400).replace(".", "")
     # Deliberately corrupted text, made up for this test.
     shouted, piped = sentences(500).upper().replace(" ", "!! "), prose(600, 80).replace(" ", " | ")
-    rows = texts_frame(spark, [*clean, (40, unpunctuated), (50, shouted), (60, piped)])
+    numbers = " ".join(map(str, range(1_000, 1_080))) + "."
+    with_a_code = f"{sentences(700)} Code {'1a23' * 10}."
+    odd = [(40, unpunctuated), (50, shouted), (60, piped), (70, numbers), (80, with_a_code)]
+    rows = texts_frame(spark, clean + odd)
     verdicts = by_key(score_quality(rows).documents, "doc_id", "kept", "votes")
-    assert {doc_id for doc_id, (kept, _) in verdicts.items() if not kept} == {50, 60}
+    assert {doc_id for doc_id, (kept, _) in verdicts.items() if not kept} == {50, 60, 70}
     assert BAD in verdicts[40][1]
 
 

@@ -27,17 +27,13 @@ def best_of_all(vectors: dict, asked: dict, k: int) -> list[tuple]:
     return found
 
 
+def matrices(highest: int) -> st.SearchStrategy:
+    shapes = st.tuples(st.integers(1, 150), st.integers(0, 6))
+    return arrays(np.int64, shapes, elements=st.integers(-highest, highest))
+
+
 @settings(deadline=None, max_examples=60)
-@given(
-    st.sampled_from([1, 40, 10**8]).flatmap(
-        lambda top: arrays(
-            np.int64, st.tuples(
-                st.integers(1, 150), st.integers(0, 6)
-            ), elements=st.integers(-top, top)
-        )
-    ),
-    st.integers(1, 4),
-)
+@given(st.sampled_from([1, 40, 10**8]).flatmap(matrices), st.integers(1, 4))
 def test_a_shard_gives_the_exact_top_k(vectors, k):
     ids = np.arange(len(vectors))
     found = ImpactIndex.of(ids, vectors).top_k(vectors[:9], k, ids[:9])
