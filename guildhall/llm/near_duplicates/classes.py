@@ -4,11 +4,13 @@ Equal texts become one node. Nodes that agree in a whole band of their signature
 and two that share a bucket are linked if their exact similarity reaches the threshold. The classes
 are the connected components of all those links, which two steps find:
 
-1. Every node is compared with the shortest text of each of its buckets. That joins a group of near
-   copies, of any size, with about one comparison per member.
-2. A bucket that still holds several classes may hide more links. A node can have one only if enough
-   of its shingles occur in other classes at all, which rules out texts that merely share a passage.
-   The nodes that remain are compared with the bucket's nodes of other classes.
+1. Every node is compared with the pivot of each of its buckets: the member that meets the most
+nodes in all its buckets. In a group of near copies that is the text closest to their original, so a
+group of any size is joined with about one comparison per member. 2. A bucket whose other members
+are still in several classes may hide more links. A node can have one only if enough of its shingles
+occur in other classes at all, which rules out texts that merely share a passage. The rest meet the
+bucket's nodes of other classes as small bitmaps, in tiles, and only the pairs that these cannot
+rule out are listed and compared.
 """
 
 from collections.abc import Iterator
@@ -16,20 +18,24 @@ from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildhall.llm.hashing import hash_rows
 from guildhall.llm.near_duplicates.darts import sketch
-from guildhall.llm.near_duplicates.shingles import shingle, weighted_jaccard
+from guildhall.llm.near_duplicates.shingles import parity_bits, shingle, weighted_jaccard
 from guildhall.llm.text import text_digest, utf8
 from guildhall.llm.workers import map_rows
 from guildhall.operators.components import connected_components
 from guildhall.operators.frames import unused_name
-from guildhall.operators.joins import lookup
+from guildhall.operators.joins import lookup, possibly_among
 from guildhall.operators.ranking import first_per_key
 from guildhall.storage.scratch import Keep, intermediates, materialize, shuffles_freed_early
 
+# The 64-bit words of a node's bitmap, and how many members of a bucket one task looks at.
+BITMAP_WORDS = 32
+TILE_MEMBERS = 4_096
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -75,23 +81,27 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     """Each row with its ``node`` and the ``root`` of its class, and a summary of each class."""
     spark = documents.sparkSession
     texts = documents.select(
-        F.col("doc_id").cast("long"), text_digest("text").alias("node"), utf8("text").alias(
-            "content"
-        )
+        F.col("doc_id").cast("long"),
+        text_digest("text").alias("node"),
+        utf8("text").alias("content"),
     )
     with shuffles_freed_early(spark), intermediates(spark) as keep:
         columns = "doc_id long, node binary, size long, buckets array<long>"
         signed = keep(map_rows(texts, partial(_sign, similarity), columns))
         members = _members_of_shared_buckets(signed, keep)
-        involved = texts.drop("doc_id").join(keep(members.select("node").distinct()), "node")
-        contents = keep(involved.dropDuplicates(["node"]))
-
-        links = keep(_verified(_pairs_with_shortest(members), contents, similarity))
-        classed = _with_roots(members, connected_components(links, "node", "other"))
+        involved = keep(members.select("node").distinct())
+        contents = possibly_among(texts.drop("doc_id"), involved, "node").dropDuplicates(["node"])
+        contents = keep(contents.join(involved, "node", "left_semi"))
+
+        followers = members.where("node != pivot")
+        with_pivots = followers.selectExpr("node", "pivot AS other").distinct()
+        links = keep(_verified(with_pivots, contents, similarity))
+        classed = _with_roots(followers.drop("pivot"), connected_components(links, "node", "other"))
         open_members = _with_possible_partners(
             keep(_contested(classed)), contents, similarity, keep
         )
-        more_links = keep(_verified(_pairs_across_classes(open_members), contents, similarity))
+        open_pairs = _pairs_across_classes(open_members, similarity.threshold)
+        more_links = keep(_verified(open_pairs, contents, similarity))
 
         components = connected_components(links.unionByName(more_links), "node", "other")
         rows = materialize(_with_roots(signed.select("doc_id", "node"), components), "classes")
@@ -113,19 +123,16 @@ def _sign(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _members_of_shared_buckets(signed: DataFrame, keep: Keep) -> DataFrame:
-    """``bucket``, ``node`` and ``size``, for the few buckets that hold more than one node."""
+    """``bucket``, ``node``, ``size`` and ``pivot``, for the few buckets with more than one node."""
     with intermediates(signed.sparkSession) as keep_briefly:
         nodes = keep_briefly(signed.drop("doc_id").distinct())
-        members = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
-        shared = keep_briefly(members.groupBy("bucket").count().where("count > 1"))
-        return keep(members.join(shared, "bucket", "left_semi"))
-
-
-def _pairs_with_shortest(members: DataFrame) -> DataFrame:
-    """Of texts that share a passage, the shortest is the one most similar to each of the others."""
-    shortest = members.groupBy("bucket").agg(F.min(F.struct("size", "node"))["node"].alias("other"))
-    pairs = lookup(members, shortest, ["bucket"], "inner").where("node != other")
-    return pairs.select("node", "other").distinct()
+        every = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
+        shared = keep_briefly(every.groupBy("bucket").count().where("count > 1"))
+        meetings = F.sum("count").over(Window.partitionBy("node"))
+        members = keep_briefly(every.join(shared, "bucket").withColumn("meetings", meetings))
+        pivot = F.max(F.struct("meetings", "node"))["node"].alias("pivot")
+        pivots = members.groupBy("bucket").agg(pivot)
+        return keep(lookup(members.select(every.columns), pivots, ["bucket"]))
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,11 +172,12 @@ def _with_possible_partners(
 
     def list_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, root, content in rows:
-            elements, weights = shingle(content, similarity.shingle_words)
-            yield node, root, elements.view(np.int64), weights
+            counted = shingle(content, similarity.shingle_words)
+            bitmap = parity_bits(counted, BITMAP_WORDS)
+            yield node, root, counted.elements.view(np.int64), counted.weights, bitmap
 
     nodes = members.select("node", "root").distinct().join(contents, "node")
-    columns = "node binary, root binary, shingle array<long>, weight array<long>"
+    columns = "node binary, root binary, shingle array<long>, weight array<long>, bits array<long>"
     with intermediates(members.sparkSession) as keep_briefly:
         listed = keep_briefly(map_rows(nodes, list_shingles, columns))
         shingles = listed.select("node", "root", F.inline(F.arrays_zip("shingle", "weight")))
@@ -177,6 +185,7 @@ def _with_possible_partners(
         owners = shingles.groupBy("shingle").agg((F.min(owner) < F.max(owner)).alias("are_several"))
         common = shingles.join(keep_briefly(owners.where("are_several")), "shingle", "left_semi")
         overlaps = common.groupBy("node").agg(F.sum("weight").alias("overlap"))
+        overlaps = overlaps.join(listed.select("node", "bits"), "node")
         # Rounded up, so that the error of the division cannot exclude a pair on the threshold.
         longest = F.ceil(F.col("overlap") * (1 + 1 / similarity.threshold)) - F.col("size")
         bounded = members.join(overlaps, "node").withColumn("longest_partner", longest)
@@ -184,19 +193,36 @@ def _with_possible_partners(
         bounded = keep_briefly(bounded.where(is_reachable))
         shortest = bounded.groupBy("bucket").agg(F.min("size").alias("shortest"))
         possible = lookup(bounded, shortest, ["bucket"]).where("longest_partner >= shortest")
-        return keep(possible.select("bucket", "node", "root", "size", "longest_partner"))
+        return keep(possible.select("bucket", "node", "root", "size", "longest_partner", "bits"))
 
 
-def _pairs_across_classes(members: DataFrame) -> DataFrame:
-    """Pairs of different classes in a bucket. Its largest class is never joined with itself."""
-    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
-    majorities = members.groupBy("bucket", "root").count().groupBy("bucket").agg(largest)
-    others = lookup(members, majorities, ["bucket"], "inner").where("root != largest")
-    others = others.select("bucket", F.struct("*").alias("other"))
+def _pairs_across_classes(members: DataFrame, threshold: float) -> DataFrame:
+    """A bucket's pairs of different classes whose sizes and bitmaps leave room for a link.
+
+    Its largest class is never joined with itself.
+    """
+    majorities = (
+        members.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("count", "root"))["root"].alias("largest"),
+            F.ceil(F.sum("count") / TILE_MEMBERS).alias("tiles"),
+        )
+    )
+    members = lookup(members, majorities, ["bucket"], "inner")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    others = members.where("root != largest").select(
+        "bucket", every_tile, F.struct("*").alias("other")
+    )
+    differing = " + ".join(f"bit_count(bits[{i}] ^ other.bits[{i}])" for i in range(BITMAP_WORDS))
+    tolerated = F.ceil(F.expr("size + other.size") * ((1 - threshold) / (1 + threshold)))
     return (
-        members.join(others, "bucket")
-        .where("root = other.largest OR root < other.root")
+        members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+        .join(others, ["bucket", "tile"])
+        .where("root = largest OR root < other.root")
         .where("size <= other.longest_partner AND other.size <= longest_partner")
+        .where(F.expr(differing) <= tolerated)
         .selectExpr("node", "other.node AS other")
         .distinct()
     )

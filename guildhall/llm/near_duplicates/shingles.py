@@ -30,3 +30,12 @@ def weighted_jaccard(first: WeightedSet, second: WeightedSet) -> float:
     is_shared = second.elements[places] == first.elements
     shared = np.minimum(first.weights, second.weights[places])[is_shared].sum()
     return float(shared / (first.weights.sum() + second.weights.sum() - shared))
+
+
+def parity_bits(counted: WeightedSet, words: int) -> np.ndarray:
+    """A bitmap of 64-bit ``words``, in which every occurrence of an element flips that one's bit.
+
+    Two sets differ in at least as much weight as their bitmaps differ in bits.
+    """
+    places = (counted.elements[counted.weights % 2 == 1] % (64 * words)).astype(np.intp)
+    return np.packbits(np.bincount(places, minlength=64 * words) % 2).view(np.int64)

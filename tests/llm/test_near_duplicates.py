@@ -53,7 +53,8 @@ def test_darts_do_not_depend_on_how_far_they_are_thrown():
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=12, band_length=1)])
-def test_hot_groups_chains_and_shared_passages(spark, similarity):
+def test_hot_groups_chains_and_shared_passages(spark, monkeypatch, similarity):
+    monkeypatch.setattr("guildhall.llm.near_duplicates.classes.TILE_MEMBERS", 5)
     base, passage, long = prose(1, 104), prose(2, 90), prose(3, 400).split()
     texts = [edited(base, 10 + i % 80) for i in range(60)] + [base] * 60
     texts += [edited(base, 5 + i, 50 + i) for i in range(15)]
