@@ -20,8 +20,9 @@ ROUTED_COLUMNS = (
     "bucket int, signature long, digest binary, is_copied boolean, offset int, wanted binary, "
     "content binary"
 )
-# Repeated suffixes of a piece or, with its bytes in ``edge``, a bucket's first or last suffix.
-FOUND_COLUMNS = "bucket int, digest binary, offset long, suffixes long, edge binary"
+# A range of repeated bytes in a piece or, with its bytes in ``edge``, a bucket's first or last
+# suffix.
+FOUND_COLUMNS = "bucket int, digest binary, first long, end long, edge binary"
 
 
 class Splitter(NamedTuple):
@@ -68,17 +69,20 @@ def find_in_bucket(pieces: pa.Table, length: int, schema: pa.Schema) -> pa.Table
     is_repeated = pieces["is_copied"].to_numpy()[owners]
     is_repeated[order[is_tied]] = True
 
-    repeated = is_repeated.nonzero()[0]
-    run_opens = (np.diff(starts[repeated], prepend=-2) != 1).nonzero()[0]
-    run_sizes = np.diff(run_opens, append=len(repeated))
-    edges = order[[0, -1]]
-    reported = np.concatenate((repeated[run_opens], edges))
-    owner = owners[reported]
+    # Suffixes of a piece whose bytes overlap make one range, whichever lie between them.
+    repeated, edges = is_repeated.nonzero()[0], order[[0, -1]]
+    opens = np.diff(owners[repeated], prepend=-1) != 0
+    opens |= np.diff(starts[repeated], prepend=0) > length
+    firsts, lasts = (
+        np.concatenate((repeated[ends], edges)) for ends in (opens, np.roll(opens, -1))
+    )
+    owner = owners[firsts]
+    shifts = pieces["offset"].to_numpy()[owner] - bases[owner]
     columns = [
         pieces["bucket"].take(owner),
         pieces["digest"].take(owner),
-        starts[reported] - bases[owner] + pieces["offset"].to_numpy()[owner],
-        np.concatenate((run_sizes, [1, 1])),
-        [None] * len(run_opens) + [text[start : start + length] for start in starts[edges]],
+        starts[firsts] + shifts,
+        starts[lasts] + shifts + length,
+        [None] * opens.sum() + [text[start : start + length] for start in starts[edges]],
     ]
     return pa.table(columns, schema=schema)

@@ -7,7 +7,7 @@
 3. Splitters from a sample of the suffixes divide them into buckets of about equal size.
 4. Each bucket is sorted by multikey quicksort, which shows the equal neighbours within it.
 5. The first and last suffixes of the buckets are compared across their boundaries.
-6. The repeated suffixes are carried to every copy of their piece, and merged into spans.
+6. The repeated ranges are carried to every copy of their piece, and merged into spans.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from guildhall.llm.substrings import buckets, pieces
 from guildhall.llm.text import utf8
 from guildhall.llm.workers import arrow_schema, map_rows
-from guildhall.operators.joins import join_null_safe
+from guildhall.operators.joins import join_null_safe, lookup
 from guildhall.storage.scratch import Keep, intermediates, materialize, shuffles_freed_early
 
 # With the hash of its text, a document is told apart from others that have the same id.
@@ -61,11 +61,14 @@ def remove_repeats(
     )
     with shuffles_freed_early(spark), intermediates(spark) as keep:
         shared = _pieces_with_shared_signature(texts, length, keep)
-        repeated = _repeated_suffixes(shared, texts, length, settings, keep)
-        start = F.col("start") + F.col("offset")
-        cover = F.struct(start.alias("start"), (start + F.col("suffixes") + length - 1).alias("end"))
-        covers = shared.drop("suffixes").join(repeated, "digest").groupBy(_DOCUMENT)
-        covers = materialize(covers.agg(F.sort_array(F.collect_set(cover)).alias("covers")), "covers")
+        repeated = _repeated_ranges(shared, texts, length, settings, keep)
+        covers = (
+            lookup(shared, repeated, ["digest"], "inner")
+            .selectExpr(*_DOCUMENT, "struct(start + first AS start, start + end AS end) AS cover")
+            .groupBy(_DOCUMENT)
+            .agg(F.sort_array(F.collect_set("cover")).alias("covers"))
+        )
+        covers = materialize(covers, "covers")
     covered = join_null_safe(texts, covers, _DOCUMENT, "left").select("doc_id", "content", "covers")
     return map_rows(covered, _remove, _RESULT_COLUMNS)
 
@@ -107,18 +110,22 @@ def _distinct_pieces(shared: DataFrame, texts: DataFrame, length: int) -> DataFr
     return map_rows(sources, fetch, _DISTINCT_COLUMNS)
 
 
-def _repeated_suffixes(
+def _repeated_ranges(
     shared: DataFrame, texts: DataFrame, length: int, settings: SortSettings, keep: Keep
 ) -> DataFrame:
-    """Runs of repeated suffixes, as ``digest`` of the piece, ``offset`` and ``suffixes``."""
+    """The repeated bytes of each piece, as its ``digest`` and ranges from ``first`` to ``end``."""
     spark = shared.sparkSession
     with intermediates(spark) as keep_briefly:
         size = F.length("content") - length + 1
-        distinct = keep_briefly(_distinct_pieces(shared, texts, length).withColumn("suffixes", size))
+        distinct = keep_briefly(
+            _distinct_pieces(shared, texts, length).withColumn("suffixes", size)
+        )
         total = distinct.agg(F.sum("suffixes")).first()[0] or 1
         needed = -(-total // settings.suffixes_per_bucket)
         count = min(needed, settings.most_buckets)
-        splitters = spark.sparkContext.broadcast(_splitters(distinct, length, total, count, settings))
+        splitters = spark.sparkContext.broadcast(
+            _splitters(distinct, length, total, count, settings)
+        )
         routed = map_rows(
             distinct.drop("suffixes"),
             lambda rows: buckets.route(rows, splitters.value, length),
@@ -131,8 +138,10 @@ def _repeated_suffixes(
                 lambda rows: buckets.find_in_bucket(rows, length, schema), buckets.FOUND_COLUMNS
             )
         )
-    within = found.where(F.isnull("edge"))
-    return within.unionByName(_equal_across_boundaries(found)).select("digest", "offset", "suffixes")
+    ranges = found.where(F.isnull("edge")).unionByName(_equal_across_boundaries(found))
+    # Ranges that start less than their least length apart overlap, so the buckets' parts reunite.
+    reunited = ranges.groupBy("digest", F.floor(F.col("first") / length).alias("stretch"))
+    return reunited.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("stretch")
 
 
 def _splitters(
