@@ -5,7 +5,6 @@ vectors never crowd in one task and neither side is broadcast or collected.
 """
 
 from dataclasses import asdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -66,8 +65,10 @@ def search(
     shard_count = 1 + (index.agg(F.max("shard")).first()[0] or 0)
     shards = index.withColumn("block", _each_below(block_count)).groupBy("shard", "block")
     asked = blocks.withColumn("shard", _each_below(shard_count)).groupBy("shard", "block")
-    answer = partial(_search_shard, k, exclude_own_id, arrow_schema(_HIT_COLUMNS))
-    hits = shards.cogroup(asked).applyInArrow(lambda left, right: answer(left, right), _HIT_COLUMNS)
+    schema = arrow_schema(_HIT_COLUMNS)
+    hits = shards.cogroup(asked).applyInArrow(
+        lambda shard, block: _search_shard(shard, block, k, exclude_own_id, schema), _HIT_COLUMNS
+    )
     # Spark applies a limit on the rank before the shuffle too: a task sends k rows per query.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -97,7 +98,7 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search_shard(
-    k: int, exclude_own_id: bool, schema: pa.Schema, shard: pa.Table, block: pa.Table
+    shard: pa.Table, block: pa.Table, k: int, exclude_own_id: bool, schema: pa.Schema
 ) -> pa.Table:
     if not len(shard) or not len(block):
         return schema.empty_table()
