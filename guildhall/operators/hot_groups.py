@@ -58,9 +58,10 @@ def find_hot_groups(
 
 def _cuts(places: DataFrame, row_count: int) -> DataFrame:
     """At most ``MAX_CUTS`` sorted places. A group that is drawn only a few times gets none."""
-    fraction = min(DRAWS_PER_PIECE / max(ROWS_PER_PIECE, row_count / MAX_CUTS), 1.0)
-    sample = places.sample(fraction, seed=1)
-    drawn = sample.orderBy(F.rand(seed=2)).limit(MAX_CUTS * DRAWS_PER_PIECE)
+    most_draws = MAX_CUTS * DRAWS_PER_PIECE
+    # Of a very large table twice as many rows are drawn as are kept, so chance leaves no shortfall.
+    fraction = min(DRAWS_PER_PIECE / ROWS_PER_PIECE, 2 * most_draws / row_count, 1.0)
+    drawn = places.sample(fraction=fraction, seed=1).orderBy(F.rand(seed=2)).limit(most_draws)
     number = F.row_number().over(Window.partitionBy("group_hash").orderBy("place"))
     return drawn.withColumn("is_cut", number % DRAWS_PER_PIECE == 0).where("is_cut").sort("place")
 

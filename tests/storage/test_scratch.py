@@ -1,10 +1,17 @@
 """Intermediate results go to the folder that the cluster shares."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from guildhall.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from guildhall.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    intermediates,
+    materialize,
+    shared_folder,
+    shuffles_freed_early,
+)
 
 
 def session_on(master, settings):
@@ -26,3 +33,13 @@ def test_the_configured_folder_is_used():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_folder(session_on(master, {}))
+
+
+def test_intermediates_go_when_their_block_fails_and_materialized_rows_stay(spark):
+    with pytest.raises(KeyError), shuffles_freed_early(spark), intermediates(spark) as keep:
+        passing = keep(spark.range(6).selectExpr("id % 3 AS key").distinct())
+        lasting = materialize(passing, "lasting")
+        raise KeyError
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passing.inputFiles())
+    assert lasting.count() == 3
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"

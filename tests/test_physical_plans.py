@@ -1,6 +1,7 @@
 """What the plans must look like for the models to hold up on large tables."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from guildhall.operators.joins import left_join_many, lookup
 from guildhall.operators.ranking import first_per_key, flag_first
 from guildhall.operators.sequences import rank_within
 from guildhall.plans.selection import MODELS
-from tests.support.sessions import settings
+from guildhall.quality.source_checks import check_unique_keys
+from guildhall.quality.source_guarantees import check_source_guarantees
+from guildhall.quality.suite import data_test_run
+from tests.support.sessions import rows_read_by, settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -73,6 +77,13 @@ def test_the_descriptions_of_organizations_are_shuffled_once_and_only_if_needed(
         assert "first(" not in plan(PERSON_DIRECTORY.compute(sources, {}))
 
 
+def test_two_data_tests_share_their_pass_over_the_activity_log(spark, raw):
+    source = raw(story=[{}] * 5_000)
+    tests = [check_source_guarantees, check_unique_keys]
+    apart = sum(rows_read_by(spark, partial(test, spark, source)) for test in tests)
+    assert rows_read_by(spark, lambda: data_test_run(spark, source, tests=tests)) < apart - 4_500
+
+
 def test_places_are_looked_up_without_a_shuffle(spark, sample_dir, plan):
     assert "hashpartitioning" not in plan(opening_locations(spark, sample_dir))
 
