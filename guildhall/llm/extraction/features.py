@@ -266,11 +266,20 @@ def _margins(layout: Layout, prose: np.ndarray, cores: list[int], headline: list
         last = max([core, *body, *headline])
         for child in (i for i in children if nodes[i].tag in SECTIONS):
             is_above = any(core < block and layout.ends[child] <= block for block in headline)
-            if is_above or (child > last and not nodes[child].hints.is_named_content):
+            if is_above or (child > last and not _is_chapter(layout, child)):
                 boxes.append(child)
     return boxes
 
 
+def _is_chapter(layout: Layout, box: int) -> bool:
+    """Whether a box is named content, or holds running text: paragraphs, and no further boxes."""
+    tags = Counter(layout.nodes[child].tag for child in layout.children[box])
+    fewest_paragraphs = 1 if tags["h2"] or layout.nodes[box].tag == "section" else 2
+    is_running_text = tags["p"] >= fewest_paragraphs and SECTIONS.isdisjoint(tags)
+    has_few_links = layout.link_density[box] < _BOX_LINK_DENSITY
+    return layout.nodes[box].hints.is_named_content or (is_running_text and has_few_links)
+
+
 def _promotions(layout: Layout) -> list[int]:
     """Small boxes beside paragraphs that consist largely of links."""
     nodes = layout.nodes

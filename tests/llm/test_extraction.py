@@ -47,6 +47,7 @@ LAYOUTS = {
     + "</div></article>",
     "misleading names": "<div class=sidebar-layout><h2>{title}</h2><div class=x7ad3>{paragraphs}"
     "</div></div><div class=content-footer>{other}</div>",
+    "with a chapter": "<div><h1>{title}</h1>{first}<section>{rest}</section></div><p>{other}",
     "flat": "<div>{other}</div>{menu}<h1>{title}</h1>{paragraphs}<div>{other}</div>",
     "no headline": "<div>{menu}</div><div>{site}</div><div><p>{title}{paragraphs}</div>",
 }
