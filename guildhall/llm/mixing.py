@@ -42,6 +42,7 @@ class Mix:
 
     documents: DataFrame
     schedule: DataFrame
+    seed: int
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -85,6 +86,7 @@ def plan_mix(
     return Mix(
         planned.select("doc_id", "source", "size", "source_size", "target", "taken"),
         schedule.select("slot", "offset", "source", "epoch", "doc_id", "start", "length"),
+        seed,
     )
 
 
@@ -93,13 +95,27 @@ def repeat_documents(documents: DataFrame, size: Column, mix: Mix) -> DataFrame:
 
     ``size`` is the expression that the mix was planned with. Only one document per source is taken
     in part, so each source stays within half a document of its target.
+
+    In the order of a source's documents, those up to some place are taken once more than the rest.
+    So the texts meet only one row per source, which Spark broadcasts while those rows are few.
     """
-    key, copies = (unused_name(name, documents) for name in ("key", "copies"))
-    planned = mix.documents.where("size > 0").groupBy(_identity(F.col("size")).alias(key))
-    counts = planned.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias(copies))
-    wanted = materialize(counts.where(F.col(copies) > 0), "copies")
-    taken = documents.withColumn(key, _identity(size)).join(wanted, key)
-    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    step, copy, own_size = (unused_name(name, documents) for name in ("step", "copy", "size"))
+    steps = (
+        mix.documents.where("size > 0")
+        .groupBy("source", _draw(mix.seed, F.col("size")).alias("last_draw"))
+        .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+        .groupBy("source")
+        .agg(F.max(F.struct("copies", "last_draw", "source")).alias(step))
+    )
+    is_own_source = F.col("source").eqNullSafe(F.col(step)["source"])
+    rows = documents.join(materialize(steps.select(step), "steps"), is_own_source)
+    is_later = _draw(mix.seed, F.col(own_size)) > F.col(step)["last_draw"]
+    copies = F.when(F.col(own_size) > 0, F.col(step)["copies"] - is_later.cast("int"))
+    return (
+        rows.withColumn(own_size, size)
+        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
+        .drop(step, copy, own_size)
+    )
 
 
 def golden_stride(slots: int) -> int:
@@ -120,8 +136,9 @@ def golden_stride(slots: int) -> int:
     return min(nearby, key=lambda stride: (unevenness(stride), abs(stride - middle)))
 
 
-def _identity(size: Column) -> Column:
-    return F.struct("doc_id", "source", size.cast("long").alias("size"))
+def _draw(seed: int, size: Column) -> Column:
+    """The number by which a source's documents are ordered."""
+    return F.xxhash64(F.lit(seed), "doc_id", size.cast("long"))
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -159,8 +176,8 @@ def _quotas(targets: DataFrame, max_epochs: float, block_size: int) -> DataFrame
 
 def _laid_end_to_end(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Each document with its source's figures and its ``position`` in the source's tokens."""
-    draw = F.xxhash64(F.lit(seed), "doc_id", "size")
-    piece = F.pmod(draw, F.lit(math.isqrt(sizes.count()) + 1))
+    draw = _draw(seed, F.col("size"))
+    piece = F.shiftright(draw, 63 - sizes.count().bit_length() // 2)
     keyed = join_null_safe(sizes, sources.drop("weight", "blocks", "ends"), ["source"])
     return _total_before(keyed, piece, [draw, "doc_id", "size"], F.col("size"), "position")
 

@@ -57,7 +57,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def frame(spark, rows):
-    return with_clashing(literal_rows(spark, rows, SIZE_COLUMNS), "key", "weight", "copies")
+    return with_clashing(literal_rows(spark, rows, SIZE_COLUMNS), "key", "weight", "step", "copy")
 
 
 @pytest.fixture(scope="module")
