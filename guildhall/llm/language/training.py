@@ -1,13 +1,12 @@
 """Counting the n-grams of all labelled texts in Spark, and calibrating when to reject a text."""
 
-import dataclasses
+import pickle
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,16 +57,16 @@ def train_identifier(
                 F.expr("sum(if(is_reserved, 0, count))").alias("unreserved"),
             )
         )
-        frequent = _most_frequent(keep(counts), settings.most_grams).toArrow()
+        frequent = keep(_most_frequent(keep(counts), settings.most_grams))
         trial = LanguageIdentifier(settings.order, _models(frequent, "unreserved", settings.order))
         usual_entropy, margin = _calibrate(trial, texts.where("is_reserved"), settings, keep)
-    models = _models(frequent, "count", settings.order)
-    return dataclasses.replace(trial, models=models, usual_entropy=usual_entropy, margin=margin)
+        models = _models(frequent, "count", settings.order)
+    return LanguageIdentifier(settings.order, models, usual_entropy, margin)
 
 
 def _count_grams(order: int, batches: Batches) -> Batches:
     """Partial counts, so that an n-gram leaves Python once per portion and not once per use."""
-    for portion in (part for batch in batches for part in portions(batch, 8 * PORTION_BYTES)):
+    for portion in (part for batch in batches for part in portions(batch, 4 * PORTION_BYTES)):
         groups = defaultdict(list)
         for lang, is_reserved, text in tuples([portion]):
             groups[lang, is_reserved].append(text)
@@ -92,13 +91,17 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return graded.join(cut_offs, "lang").where("grade >= cut_off").select(counts.columns)
 
 
-def _models(counts: pa.Table, column: str, order: int) -> dict[str, KneserNey]:
-    seen, models = counts.filter(pc.field(column) > 0), {}
-    for language in pc.unique(seen["lang"]).to_pylist():
-        own = seen.filter(pc.field("lang") == language)
+def _models(counts: DataFrame, column: str, order: int) -> dict[str, KneserNey]:
+    """Estimate each language's model from its bounded n-grams in a task, and fetch the arrays."""
+
+    def estimate(own: pa.Table) -> pa.Table:
         grams = np.frombuffer(b"".join(own["gram"].to_pylist()), np.uint32).reshape(-1, order)
-        models[language] = KneserNey.estimate(grams, own[column].to_numpy())
-    return models
+        model = KneserNey.estimate(grams, own[column].to_numpy())
+        return pa.table({"lang": own["lang"][:1], "model": [pickle.dumps(model)]})
+
+    seen = counts.where(F.col(column) > 0).select("lang", "gram", column)
+    models = seen.groupBy("lang").applyInArrow(estimate, "lang string, model binary")
+    return {language: pickle.loads(model) for language, model in models.collect()}
 
 
 def _calibrate(
