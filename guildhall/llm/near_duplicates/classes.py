@@ -88,23 +88,22 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     with shuffles_freed_early(spark), intermediates(spark) as keep:
         columns = "doc_id long, node binary, size long, buckets array<long>"
         signed = keep(map_rows(texts, partial(_sign, similarity), columns))
-        members = _members_of_shared_buckets(signed, keep)
-        involved = keep(members.select("node").distinct())
-        contents = possibly_among(texts.drop("doc_id"), involved, "node").dropDuplicates(["node"])
-        contents = keep(contents.join(involved, "node", "left_semi"))
-
-        followers = members.where("node != pivot")
-        with_pivots = followers.selectExpr("node", "pivot AS other").distinct()
-        links = keep(_verified(with_pivots, contents, similarity))
-        classed = _with_roots(followers.drop("pivot"), connected_components(links, "node", "other"))
-        open_members = _with_possible_partners(
-            keep(_contested(classed)), contents, similarity, keep
-        )
+        members = keep(_members_of_shared_buckets(signed, keep))
+        contents = possibly_among(texts.drop("doc_id"), members, "node").dropDuplicates(["node"])
+        contents = keep(contents.join(members, "node", "left_semi"))
+
+        followers = _followers(members)
+        with_pivots = followers.selectExpr("node", "pivot.node AS other", "pivot.meetings")
+        links = keep(_verified(with_pivots.distinct(), contents, similarity))
+        trees = _trees_of_pivots(links, keep)
+
+        contested = keep(_contested(_with_roots(followers.select("bucket", "node", "size"), trees)))
+        open_members = _with_possible_partners(contested, contents, similarity, keep)
         open_pairs = _pairs_across_classes(open_members, similarity.threshold)
-        more_links = keep(_verified(open_pairs, contents, similarity))
+        links = links.drop("meetings").unionByName(_verified(open_pairs, contents, similarity))
 
-        components = connected_components(links.unionByName(more_links), "node", "other")
-        rows = materialize(_with_roots(signed.select("doc_id", "node"), components), "classes")
+        rows = _merge_trees(_with_roots(signed.select("doc_id", "node"), trees), links, trees, keep)
+        rows = materialize(rows, "classes")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node"))
     classes = rows.groupBy("root").agg(
         first["doc_id"].alias("class_id"),
@@ -123,16 +122,19 @@ def _sign(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _members_of_shared_buckets(signed: DataFrame, keep: Keep) -> DataFrame:
-    """``bucket``, ``node``, ``size`` and ``pivot``, for the few buckets with more than one node."""
-    with intermediates(signed.sparkSession) as keep_briefly:
-        nodes = keep_briefly(signed.drop("doc_id").distinct())
-        every = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
-        shared = keep_briefly(every.groupBy("bucket").count().where("count > 1"))
-        meetings = F.sum("count").over(Window.partitionBy("node"))
-        members = keep_briefly(every.join(shared, "bucket").withColumn("meetings", meetings))
-        pivot = F.max(F.struct("meetings", "node"))["node"].alias("pivot")
-        pivots = members.groupBy("bucket").agg(pivot)
-        return keep(lookup(members.select(every.columns), pivots, ["bucket"]))
+    """Each ``node`` of the few buckets that have several, and its ``meetings`` in all of those."""
+    nodes = signed.drop("doc_id").distinct()
+    every = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
+    shared = keep(every.groupBy("bucket").count().where("count > 1"))
+    members = possibly_among(every, shared, "bucket").join(shared, "bucket")
+    meetings = F.sum("count").over(Window.partitionBy("node"))
+    return members.select(*every.columns, meetings.alias("meetings"))
+
+
+def _followers(members: DataFrame) -> DataFrame:
+    """The members with the ``pivot`` of their bucket, but for the pivots themselves."""
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("meetings", "node")).alias("pivot"))
+    return lookup(members, pivots, ["bucket"], "inner").where("node != pivot.node")
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,19 +142,43 @@ def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) ->
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
         shingles = lru_cache(2)(partial(shingle, width=similarity.shingle_words))
-        for node, other, content, other_content in rows:
+        for *pair, content, other_content in rows:
             if weighted_jaccard(shingles(content), shingles(other_content)) >= similarity.threshold:
-                yield node, other
+                yield tuple(pair)
 
     others = contents.selectExpr("node AS other", "content AS other_content")
     both = pairs.join(contents, "node").join(others, "other")
-    both = both.select("node", "other", "content", "other_content")
-    return map_rows(both, verify, "node binary, other binary")
+    both = both.select(*pairs.columns, "content", "other_content")
+    return map_rows(both, verify, pairs.schema.toDDL())
+
+
+def _trees_of_pivots(links: DataFrame, keep: Keep) -> DataFrame:
+    """Hang each linked ``node`` under its best pivot, and find its ``root`` by pointer doubling.
+
+    A pivot outranks its followers, so there are no loops.
+    """
+    best = F.max(F.struct("meetings", "other"))["other"]
+    trees = links.groupBy("node").agg(best.alias("root"))
+    while True:
+        lifted = keep(lookup(trees, trees.selectExpr("node AS root", "root AS above"), ["root"]))
+        trees = lifted.selectExpr("node", "coalesce(above, root) AS root")
+        if lifted.where(F.isnotnull("above")).isEmpty():
+            return trees
+
+
+def _with_roots(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    return rows.join(trees, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "node", "left")
-    return joined.withColumn("root", F.coalesce("component", "node")).drop("component")
+def _merge_trees(rows: DataFrame, links: DataFrame, trees: DataFrame, keep: Keep) -> DataFrame:
+    """Give the rows of all trees that links connect the same ``root``."""
+    from_roots = _with_roots(links, trees).selectExpr("root AS first_root", "other AS node")
+    bridges = keep(_with_roots(from_roots, trees).where("root != first_root"))
+    if bridges.isEmpty():
+        return rows
+    merged = connected_components(bridges, "first_root", "root").withColumnRenamed("node", "root")
+    rows = rows.join(merged, "root", "left")
+    return rows.withColumn("root", F.coalesce("component", "root")).drop("component")
 
 
 def _contested(members: DataFrame) -> DataFrame:
@@ -164,7 +190,7 @@ def _contested(members: DataFrame) -> DataFrame:
 def _with_possible_partners(
     members: DataFrame, contents: DataFrame, similarity: Similarity, keep: Keep
 ) -> DataFrame:
-    """Leave out the members that provably have no link to another class in their bucket.
+    """The members that may have a link to another class, with their ``longest_partner``.
 
     A similarity of t takes an overlap of t / (1 + t) of both sizes together, and a text's overlap
     with another class is at most the weight of its shingles that occur outside its own.
@@ -183,17 +209,14 @@ def _with_possible_partners(
         shingles = listed.select("node", "root", F.inline(F.arrays_zip("shingle", "weight")))
         owner = F.xxhash64("root")
         owners = shingles.groupBy("shingle").agg((F.min(owner) < F.max(owner)).alias("are_several"))
-        common = shingles.join(keep_briefly(owners.where("are_several")), "shingle", "left_semi")
+        common = lookup(shingles, owners.where("are_several"), ["shingle"], "left_semi")
         overlaps = common.groupBy("node").agg(F.sum("weight").alias("overlap"))
         overlaps = overlaps.join(listed.select("node", "bits"), "node")
         # Rounded up, so that the error of the division cannot exclude a pair on the threshold.
         longest = F.ceil(F.col("overlap") * (1 + 1 / similarity.threshold)) - F.col("size")
         bounded = members.join(overlaps, "node").withColumn("longest_partner", longest)
         is_reachable = F.col("longest_partner") >= F.floor(F.col("size") * similarity.threshold)
-        bounded = keep_briefly(bounded.where(is_reachable))
-        shortest = bounded.groupBy("bucket").agg(F.min("size").alias("shortest"))
-        possible = lookup(bounded, shortest, ["bucket"]).where("longest_partner >= shortest")
-        return keep(possible.select("bucket", "node", "root", "size", "longest_partner", "bits"))
+        return keep(bounded.where(is_reachable).drop("overlap"))
 
 
 def _pairs_across_classes(members: DataFrame, threshold: float) -> DataFrame:
@@ -203,14 +226,15 @@ def _pairs_across_classes(members: DataFrame, threshold: float) -> DataFrame:
     """
     majorities = (
         members.groupBy("bucket", "root")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
         .groupBy("bucket")
         .agg(
+            F.min("size").alias("shortest"),
             F.max(F.struct("count", "root"))["root"].alias("largest"),
             F.ceil(F.sum("count") / TILE_MEMBERS).alias("tiles"),
         )
     )
-    members = lookup(members, majorities, ["bucket"], "inner")
+    members = lookup(members, majorities, ["bucket"], "inner").where("longest_partner >= shortest")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     others = members.where("root != largest").select(
         "bucket", every_tile, F.struct("*").alias("other")
