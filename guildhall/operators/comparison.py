@@ -1,6 +1,6 @@
 """Comparing an old table with the new one that is meant to replace it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,8 @@ from guildhall.operators.joins import lookup
 
 # Tables are compared by checksum in this many parts, before any row is shuffled.
 CHECKSUM_PARTS = 4096
+# The bits of a long, without its sign.
+_PARTS_PER_WORD = 63
 
 # How one column of a pair of rows compares. A side that lacks the row is null as a whole.
 _OUTCOME = """CASE
@@ -71,15 +73,31 @@ def narrow_to_differences(
             F.expr("count_if(sign = 1)").alias("rows"),
         )
         .selectExpr(
-            "listagg(string(_part), ',') FILTER (WHERE differs)",
+            "collect_list(_part) FILTER (WHERE differs)",
             "zeroifnull(sum(rows) FILTER (WHERE NOT differs))",
         )
         .first()
     )
-    is_in_doubt = f"_part IN ({differing_parts})" if differing_parts else "false"
+    if differing_parts and equal_rows:
+        is_in_doubt = _is_among("_part", differing_parts)
+    else:
+        is_in_doubt = F.lit(bool(differing_parts))
     return Differences(*(rows.where(is_in_doubt).drop("_part") for rows in (old, new)), equal_rows)
 
 
+def _is_among(part: str, parts: Iterable[int]) -> Column:
+    """Whether a row is in one of the parts, by a mask with one bit for each.
+
+    An IN list would be thousands of expressions, which Spark holds in every version of a plan.
+    """
+    words = [0] * (CHECKSUM_PARTS // _PARTS_PER_WORD + 1)
+    for word, bit in (divmod(number, _PARTS_PER_WORD) for number in parts):
+        words[word] |= 1 << bit
+    mask = f"from_json('{words}', 'array<bigint>')"
+    own_word = f"{mask}[int({part} DIV {_PARTS_PER_WORD})]"
+    return F.expr(f"getbit({own_word}, int({part} % {_PARTS_PER_WORD})) = 1")
+
+
 def compare_rows(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct row with ``old_rows``, ``new_rows`` and a ``verdict``; null equals null."""
     both = union_all(
@@ -120,18 +138,29 @@ def summarize_comparison(comparison: DataFrame, equal_rows: int = 0) -> DataFram
 
 
 def compare_columns(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    old: DataFrame,
+    new: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    grouped: bool = False,
 ) -> DataFrame:
-    """Pair the rows by key and count the outcomes per column; null keys pair with nothing."""
+    """Pair the rows by key and count the outcomes per column; null keys pair with nothing.
+
+    Tables that were both ``grouped`` by the keys have no hot key, and are paired where the grouping
+    left them, without another shuffle. The result is the same either way.
+    """
     names = [quoted(column) for column in columns]
     values = F.expr(f"struct({', '.join(names)})")
     old, new = old.select(*keys, values.alias("_old")), new.select(*keys, values.alias("_new"))
-    # Two one-sided joins, because Spark cannot split a hot key of a full outer join.
-    only_old = lookup(old, new.select(*keys).distinct(), keys, "left_anti")
+    if grouped:
+        pairs = old.join(new, list(keys), "full")
+    else:
+        # Two one-sided joins, because Spark cannot split a hot key of a full outer join.
+        only_old = lookup(old, new.select(*keys).distinct(), keys, "left_anti")
+        pairs = union_all([lookup(new, old, keys), only_old])
     outcomes = F.expr(f"array({', '.join(map(_OUTCOME.format, names))})")
     return (
-        union_all([lookup(new, old, keys), only_old])
-        .select(F.posexplode(outcomes).alias("position", "outcome"))
+        pairs.select(F.posexplode(outcomes).alias("position", "outcome"))
         .groupBy("position", "outcome")
         .agg(F.count("*").alias("row_count"))
         .withColumn("column_name", F.get(F.lit(list(columns)), "position"))

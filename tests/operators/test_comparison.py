@@ -1,6 +1,7 @@
 """Comparing two tables by row and by column."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from guildhall.operators.comparison import (
     compare_columns,
@@ -11,6 +12,7 @@ from guildhall.operators.comparison import (
 )
 from guildhall.operators.frames import literal_rows
 from tests.support.results import assert_rows
+from tests.support.sessions import settings
 
 SCHEMA = "key int, name string"
 OLD = [(1, "a"), (2, None), (3, None), (4, "d"), (5, "e"), (6, "f")]
@@ -62,7 +64,30 @@ def test_checksums_set_aside_nearly_all_rows_of_nearly_equal_tables(spark):
     )
 
 
+@pytest.mark.parametrize("step", [1, 4, 100])
+def test_the_plan_stays_small_however_many_parts_differ(spark, capsys, step):
+    old = spark.range(20_000).selectExpr("id AS key", "string(id) AS name")
+    new = old.selectExpr("key", f"if(key % {step} = 0, NULL, name) AS name")
+    rest = narrow_to_differences(old, new, ["key"], old.columns)
+    summary = summarize_comparison(compare_rows(rest.old, rest.new, old.columns), rest.equal_rows)
+    assert_rows(summary.drop("matching_share"), [(20_000, 20_000, 20_000 - 20_000 // step)])
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "10000"}):
+        rest.old.explain(extended=True)
+    assert len(capsys.readouterr().out) < 10_000
+
+
 def test_each_pair_has_one_outcome_per_column(tables):
     once = "missing_in_new missing_in_old both_null null_in_old null_in_new different".split()
     expected = [("name", "equal", 2), *(("name", outcome, 1) for outcome in once)]
     assert_rows(compare_columns(*tables, ["key"], ["name"]), expected)
+
+
+def test_grouped_tables_are_paired_alike_without_another_shuffle(spark, tables, capsys):
+    old, new = (rows.groupBy("key").agg(F.max("name").alias("name")) for rows in tables)
+    outcomes = "missing_in_new missing_in_old both_null null_in_old null_in_new different equal"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        comparison = compare_columns(old, new, ["key"], ["name"], grouped=True)
+        comparison.explain()
+        assert_rows(comparison, [("name", outcome, 1) for outcome in outcomes.split()])
+    # One shuffle groups each table, and one counts the outcomes.
+    assert capsys.readouterr().out.count("Exchange") == 3
