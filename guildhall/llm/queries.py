@@ -48,13 +48,20 @@ def nearest_vectors(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, corpus: str) -> DataFrame:
-    """What each document loses, and keeps, when all repeated strings of 400 bytes are removed."""
-    return remove_repeats(read_table(spark, corpus, "documents"), length=400).select(
+    """What each document loses, and keeps, when all repeated strings of 400 bytes are removed.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document has too,
+    whether or not they have enough bytes to be removed.
+    """
+    documents, zero = read_table(spark, corpus, "documents"), F.lit(0).cast("long")
+    shared = F.aggregate("passages", zero, lambda total, run: total + run["end"] - run["start"])
+    return remove_repeats(documents, length=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        shared.alias("n_shared_words"),
     )
 
 

@@ -5,7 +5,8 @@ The last lets splitters divide a string that a great many pieces have in common.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -13,16 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from guildhall.llm.arrays import expand_ranges
+from guildhall.llm.substrings.matching import Matching
 from guildhall.llm.substrings.multikey import sort_suffixes
 
 # A piece, or the part from ``offset`` on; ``wanted`` has a 1 for each suffix that is the bucket's.
+# Equal suffixes of one ``origin`` do not repeat each other; it is null where all of them do.
 ROUTED_COLUMNS = (
-    "bucket int, signature long, digest binary, is_copied boolean, offset int, wanted binary, "
-    "content binary"
+    "bucket int, signature long, digest binary, is_copied boolean, origin long, offset int, "
+    "wanted binary, content binary"
 )
-# A range of repeated bytes in a piece or, with its bytes in ``edge``, a bucket's first or last
+# A range of repeated symbols in a piece or, with its bytes in ``edge``, a bucket's first or last
 # suffix.
-FOUND_COLUMNS = "bucket int, digest binary, first long, end long, edge binary"
+FOUND_COLUMNS = "bucket int, origin long, digest binary, first long, end long, edge binary"
 
 
 class Splitter(NamedTuple):
@@ -33,44 +36,52 @@ class Splitter(NamedTuple):
     digest: bytes
 
 
-def route(pieces: Iterator[tuple], splitters: Sequence[Splitter], length: int) -> Iterator[tuple]:
+def route(
+    pieces: Iterator[tuple], splitters: Sequence[Splitter], matching: Matching
+) -> Iterator[tuple]:
     """Rows of ``ROUTED_COLUMNS``. A piece stays whole unless a splitter has its signature."""
-    signatures = [splitter.signature for splitter in splitters]
-    for signature, digest, is_copied, content in pieces:
-        count = len(content) - length + 1
+    signatures, size = [splitter.signature for splitter in splitters], matching.size
+    for signature, digest, is_copied, origin, content in pieces:
+        starts = range(0, len(content) - size + 1, matching.width)
         low, high = bisect_left(signatures, signature), bisect_right(signatures, signature)
         if low == high:
-            yield low, signature, digest, is_copied, 0, b"\x01" * count, content
+            yield low, signature, digest, is_copied, origin, 0, b"\x01" * len(starts), content
             continue
-        keys = ((signature, content[start : start + length], digest) for start in range(count))
+        keys = ((signature, content[start : start + size], digest) for start in starts)
         buckets = np.array([bisect_left(splitters, key, low, high) for key in keys])
         for bucket in np.unique(buckets).tolist():
             mask = (buckets == bucket).tobytes()
             first, last = mask.index(1), mask.rindex(1)
-            wanted, part = mask[first : last + 1], content[first : last + length]
-            yield bucket, signature, digest, is_copied, first, wanted, part
+            wanted, part = mask[first : last + 1], matching.part(content, first, last - first + 1)
+            yield bucket, signature, digest, is_copied, origin, first, wanted, part
 
 
-def find_in_bucket(pieces: pa.Table, length: int, schema: pa.Schema) -> pa.Table:
+def find_in_bucket(pieces: pa.Table, matching: Matching, schema: pa.Schema) -> pa.Table:
     """Sort a bucket's suffixes and return rows of ``FOUND_COLUMNS``.
 
-    A suffix is repeated if it equals a neighbour in that order, or stands for several copies.
+    A suffix is repeated if it is tied with another in that order, or stands for several copies.
     """
-    pieces = pieces.sort_by("signature")
+    pieces, length, width = pieces.sort_by("signature"), matching.length, matching.width
     text = b"".join(pieces["content"].to_pylist())
     sizes, counts = (pc.binary_length(pieces[name]).to_numpy() for name in ("content", "wanted"))
     is_wanted = np.frombuffer(b"".join(pieces["wanted"].to_pylist()), bool)
-    bases = np.cumsum(sizes, dtype=np.int64) - sizes
+    bases = (np.cumsum(sizes, dtype=np.int64) - sizes) // width
     starts = expand_ranges(bases, counts)[is_wanted]
     owners = np.repeat(np.arange(len(pieces)), counts)[is_wanted]
+    origins = None if matching.within_texts else pieces["origin"].to_numpy()[owners]
+
+    def spelled(suffix: int) -> bytes:
+        return matching.part(text, starts[suffix])
 
     signature_ranks = np.unique(pieces["signature"].to_numpy(), return_inverse=True)[1]
-    order, is_tied = sort_suffixes(text, starts, np.bincount(signature_ranks[owners]), length)
+    per_signature = np.bincount(signature_ranks[owners])
+    order, is_tied = sort_suffixes(text, starts * width, per_signature, matching.size, origins)
     is_repeated = pieces["is_copied"].to_numpy()[owners]
     is_repeated[order[is_tied]] = True
+    edges = order[[0, -1]] if origins is None else _edges_by_origin(order, origins, spelled)
 
     # Suffixes of a piece whose bytes overlap make one range, whichever lie between them.
-    repeated, edges = is_repeated.nonzero()[0], order[[0, -1]]
+    repeated = is_repeated.nonzero()[0]
     opens = np.diff(owners[repeated], prepend=-1) != 0
     opens |= np.diff(starts[repeated], prepend=0) > length
     firsts, lasts = (
@@ -80,9 +91,26 @@ def find_in_bucket(pieces: pa.Table, length: int, schema: pa.Schema) -> pa.Table
     shifts = pieces["offset"].to_numpy()[owner] - bases[owner]
     columns = [
         pieces["bucket"].take(owner),
+        pieces["origin"].take(owner),
         pieces["digest"].take(owner),
         starts[firsts] + shifts,
         starts[lasts] + shifts + length,
-        [None] * opens.sum() + [text[start : start + length] for start in starts[edges]],
+        [None] * opens.sum() + [spelled(suffix) for suffix in edges],
     ]
     return pa.table(columns, schema=schema)
+
+
+def _edges_by_origin(
+    order: np.ndarray, origins: np.ndarray, spelled: Callable[[int], bytes]
+) -> np.ndarray:
+    """The suffixes that stand for the first and the last run of equal ones.
+
+    A run of several origins is repeated already, and two of them show that to other buckets. In a
+    run of one origin, every suffix still depends on what the other buckets hold.
+    """
+    edges = []
+    for inward in (order, order[::-1]):
+        run = np.fromiter(next(groupby(inward, spelled))[1], np.int64)
+        lowest, highest = origins[run].argmin(), origins[run].argmax()
+        edges.append(run if lowest == highest else run[[lowest, highest]])
+    return np.concatenate(edges)

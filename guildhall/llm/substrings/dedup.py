@@ -8,24 +8,30 @@
 4. Each bucket is sorted by multikey quicksort, which shows the equal neighbours within it.
 5. The first and last suffixes of the buckets are compared across their boundaries.
 6. The repeated ranges are carried to every copy of their piece, and merged into spans.
+
+Passages that texts share are found by the same steps, on words in the place of bytes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildhall.llm.substrings import buckets, pieces
+from guildhall.llm.substrings.matching import Matching, shared_words
 from guildhall.llm.text import utf8
-from guildhall.llm.workers import arrow_schema, map_rows
+from guildhall.llm.workers import Batches, arrow_schema, map_batches, map_rows, portions
 from guildhall.operators.joins import join_null_safe, lookup
 from guildhall.storage.scratch import Keep, intermediates, materialize, shuffles_freed_early
 
 # With the hash of its text, a document is told apart from others that have the same id.
 _DOCUMENT = ["doc_id", "text_hash"]
-_DISTINCT_COLUMNS = "signature long, digest binary, is_copied boolean, content binary"
-_RESULT_COLUMNS = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
+_DISTINCT_COLUMNS = "signature long, digest binary, is_copied boolean, origin long, content binary"
+_SPANS = "array<struct<start:long,end:long>>"
+_RESULT_COLUMNS = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,8 @@ class SortSettings:
     """How the sort is spread over tasks; none of this affects a result.
 
     The splitters are broadcast: fewer than ``most_buckets``, of ``length`` + 24 bytes each. Where
-    that many buckets would be too large, each is sorted in parts, by signature.
+    that many buckets would be too large, each is sorted in parts, by signature. A word takes eight
+    bytes, so a suffix of words counts as eight.
     """
 
     suffixes_per_bucket: int = 250_000
@@ -42,7 +49,10 @@ class SortSettings:
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, settings: SortSettings = SortSettings()
+    documents: DataFrame,
+    length: int = 400,
+    settings: SortSettings = SortSettings(),
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte of ``text`` within a string of ``length`` bytes that also starts elsewhere.
 
@@ -50,58 +60,92 @@ def remove_repeats(
     row gives ``doc_id``, ``n_bytes``, the maximal removed ``spans`` in UTF-8 bytes (end exclusive)
     and the ``kept`` bytes, which may begin or end within a character.
 
+    A copied passage stays if it has too few bytes, or other white space. To find those too, give
+    ``passage_words``: the added column ``passages`` has the maximal runs of words (from 0, end
+    exclusive) within so many consecutive words that another document has too. Words are compared
+    by their 64-bit hashes. This takes a second sort, and has no effect on what is removed.
+
     A null text is empty. Ids may be null or shared: every row is a document of its own, so a
     repeated row repeats all of its text. Other columns are ignored, and no rows give no rows.
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
-    spark, text = documents.sparkSession, utf8("text")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("a passage must have at least 2 words")
+    text = utf8("text")
     texts = documents.select(
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("content")
     )
+    covers, columns = _covers(texts, Matching(length), settings, "covers"), _RESULT_COLUMNS
+    if passage_words is not None:
+        passages = _covers(texts, shared_words(passage_words), settings, "passages")
+        texts = join_null_safe(texts, passages, _DOCUMENT, "left")
+        columns += f", passages {_SPANS}"
+    covered = join_null_safe(texts, covers, _DOCUMENT, "left").drop("text_hash")
+    return map_rows(covered, _remove, columns)
+
+
+def _covers(texts: DataFrame, matching: Matching, settings: SortSettings, name: str) -> DataFrame:
+    """The documents that have repeats, with their sorted ranges of symbols as column ``name``."""
+    spark = texts.sparkSession
     with shuffles_freed_early(spark), intermediates(spark) as keep:
-        shared = _pieces_with_shared_signature(texts, length, keep)
-        repeated = _repeated_ranges(shared, texts, length, settings, keep)
+        shared = _pieces_with_shared_signature(texts, matching, keep)
+        repeated = _repeated_ranges(shared, texts, matching, settings, keep)
         covers = (
             lookup(shared, repeated, ["digest"], "inner")
             .selectExpr(*_DOCUMENT, "struct(start + first AS start, start + end AS end) AS cover")
             .groupBy(_DOCUMENT)
-            .agg(F.sort_array(F.collect_set("cover")).alias("covers"))
+            .agg(F.sort_array(F.collect_set("cover")).alias(name))
         )
-        covers = materialize(covers, "covers")
-    covered = join_null_safe(texts, covers, _DOCUMENT, "left").select("doc_id", "content", "covers")
-    return map_rows(covered, _remove, _RESULT_COLUMNS)
+        return materialize(covers, name)
+
 
+def _pieces_with_shared_signature(texts: DataFrame, matching: Matching, keep: Keep) -> DataFrame:
+    columns = f"doc_id long, text_hash long, row_id long, {pieces.PIECE_COLUMNS}"
+    schema = arrow_schema(columns)
+    per_text = pa.list_(pa.struct(arrow_schema(pieces.PIECE_COLUMNS)))
 
-def _pieces_with_shared_signature(texts: DataFrame, length: int, keep: Keep) -> DataFrame:
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text_hash, content in rows:
-            yield from ((doc_id, text_hash, *piece) for piece in pieces.cut(content, length))
+    def cut(batches: Batches) -> Batches:
+        for portion in chain.from_iterable(map(portions, batches)):
+            encoded = map(matching.encode, portion["content"].to_pylist())
+            found = (list(pieces.cut(text, matching.length, matching.width)) for text in encoded)
+            nested = pa.array(found, per_text)
+            owners = portion.drop_columns("content").take(nested.value_parent_indices())
+            yield pa.record_batch([*owners.columns, *nested.values.flatten()], schema=schema)
 
     with intermediates(texts.sparkSession) as keep_briefly:
-        columns = f"doc_id long, text_hash long, {pieces.PIECE_COLUMNS}"
-        every = keep_briefly(map_rows(texts, cut, columns))
+        numbered = texts.withColumn("row_id", F.monotonically_increasing_id())
+        every = keep_briefly(map_batches(numbered, cut, columns))
         is_shared = (F.count("*") > 1) | F.bool_or("may_repeat_itself")
         signatures = every.groupBy("signature").agg(is_shared.alias("is_shared"))
         shared = keep_briefly(signatures.where("is_shared").select("signature"))
         return keep(every.drop("may_repeat_itself").join(shared, "signature", "left_semi"))
 
 
-def _distinct_pieces(shared: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _distinct_pieces(shared: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """Each piece once, with its bytes, which are fetched from one of the texts that have it."""
 
     def fetch(rows: Iterator[tuple]) -> Iterator[tuple]:
         for content, wanted in rows:
+            encoded = matching.encode(content)
             for piece in wanted:
-                part = content[piece["start"] : piece["start"] + piece["suffixes"] + length - 1]
-                yield piece["signature"], piece["digest"], piece["is_copied"], part
-
-    piece = F.struct("signature", "digest", "is_copied", "place.start", "suffixes")
+                part = matching.part(encoded, piece["start"], piece["suffixes"])
+                yield piece["signature"], piece["digest"], piece["is_copied"], piece["origin"], part
+
+    if matching.within_texts:
+        is_copied, origin = F.count("*") > 1, F.lit(None).cast("long")
+    else:
+        is_copied = F.min("row_id") < F.max("row_id")
+        # A piece that several texts have is foreign to each of them, so it is its own origin.
+        origin = F.expr("if(is_copied, xxhash64(digest), place.text_hash)")
+    piece = F.struct(
+        "signature", "digest", "is_copied", origin.alias("origin"), "place.start", "suffixes"
+    )
     wanted = (
         shared.groupBy("digest", "signature", "suffixes")
         .agg(
             F.min(F.struct(*_DOCUMENT, "start")).alias("place"),
-            (F.count("*") > 1).alias("is_copied"),
+            is_copied.alias("is_copied"),
         )
         .groupBy(*(F.col("place")[name].alias(name) for name in _DOCUMENT))
         .agg(F.collect_list(piece).alias("wanted"))
@@ -111,41 +155,41 @@ def _distinct_pieces(shared: DataFrame, texts: DataFrame, length: int) -> DataFr
 
 
 def _repeated_ranges(
-    shared: DataFrame, texts: DataFrame, length: int, settings: SortSettings, keep: Keep
+    shared: DataFrame, texts: DataFrame, matching: Matching, settings: SortSettings, keep: Keep
 ) -> DataFrame:
-    """The repeated bytes of each piece, as its ``digest`` and ranges from ``first`` to ``end``."""
+    """The repeated symbols of each piece: its ``digest`` and ranges from ``first`` to ``end``."""
     spark = shared.sparkSession
     with intermediates(spark) as keep_briefly:
-        size = F.length("content") - length + 1
+        size = (F.length("content") / matching.width).cast("int") - matching.length + 1
         distinct = keep_briefly(
-            _distinct_pieces(shared, texts, length).withColumn("suffixes", size)
+            _distinct_pieces(shared, texts, matching).withColumn("suffixes", size)
         )
         total = distinct.agg(F.sum("suffixes")).first()[0] or 1
-        needed = -(-total // settings.suffixes_per_bucket)
+        needed = -(-total * matching.width // settings.suffixes_per_bucket)
         count = min(needed, settings.most_buckets)
         splitters = spark.sparkContext.broadcast(
-            _splitters(distinct, length, total, count, settings)
+            _splitters(distinct, matching, total, count, settings)
         )
         routed = map_rows(
             distinct.drop("suffixes"),
-            lambda rows: buckets.route(rows, splitters.value, length),
+            lambda rows: buckets.route(rows, splitters.value, matching),
             buckets.ROUTED_COLUMNS,
         )
         parts = routed.withColumn("part", F.pmod("signature", F.lit(-(-needed // count))))
         schema = arrow_schema(buckets.FOUND_COLUMNS)
         found = keep(
             parts.groupBy("bucket", "part").applyInArrow(
-                lambda rows: buckets.find_in_bucket(rows, length, schema), buckets.FOUND_COLUMNS
+                lambda rows: buckets.find_in_bucket(rows, matching, schema), buckets.FOUND_COLUMNS
             )
         )
     ranges = found.where(F.isnull("edge")).unionByName(_equal_across_boundaries(found))
     # Ranges that start less than their least length apart overlap, so the buckets' parts reunite.
-    reunited = ranges.groupBy("digest", F.floor(F.col("first") / length).alias("stretch"))
+    reunited = ranges.groupBy("digest", F.floor(F.col("first") / matching.length).alias("stretch"))
     return reunited.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("stretch")
 
 
 def _splitters(
-    distinct: DataFrame, length: int, total: int, count: int, settings: SortSettings
+    distinct: DataFrame, matching: Matching, total: int, count: int, settings: SortSettings
 ) -> list[buckets.Splitter]:
     """At most ``count`` - 1 keys, evenly spaced in a sorted sample of the ``total`` suffixes."""
     stride = max(total // (count * settings.samples_per_bucket), 1)
@@ -154,7 +198,7 @@ def _splitters(
     drawn = (
         distinct.where(first < F.col("suffixes"))
         .withColumn("start", F.explode(F.sequence(first, F.col("suffixes") - 1, F.lit(stride))))
-        .withColumn("content", _bytes_at(F.col("start"), length))
+        .withColumn("content", _bytes_at(F.col("start") * matching.width, matching.size))
         .select(key)
     )
     numbered = drawn.withColumn("number", F.row_number().over(Window.orderBy(*key)))
@@ -168,22 +212,30 @@ def _bytes_at(start: Column, length: int) -> Column:
 
 
 def _equal_across_boundaries(found: DataFrame) -> DataFrame:
-    """The first and last suffixes of buckets that equal one of another bucket."""
-    alike = Window.partitionBy("edge")
-    is_divided = F.min("bucket").over(alike) < F.max("bucket").over(alike)
+    """The first and last suffixes of buckets that equal one of another origin.
+
+    Where suffixes have no origin, their bucket serves as one.
+    """
+    alike, origin = Window.partitionBy("edge"), F.coalesce("origin", "bucket")
+    is_divided = F.min(origin).over(alike) < F.max(origin).over(alike)
     edges = found.where(F.isnotnull("edge")).withColumn("is_divided", is_divided)
     return edges.where("is_divided").drop("is_divided")
 
 
+def _merged(covers: list[dict] | None) -> list[dict]:
+    spans = []
+    for cover in covers or ():
+        if spans and cover["start"] <= spans[-1]["end"]:
+            spans[-1]["end"] = max(spans[-1]["end"], cover["end"])
+        else:
+            spans.append(cover)
+    return spans
+
+
 def _remove(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, content, covers in rows:
-        spans = []
-        for cover in covers or ():
-            if spans and cover["start"] <= spans[-1]["end"]:
-                spans[-1]["end"] = max(spans[-1]["end"], cover["end"])
-            else:
-                spans.append(cover)
+    for doc_id, content, *passages, covers in rows:
+        spans = _merged(covers)
         firsts = [0, *(span["end"] for span in spans)]
         ends = [*(span["start"] for span in spans), len(content)]
         kept = b"".join(content[first:end] for first, end in zip(firsts, ends, strict=True))
-        yield doc_id, len(content), spans, kept
+        yield doc_id, len(content), spans, kept, *map(_merged, passages)

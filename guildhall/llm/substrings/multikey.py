@@ -5,19 +5,26 @@ import numpy as np
 from guildhall.llm.arrays import expand_ranges
 
 TOKEN_BYTES = 8
+# Whole suffixes are compared in blocks of about this size, which fit a processor's cache.
+BLOCK_BYTES = 1 << 17
 
 
 def sort_suffixes(
-    text: bytes, starts: np.ndarray, sizes: np.ndarray, length: int
+    text: bytes,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    length: int,
+    origins: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` by their first ``length`` bytes, which all of them have.
 
     ``starts`` consists of consecutive ranges of the given positive ``sizes``, each sorted by
     itself. Returns the suffix array, as places in ``starts``, and for each of its entries whether
-    it equals a neighbour. Each step splits every unsorted range three ways around a pivot's token
-    of eight bytes, and the middle part moves on to the next token.
+    it equals another: with ``origins``, one of a different origin. Each step splits every unsorted
+    range three ways around a pivot's token of eight bytes, and the middle part moves on to the
+    next token. A range that this leaves whole skips the further tokens that its members share.
     """
-    order, is_tied = np.empty(len(starts), np.int64), np.zeros(len(starts), bool)
+    order, opens_run = np.empty(len(starts), np.int64), np.zeros(len(starts), bool)
     tokens = np.ndarray(len(text) - TOKEN_BYTES + 1, ">u8", text, strides=1).astype(np.uint64)
     random = np.random.default_rng(0)
     # The members of the open ranges side by side; per range its first rank, size and equal bytes.
@@ -30,17 +37,39 @@ def sort_suffixes(
         is_lower, is_equal = keys < pivots, keys == pivots
         lower = np.add.reduceat(is_lower, firsts, dtype=np.int64)
         equal = np.add.reduceat(is_equal, firsts, dtype=np.int64)
+        deeper, is_whole = depths + TOKEN_BYTES, (equal == sizes) & (sizes > 1)
+        is_whole &= deeper < length
+        alike = starts[members[np.repeat(is_whole, sizes)]]
+        common = _common_bytes(text, alike, sizes[is_whole], length)
+        deeper[is_whole] = np.maximum(deeper[is_whole], common)
         members = np.concatenate(
             (members[is_lower], members[is_equal], members[~(is_lower | is_equal)])
         )
         ranks = np.concatenate((ranks, ranks + lower, ranks + lower + equal))
         sizes = np.concatenate((lower, equal, sizes - lower - equal))
-        depths = np.concatenate((depths, depths + TOKEN_BYTES, depths))
+        depths = np.concatenate((depths, deeper, depths))
 
         is_open = (sizes > 1) & (depths < length)
         done, stays = ((sizes > 0) & ~is_open).nonzero()[0], np.repeat(is_open, sizes)
-        places = expand_ranges(ranks[done], sizes[done])
-        order[places], is_tied[places] = members[~stays], np.repeat(sizes[done] > 1, sizes[done])
+        order[expand_ranges(ranks[done], sizes[done])] = members[~stays]
+        opens_run[ranks[done]] = True
         members = members[stays]
         ranks, sizes, depths = ranks[is_open], sizes[is_open], depths[is_open]
-    return order, is_tied
+
+    runs, ranked = opens_run.nonzero()[0], order if origins is None else origins[order]
+    is_mixed = np.minimum.reduceat(ranked, runs) < np.maximum.reduceat(ranked, runs)
+    return order, is_mixed[np.cumsum(opens_run) - 1]
+
+
+def _common_bytes(text: bytes, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Per range, the bytes of the leading tokens that all its suffixes share, short of the last."""
+    count, block = length // TOKEN_BYTES, BLOCK_BYTES // length + 1
+    suffixes = np.ndarray(len(text) - length + 1, f"V{count * TOKEN_BYTES}", text, strides=1)
+    with_next, ends = np.empty(len(starts), np.int64), np.cumsum(sizes)
+    for first in range(0, len(starts) - 1, block):
+        tokens = suffixes[starts[first : first + block + 1]].view(np.uint64).reshape(-1, count)
+        differs = tokens[1:] != tokens[:-1]
+        differs[:, -1] = True
+        with_next[first : first + len(differs)] = differs.argmax(axis=1)
+    with_next[ends - 1] = count
+    return np.minimum.reduceat(with_next, ends - sizes) * TOKEN_BYTES

@@ -23,28 +23,29 @@ SUFFIXES_AT_ONCE = 1 << 16
 PIECE_COLUMNS = "signature long, digest binary, start long, suffixes int, may_repeat_itself boolean"
 
 
-def cut(text: bytes, length: int) -> Iterator[tuple[int, bytes, int, int, bool]]:
-    """Rows of ``PIECE_COLUMNS`` that hold each suffix of at least ``length`` bytes exactly once.
+def cut(text: bytes, length: int, width: int = 1) -> Iterator[tuple[int, bytes, int, int, bool]]:
+    """Rows of ``PIECE_COLUMNS`` that hold each suffix of at least ``length`` symbols exactly once.
 
-    Two suffixes of one piece can be equal only if ``may_repeat_itself`` is set.
+    A symbol has ``width`` bytes, and ``start`` counts symbols. Two suffixes of one piece can be
+    equal only if ``may_repeat_itself`` is set.
     """
-    stretch = length // 2
-    for offset in range(0, len(text) - length + 1, SUFFIXES_AT_ONCE):
-        part = text[offset : offset + SUFFIXES_AT_ONCE + length - 1]
+    stretch, symbols = length // 2, np.frombuffer(text, f"<u{width}")
+    for offset in range(0, len(symbols) - length + 1, SUFFIXES_AT_ONCE):
+        part = symbols[offset : offset + SUFFIXES_AT_ONCE + length - 1]
         prints = _fingerprints(part, stretch)
         signatures = _sliding_minimum(prints, length - stretch + 1)
         opens = np.concatenate(([True], signatures[1:] != signatures[:-1]))
         # The lowest stretch has left the suffix and the signature stays: it occurs a second time.
         recurs = np.concatenate(([False], prints[: len(signatures) - 1] == signatures[1:]))
         starts = opens.nonzero()[0]
-        edges = [*starts.tolist(), len(signatures)]
+        edges = [*(starts + offset).tolist(), offset + len(signatures)]
         flags = np.logical_or.reduceat(recurs, starts).tolist()
         runs = zip(signatures[starts].tolist(), pairwise(edges), flags, strict=True)
         for signature, (first, end), flag in runs:
             for start in range(first, end, MOST_SUFFIXES_IN_PIECE):
                 count = min(end - start, MOST_SUFFIXES_IN_PIECE)
-                digest = xxh3_128_digest(part[start : start + count + length - 1])
-                yield signature, digest, offset + start, count, flag
+                digest = xxh3_128_digest(text[start * width : (start + count + length - 1) * width])
+                yield signature, digest, start, count, flag
 
 
 @cache
@@ -54,11 +55,11 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)
 
 
-def _fingerprints(text: bytes, stretch: int) -> np.ndarray:
-    """A polynomial hash of every ``stretch`` consecutive bytes, from one running sum."""
-    powers, inverses = _powers(1 << len(text).bit_length())
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(np.frombuffer(text, np.uint8) * powers[: len(text)], out=sums[1:])
+def _fingerprints(symbols: np.ndarray, stretch: int) -> np.ndarray:
+    """A polynomial hash of every ``stretch`` consecutive symbols, from one running sum."""
+    powers, inverses = _powers(1 << len(symbols).bit_length())
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * powers[: len(symbols)], out=sums[1:])
     differences = sums[stretch:] - sums[:-stretch]
     return scramble(differences * inverses[: len(differences)]).view(np.int64)
 

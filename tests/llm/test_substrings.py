@@ -43,6 +43,30 @@ def assert_as_by_counting(spark, rows, length, sort=SortSettings()):
     assert Counter(plain) == Counter(by_counting(rows, length))
 
 
+def shared_by_counting(rows: list[tuple], length: int) -> list[list[int]]:
+    """For each row, the places of its words within a passage that another row has too."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    passages = [[text[i : i + length] for i in range(len(text) - length + 1)] for text in texts]
+    holders = Counter(passage for own in passages for passage in set(own))
+    starts = [[i for i, passage in enumerate(own) if holders[passage] > 1] for own in passages]
+    return [sorted({start + i for start in own for i in range(length)}) for own in starts]
+
+
+def assert_passages_as_by_counting(spark, rows, words, sort=SortSettings()):
+    def runs(places):
+        grouped = (list(run) for _, run in groupby(enumerate(places), lambda p: p[1] - p[0]))
+        return tuple((run[0][1], run[-1][1] + 1) for run in grouped)
+
+    documents = texts_frame(spark, rows, "source", "passages")
+    found = remove_repeats(documents, 400, sort, passage_words=words).collect()
+    plain = [
+        (i, size, tuple(map(tuple, spans)), bytes(kept), tuple(map(tuple, passages)))
+        for i, size, spans, kept, passages in found
+    ]
+    expected = zip(by_counting(rows, 400), shared_by_counting(rows, words), strict=True)
+    assert Counter(plain) == Counter((*row, runs(places)) for row, places in expected)
+
+
 @settings(deadline=None)
 @given(two_letter_texts, st.integers(8, 20))
 def test_multikey_quicksort_orders_suffixes_and_marks_ties(text, length):
@@ -53,6 +77,18 @@ def test_multikey_quicksort_orders_suffixes_and_marks_ties(text, length):
     assert is_tied.tolist() == [strings.count(strings[i]) > 1 for i in order]
 
 
+@pytest.mark.parametrize("length", [203, 400])
+def test_suffixes_that_differ_late_are_ordered_and_tied_only_across_origins(length):
+    passage = prose(1, 99).encode()
+    text = b"".join(passage[:place] + b"\0" + passage[place:] for place in range(0, 600, 37))
+    starts = np.arange(len(text) - length + 1)
+    strings, origins = [text[i : i + length] for i in starts], starts // 6_000
+    holders = Counter(string for string, _ in set(zip(strings, origins, strict=True)))
+    order, is_tied = sort_suffixes(text, starts, np.array([len(starts)]), length, origins)
+    assert [strings[i] for i in order] == sorted(strings)
+    assert is_tied.tolist() == [holders[strings[i]] > 1 for i in order]
+
+
 @settings(deadline=None)
 @given(two_letter_texts, st.integers(8, 12))
 def test_pieces_cover_each_suffix_once_and_equal_ones_share_a_signature(text, length):
@@ -109,10 +145,62 @@ def test_nothing_to_remove(spark, rows):
     assert_as_by_counting(spark, rows, 400)
 
 
+def test_shared_passages_of_odd_rows(spark):
+    own, both, copied, long = prose(1, 90), prose(2, 90), prose(3, 51), prose(4, 70_000).split()
+    rows = [
+        (1, f"{own} and again {own}"),
+        (2, f"{both} and in part {both[:400]}"),
+        (3, both),
+        (4, copied),
+        (4, copied),
+        (4, prose(5, 60)),
+        (None, " ".join(long)),
+        (None, "\t\r\n".join(long[65_500:65_620])),
+        (5, "\u00a0".join(long[:60])),
+        (6, " ".join(long[100:130])),
+        (7, " ".join(long[130:160])),
+        (8, "é " * 5_000),
+        (9, None),
+        (10, " \n"),
+    ]
+    assert_passages_as_by_counting(spark, rows, 51)
+
+
+@pytest.mark.parametrize("sort", [SortSettings(40, samples_per_bucket=2), SortSettings(800, 7)])
+def test_shared_and_unshared_passages_that_straddle_many_buckets(spark, sort):
+    draw = random.Random(2)
+
+    def refrains(seed, times):
+        return " ".join(f"{prose(seed, 8)} {draw.random()}" for _ in range(times))
+
+    rows = [(i, refrains(i, 20)) for i in range(12)]
+    rows += [(12 + i, refrains(i, 1)) for i in range(6)]
+    rows += [(i, refrains(99, 1)) for i in range(20, 80)]
+    rows += [(i, " ".join(draw.choices("abc", k=40))) for i in range(80, 110)]
+    assert_passages_as_by_counting(spark, rows, 8, sort)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, prose(1, 200))]])
+def test_nothing_shared(spark, rows):
+    assert_passages_as_by_counting(spark, rows, 51)
+
+
+def test_the_query_reports_a_shared_passage_that_is_too_short_to_remove(spark, tmp_path):
+    over_fifty, fifty = prose(1, 51), prose(2, 50)
+    rows = [(1, f"a {over_fifty} b"), (2, f"c {over_fifty}"), (3, f"d {fifty}"), (4, f"e {fifty}")]
+    texts_frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.removed_repeats(spark, str(tmp_path))
+    assert_rows(
+        found.select("doc_id", "n_removed", "n_shared_words"),
+        [(1, 0, 51), (2, 0, 51), (3, 0, 0), (4, 0, 0)],
+    )
+
+
 def test_the_query_on_the_smallest_samples(spark, small_sample_dir):
     rows = corpus_database(small_sample_dir).sql("SELECT doc_id, text FROM documents").fetchall()
+    counted = zip(by_counting(rows, 400), shared_by_counting(rows, 51), strict=True)
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_counting(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), len(shared))
+        for (doc_id, size, spans, kept), shared in counted
     ]
     assert_rows(queries.removed_repeats(spark, small_sample_dir), expected)
